@@ -16,6 +16,7 @@ MISSING_COLUMNS = "missing_columns"
 
 VERDICT_COLUMNS = ("file_id", "file_name", "batch_id", "status", "message")
 RECORDS_PER_BLOCK = 1000
+_USUAL_RECORD_BYTES = 100
 _BATCH_ID_DIGITS = 16
 
 
@@ -72,15 +73,20 @@ def scan_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
         F.lit(list(ORDER_COLUMNS)),
         lambda name: (width - F.array_position(F.reverse("names"), name)).cast("int"),
     )
-    cut = F.when(F.col("status") == OK, split_blocks(F.col("text"), records_per_block))
-    blocks = _inspected(files).select(
+    text = F.col("text")
+    is_short = F.octet_length(text) <= records_per_block * _USUAL_RECORD_BYTES
+    cut = F.when(is_short, F.array(text)).otherwise(split_blocks(text, records_per_block))
+
+    # With the filter that later joins would infer, and keyed on all columns, the shuffle is the same
+    # for every step that uses the records. So Spark reads the bytes only once.
+    blocks = _inspected(files.where(F.col("file_id").isNotNull())).select(
         *VERDICT_COLUMNS,
         width.alias("width"),
         positions.alias("positions"),
-        F.posexplode_outer(cut).alias("block_no", "block"),
+        F.posexplode_outer(F.when(F.col("status") == OK, cut)).alias("block_no", "block"),
     )
-    # Keyed on all columns, the shuffle is the same for every reader, so Spark runs it only once.
-    records = blocks.repartition(*blocks.columns).select(
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    records = blocks.repartition(tasks, *blocks.columns).select(
         "*", F.posexplode_outer(split_records(F.col("block"))).alias("record_no", "record")
     )
     line_no = F.col("block_no").cast("bigint") * records_per_block + F.col("record_no")

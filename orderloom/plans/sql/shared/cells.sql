@@ -26,11 +26,10 @@ spelled AS MATERIALIZED (
                     ELSE c END), '') AS digits,
            replace(digits, '_', '') AS number,
            -- The cast loses digits after a long run of zeros, so those move into the exponent.
-           regexp_extract(number, '^[+-]?(\d*)\.?(\d*)[eE]?(.*)', ['whole', 'fraction', 'shift'])
-               AS parts,
-           ltrim(parts.whole || parts.fraction, '0') AS significant,
-           format('0.{}e{:.0f}', significant, length(significant) - length(parts.fraction)
-               + coalesce(try_cast(parts.shift AS DOUBLE), 0)) AS scientific
+           regexp_extract(replace(number, '.', ''), '^[+-]?0*(\d*)', 1) AS significant,
+           coalesce(try_cast(regexp_extract(number, '[eE](.*)', 1) AS DOUBLE), 0)
+               + length(significant) - length(regexp_extract(number, '\.(\d*)', 1)) AS exponent,
+           format('0.{}e{:.0f}', significant, exponent) AS scientific
     FROM (SELECT DISTINCT kind, text FROM trimmed WHERE kind IN ('integer', 'money'))
 ),
 numbers AS (

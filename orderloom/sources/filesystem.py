@@ -53,9 +53,15 @@ class SharedPath:
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(str(self))
 
-    def new_temporary_folder(self, label: str) -> "SharedPath":
-        """Make a folder of a new name inside this one. It is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A folder that this process makes under a new name, and removes at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,17 +1,39 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import contextlib
 import tempfile
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.filesystem import SharedPath
+from orderloom.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors see and that lasts until the application ends."""
-    return str(SharedPath(spark, _shared_folder(spark)).new_temporary_folder(f"orderloom-{label}"))
+    """A new, empty folder that all executors see.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"orderloom-{label}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return str(folder)
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside the block.
+
+    A long-lived application needs this. DataFrames built in the block must not be used after it.
+    """
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.snapshots import Draft
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -38,7 +39,7 @@ def start_stream(
             # Stateful steps save their state only when the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with draft:
+        with scratch_scope(), draft:
             write_batch(draft, batch, stream_id)
             draft.stream_progress[stream_id] = batch_no
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType
 from orderloom.schemas import schema_of
 from orderloom.sources import keyed_table, snapshots
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.scratch import materialize, scratch_folder
+from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.snapshots import Draft, Snapshot, publish
 from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders, read_rejects
 from tests.support import rows_of
@@ -113,6 +113,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    def new_folder():
+        return Path(scratch_folder(spark, "rows").removeprefix("file:"))
+
+    before = new_folder()
+    with pytest.raises(OSError), scratch_scope():
+        inside = new_folder()
+        assert inside.is_dir()
+        raise OSError("cluster lost")
+    assert before.is_dir() and new_folder().is_dir()
+    assert not inside.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
