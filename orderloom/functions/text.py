@@ -16,7 +16,8 @@ PADDING = (
 def clean_text(cell: Column) -> Column:
     """The cell without surrounding padding. An absent cell becomes ''."""
     # Trimming by a character list is slow, and most cells visibly start and end with plain ASCII.
-    unpadded = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    unpadded = cell.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
     return F.when(unpadded, cell).otherwise(F.btrim(F.coalesce(cell, F.lit("")), F.lit(PADDING)))
 
 

@@ -17,7 +17,14 @@ from orderloom.jobs.merge import write_orders, write_rejects
 from orderloom.jobs.views import publish_views
 from orderloom.operators.files import OK, VERDICT_COLUMNS, check_files, is_record, scan_files
 from orderloom.operators.order_history import totals_after_loads
-from orderloom.operators.validation import accepted_orders, check_rows, is_accepted, rejected_rows
+from orderloom.operators.validation import (
+    accepted_orders,
+    check_rows_singly,
+    is_accepted,
+    reject_repeats,
+    rejected_rows,
+    repeated_ids,
+)
 from orderloom.sources.csv_folder import read_csv_files
 from orderloom.sources.scratch import materialize
 from orderloom.sources.snapshots import Draft, Snapshot
@@ -69,7 +76,9 @@ def write_files(
     A refused file is logged and changes nothing else. Every file has been read and judged before
     the first table is written.
     """
-    checked = materialize(check_rows(scan_files(files).withColumn("load_id", F.col("file_id"))))
+    # The bytes are read and parsed once; all later steps work on this typed, columnar copy.
+    parsed = materialize(check_rows_singly(scan_files(files))).withColumn("load_id", F.col("file_id"))
+    checked = reject_repeats(parsed, repeated_ids(parsed))
     records = checked.where(is_record())
     accepted, orders_before = accepted_orders(records), read_orders(draft)
 

@@ -76,17 +76,14 @@ def scan_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
     text = F.col("text")
     is_short = F.octet_length(text) <= records_per_block * _USUAL_RECORD_BYTES
     cut = F.when(is_short, F.array(text)).otherwise(split_blocks(text, records_per_block))
-
-    # With the filter that later joins would infer, and keyed on all columns, the shuffle is the same
-    # for every step that uses the records. So Spark reads the bytes only once.
-    blocks = _inspected(files.where(F.col("file_id").isNotNull())).select(
+    blocks = _inspected(files).select(
         *VERDICT_COLUMNS,
         width.alias("width"),
         positions.alias("positions"),
         F.posexplode_outer(F.when(F.col("status") == OK, cut)).alias("block_no", "block"),
     )
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    records = blocks.repartition(tasks, *blocks.columns).select(
+    records = blocks.repartition(tasks, "file_id", "block_no").select(
         "*", F.posexplode_outer(split_records(F.col("block"))).alias("record_no", "record")
     )
     line_no = F.col("block_no").cast("bigint") * records_per_block + F.col("record_no")

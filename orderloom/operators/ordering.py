@@ -21,8 +21,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.functions.binding import let
-
 # Bounds all that is gathered in one place and sent to every task: one row per slice.
 MAX_SLICES = 4096
 _SLICES_PER_PARTITION = 4
@@ -51,14 +49,13 @@ def running_minima(
 
 def with_previous(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add the group's previous row as a struct, which is null on the group's first row."""
-
-    def row_before(opening: Column, _closing: Column) -> dict[str, Column]:
-        row = F.struct(*(opening[column].alias(column) for column in rows.columns))
-        return {"_row_before": F.when(_same_group(opening, by), row)}
-
+    opening = F.col("_opening")
+    before_slice = F.struct(*(opening[column].alias(column) for column in rows.columns))
+    sliced = _sliced(rows, order, by).select(
+        *rows.columns, "_slice", F.when(_same_group(opening, by), before_slice).alias("_before")
+    )
     in_slice = F.lag(F.struct(*rows.columns)).over(_within_slice(order, by))
-    previous = F.coalesce(in_slice, F.col("_row_before"))
-    return _sliced(rows, order, by, row_before).select(*rows.columns, previous.alias(name))
+    return sliced.select(*rows.columns, F.coalesce(in_slice, "_before").alias(name))
 
 
 def _running(
@@ -69,18 +66,13 @@ def _running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    def crossings(opening: Column, closing: Column) -> dict[str, Column]:
-        return {
-            "_began_earlier": _same_group(opening, by),
-            "_goes_on": _same_group(closing, by),
-            "_last_group": F.struct(closing.isNull(), *(closing[column] for column in by)),
-        }
-
-    sliced = _sliced(rows, order, by, crossings).withColumns(dict(values))
+    sliced = _sliced(rows, order, by).withColumns(dict(values))
+    opening, closing = F.col("_opening"), F.col("_closing")
 
     # Only a slice's last group can go on in the next slice, so each slice hands over one row.
-    per_slice = sliced.groupBy("_slice", "_last_group").agg(
-        *(aggregate(F.when(F.col("_goes_on"), F.col(name))).alias(name) for name in values)
+    last_group = F.struct(closing.isNull(), *(closing[column] for column in by))
+    per_slice = sliced.groupBy("_slice", last_group.alias("_last_group")).agg(
+        *(aggregate(F.when(_same_group(closing, by), F.col(name))).alias(name) for name in values)
     )
     slices_so_far = Window.partitionBy("_last_group").orderBy("_slice")
     handovers = per_slice.select(
@@ -90,7 +82,8 @@ def _running(
 
     rows_so_far = _within_slice(order, by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.withColumns({name: aggregate(F.col(name)).over(rows_so_far) for name in values})
+        sliced.withColumn("_began_earlier", _same_group(opening, by))
+        .withColumns({name: aggregate(F.col(name)).over(rows_so_far) for name in values})
         .withColumn("_handover", F.when(F.col("_began_earlier"), handover))
         .select(
             *rows.columns,
@@ -99,43 +92,28 @@ def _running(
     )
 
 
-def _sliced(
-    rows: DataFrame,
-    order: Order,
-    by: Sequence[str],
-    describe: Callable[[Column, Column], Mapping[str, Column]],
-) -> DataFrame:
-    """Add each row's `_slice`, and what `describe` derives from the cuts on its two sides.
+def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """Add the number of each row's `_slice`, and that slice's `_opening` and `_closing` cut.
 
     A cut is a row of the input and the last of its slice. So the row before a slice is known
     without a join: it is the opening cut. The first and the last slice have null on one side.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     halvings = math.ceil(math.log2(min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)))
-    sort_keys = {f"_key{index}": _column(key) for index, key in enumerate([*by, *order])}
-    placed = rows.withColumns(sort_keys).withColumn("_place", F.struct(*sort_keys, *rows.columns))
-    place = F.col("_place")
-    drawn = placed.select(F.xxhash64(place).alias("_lot"), place).orderBy("_lot", place)
-
-    def locate(cuts: Column) -> Column:
-        """Binary search for the number of cuts before this row."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
-
-        def finish(passed: Column) -> Column:
-            fields = {"_slice": passed, **describe(F.get(cuts, passed - 1), F.get(cuts, passed))}
-            return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-        steps = F.lit([2**power for power in reversed(range(halvings))])
-        return F.aggregate(steps, F.lit(0), advance, finish)
-
-    # Used only once, the array of cuts is merged into the search and never copied into the rows.
-    return (
-        placed.withColumn("_cuts", _sorted_array(drawn.limit(2**halvings - 1), place))
-        .withColumn("_located", let(F.col("_cuts"), locate))
-        .select(*rows.columns, "_located.*")
-    )
+    sort_keys = (_column(key).alias(f"_key{index}") for index, key in enumerate([*by, *order]))
+    placed = rows.withColumn("_place", F.struct(*sort_keys, *rows.columns))
+    drawn = placed.selectExpr("xxhash64(_place) AS _lot", "_place").orderBy("_lot", "_place")
+    cuts = _sorted_array(drawn.limit(2**halvings - 1), F.col("_place"))
+
+    # A binary search for the number of cuts before each row. Spark compiles these steps into one
+    # loop, in which the array of cuts is shared by the rows rather than copied into them.
+    search = placed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
+    for step in (2**power for power in reversed(range(halvings))):
+        advanced = f"if(get(_cuts, _slice + {step - 1}) < _place, _slice + {step}, _slice)"
+        search = search.withColumn("_slice", F.expr(advanced))
+    return search.selectExpr(
+        "*", "get(_cuts, _slice - 1) AS _opening", "get(_cuts, _slice) AS _closing"
+    ).drop("_cuts", "_place")
 
 
 def _same_group(cut: Column, by: Sequence[str]) -> Column:

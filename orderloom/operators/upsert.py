@@ -14,7 +14,9 @@ from orderloom.schemas import VALUE_COLUMNS
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each order's update from its last load, whatever the order date or arrival time."""
     last = F.max_by(F.struct("load_id", "batch_id", *VALUE_COLUMNS), "load_id")
-    return updates.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
+    # A join on the id would add this filter. Stated here, it lets all uses share one shuffle.
+    named = updates.where(F.col("order_id").isNotNull())
+    return named.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
 
 
 def touched_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from orderloom.schemas import (
     TEXT_COLUMNS,
     VALUE_COLUMNS,
 )
+from orderloom.sources.scratch import materialize
 
 MALFORMED_ROW = "malformed_row"
 DUPLICATE_ORDER_ID = "duplicate_order_id"
@@ -44,19 +45,31 @@ def is_accepted() -> Column:
 
 
 def check_rows(raw: DataFrame) -> DataFrame:
-    """Type the cells and judge every row by all rules.
-
-    An id that repeats within a load is ambiguous, so every one of its rows is rejected, whatever
-    else is wrong with them.
-    """
-    repeated = repeated_ids(raw).select(*ID_IN_LOAD, F.lit(DUPLICATE_ORDER_ID).alias("_repeat"))
-    flagged = join_summary(trim_cells(raw), repeated, ID_IN_LOAD, "left")
-    return _judged(flagged, F.col("_repeat")).drop("_repeat")
+    """Type the cells and judge every row by all rules."""
+    return reject_repeats(check_rows_singly(raw), repeated_ids(raw))
 
 
 def check_rows_singly(raw: DataFrame) -> DataFrame:
     """As `check_rows`, but only with the rules that need no other row, so without a shuffle."""
-    return _judged(trim_cells(raw))
+    malformed = F.when(F.col("has_extra_cells"), MALFORMED_ROW)
+    reasons = join_reasons(malformed, *_cell_codes().values())
+    # Exploding one element changes no row. It keeps Spark from pushing a later filter on the
+    # reasons below the parsers, which would then run several times for every cell.
+    judged = _parsed(trim_cells(raw)).withColumn("reasons", F.explode(F.array(reasons)))
+    return judged.withColumns(_storable_numbers()).drop("has_extra_cells")
+
+
+def reject_repeats(singly_checked: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add the duplicate rule's code to every row of the `repeated_ids`.
+
+    An id that repeats within a load is ambiguous, so all its rows are rejected, whatever else is
+    wrong with them. The repeated ids are computed now. If they are few, as usual, Spark then
+    broadcasts them, and the rows themselves are not shuffled at all.
+    """
+    repeated = materialize(repeated.select(*ID_IN_LOAD, F.lit(DUPLICATE_ORDER_ID).alias("_code")))
+    reasons = join_reasons(F.when(~is_accepted(), F.col("reasons")), F.col("_code"))
+    flagged = join_summary(singly_checked, repeated, ID_IN_LOAD, "left")
+    return flagged.withColumn("reasons", reasons).select(*singly_checked.columns)
 
 
 def accepted_orders(checked: DataFrame) -> DataFrame:
@@ -102,7 +115,7 @@ def cell_violations(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     others = [name for name in raw.columns if name not in (*ORDER_COLUMNS, "has_extra_cells")]
     parsed = _parsed(trim_cells(raw, columns).withColumn("_text", F.struct(*columns)), columns)
     verdicts = [
-        F.struct(_row_codes()[name].alias("reason"), F.col("_text")[name].alias("bad_value"))
+        F.struct(_cell_codes()[name].alias("reason"), F.col("_text")[name].alias("bad_value"))
         for name in columns
     ]
     return parsed.select(*others, F.inline(F.array(*verdicts))).where(F.col("reason").isNotNull())
@@ -140,7 +153,7 @@ def _parsed_cell(name: str) -> Column:
 
 
 @functools.cache
-def _row_codes() -> dict[str, Column]:
+def _cell_codes() -> dict[str, Column]:
     return {name: _cell_code(name, F.col(name)) for name in _RULE_ORDER}
 
 
@@ -155,12 +168,3 @@ def _cell_code(name: str, value: Column) -> Column:
         return F.when(value == "", f"missing_{name}")
     code = F.when(value.isNull(), f"invalid_{name}")
     return code.when(value == NEGATIVE, f"negative_{name}") if name in _NUMBER_COLUMNS else code
-
-
-def _judged(trimmed: DataFrame, *later_codes: Column) -> DataFrame:
-    malformed = F.when(F.col("has_extra_cells"), MALFORMED_ROW)
-    reasons = join_reasons(malformed, *_row_codes().values(), *later_codes)
-    # Exploding one element changes no row. It keeps Spark from pushing a later filter on the
-    # reasons below the parsers, which would then run several times for every cell.
-    judged = _parsed(trimmed).withColumn("reasons", F.explode(F.array(reasons)))
-    return judged.withColumns(_storable_numbers()).drop("has_extra_cells")

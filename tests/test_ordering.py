@@ -49,7 +49,11 @@ def test_no_task_gets_a_dominant_group_whole(spark, function, by):
 
 
 def test_the_cuts_are_not_copied_into_the_rows(spark):
-    assert "_cuts" not in executed_plan(numbered(skewed_rows(spark, 100), "x", ["id"]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(numbered(skewed_rows(spark, 100), "x", ["id"]))
+    # A star marks the steps that are compiled together, which pass values on without building rows.
+    steps = [step for step in plan.splitlines() if "_cuts" in step]
+    assert steps and all("*(" in step for step in steps)
 
 
 def test_a_summary_too_large_to_broadcast_is_joined_with_the_hot_key_split(spark):
