@@ -7,17 +7,14 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.functions.measures import sum_or_zero
 from orderloom.jobs import derived, export, merge
-from orderloom.jobs.ingest import IngestRun, ingest
+from orderloom.jobs.ingest import IngestRun, ingest, ingest_large_file
 from orderloom.jobs.views import publish_views
-from orderloom.operators.files import OK
-from orderloom.operators.kpis import operations_kpis
 from orderloom.session import build_session
 from orderloom.sources.csv_folder import read_csv_files
-from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders
+from orderloom.sources.snapshots import unused_folders
+from orderloom.sources.warehouse import adopt_tables, open_warehouse
 from orderloom.streaming.loads import start_folder_stream
 
 SOME_FILES_REFUSED = 1
@@ -56,10 +53,15 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command("ingest", _ingest, _table_options, _input_options)
+    command("ingest", _ingest, _table_options, _input_options, _large_file_options)
     command("report", _report, _table_options, _export_options)
-    command("daily", _daily, _table_options, _input_options, _export_options)
-    command("compact", _compact, _table_options)
+    command("daily", _daily, _table_options, _input_options, _large_file_options, _export_options)
+
+    compact = command("compact", _compact, _table_options)
+    compact.add_argument("--buckets", type=int, help="from now on, bucket the orders by their id")
+
+    unused = command("unused", _unused, _table_options)
+    unused.add_argument("--keep-commits", type=int, default=10, help="commits that stay readable")
 
     watch = command("watch", _watch, _table_options, _input_options)
     watch.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
@@ -94,6 +96,10 @@ def _input_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _large_file_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--batch-id", help="read one large input file in splits, under this id")
+
+
 def _export_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="location of the exported report")
     parser.add_argument("--formats", nargs="+", default=export.FORMATS, choices=export.FORMATS)
@@ -132,7 +138,13 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge pending changes into the tables, to speed up reading."""
-    merge.compact_tables(spark, options.tables)
+    merge.compact_tables(spark, options.tables, options.buckets)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that recent commits no longer need. Nothing is deleted."""
+    for folder in unused_folders(spark, options.tables, options.keep_commits):
+        print(folder)
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,7 +153,7 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL over the two tables and three views."""
+    """Run SQL over the stored tables and the three views."""
     publish_views(open_warehouse(spark, options.tables, options.commit))
     _deliver(spark.sql(options.statement), options)
 
@@ -156,21 +168,20 @@ def _kept(options: argparse.Namespace) -> list[derived.DerivedTable]:
 
 
 def _load_input(spark: SparkSession, options: argparse.Namespace) -> IngestRun:
-    files = read_csv_files(spark, options.input, options.names)
-    return ingest(spark, files, options.tables, _kept(options))
+    kept = _kept(options)
+    if options.batch_id:
+        return ingest_large_file(spark, options.input, options.batch_id, options.tables, kept)
+    return ingest(spark, read_csv_files(spark, options.input, options.names), options.tables, kept)
 
 
 def _print_run(run: IngestRun) -> int:
-    is_refused = F.col("status") != OK
-    accepted, rejected, refused = run.log.agg(
-        sum_or_zero("accepted"), sum_or_zero("rejected"), F.count_if(is_refused)
-    ).first()
-    totals = operations_kpis(read_orders(run.tables)).select("gross_revenue", "gross_margin")
-    _print_figures(accepted=accepted, rejected=rejected, **totals.first().asDict())
+    totals = run.totals().first().asDict()
+    refused = totals.pop("refused_files")
+    _print_figures(**totals)
     if not refused:
         return 0
-    print(f"Refused {refused} file(s); the load log lists them all", file=sys.stderr)
-    for file in run.log.where(is_refused).orderBy("file_id").take(_SHOWN_ROWS):
+    print(f"Refused {refused} file(s); the view load_log lists them all", file=sys.stderr)
+    for file in run.refusals().orderBy("file_id").take(_SHOWN_ROWS):
         print(f"  {file.file_name}: {file.message or file.status}", file=sys.stderr)
     return SOME_FILES_REFUSED
 

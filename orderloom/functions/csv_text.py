@@ -23,6 +23,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A{_RECORD}", 0)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts at the start of a cell ends within a quoted one."""
+    return text.rlike(rf'\A(?:{_CELL}[,\r\n])*+"{_INSIDE_QUOTES}\z')
+
+
 def split_blocks(text: Column, records_per_block: int) -> Column:
     """The text cut between records. Every block but the last has `records_per_block` of them."""
     block = rf"(?:{_RECORD}[\r\n]*+){{1,{records_per_block}}}+"

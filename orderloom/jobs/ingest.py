@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.measures import sum_or_zero
 from orderloom.jobs.derived import DerivedTable
 from orderloom.jobs.merge import write_orders, write_rejects
 from orderloom.jobs.views import publish_views
 from orderloom.operators.files import OK, VERDICT_COLUMNS, check_files, is_record, scan_files
+from orderloom.operators.kpis import operations_kpis
 from orderloom.operators.order_history import totals_after_loads
 from orderloom.operators.validation import (
     accepted_orders,
@@ -26,6 +28,7 @@ from orderloom.operators.validation import (
     repeated_ids,
 )
 from orderloom.sources.csv_folder import read_csv_files
+from orderloom.sources.large_csv import scan_large_file
 from orderloom.sources.scratch import materialize
 from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.warehouse import LOAD_LOG, ORDERS, REJECTS, read_orders
@@ -46,6 +49,22 @@ class IngestRun:
     accepted: DataFrame
     orders_before: DataFrame
 
+    def totals(self) -> DataFrame:
+        """One row: this run's counts, and the revenue and margin of the whole table after it."""
+        counts = self.log.agg(
+            F.struct(
+                sum_or_zero("accepted").alias("accepted"),
+                sum_or_zero("rejected").alias("rejected"),
+                F.count_if(F.col("status") != OK).alias("refused_files"),
+            )
+        )
+        kpis = operations_kpis(read_orders(self.tables)).withColumn("counts", counts.scalar())
+        return kpis.select("counts.*", "gross_revenue", "gross_margin")
+
+    def refusals(self) -> DataFrame:
+        """The files that were not loaded, and why."""
+        return self.log.where(F.col("status") != OK).select(*VERDICT_COLUMNS)
+
     def summary(self) -> DataFrame:
         """The log, with the whole order table's revenue and margin just after each loaded file.
 
@@ -64,20 +83,20 @@ def log_progress(table: str) -> None:
     _LOGGER.info("Wrote the changes to %s", table)
 
 
-def write_files(
+def write_scanned(
     draft: Draft,
-    files: DataFrame,
+    scanned: DataFrame,
     derived: Sequence[DerivedTable] = (),
     stream_id: str | None = None,
     on_written: Callable[[str], None] = log_progress,
 ) -> IngestRun:
-    """Check the files and write their rejects, orders and log entries into a draft.
+    """Judge the records of scanned files, and write rejects, orders and log entries to a draft.
 
     A refused file is logged and changes nothing else. Every file has been read and judged before
     the first table is written.
     """
     # The bytes are read and parsed once; all later steps work on this typed, columnar copy.
-    parsed = materialize(check_rows_singly(scan_files(files))).withColumn("load_id", F.col("file_id"))
+    parsed = materialize(check_rows_singly(scanned)).withColumn("load_id", F.col("file_id"))
     checked = reject_repeats(parsed, repeated_ids(parsed))
     records = checked.where(is_record())
     accepted, orders_before = accepted_orders(records), read_orders(draft)
@@ -99,7 +118,7 @@ def load_files(
 ) -> IngestRun:
     """Load files in one commit, creating the tables if the location has none."""
     with Draft(files.sparkSession, location) as draft:
-        return write_files(draft, files, derived, on_written=on_written)
+        return write_scanned(draft, scan_files(files), derived, on_written=on_written)
 
 
 def ingest(
@@ -126,6 +145,20 @@ def ingest_file(spark: SparkSession, path: str, location: str) -> Row:
     return ingest(spark, files, location).summary().first()
 
 
+def ingest_large_file(
+    spark: SparkSession,
+    path: str,
+    batch_id: str,
+    location: str,
+    derived: Sequence[DerivedTable] = (),
+) -> IngestRun:
+    """As `ingest`, for one file that is too large for a single task to read and hash."""
+    with Draft(spark, location) as draft:
+        run = write_scanned(draft, scan_large_file(spark, path, batch_id), derived)
+    publish_views(run.tables)
+    return run
+
+
 def _file_log(checked: DataFrame) -> DataFrame:
     loaded = F.col("status") == OK
     return checked.groupBy(*VERDICT_COLUMNS).agg(

@@ -15,7 +15,7 @@ from orderloom.operators.validation import accepted_orders, check_rows, rejected
 from orderloom.schemas import STORED_COLUMNS
 from orderloom.sources.scratch import materialize
 from orderloom.sources.snapshots import Draft, Snapshot
-from orderloom.sources.warehouse import ORDERS, REJECTS, read_orders
+from orderloom.sources.warehouse import ORDERS, REJECTS, open_warehouse, read_orders
 
 ACCEPTED = "accepted_orders"
 QUARANTINE = "quarantine"
@@ -75,7 +75,7 @@ def replace_rejects(raw: DataFrame, loads: DataFrame, location: str) -> Snapshot
 
 
 def split_rows(raw: DataFrame, loads: DataFrame, location: str) -> Snapshot:
-    """Publish raw rows as `ACCEPTED` orders, ready for the upsert, and a `QUARANTINE` of the rest."""
+    """Publish raw rows as `ACCEPTED` orders, ready to upsert, and a `QUARANTINE` of the rest."""
     batches = loads.select("load_id", "batch_id")
     checked = materialize(check_rows(raw).join(batches, "load_id", "left"))
     with Draft(raw.sparkSession, location) as draft:
@@ -95,10 +95,15 @@ def build_derived(spark: SparkSession, location: str, derived: Sequence[DerivedT
     return draft
 
 
-def compact_tables(spark: SparkSession, location: str) -> Snapshot:
-    """Merge all pending changes into the two tables, which spares every later reader a join."""
+def compact_tables(spark: SparkSession, location: str, buckets: int | None = None) -> Snapshot:
+    """Merge all pending changes into the two tables, which spares every later reader a join.
+
+    Give `buckets` once for an order table whose loads are too large to broadcast. From then on it
+    is kept bucketed by order id, and joins on that id no longer shuffle it.
+    """
+    open_warehouse(spark, location)
     with Draft(spark, location) as draft:
-        ORDERS.merge_changes(draft)
+        ORDERS.merge_changes(draft, buckets)
         REJECTS.merge_changes(draft)
     return draft
 

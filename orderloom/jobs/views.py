@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from orderloom.operators.inventory import reorder_queue
 from orderloom.operators.kpis import operations_kpis, store_performance
 from orderloom.sources.snapshots import Snapshot
-from orderloom.sources.warehouse import read_orders, read_rejects
+from orderloom.sources.warehouse import LOAD_LOG, read_load_log, read_orders, read_rejects
 
 
 def register_views(orders: DataFrame, rejects: DataFrame) -> None:
@@ -22,5 +22,6 @@ def register_views(orders: DataFrame, rejects: DataFrame) -> None:
 
 
 def publish_views(snapshot: Snapshot) -> None:
-    """Point the views at one consistent state of the stored tables."""
+    """Point the views at one consistent state of the stored tables, and add `load_log`."""
     register_views(read_orders(snapshot), read_rejects(snapshot))
+    read_load_log(snapshot).createOrReplaceTempView(LOAD_LOG)

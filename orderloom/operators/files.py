@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.csv_text import first_record, split_blocks, split_cells, split_records
 from orderloom.operators.joins import join_summary
 from orderloom.schemas import ORDER_COLUMNS
+from orderloom.sources.scratch import materialize
 
 OK = "ok"
 BAD_ENCODING = "bad_encoding"
@@ -20,22 +21,23 @@ _USUAL_RECORD_BYTES = 100
 _BATCH_ID_DIGITS = 16
 
 
-def batch_id() -> Column:
-    """The name of a file's content: the start of the SHA-256 of its bytes, in hex."""
-    return F.substring(F.sha2("file_bytes", 256), 1, _BATCH_ID_DIGITS)
+def fingerprint() -> Column:
+    """The batch id, which names a file's content: the start of the SHA-256 of its bytes, in hex."""
+    return F.substring(F.sha2("file_bytes", 256), 1, _BATCH_ID_DIGITS).alias("batch_id")
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
     """Each file's batch id and size, and the first delivery of the same bytes."""
-    named = files.select(
-        "file_id",
-        batch_id().alias("batch_id"),
-        F.octet_length("file_bytes").cast("bigint").alias("byte_count"),
+    byte_count = F.octet_length("file_bytes").cast("bigint").alias("byte_count")
+    named = materialize(files.select("file_id", fingerprint(), byte_count))
+    resent = (
+        named.groupBy("batch_id")
+        .agg(F.min("file_id").alias("first"), F.count("*").alias("deliveries"))
+        .where(F.col("deliveries") > 1)
     )
-    first = named.groupBy("batch_id").agg(F.min("file_id").alias("first_file_id"))
-    is_resend = F.col("file_id") != F.col("first_file_id")
-    return join_summary(named, first, ["batch_id"], "left").select(
-        *named.columns, "first_file_id", is_resend.alias("is_resend")
+    first = F.coalesce("first", "file_id")
+    return join_summary(named, resent, ["batch_id"], "left").select(
+        *named.columns, first.alias("first_file_id"), (F.col("file_id") != first).alias("is_resend")
     )
 
 
@@ -44,7 +46,33 @@ def check_files(files: DataFrame) -> DataFrame:
 
     A file must be valid UTF-8 and name every order column in its header, exactly and in any order.
     """
-    return _inspected(files).select(*VERDICT_COLUMNS)
+    return _inspected(_decoded(files)).select(*VERDICT_COLUMNS)
+
+
+def header_layouts(files: DataFrame) -> DataFrame:
+    """How each sender's headers depart from the standard one, and in which of its deliveries.
+
+    A first line that names no order column is data, not a header, so it has no unknown columns.
+    """
+    standard = F.lit(list(ORDER_COLUMNS))
+    known = F.filter("names", lambda name: name.isin(*ORDER_COLUMNS))
+    unknown = F.when(F.size(known) > 0, F.sort_array(F.array_except("names", standard)))
+    layout = {
+        "sender": F.coalesce("sender", F.lit("")),
+        "missing_columns": F.array_join("missing", ", "),
+        "unknown_columns": F.coalesce(F.array_join(unknown, ", "), F.lit("")),
+        "is_rearranged": known != F.array_intersect(standard, "names"),
+    }
+    return (
+        _inspected(_decoded(files))
+        .where(F.col("text").isNotNull())
+        .groupBy(*(column.alias(name) for name, column in layout.items()))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("file_id").alias("first_file_id"),
+            F.max("file_id").alias("last_file_id"),
+        )
+    )
 
 
 def read_records(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
@@ -68,50 +96,83 @@ def scan_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
     The task that reads a file only cuts it into blocks of records. The blocks are shuffled, so the
     splitting and checking of a large file's cells is shared by the cluster.
     """
-    width = F.size("names")
-    positions = F.transform(
-        F.lit(list(ORDER_COLUMNS)),
-        lambda name: (width - F.array_position(F.reverse("names"), name)).cast("int"),
-    )
     text = F.col("text")
     is_short = F.octet_length(text) <= records_per_block * _USUAL_RECORD_BYTES
     cut = F.when(is_short, F.array(text)).otherwise(split_blocks(text, records_per_block))
-    blocks = _inspected(files).select(
+    blocks = _inspected(_decoded(files)).select(
         *VERDICT_COLUMNS,
-        width.alias("width"),
-        positions.alias("positions"),
+        "width",
+        "positions",
         F.posexplode_outer(F.when(F.col("status") == OK, cut)).alias("block_no", "block"),
     )
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    records = blocks.repartition(tasks, "file_id", "block_no").select(
-        "*", F.posexplode_outer(split_records(F.col("block"))).alias("record_no", "record")
+    return _cells(blocks.repartition(tasks, "file_id", "block_no"), records_per_block)
+
+
+def scan_blocks(blocks: DataFrame, file_name: str, batch_id: str) -> DataFrame:
+    """`scan_files` for one file that is already cut between records, as `block_no` and `block`."""
+    start = F.coalesce(F.max(F.when(F.col("block_no") == 0, F.col("block"))), F.lit(""))
+    file = blocks.agg(
+        F.lit(1).cast("bigint").alias("file_id"),
+        F.lit(file_name).alias("file_name"),
+        F.lit(batch_id).alias("batch_id"),
+        F.when(F.count_if(~F.is_valid_utf8("block")) == 0, start).alias("text"),
     )
-    line_no = F.col("block_no").cast("bigint") * records_per_block + F.col("record_no")
-    return (
-        records.withColumn("line_no", F.coalesce(line_no, F.lit(0)))
-        .withColumn("cells", F.when(is_record(), split_cells(F.col("record"))))
-        .select(
-            *VERDICT_COLUMNS,
-            "line_no",
-            *(
-                F.get("cells", F.col("positions")[index]).alias(name)
-                for index, name in enumerate(ORDER_COLUMNS)
-            ),
-            (F.array_size("cells") > F.col("width")).alias("has_extra_cells"),
-        )
+    verdict = materialize(_inspected(file).select(*VERDICT_COLUMNS, "width", "positions"))
+    loadable = (
+        blocks.withColumn("file", verdict.select(F.struct("*")).scalar())
+        .select("file.*", "block_no", "block")
+        .where((F.col("status") == OK) & F.col("block").rlike(r"[^\r\n]"))
     )
+    refused = verdict.where(F.col("status") != OK)
+    # No block can hold this many records, so the line numbers of different blocks stay apart.
+    return _cells(loadable.unionByName(refused, allowMissingColumns=True), 2**30)
 
 
-def _inspected(files: DataFrame) -> DataFrame:
-    """The verdict on each file, with its `text` and the `names` in its header."""
+def _decoded(files: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    missing = F.array_except(F.lit(sorted(ORDER_COLUMNS)), "names")
+    return files.withColumns({"batch_id": fingerprint(), "text": text})
+
+
+def _inspected(files: DataFrame) -> DataFrame:
+    """Judge each file by the start of its `text`, which is null if the encoding is bad.
+
+    This also adds the header's `names`, its `width` and the `positions` of the order columns in it.
+    """
     lacks_columns = F.array_size("missing") > 0
     status = F.when(F.col("text").isNull(), BAD_ENCODING).when(lacks_columns, MISSING_COLUMNS)
     message = F.concat(F.lit("Missing columns: "), F.array_join("missing", ", "))
+    width = F.array_size("names")
+    positions = F.transform(
+        F.lit(list(ORDER_COLUMNS)),
+        lambda name: (width - F.array_position(F.reverse("names"), name)).cast("int"),
+    )
     return (
-        files.select("file_id", "file_name", batch_id().alias("batch_id"), text.alias("text"))
-        .withColumn("names", split_cells(first_record(F.col("text"))))
-        .withColumn("missing", missing)
-        .withColumns({"status": status.otherwise(OK), "message": F.when(lacks_columns, message)})
+        files.withColumn("names", split_cells(first_record(F.col("text"))))
+        .withColumn("missing", F.array_except(F.lit(sorted(ORDER_COLUMNS)), "names"))
+        .withColumns(
+            {
+                "status": status.otherwise(OK),
+                "message": F.when(lacks_columns, message),
+                "width": width,
+                "positions": positions,
+            }
+        )
+    )
+
+
+def _cells(blocks: DataFrame, records_per_block: int) -> DataFrame:
+    records = blocks.select(
+        "*", F.posexplode_outer(split_records(F.col("block"))).alias("record_no", "record")
+    )
+    line_no = F.col("block_no").cast("bigint") * records_per_block + F.col("record_no")
+    return (
+        records.withColumn("line_no", F.zeroifnull(line_no))
+        .withColumn("cells", F.when(is_record(), split_cells(F.col("record"))))
+        .selectExpr(
+            *VERDICT_COLUMNS,
+            "line_no",
+            *(f"get(cells, positions[{at}]) AS {name}" for at, name in enumerate(ORDER_COLUMNS)),
+            "array_size(cells) > width AS has_extra_cells",
+        )
     )

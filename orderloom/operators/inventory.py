@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import is_low_stock, ratio, stock_gap, sum_money, sum_or_zero
 from orderloom.operators.ordering import numbered
 from orderloom.schemas import PAIR
+from orderloom.sources.scratch import materialize
 
 STOCK_COLUMNS = ("inventory_on_hand", "reorder_level")
 QUEUE_COLUMNS = (*PAIR, "category", *STOCK_COLUMNS, "recent_units", "stock_gap")
@@ -78,7 +79,7 @@ def max_stock_gap(queue: DataFrame) -> DataFrame:
 
 
 def queue_categories(queue: DataFrame) -> DataFrame:
-    """The categories in the queue, numbered in text order, each with the whole queue's widest gap."""
+    """The queue's categories, numbered in text order, each with the whole queue's widest gap."""
     categories = queue.groupBy("category").agg(F.max("stock_gap").alias("stock_gap"))
     widest = max_stock_gap(categories).scalar().alias("max_stock_gap")
     return numbered(categories, "list_no", ["category"]).select("list_no", "category", widest)
@@ -134,5 +135,30 @@ def days_of_cover(orders: DataFrame, report_date: datetime.date, period_days: in
     )
 
 
+def masked_stock_readings(orders: DataFrame, report_date: datetime.date) -> DataFrame:
+    """The pairs whose position comes from an order dated after the report date.
+
+    One mistyped year hides all of a pair's real readings for years. This sets the gap that the
+    queue goes by beside the gap at the last real reading, and tells whether the pair is therefore
+    wrongly in or out of the queue. The real values are null if the pair has no earlier order.
+    """
+    is_real = F.col("order_date") <= report_date
+    gap = stock_gap().alias("gap")
+    masks = materialize(orders.where(~is_real).groupBy(*PAIR).agg(latest_order(gap).alias("shown")))
+    # If the masked pairs are few, Spark picks out their orders before it aggregates.
+    readings = orders.where(is_real).groupBy(*PAIR).agg(latest_order(gap).alias("real"))
+    hidden = readings.join(masks, list(PAIR), "left_semi")
+    shown, real = F.col("shown"), F.col("real")
+    return masks.join(hidden, list(PAIR), "left").select(
+        *PAIR,
+        shown["order_id"].alias("masking_order_id"),
+        shown["order_date"].alias("masking_date"),
+        shown["gap"].alias("shown_gap"),
+        real["order_date"].alias("real_date"),
+        real["gap"].alias("real_gap"),
+        ((shown["gap"] >= 0) != (real["gap"] >= 0)).alias("misleads_queue"),
+    )
+
+
 def _recent_units() -> Column:
     return F.sum("quantity").alias("recent_units")

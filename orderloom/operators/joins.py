@@ -17,11 +17,3 @@ def join_summary(
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summary))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-
-
-def replace_by_key(
-    stored: DataFrame, new: DataFrame, key: Sequence[str], replaced: DataFrame
-) -> DataFrame:
-    """The `new` rows, and the stored ones whose key is not among the distinct `replaced` keys."""
-    retained = join_summary(stored, replaced.select(*key), key, "left_anti")
-    return retained.select(*stored.columns).unionByName(new.select(*stored.columns))

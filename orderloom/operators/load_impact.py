@@ -1,6 +1,6 @@
 """What waiting loads do to the stored figures, worked out without changing any table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import order_month, received_date
@@ -14,7 +14,7 @@ from orderloom.operators.order_history import (
     with_previous_state,
 )
 from orderloom.operators.ordering import running_sums
-from orderloom.operators.upsert import latest_updates
+from orderloom.operators.upsert import latest_updates, not_stored
 from orderloom.operators.validation import is_accepted, load_counts
 from orderloom.schemas import PAIR, VALUE_COLUMNS
 from orderloom.sources.scratch import materialize
@@ -56,7 +56,7 @@ def revenue_restatement(orders: DataFrame, updates: DataFrame) -> DataFrame:
     stored = orders.select("order_id", booking.alias("stored"))
     incoming = latest_updates(updates).select("order_id", booking.alias("incoming"))
 
-    def entry(source: str, kind: str):
+    def entry(source: str, kind: str) -> Column:
         return F.col(source).withField("kind", F.lit(kind))
 
     of_stored = F.when(F.col("incoming").isNull(), F.array(entry("stored", "kept"))).otherwise(
@@ -91,7 +91,7 @@ def reorder_queue_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
     delivered = incoming.select(*reading, F.lit(False).alias("before"), F.lit(True).alias("after"))
 
-    def queued_gap(side: str):
+    def queued_gap(side: str) -> Column:
         gap = latest_order("gap", among=F.col(side))["gap"]
         return F.when(gap >= 0, gap).alias(f"gap_{side}")
 
@@ -110,12 +110,8 @@ def late_arrival_profile(orders: DataFrame, updates: DataFrame) -> DataFrame:
     delivery = F.struct(
         F.datediff(received_date(), "order_date").alias("lag_days"), "quantity", "unit_price"
     )
-    first_deliveries = (
-        updates.groupBy("order_id")
-        .agg(F.min_by(delivery, "load_id").alias("first"))
-        .join(orders, "order_id", "left_anti")
-        .select("first.*")
-    )
+    per_order = updates.groupBy("order_id").agg(F.min_by(delivery, "load_id").alias("first"))
+    first_deliveries = not_stored(per_order, orders).select("first.*")
     lags = materialize(
         first_deliveries.groupBy("lag_days").agg(
             F.count("*").alias("orders"), sum_money(revenue()).alias("revenue")

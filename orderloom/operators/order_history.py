@@ -21,9 +21,9 @@ from orderloom.sources.scratch import materialize
 
 def order_states(orders: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns of all states of the updated orders. A stored row has no `load_id`."""
-    stored = touched_orders(orders, updates).select("order_id", *columns)
-    delivered = updates.select("load_id", "order_id", *columns).distinct()
-    return materialize(delivered.unionByName(stored, allowMissingColumns=True))
+    delivered = materialize(updates.select("load_id", "order_id", *columns).distinct())
+    stored = materialize(touched_orders(orders, delivered).select("order_id", *columns))
+    return delivered.unionByName(stored, allowMissingColumns=True)
 
 
 def with_previous_state(states: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ _METRIC_LABELS = [
     "Mean fulfillment time",
     "Rejected records",
 ]
+_STORE_HEADINGS = ["Store", "Orders", "Units", "Revenue", "Margin", "Mean time"]
+_QUEUE_HEADINGS = ["Store", "Product", "Category", "Stock", "Level", "Sold", "Action"]
 
 _PAGE_START = """<!DOCTYPE html>
 <html lang="en">
@@ -28,16 +30,15 @@ th, td { padding: 0.2rem 1rem 0.2rem 0; text-align: left; }
 <h1>Sales and stock report</h1>"""
 
 
-def _table_start(title: str, *headings: str) -> str:
+def _table_start(title: str, headings: list[str]) -> str:
     return f"<h2>{title}</h2>\n<table>\n<tr><th>{'</th><th>'.join(headings)}</th></tr>"
 
 
 # What comes before each section, and then what ends the page.
 _FRAME = [
     f"{_PAGE_START}\n<dl>",
-    "</dl>\n" + _table_start("Stores", "Store", "Orders", "Units", "Revenue", "Margin", "Mean time"),
-    "</table>\n"
-    + _table_start("To reorder", "Store", "Product", "Category", "Stock", "Level", "Sold", "Action"),
+    "</dl>\n" + _table_start("Stores", _STORE_HEADINGS),
+    "</table>\n" + _table_start("To reorder", _QUEUE_HEADINGS),
     "</table>\n</html>",
 ]
 

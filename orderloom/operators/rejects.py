@@ -8,8 +8,9 @@ from orderloom.functions.measures import as_money, ratio, revenue, sum_money, su
 from orderloom.functions.text import split_reasons
 from orderloom.operators.joins import join_summary
 from orderloom.operators.ordering import running_minima
-from orderloom.operators.validation import is_accepted, load_counts
-from orderloom.schemas import QUALITY_REJECTS
+from orderloom.operators.upsert import not_stored
+from orderloom.operators.validation import check_rows, is_accepted, load_counts, rejected_rows
+from orderloom.schemas import ORDER_COLUMNS, QUALITY_REJECTS
 from orderloom.sources.scratch import materialize
 
 
@@ -56,7 +57,7 @@ def unresolved_rejects(rejects: DataFrame, orders: DataFrame) -> DataFrame:
             F.array_join(F.sort_array(codes), ",").alias("reasons"),
         )
     )
-    return per_order.join(orders, "order_id", "left_anti")
+    return not_stored(per_order, orders)
 
 
 def reject_review_sample(rejects: DataFrame, size: int, seed: int) -> DataFrame:
@@ -80,6 +81,16 @@ def reject_review_sample(rejects: DataFrame, size: int, seed: int) -> DataFrame:
     return drawn.join(totals, "reason").select("reason", "sample_no", "reject_rows", *columns)
 
 
+def rejects_as_sent(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every rejected row with its sender, file, line and untouched cells, to be corrected."""
+    checked = check_rows(raw.withColumn("as_sent", F.struct(*ORDER_COLUMNS)))
+    return (
+        rejected_rows(checked)
+        .join(loads, "load_id", "left")
+        .select("sender", "file_name", "load_id", "line_no", "reasons", "as_sent.*")
+    )
+
+
 def reject_time_to_fix(checked: DataFrame, loads: DataFrame) -> DataFrame:
     """For each order rejected in a listed load, the next load that accepts it and the wait."""
     verdicts = materialize(
@@ -87,7 +98,7 @@ def reject_time_to_fix(checked: DataFrame, loads: DataFrame) -> DataFrame:
         .select("load_id", "order_id", is_accepted().alias("accepted"))
         .join(loads.select("load_id", "received_at"), "load_id")
     )
-    ever_rejected = verdicts.where(~F.col("accepted")).select("order_id").distinct()
+    ever_rejected = materialize(verdicts.where(~F.col("accepted")).select("order_id").distinct())
     attempts = join_summary(verdicts, ever_rejected, ["order_id"], "left_semi").distinct()
 
     # Seen from the last load backwards, the next acceptance is the least one so far.
@@ -105,14 +116,13 @@ def reject_time_to_fix(checked: DataFrame, loads: DataFrame) -> DataFrame:
 def revenue_held_in_rejects(checked: DataFrame, orders: DataFrame) -> DataFrame:
     """Per store, the orders that were only ever rejected, valued by their last row if possible."""
     last_row = F.max(F.struct("load_id", "line_no", "store_id", "quantity", "unit_price"))
-    held = (
+    never_accepted = (
         checked.where(F.col("order_id") != "")
         .groupBy("order_id")
         .agg(last_row.alias("last"), F.bool_or(is_accepted()).alias("accepted"))
         .where(~F.col("accepted"))
-        .join(orders, "order_id", "left_anti")
-        .select("last.*")
     )
+    held = not_stored(never_accepted, orders).select("last.*")
     return held.groupBy("store_id").agg(
         F.count("*").alias("held_orders"),
         F.count(revenue()).alias("priced_orders"),

@@ -99,7 +99,7 @@ def monthly_store_trend(orders: DataFrame) -> DataFrame:
 
 
 def rolling_store_kpis(orders: DataFrame, days: int) -> DataFrame:
-    """For each store and trading day, its KPIs over the trailing calendar days, that day included."""
+    """For each store and trading day, its KPIs over the calendar days that end with that one."""
     daily = orders.groupBy("store_id", "order_date").agg(*order_totals())
     period = (
         Window.partitionBy("store_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
@@ -181,7 +181,7 @@ def margin_bridge(orders: DataFrame) -> DataFrame:
 
 
 def product_category_history(orders: DataFrame) -> DataFrame:
-    """The periods in which each product belonged to each category, judged by each day's last order."""
+    """The periods in which each product had each category, going by each day's last order."""
     timeline = Window.partitionBy("product_id").orderBy("valid_from")
     days = orders.groupBy("product_id", F.col("order_date").alias("valid_from")).agg(
         F.max_by("category", "order_id").alias("category")

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer costs a full shuffle."""
+"""Estimates from small, mergeable summaries, where the exact answer would cost a full shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -63,7 +63,8 @@ def order_value_quantiles(orders: DataFrame, percentiles: Sequence[int]) -> Data
     # The summary works in doubles, so a huge estimate is looked up among the few huge orders. The
     # filter on the quantity reaches the scan, where it usually skips every row group.
     huge = (
-        orders.where((F.col("quantity") >= _UNITS_TO_EXCEED_DOUBLE) & (revenue() >= _EXACT_AS_DOUBLE))
+        orders.where(F.col("quantity") >= _UNITS_TO_EXCEED_DOUBLE)
+        .where(revenue() >= _EXACT_AS_DOUBLE)
         .groupBy("category", revenue().cast("double").alias("near"))
         .agg(F.min(revenue()).alias("exact"))
     )
@@ -104,7 +105,7 @@ def update_overlap(orders: DataFrame, updates: DataFrame, sample_size: int = 40_
 
     Intersecting two sketches would be far off for a small month against a large table. Instead
     about `sample_size` ids per month, chosen by hash, are looked up exactly, which bounds both the
-    error (0.3% of the month's ids at the default) and the size of what the stored ids are joined to.
+    error (0.3% of the month's ids at the default) and what the stored ids have to be joined to.
     """
     ids = updates.select(F.trunc(received_date(), "month").alias("received_month"), "order_id")
     months = materialize(
@@ -121,7 +122,8 @@ def update_overlap(orders: DataFrame, updates: DataFrame, sample_size: int = 40_
         .distinct()
     )
     drawn = sample.groupBy(*months.columns).agg(F.count("*").alias("drawn"))
-    found = orders.join(sample, "order_id").groupBy(*months.columns).agg(F.count("*").alias("found"))
+    matches = orders.join(sample, "order_id")
+    found = matches.groupBy(*months.columns).agg(F.count("*").alias("found"))
     stored = F.round(F.col("approx_orders") * (F.col("found") / F.col("drawn"))).cast("bigint")
     return (
         months.join(drawn.join(found, months.columns), months.columns, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
 from orderloom.schemas import VALUE_COLUMNS
+from orderloom.sources.scratch import materialize
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -29,6 +30,16 @@ def retained_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return orders.join(_order_ids(updates), "order_id", "left_anti").select(*orders.columns)
 
 
+def not_stored(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Of rows with distinct order ids, those whose id the order table lacks.
+
+    A direct anti-join would shuffle every stored id. Finding the matches first lets Spark broadcast
+    the rows' ids instead, if it measures them to be few.
+    """
+    rows = materialize(rows)
+    return rows.join(orders.join(rows, "order_id", "left_semi"), "order_id", "left_anti")
+
+
 def last_loads(loads: DataFrame) -> DataFrame:
     """The last `load_id` of each `batch_id`."""
     return loads.groupBy("batch_id").agg(F.max("load_id").alias("load_id"))

@@ -23,6 +23,11 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "status", "message")
 
 
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts that each sender uses, to notice a changed export early."""
+    return files.header_layouts(tables.order_files(spark, data_dir))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the loadable files as text cells, short and long records included."""
     return files.read_records(tables.order_files(spark, data_dir))
@@ -35,6 +40,12 @@ def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.summary().drop("file_name", "message")
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files, and give the run's counts and the table's totals in one row."""
+    location = location_with(spark, data_dir, ORDERS, REJECTS)
+    return load_files(tables.order_files(spark, data_dir), location).totals()
+
+
 def ingest_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table after the delivered files are loaded."""
     location = location_with(spark, data_dir, ORDERS, REJECTS)

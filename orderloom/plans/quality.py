@@ -76,6 +76,11 @@ def sender_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.sender_quality_trend(loads, _checked_rows(spark, data_dir))
 
 
+def rejects_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected raw rows with their origin and untouched cells, to go back to the sender."""
+    return rejects.rejects_as_sent(order_rows(spark, data_dir), order_loads(spark, data_dir))
+
+
 def reject_time_to_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each rejected order waited for a load that got it accepted."""
     return rejects.reject_time_to_fix(_checked_rows(spark, data_dir), order_loads(spark, data_dir))

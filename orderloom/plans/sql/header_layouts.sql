@@ -1,0 +1,18 @@
+WITH headers AS (
+    SELECT file_id, coalesce(sender, '') AS sender, missing, names,
+           ['order_id', 'order_date', 'store_id', 'product_id', 'category', 'quantity', 'unit_price',
+            'unit_cost', 'inventory_on_hand', 'reorder_level', 'fulfillment_days'] AS standard
+    FROM file_verdicts
+    JOIN order_files USING (file_id)
+    WHERE status <> 'bad_encoding'
+)
+SELECT sender,
+       coalesce(array_to_string(missing, ', '), '') AS missing_columns,
+       coalesce(array_to_string(list_sort(list_distinct(list_filter(names,
+           lambda name: name NOT IN standard AND len(missing) < len(standard)))), ', '), '')
+           AS unknown_columns,
+       list_filter(names, lambda name: name IN standard)
+           <> list_filter(standard, lambda name: name IN names) AS is_rearranged,
+       count(*) AS files, min(file_id) AS first_file_id, max(file_id) AS last_file_id
+FROM headers
+GROUP BY 1, 2, 3, 4

@@ -45,6 +45,13 @@ def days_of_cover(
     return inventory.days_of_cover(fact_orders(spark, data_dir), report_date, period_days)
 
 
+def masked_stock_readings(
+    spark: SparkSession, data_dir: str, report_date: datetime.date = REPORT_DATE
+) -> DataFrame:
+    """The stock positions that an order with a mistyped future date keeps from being updated."""
+    return inventory.masked_stock_readings(fact_orders(spark, data_dir), report_date)
+
+
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period in which a store's product stayed low."""
     return stock_history.low_stock_spells(fact_orders(spark, data_dir))

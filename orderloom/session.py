@@ -9,6 +9,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.
@@ -16,6 +18,9 @@ _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Orders compress to a dozen bytes each, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
 }
 
 

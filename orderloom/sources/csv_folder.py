@@ -1,7 +1,8 @@
 """CSV files on a file system, as rows of `file_id`, `file_name` and `file_bytes`.
 
 A file's batch id is a hash of all its bytes, so a file is read in one piece and may hold up to
-2 GiB; a larger one fails the job. Like every Spark source, this skips names starting with _ or '.'.
+2 GiB; a larger one fails the job and has to go through `large_csv`. Like every Spark source, this
+skips names that start with an underscore or a dot.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

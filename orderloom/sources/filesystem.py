@@ -30,6 +30,11 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern, in text order."""
+        found = self._system.globStatus((self / pattern)._path)
+        return [entry.getPath().toString() for entry in found or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The matching name in the folder that sorts last, or None if there is none."""
         matches = self._system.globStatus((self / pattern)._path)

@@ -11,20 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import join_summary, replace_by_key
+from orderloom.operators.joins import join_summary
 from orderloom.sources.snapshots import Draft, Snapshot
 
-# Changes are merged when they exceed this share of the base, so a row is written about three times.
+# Changes are merged when they exceed this share of the base, which rewrites a row about three times
+# in all. Changes of a few megabytes cost readers less than merging them would cost.
 MERGE_SHARE = 0.5
+MERGE_LEAST_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The definition of a stored table. A key may have one row or many, but no null."""
+    """The definition of a stored table. A key is never null; unless `unique` it has many rows."""
 
     name: str
     schema: StructType
     key: tuple[str, ...]
+    unique: bool = True
 
     @property
     def _changes(self) -> str:
@@ -32,26 +35,19 @@ class KeyedTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The table's current rows; none if it has not been created."""
-        base = snapshot.read(self.name, self.schema)
         if self._changes not in snapshot:
-            return base
-        changes = snapshot.read(self._changes)
-        newest = changes.groupBy(*self.key).agg(F.max("_commit_no").alias("_commit_no"))
-        current = changes.where(~F.col("_key_only"))
-        if len(snapshot.paths(self._changes)) > 1:
-            current = join_summary(current, newest, newest.columns, "left_semi")
-        return replace_by_key(base, current, self.key, newest)
+            return snapshot.read(self.name, self.schema)
+        return self._retained_rows(snapshot).union(self._changed_rows(snapshot))
 
     def versions(self, snapshot: Snapshot) -> DataFrame:
         """The current rows along with replaced ones that are still on file. It needs no join."""
         base = snapshot.read(self.name, self.schema)
         if self._changes not in snapshot:
             return base
-        changes = snapshot.read(self._changes).where(~F.col("_key_only"))
-        return base.unionByName(changes.select(*base.columns))
+        return base.union(self._rows_in(snapshot.read(self._changes)))
 
     def last_change(self, snapshot: Snapshot) -> int:
-        """The number of the commit that last wrote to the table."""
+        """The number of the commit that last changed the table's rows."""
         return max(snapshot.last_change(self.name), snapshot.last_change(self._changes))
 
     def adopt(self, draft: Draft, path: str) -> None:
@@ -81,11 +77,49 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_commit_no", F.lit(draft.commit_no).cast("bigint"))
         written = draft.append(self._changes, changes)
-        if draft.size(self._changes) > MERGE_SHARE * draft.size(self.name):
+        if draft.size(self._changes) > max(MERGE_SHARE * draft.size(self.name), MERGE_LEAST_BYTES):
             self.merge_changes(draft)
-        return written.where(~F.col("_key_only")).select(*self.schema.names)
+        return self._rows_in(written)
+
+    def merge_changes(self, draft: Draft, buckets: int | None = None) -> None:
+        """Rewrite the table as one Parquet folder, which readers scan without a join.
+
+        With `buckets`, that folder and its successors are bucketed by the key, until 0 is given.
+        A bucketed base is not shuffled again, neither to read nor to merge, however many changes
+        there are.
+        """
+        if self.name not in draft:
+            return
+        present = draft.datasets[self.name].buckets
+        buckets = present if buckets is None else buckets
+        if buckets == present and self._changes not in draft:
+            return
+
+        if not buckets:
+            rows = self.read(draft)
+        elif buckets != present:
+            rows = self.read(draft).repartition(buckets, *self.key)
+        else:
+            changed = self._changed_rows(draft).repartition(buckets, *self.key)
+            rows = self._retained_rows(draft).union(changed)
+        draft.reorganise(self.name, rows, self.last_change(draft), self.key, buckets)
+        draft.forget(self._changes)
+
+    def _retained_rows(self, snapshot: Snapshot) -> DataFrame:
+        base = snapshot.read(self.name)
+        changed_keys = snapshot.read(self._changes).select(*self.key)
+        if self.unique:
+            retained = base.join(changed_keys, list(self.key), "left_anti")
+        else:
+            retained = join_summary(base, changed_keys.distinct(), self.key, "left_anti")
+        return retained.select(*self.schema.names)
+
+    def _changed_rows(self, snapshot: Snapshot) -> DataFrame:
+        changes = snapshot.read(self._changes)
+        if len(snapshot.paths(self._changes)) > 1:
+            newest = changes.groupBy(*self.key).agg(F.max("_commit_no").alias("_commit_no"))
+            changes = join_summary(changes, newest, newest.columns, "left_semi")
+        return self._rows_in(changes)
 
-    def merge_changes(self, draft: Draft) -> None:
-        """Rewrite the table as one plain Parquet folder, which readers scan without a join."""
-        if self._changes in draft:
-            self.overwrite(draft, self.read(draft))
+    def _rows_in(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_key_only")).select(*self.schema.names)

@@ -1,0 +1,70 @@
+"""Reading one CSV file of any size in parallel splits, quoted line breaks included.
+
+A split cannot know whether it starts inside a quoted cell. But each line alone tells how it would
+end, both if it began outside quotes and if it began inside them. So it either settles the state,
+flips it or leaves it, and running totals over these few flags find where every record ends.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions.csv_text import ends_inside_quotes
+from orderloom.operators.files import scan_blocks
+from orderloom.operators.ordering import running_minima, running_sums
+from orderloom.sources.filesystem import SharedPath
+from orderloom.sources.scratch import materialize
+
+
+def scan_large_file(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
+    """What `scan_files` gives for one file, without any task holding that file.
+
+    Hashing cannot be split, so the caller supplies the `batch_id`. The file is cut at LF only, and
+    Spark drops a byte-order mark. `line_no` rises with the records but has gaps.
+    """
+    file = SharedPath(spark, path)
+    if not file.is_file():
+        raise FileNotFoundError(f"{file} is not a file")
+    # Row ids rise within a split. They are stored at once, so a lost executor cannot change them.
+    lines = materialize(
+        spark.read.text(str(file), lineSep="\n").select(
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("text"),
+        )
+    )
+    return scan_blocks(materialize(_whole_records(lines)), str(file), batch_id)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The lines as `block`s numbered from 0, with those that one record spans joined together."""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "text")))
+    return (
+        lines.join(_block_numbers(lines), ["split", "row"])
+        .groupBy("block_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("block"))
+    )
+
+
+def _block_numbers(lines: DataFrame) -> DataFrame:
+    """For each line, how many lines before it end outside quotes."""
+    position = ["split", "row"]
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    flags = materialize(
+        lines.select(
+            *position,
+            ends_inside_quotes(F.col("text")).alias("from_outside"),
+            ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
+        )
+    )
+    counts = {"line_no": F.lit(1), "flips": (from_outside & ~from_inside).cast("int")}
+    counted = materialize(running_sums(flags, counts, position))
+
+    # A line ends as the last settling line did, flipped once for every flipping line since.
+    base = (from_outside.cast("int") + F.col("flips")).alias("base")
+    settling = F.when(from_outside == from_inside, F.struct(-F.col("line_no"), base))
+    settled = running_minima(counted, {"last": settling}, position)
+    ends_outside = (F.zeroifnull(F.col("last.base")) + F.col("flips")) % 2 == 0
+    ends = materialize(settled.select(*position, ends_outside.cast("int").alias("ends")))
+
+    numbered = running_sums(ends, {"ends_so_far": F.col("ends")}, position)
+    return numbered.select(*position, (F.col("ends_so_far") - F.col("ends")).alias("block_no"))

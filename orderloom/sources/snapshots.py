@@ -12,30 +12,35 @@ changed nothing, and can be run again.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.sources.bucketing import read_bucketed, write_bucketed
 from orderloom.sources.filesystem import SharedPath
 
 # When appends have left a dataset with this many folders, the smaller half is merged into one.
 MAX_FOLDERS = 32
 
+_DATA_FOLDER = re.compile(r"/(?P<commit_no>[0-9]+)-[0-9a-f]{12}$")
 _GLOB_CHARACTERS = "*?[]{}\\"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A manifest entry. `folders` maps each folder to its size in bytes."""
+    """A manifest entry: the commit that last changed the rows, and each folder with its bytes."""
 
-    format: str
-    schema: str
-    folders: dict[str, int]
     commit_no: int
+    folders: dict[str, int] = field(default_factory=dict)
+    schema: str = ""
+    format: str = "parquet"
+    buckets: int = 0
+    bucket_key: Sequence[str] = ()
 
 
 class Snapshot:
@@ -81,6 +86,9 @@ class Snapshot:
     def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
         dataset = self._dataset(name)
         paths = [self._resolve(folder) for folder in folders]
+        if dataset.buckets:
+            layout = (dataset.schema, dataset.bucket_key, dataset.buckets)
+            return read_bucketed(self.spark, paths[0], *layout)
         return self.spark.read.load(paths, format=dataset.format, schema=dataset.schema)
 
     def _resolve(self, folder: str) -> str:
@@ -116,7 +124,7 @@ class Draft(Snapshot):
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make these rows the whole dataset, and return them as read back."""
-        return self._write(name, rows, file_format, {})
+        return self._add_folder(name, rows, Dataset(self.commit_no, format=file_format))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a Parquet dataset, and return just those as read back."""
@@ -124,28 +132,36 @@ class Draft(Snapshot):
         if len(folders) >= MAX_FOLDERS:
             small = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
             large = {folder: size for folder, size in folders.items() if folder not in small}
-            self._write(name, self._read(name, small).hint("rebalance"), "parquet", large)
+            merged = self._read(name, small).hint("rebalance")
+            self._add_folder(name, merged, Dataset(self.commit_no, large))
             folders = self.datasets[name].folders
-        return self._write(name, rows, "parquet", folders)
+        return self._add_folder(name, rows, Dataset(self.commit_no, folders))
+
+    def reorganise(
+        self, name: str, rows: DataFrame, last_change: int, key: Sequence[str], buckets: int
+    ) -> None:
+        """Rewrite a dataset, bucketed unless `buckets` is 0, without counting that as a change."""
+        self._add_folder(name, rows, Dataset(last_change, buckets=buckets, bucket_key=key))
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Make existing Parquet data the dataset without copying it. It must stay as it is."""
         source = SharedPath(self.spark, path)
-        folders = {str(source): source.size()}
-        self.datasets[name] = Dataset("parquet", schema.toDDL(), folders, self.commit_no)
+        self.datasets[name] = Dataset(self.commit_no, {str(source): source.size()}, schema.toDDL())
 
     def forget(self, name: str) -> None:
         """Leave a dataset out from this commit on. Its files stay, for earlier snapshots."""
         self.datasets.pop(name, None)
 
-    def _write(
-        self, name: str, rows: DataFrame, file_format: str, kept: dict[str, int]
-    ) -> DataFrame:
+    def _add_folder(self, name: str, rows: DataFrame, dataset: Dataset) -> DataFrame:
         folder = f"{name}/{self.commit_no}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(self._resolve(folder), format=file_format)
-        folders = {**kept, folder: SharedPath(self.spark, self._resolve(folder)).size()}
+        path = self._resolve(folder)
+        if dataset.buckets:
+            write_bucketed(rows, path, dataset.bucket_key, dataset.buckets)
+        else:
+            rows.write.save(path, format=dataset.format)
+        folders = {**dataset.folders, folder: SharedPath(self.spark, path).size()}
         schema = rows.schema.toNullable().toDDL()
-        self.datasets[name] = Dataset(file_format, schema, folders, self.commit_no)
+        self.datasets[name] = replace(dataset, folders=folders, schema=schema)
         return self._read(name, [folder])
 
 
@@ -153,3 +169,21 @@ def publish(location: str, name: str, rows: DataFrame) -> DataFrame:
     """Replace one Parquet dataset at a location, and return it as read back."""
     with Draft(rows.sparkSession, location) as draft:
         return draft.write(name, rows)
+
+
+def unused_folders(spark: SparkSession, location: str, kept_commits: int) -> list[str]:
+    """The data folders that none of the newest commits needs, for the location's owner to delete.
+
+    They are superseded data and the remains of failed jobs. A running job's folders are not listed.
+    """
+    newest = Snapshot(spark, location)
+    first_kept = max(newest.commit_no - kept_commits + 1, 1)
+    kept = [newest, *(Snapshot(spark, location, n) for n in range(first_kept, newest.commit_no))]
+    needed = {path for state in kept for name in state.datasets for path in state.paths(name)}
+    return [
+        path
+        for path in SharedPath(spark, location).matches("*/*-*")
+        if (written := _DATA_FOLDER.search(path))
+        and int(written["commit_no"]) <= newest.commit_no
+        and path not in needed
+    ]

@@ -11,12 +11,20 @@ from orderloom.sources.snapshots import Draft, Snapshot
 _ORIGIN = schema_of(_stream_id=StringType(), _load_id=LongType())
 
 ORDERS = KeyedTable("fact_orders", StructType([*FACT_ORDERS, *_ORIGIN]), ("order_id",))
-REJECTS = KeyedTable("quality_rejects", QUALITY_REJECTS, ("batch_id",))
+REJECTS = KeyedTable("quality_rejects", QUALITY_REJECTS, ("batch_id",), unique=False)
+
 LOAD_LOG = "load_log"
+_LOAD_LOG_SCHEMA = schema_of(
+    commit_no=LongType(),
+    file_id=LongType(),
+    **dict.fromkeys(("file_name", "batch_id", "status", "message"), StringType()),
+    accepted=LongType(),
+    rejected=LongType(),
+)
 
 
 def open_warehouse(spark: SparkSession, location: str, commit_no: int | None = None) -> Snapshot:
-    """One consistent state of the tables. A location without them is an error, not an empty shop."""
+    """One consistent state of the tables. A location without them is taken for a mistake."""
     snapshot = Snapshot(spark, location, commit_no)
     if ORDERS.name not in snapshot and REJECTS.name not in snapshot:
         raise FileNotFoundError(f"No tables have been committed at {snapshot.location}")
@@ -35,7 +43,7 @@ def read_rejects(snapshot: Snapshot) -> DataFrame:
 
 def read_load_log(snapshot: Snapshot) -> DataFrame:
     """Every file that was loaded or refused, with its verdict, its counts and its commit."""
-    return snapshot.read(LOAD_LOG)
+    return snapshot.read(LOAD_LOG, _LOAD_LOG_SCHEMA)
 
 
 def adopt_tables(

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.jobs.derived import DerivedTable
-from orderloom.jobs.ingest import write_files
+from orderloom.jobs.ingest import write_scanned
 from orderloom.jobs.merge import build_derived, write_orders
+from orderloom.operators.files import scan_files
 from orderloom.sources.csv_folder import number_landed_files, stream_csv_files
 from orderloom.sources.snapshots import Draft
 from orderloom.streaming.runner import start_stream
@@ -47,7 +48,7 @@ def start_file_stream(
     """
 
     def write_batch(draft: Draft, batch: DataFrame, stream_id: str) -> None:
-        write_files(draft, batch, derived, stream_id)
+        write_scanned(draft, scan_files(batch), derived, stream_id)
 
     build_derived(files.sparkSession, location, derived)
     return start_stream(files, location, "files", write_batch, interval)
@@ -64,7 +65,7 @@ def start_folder_stream(
     """Load CSV files as they land in a folder. They have no ids, so the last to land wins."""
 
     def write_batch(draft: Draft, batch: DataFrame, _stream_id: str) -> None:
-        write_files(draft, number_landed_files(batch), derived)
+        write_scanned(draft, scan_files(number_landed_files(batch)), derived)
 
     build_derived(spark, location, derived)
     landing = stream_csv_files(spark, folder, names)

@@ -1,4 +1,4 @@
-"""Small tables crowded with ties, repeats and extreme values. All of it is made up for the tests."""
+"""Small tables crowded with ties, repeats and extreme values, all made up for the tests."""
 
 import datetime
 import hashlib
@@ -175,7 +175,8 @@ def _files(draw):
         for _ in range(draw.randint(0, 25)):
             cells = _cells(draw)
             record = [quoted(cells.get(name) or "") for name in names]
-            lines.append(",".join(draw.choice([record] * 20 + [record[:4], [*record, ""], [" "], []])))
+            ragged = [record[:4], [*record, ""], [" "], []]
+            lines.append(",".join(draw.choice([record] * 20 + ragged)))
         return "".join(text + draw.choice(["\n", "\r\n", "\r"]) for text in lines).encode()
 
     good = [content() for _ in range(24)]

@@ -46,7 +46,8 @@ def merged_groups(holdings):
     groups = []
     for order_id in {order_id for _, order_id in holdings}:
         loads = {load_id for load_id, other in holdings if other == order_id}
-        groups = [g for g in groups if not g & loads] + [loads.union(*(g for g in groups if g & loads))]
+        touching = [group for group in groups if group & loads]
+        groups = [group for group in groups if group not in touching] + [loads.union(*touching)]
     return groups
 
 

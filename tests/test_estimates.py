@@ -53,7 +53,8 @@ def test_quantiles_are_order_values_near_the_true_position(spark, data_dir):
     assert len(estimates) == 3 * len(values)
     for row in estimates:
         ascending = sorted(values[row.category])
-        index, slack = math.ceil(len(ascending) * row.percentile / 100) - 1, len(ascending) // 200 + 1
+        index = math.ceil(len(ascending) * row.percentile / 100) - 1
+        slack = len(ascending) // 200 + 1
         assert row.orders == len(ascending)
         assert row.approx_value in ascending[max(index - slack, 0) : index + slack + 1]
 
@@ -84,7 +85,9 @@ def test_busiest_pairs_are_found_among_more_pairs_than_the_sketch_holds(spark):
 
 def test_overlap_is_close_for_a_large_month_and_exact_for_a_tiny_one(spark):
     stored = spark.range(0, 600_000, 3).selectExpr("string(id) AS order_id")
-    large = spark.range(300_000).selectExpr("string(id % 150000)", "TIMESTAMP_NTZ '2026-01-31 23:59'")
+    large = spark.range(300_000).selectExpr(
+        "string(id % 150000)", "TIMESTAMP_NTZ '2026-01-31 23:59'"
+    )
     tiny = spark.range(30).selectExpr("string(id)", "TIMESTAMP_NTZ '2026-02-01 00:00'")
     updates = large.union(tiny).toDF("order_id", "received_at")
 

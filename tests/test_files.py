@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from orderloom.operators.files import check_files, fingerprints, read_records
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.csv_folder import read_csv_files
+from orderloom.sources.large_csv import scan_large_file
 from tests import support
 from tests.support import HEADER, cells, csv_bytes, files_of, in_order, line, rows_of
 
-BODY_PIECES = [",", ",", ",,,,,", '"', '"', '""', "\n", "\r", "\r\n", " ", "a", "\\", "\xe9", "\x00", "\x85"]
+BODY_PIECES = [*',,""\n\r a\\\xe9\x00\x85', ",,,,,", '""', "\r\n"]
 
 
 def python_records(file_id, text):
@@ -99,6 +101,28 @@ def test_the_records_of_one_large_file_are_shared_among_tasks(spark):
     assert max(row["count"] for row in tasks) < 1000
 
 
+def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path):
+    text = HEADER + "\r\n" + "".join(random.Random(9).choices(BODY_PIECES, k=30_000)) + "end"
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        scanned = scan_large_file(spark, tmp_path / "large.csv", "given")
+    file_row, *records = scanned.orderBy("line_no").collect()
+
+    assert (file_row.line_no, file_row.batch_id, file_row.status) == (0, "given", "ok")
+    assert [row[-len(ORDER_COLUMNS) - 1 :] for row in records] == [
+        record[2:] for record in python_records(1, text)
+    ]
+
+
+@pytest.mark.parametrize(
+    "content, status", [(b"", "missing_columns"), (csv_bytes(line("A")) + b"\xe9", "bad_encoding")]
+)
+def test_a_large_file_is_refused_like_any_other(spark, tmp_path, content, status):
+    (tmp_path / "large.csv").write_bytes(content)
+    scanned = scan_large_file(spark, tmp_path / "large.csv", "given")
+    assert rows_of(scanned, "line_no", "status") == [(0, status)]
+
+
 def test_a_folder_gives_all_its_files_in_path_order(spark, tmp_path):
     folder = tmp_path / "in box"
     contents = {"1 %41+#.csv": b"one", "2-empty.csv": b"", "3\xe9.csv": b"one", "sub/0.txt": b"two"}

@@ -80,7 +80,10 @@ def test_a_single_file_gives_its_summary(spark, tmp_path, location):
 
 @pytest.mark.parametrize(
     "content, message",
-    [(FIRST.replace(b"unit_", b"list_"), "^Missing columns: unit_cost, unit_price$"), (b"\xff", "UTF-8")],
+    [
+        (FIRST.replace(b"unit_", b"list_"), "^Missing columns: unit_cost, unit_price$"),
+        (b"\xff", "UTF-8"),
+    ],
 )
 def test_a_single_refused_file_raises_and_creates_nothing(
     spark, tmp_path, location, content, message
@@ -118,6 +121,7 @@ def test_a_summary_follows_corrections_and_catches_up_after_missing_a_load(spark
     # A later run wins even with smaller load ids, an emptied store goes, and a repeat is harmless.
     for _ in range(2):
         assert stores(update(1, "B", quantity=1)) == [("north", 2, 40)]
+    assert derived.STORE_SUMMARY.is_current(compact_tables(spark, location))
 
     upsert_orders(updates_of(spark, update(2, "C")), location)
     assert not derived.STORE_SUMMARY.is_current(Snapshot(spark, location))

@@ -131,7 +131,9 @@ def test_segments_are_a_tight_fixed_point_of_k_means(orders, location):
         assert share == pytest.approx(centres.loc[segment, category])
 
 
-@pytest.mark.parametrize("mixes, sizes", [(["ab", "aabb", "a", "aab"], [1, 1, 2]), (["a", "aa"], [2])])
+@pytest.mark.parametrize(
+    "mixes, sizes", [(["ab", "aabb", "a", "aab"], [1, 1, 2]), (["a", "aa"], [2])]
+)
 def test_fewer_distinct_mixes_give_one_segment_each(spark, location, mixes, sizes):
     rows = [
         order(f"{mix}{number}", store_id=mix, category=category)

@@ -74,7 +74,7 @@ def test_publishing_views_runs_no_job_and_replaces_earlier_ones(spark):
 
 
 def test_money_is_formatted_exactly(spark):
-    amounts = [Decimal(text) for text in ("0", "-5", "999.5", "-1234.05", "21474836469978525163.53")]
+    amounts = list(map(Decimal, ["0", "-5", "999.5", "-1234.05", "21474836469978525163.53"]))
     frame = spark.createDataFrame([(amount,) for amount in amounts], "amount decimal(38,2)")
     formatted = frame.select(format_money(F.col("amount"))).collect()
     assert [row[0] for row in formatted] == ["$" + format(amount, ",.2f") for amount in amounts]
@@ -116,7 +116,8 @@ def test_an_export_is_exact_safe_and_replaces_the_earlier_one(spark, location, t
 def test_an_export_in_one_format_leaves_no_stale_other_one(spark, location, tmp_path):
     upsert_orders(updates_of(spark, update(1, "A")), location)
     export.export_report(spark, location, str(tmp_path), [export.HTML])
-    assert export.PAGE not in export.export_report(spark, location, str(tmp_path), [export.JSON]).files
+    later = export.export_report(spark, location, str(tmp_path), [export.JSON])
+    assert export.PAGE not in later.files
 
 
 def test_an_unknown_format_is_refused(spark, location):

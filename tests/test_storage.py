@@ -13,9 +13,9 @@ from orderloom.schemas import schema_of
 from orderloom.sources import keyed_table, snapshots
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
-from orderloom.sources.snapshots import Draft, Snapshot, publish
+from orderloom.sources.snapshots import Draft, Snapshot, publish, unused_folders
 from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders, read_rejects
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of, settings
 
 PAIRS = KeyedTable("pairs", schema_of(key=LongType(), value=LongType()), ("key",))
 
@@ -34,7 +34,8 @@ def test_a_draft_is_hidden_until_it_is_committed(spark, location):
         assert draft.read("numbers").count() == 5
         assert Snapshot(spark, location).read("numbers").count() == 2
     assert Snapshot(spark, location).read("numbers").count() == 5
-    assert earlier.read("numbers").count() == Snapshot(spark, location, 1).read("numbers").count() == 2
+    assert earlier.read("numbers").count() == 2
+    assert Snapshot(spark, location, commit_no=1).read("numbers").count() == 2
 
 
 def test_a_failed_write_changes_no_dataset(spark, location):
@@ -70,6 +71,7 @@ def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
 def test_a_keyed_table_behaves_like_a_dictionary(spark, location, monkeypatch, merge_share):
     monkeypatch.setattr(snapshots, "MAX_FOLDERS", 4)
     monkeypatch.setattr(keyed_table, "MERGE_SHARE", merge_share)
+    monkeypatch.setattr(keyed_table, "MERGE_LEAST_BYTES", 0)
     draw, expected = random.Random(3), []
     for _ in range(8):
         rows = [(draw.randrange(8), draw.randrange(3)) for _ in range(draw.randrange(7))]
@@ -92,6 +94,40 @@ def test_a_small_change_does_not_rewrite_the_table(spark, location):
     assert rows_of(PAIRS.read(second).agg(F.count("*"), F.min("value"))) == [(20_000, -1)]
 
 
+def test_a_bucketed_table_stays_bucketed_and_is_not_shuffled_to_apply_changes(spark, location):
+    with Draft(spark, location) as draft:
+        PAIRS.replace(draft, spark.range(1000).selectExpr("id AS key", "0L AS value"))
+        PAIRS.merge_changes(draft, buckets=8)
+    for value in (1, 2):
+        with Draft(spark, location) as draft:
+            PAIRS.merge_changes(draft)
+            PAIRS.replace(draft, pairs_of(spark, [(key, value) for key in range(990, 1010)]))
+
+    sort_merge_joins = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, sort_merge_joins):
+        rows = PAIRS.read(Snapshot(spark, location))
+        assert rows_of(rows) == [(key, 2 * (key >= 990)) for key in range(1010)]
+        assert "Bucketed: true" in executed_plan(rows)
+        assert executed_plan(rows).count("Exchange") == 1
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_unused_folders_are_superseded_or_failed_ones(spark, location):
+    publish(location, "kept", spark.range(1))
+    publish(location, "numbers", spark.range(1))
+    superseded = Snapshot(spark, location).paths("numbers")
+    failed = Draft(spark, location)
+    failed.write("numbers", spark.range(1))
+    publish(location, "numbers", spark.range(1))
+    Draft(spark, location).write("still running", spark.range(1))
+
+    assert unused_folders(spark, location, 1) == superseded + failed.paths("numbers")
+    assert unused_folders(spark, location, 5) == failed.paths("numbers")
+
+
 def test_existing_tables_are_adopted_in_place(spark, small_data, location):
     orders = f"{small_data}/fact_orders.parquet"
     adopt_tables(spark, location, orders)

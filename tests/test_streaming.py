@@ -65,7 +65,7 @@ def run_roughly(spark, name, data_dir, folder):
     location, landing = str(folder / "tables"), Path(table_path(folder, source))
     landing.mkdir()
     adopt_tables(
-        spark, location, table_path(data_dir, "fact_orders"), table_path(data_dir, "quality_rejects")
+        spark, location, *(table_path(data_dir, t) for t in ("fact_orders", "quality_rejects"))
     )
     rows = pq.read_table(table_path(data_dir, source))
     shuffled = random.Random(5).sample(range(len(rows)), len(rows))
@@ -99,7 +99,8 @@ def test_a_shuffled_cut_and_restarted_stream_gives_the_batch_result(rough_runs,
     assert list(tables.stream_progress.values()) == [2]
     with duckdb_over(odd_data) as connection:
         for query, read in STREAMS[name][2].items():
-            assert_same_rows(read(tables).collect(), connection.sql(equivalent_sql(query)).fetchall())
+            expected = connection.sql(equivalent_sql(query)).fetchall()
+            assert_same_rows(read(tables).collect(), expected)
 
 
 def test_a_micro_batch_that_fails_midway_is_applied_once_after_a_restart(spark, odd_data, location):
