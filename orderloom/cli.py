@@ -1,6 +1,7 @@
 """Load retail order files into Parquet tables, and report on them."""
 
 import argparse
+import datetime
 import importlib
 import inspect
 import sys
@@ -11,16 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs import derived, export, merge
 from orderloom.jobs.ingest import IngestRun, ingest, ingest_large_file
 from orderloom.jobs.views import publish_views
+from orderloom.models import demand, fulfillment_days, low_stock_risk
+from orderloom.models.evaluation import ERRORS
 from orderloom.session import build_session
 from orderloom.sources.csv_folder import read_csv_files
-from orderloom.sources.snapshots import unused_folders
-from orderloom.sources.warehouse import adopt_tables, open_warehouse
+from orderloom.sources.snapshots import unused_paths
+from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders
 from orderloom.streaming.loads import start_folder_stream
 
 SOME_FILES_REFUSED = 1
 
 _QUERY_MODULES = ("reporting", "loading", "quality", "audit", "sales", "stock", "learning", "live")
 _DERIVED_TABLES = {"stores": derived.STORE_SUMMARY, "queue": derived.REORDER_QUEUE}
+_MODELS = {
+    "fulfillment": fulfillment_days.train,
+    "low-stock": low_stock_risk.train,
+    "demand": demand.backtest,
+}
 _SHOWN_ROWS = 20
 
 
@@ -74,9 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--commit", type=int, help="read the tables as of this commit")
 
+    train = command("train", _train, _table_options)
+    train.add_argument("model", choices=_MODELS)
+    train.add_argument("--before", required=True, type=datetime.date.fromisoformat, metavar="DATE")
+    train.add_argument("--output", required=True, help="location of the model and its predictions")
+
     query = command("query", _query, _result_options)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    query.add_argument("--data", required=True, help="table location, or <table>.parquet folder")
     return parser
 
 
@@ -142,9 +155,9 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that recent commits no longer need. Nothing is deleted."""
-    for folder in unused_folders(spark, options.tables, options.keep_commits):
-        print(folder)
+    """List the paths that recent commits no longer need. Nothing is deleted."""
+    for path in unused_paths(spark, options.tables, options.keep_commits):
+        print(path)
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,6 +171,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn from the orders before a date, and test the model on the later ones."""
+    orders = read_orders(open_warehouse(spark, options.tables))
+    published = _MODELS[options.model](orders, options.before, options.output)
+    _print_figures(**published.read(ERRORS).first().asDict())
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
     _deliver(named_queries()[options.name](spark, options.data), options)

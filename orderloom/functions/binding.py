@@ -1,8 +1,9 @@
-"""Naming an intermediate value inside one column expression."""
+"""Reusing expressions: a value within one expression, and an expression within one application."""
 
+import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +14,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     branches of a `when`.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def built_once(build: Callable) -> Callable:
+    """Keep a function's expressions, since building large ones takes thousands of JVM calls."""
+
+    @functools.cache
+    def for_application(_context: object, *arguments: object) -> object:
+        return build(*arguments)
+
+    @functools.wraps(build)
+    def reuse(*arguments: object) -> object:
+        return for_application(SparkSession.active().sparkContext, *arguments)
+
+    return reuse

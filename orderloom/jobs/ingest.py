@@ -17,7 +17,7 @@ from orderloom.jobs.derived import DerivedTable
 from orderloom.jobs.merge import write_orders, write_rejects
 from orderloom.jobs.views import publish_views
 from orderloom.operators.files import OK, VERDICT_COLUMNS, check_files, is_record, scan_files
-from orderloom.operators.kpis import operations_kpis
+from orderloom.operators.kpis import MEASURED_COLUMNS, operations_kpis
 from orderloom.operators.order_history import totals_after_loads
 from orderloom.operators.validation import (
     accepted_orders,
@@ -70,7 +70,8 @@ class IngestRun:
 
         Unlike the run itself, this reads all stored orders.
         """
-        totals = totals_after_loads(self.orders_before, self.accepted, _loads(self.log)).select(
+        delivered = materialize(self.accepted.select("load_id", "order_id", *MEASURED_COLUMNS))
+        totals = totals_after_loads(self.orders_before, delivered, _loads(self.log)).select(
             F.col("load_id").alias("file_id"),
             F.col("revenue").alias("gross_revenue"),
             F.col("margin").alias("gross_margin"),

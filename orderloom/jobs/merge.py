@@ -67,10 +67,14 @@ def upsert_orders(
     return draft
 
 
-def replace_rejects(raw: DataFrame, loads: DataFrame, location: str) -> Snapshot:
+def replace_rejects(
+    raw: DataFrame, loads: DataFrame, location: str, compact: bool = False
+) -> Snapshot:
     """Judge the rows of the listed loads again, and replace their batches' stored rejects."""
     with Draft(raw.sparkSession, location) as draft:
         write_rejects(draft, rejected_rows(check_rows(raw)), loads)
+        if compact:
+            REJECTS.merge_changes(draft)
     return draft
 
 

@@ -108,7 +108,11 @@ def forecast(orders: DataFrame, start: datetime.date, weeks: int) -> DataFrame:
 
 
 def backtest(
-    orders: DataFrame, start: datetime.date, weeks: int, baseline_weeks: int, location: str
+    orders: DataFrame,
+    start: datetime.date,
+    location: str,
+    weeks: int = 4,
+    baseline_weeks: int = _YEAR,
 ) -> Snapshot:
     """Publish the forecast from `start` beside what was then sold, and its error.
 

@@ -71,6 +71,8 @@ def _signals(loads: DataFrame, checked: DataFrame) -> DataFrame:
             F.count("price").alias("priced"),
             F.percentile_approx(F.col("price") - F.col("typical"), 0.5).alias(PRICE),
         )
+        # One repeated id rejects two rows, but it is a single fault.
+        .withColumn("duplicate", F.col("duplicate") / 2)
     )
 
     def signal(name: str, value: Column, noise: Column) -> Column:

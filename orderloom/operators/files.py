@@ -105,8 +105,7 @@ def scan_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
         "positions",
         F.posexplode_outer(F.when(F.col("status") == OK, cut)).alias("block_no", "block"),
     )
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    return _cells(blocks.repartition(tasks, "file_id", "block_no"), records_per_block)
+    return _cells(blocks.repartition("file_id", "block_no"), records_per_block)
 
 
 def scan_blocks(blocks: DataFrame, file_name: str, batch_id: str) -> DataFrame:

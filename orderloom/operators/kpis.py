@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.binding import built_once
 from orderloom.functions.measures import (
     is_low_stock,
     margin,
@@ -26,19 +27,20 @@ MEASURED_COLUMNS = (*INTEGER_COLUMNS, *MONEY_COLUMNS)
 _MONEY_TOTALS = ("revenue", "margin")
 
 
-def order_totals(sign: Column | None = None) -> list[Column]:
-    """Aggregates: the `TOTALS` of a group of orders. An order whose `sign` is -1 is taken back."""
-    shares = {
-        "orders": F.lit(1),
-        "units": F.col("quantity"),
-        "revenue": revenue(),
-        "margin": margin(),
-        "low_stock_lines": is_low_stock().cast("int"),
-        "total_days": F.col("fulfillment_days"),
-    }
-    if sign is not None:
-        shares = {name: F.when(sign < 0, -share).otherwise(share) for name, share in shares.items()}
-    return [_total(name, share) for name, share in shares.items()]
+@built_once
+def order_totals() -> tuple[Column, ...]:
+    """Aggregates: the `TOTALS` of a group of orders."""
+    return tuple(_total(name, share) for name, share in _order_shares().items())
+
+
+@built_once
+def signed_totals() -> tuple[Column, ...]:
+    """As `order_totals`, but an order whose `sign` is -1 is taken back rather than added."""
+    is_taken_back = F.col("sign") < 0
+    return tuple(
+        _total(name, F.when(is_taken_back, -share).otherwise(share))
+        for name, share in _order_shares().items()
+    )
 
 
 def add_up(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +59,7 @@ def corrected_store_totals(totals: DataFrame, added: DataFrame, removed: DataFra
     signed = added.select(*columns, F.lit(1).alias("sign")).unionByName(
         removed.select(*columns, F.lit(-1).alias("sign"))
     )
-    changes = signed.groupBy("store_id").agg(*order_totals(F.col("sign")))
+    changes = signed.groupBy("store_id").agg(*signed_totals())
     return add_up(totals.unionByName(changes), ["store_id"]).where(F.col("orders") > 0)
 
 
@@ -111,6 +113,18 @@ def headline_metrics(orders: DataFrame, rejects: DataFrame) -> DataFrame:
     return with_reject_count(operations_kpis(orders), rejects)
 
 
+def _order_shares() -> dict[str, Column]:
+    """What one order contributes to each of the `TOTALS`."""
+    return {
+        "orders": F.lit(1),
+        "units": F.col("quantity"),
+        "revenue": revenue(),
+        "margin": margin(),
+        "low_stock_lines": is_low_stock().cast("int"),
+        "total_days": F.col("fulfillment_days"),
+    }
+
+
 def _total(name: str, share: Column) -> Column:
     return (sum_money(share) if name in _MONEY_TOTALS else sum_or_zero(share)).alias(name)
 

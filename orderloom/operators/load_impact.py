@@ -16,14 +16,14 @@ from orderloom.operators.order_history import (
 from orderloom.operators.ordering import running_sums
 from orderloom.operators.upsert import latest_updates, not_stored
 from orderloom.operators.validation import is_accepted, load_counts
-from orderloom.schemas import PAIR, VALUE_COLUMNS
+from orderloom.schemas import ORDER_COLUMNS, PAIR
 from orderloom.sources.scratch import materialize
 
 
 def load_reconciliation(loads: DataFrame, checked: DataFrame, orders: DataFrame) -> DataFrame:
     """Account for every row of every listed load as rejected, inserted, updated or unchanged."""
     rows = materialize(checked.join(loads, "load_id", "left_semi"))
-    states = order_states(orders, rows.where(is_accepted()), VALUE_COLUMNS)
+    states = order_states(orders, rows.where(is_accepted()).select("load_id", *ORDER_COLUMNS))
     is_new = F.col("previous").isNull()
     effects = (
         with_previous_state(states)

@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import as_money, revenue
 from orderloom.operators.joins import join_summary
-from orderloom.operators.kpis import MEASURED_COLUMNS, TOTALS, add_up, kpi_columns, order_totals
+from orderloom.operators.kpis import (
+    MEASURED_COLUMNS,
+    TOTALS,
+    kpi_columns,
+    order_totals,
+    signed_totals,
+)
 from orderloom.operators.ordering import numbered, running_sums, with_previous
 from orderloom.operators.upsert import retained_orders, touched_orders
 from orderloom.schemas import ORDER_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
 from orderloom.sources.scratch import materialize
 
 
-def order_states(orders: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """These columns of all states of the updated orders. A stored row has no `load_id`."""
-    delivered = materialize(updates.select("load_id", "order_id", *columns).distinct())
-    stored = materialize(touched_orders(orders, delivered).select("order_id", *columns))
+def delivered_states(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of the updates, once per load and order."""
+    return materialize(updates.select("load_id", "order_id", *columns).distinct())
+
+
+def order_states(orders: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered states along with their orders' stored rows, which have no `load_id`."""
+    columns = [name for name in delivered.columns if name != "load_id"]
+    stored = materialize(touched_orders(orders, delivered).select(*columns))
     return delivered.unionByName(stored, allowMissingColumns=True)
 
 
@@ -49,26 +60,23 @@ def revenue_change() -> Column:
 
 
 def totals_after_loads(
-    orders: DataFrame, updates: DataFrame, loads: DataFrame | None = None
+    orders: DataFrame, delivered: DataFrame, loads: DataFrame | None = None
 ) -> DataFrame:
     """The `TOTALS` of the whole order table as it stands after each load.
 
-    No load is replayed. An update adds itself and takes back the state before it, and these changes
-    are accumulated on top of the stored totals. `loads` can name further loads that change nothing.
+    No load is replayed. Each delivered state, which needs the `MEASURED_COLUMNS`, adds itself and
+    takes back the state before it, and these changes are accumulated on top of the stored totals.
+    `loads` can name further loads that change nothing.
     """
-    steps = with_previous_state(order_states(orders, updates, MEASURED_COLUMNS)).where(is_update())
+    steps = with_previous_state(order_states(orders, delivered)).where(is_update())
     added = F.struct(F.lit(1).alias("sign"), *MEASURED_COLUMNS)
     taken_back = F.struct(F.lit(-1).alias("sign"), *(f"previous.{c}" for c in MEASURED_COLUMNS))
     entries = F.when(F.col("previous").isNull(), F.array(added)).otherwise(
         F.array(added, taken_back)
     )
-    changes = (
-        steps.select("load_id", F.inline(entries))
-        .groupBy("load_id")
-        .agg(*order_totals(F.col("sign")))
-    )
+    changes = steps.select("load_id", F.inline(entries)).groupBy("load_id").agg(*signed_totals())
     if loads is not None:
-        changes = add_up(changes.join(loads.select("load_id"), "load_id", "full"), ["load_id"])
+        changes = changes.join(loads.select("load_id"), "load_id", "full")
 
     # The stored totals have no load id, so they sort first and open the running sums.
     opening = orders.agg(*order_totals())
@@ -81,12 +89,13 @@ def totals_after_loads(
 
 def kpi_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The company KPIs as they stood after each load."""
-    return totals_after_loads(orders, updates).select("load_id", *kpi_columns())
+    delivered = delivered_states(updates, MEASURED_COLUMNS)
+    return totals_after_loads(orders, delivered).select("load_id", *kpi_columns())
 
 
 def order_change_log(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """One row for each value that a load changed, with the old and the new value as text."""
-    steps = with_previous_state(order_states(orders, updates, VALUE_COLUMNS))
+    steps = with_previous_state(order_states(orders, delivered_states(updates, VALUE_COLUMNS)))
     comparisons = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -108,7 +117,7 @@ def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     A resend of the same values starts no version. `from_load_id` is null for a stored row and
     `to_load_id` for the current version. Orders without updates bypass all windows.
     """
-    states = order_states(orders, updates, ("batch_id", *VALUE_COLUMNS))
+    states = order_states(orders, delivered_states(updates, ("batch_id", *VALUE_COLUMNS)))
     starts_version = F.col("previous").isNull() | is_correction()
     starts = materialize(with_previous_state(states).where(starts_version).drop("previous"))
     versions = numbered(starts, "version_no", ["load_id"], by=["order_id"])
@@ -137,7 +146,7 @@ def orders_as_of(versions: DataFrame, load_id: int) -> DataFrame:
 
 def reverted_corrections(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates that put an order back into an earlier state, as an old file sent again does."""
-    states = order_states(orders, updates, ("batch_id", *VALUE_COLUMNS))
+    states = order_states(orders, delivered_states(updates, ("batch_id", *VALUE_COLUMNS)))
     corrections = with_previous_state(states).where(is_correction())
     reversals = _with_recurrence(corrections, states, VALUE_COLUMNS, "recurs").where("recurs")
     return _with_recurrence(reversals, states, ["batch_id"], "is_resend").select(

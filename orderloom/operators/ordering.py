@@ -98,11 +98,15 @@ def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     A cut is a row of the input and the last of its slice. So the row before a slice is known
     without a join: it is the opening cut. The first and the last slice have null on one side.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     halvings = math.ceil(math.log2(min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)))
     sort_keys = (_column(key).alias(f"_key{index}") for index, key in enumerate([*by, *order]))
     placed = rows.withColumn("_place", F.struct(*sort_keys, *rows.columns))
-    drawn = placed.selectExpr("xxhash64(_place) AS _lot", "_place").orderBy("_lot", "_place")
+
+    # Every task puts forward its best lots, so the draw runs in no more tasks than there are cores.
+    lots = placed.selectExpr("xxhash64(_place) AS _lot", "_place")
+    drawn = lots.coalesce(spark.sparkContext.defaultParallelism).orderBy("_lot", "_place")
     cuts = _sorted_array(drawn.limit(2**halvings - 1), F.col("_place"))
 
     # A binary search for the number of cuts before each row. Spark compiles these steps into one

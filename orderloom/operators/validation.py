@@ -5,12 +5,12 @@ column passes through. A checked row holds the typed cells and `reasons`: all co
 the order of the rules, separated by commas. A row without reasons is accepted.
 """
 
-import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.binding import built_once
 from orderloom.functions.parsing import NEGATIVE, parse_date, parse_integer, parse_money
 from orderloom.functions.text import clean_text, join_reasons
 from orderloom.operators.joins import join_summary
@@ -141,23 +141,22 @@ def _parsed(trimmed: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> Data
     return trimmed.withColumns({name: _parsed_cell(name) for name in columns if name in _PARSERS})
 
 
-# Building these expressions takes thousands of calls into the JVM, so it is done once per process.
-@functools.cache
+@built_once
 def _trimmed_cell(name: str) -> Column:
     return clean_text(F.col(name))
 
 
-@functools.cache
+@built_once
 def _parsed_cell(name: str) -> Column:
     return _PARSERS[name](F.col(name))
 
 
-@functools.cache
+@built_once
 def _cell_codes() -> dict[str, Column]:
     return {name: _cell_code(name, F.col(name)) for name in _RULE_ORDER}
 
 
-@functools.cache
+@built_once
 def _storable_numbers() -> dict[str, Column]:
     return {name: F.when(F.col(name) != NEGATIVE, F.col(name)) for name in _NUMBER_COLUMNS}
 

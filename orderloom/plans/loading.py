@@ -92,7 +92,8 @@ def split_accept_reject(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reject table after the logged loads have replaced their batches' rejects."""
     raw, loads = tables.order_rows(spark, data_dir), tables.order_loads(spark, data_dir)
-    return read_rejects(merge.replace_rejects(raw, loads, location_with(spark, data_dir, REJECTS)))
+    location = location_with(spark, data_dir, REJECTS)
+    return read_rejects(merge.replace_rejects(raw, loads, location, compact=True))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

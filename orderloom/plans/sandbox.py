@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.snapshots import Draft
+from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.tables import table_path
 
 
@@ -15,7 +15,11 @@ def empty_location(spark: SparkSession) -> str:
 
 def location_with(spark: SparkSession, data_dir: str, *tables: KeyedTable) -> str:
     """A new location that starts from these tables of the data folder, without copying them."""
+    stored = Snapshot(spark, data_dir)
     with Draft(spark, empty_location(spark)) as draft:
-        for table in tables:
-            table.adopt(draft, table_path(data_dir, table.name))
+        if stored.commit_no:
+            draft.branch_from(stored)
+        else:
+            for table in tables:
+                table.adopt(draft, table_path(data_dir, table.name))
     return draft.location

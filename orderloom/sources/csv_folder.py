@@ -8,6 +8,7 @@ skips names that start with an underscore or a dot.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.files import read_records
 from orderloom.operators.ordering import numbered
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import MICRO_BATCH_BYTES
@@ -34,6 +35,11 @@ def read_csv_files(spark: SparkSession, path: str, names: str = "*") -> DataFram
     return files.select("file_id", "file_name", "file_bytes")
 
 
+def read_csv_records(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The records of those files that can be loaded, as text cells found by each file's header."""
+    return read_records(read_csv_files(spark, path, names))
+
+
 def stream_csv_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """The files that land in a folder, as a stream. They must be moved in complete."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)

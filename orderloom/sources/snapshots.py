@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ class Snapshot:
 
     def _newest_commit(self) -> int:
         name = SharedPath(self.spark, f"{self.location}/_commits").last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        return _commit_of(name) if name else 0
 
     def _manifest(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_commits/{self.commit_no:010d}.json")
@@ -116,7 +117,7 @@ class Draft(Snapshot):
     def __enter__(self) -> "Draft":
         return self
 
-    def __exit__(self, error_type, error, traceback) -> None:
+    def __exit__(self, error_type: type | None, *_details: object) -> None:
         if error_type is None:
             datasets = {name: asdict(dataset) for name, dataset in self.datasets.items()}
             manifest = {"datasets": datasets, "stream_progress": self.stream_progress}
@@ -148,6 +149,13 @@ class Draft(Snapshot):
         source = SharedPath(self.spark, path)
         self.datasets[name] = Dataset(self.commit_no, {str(source): source.size()}, schema.toDDL())
 
+    def branch_from(self, other: Snapshot) -> None:
+        """Carry on from another location's datasets, without copying or ever changing them."""
+        self.commit_no = max(self.commit_no, other.commit_no)
+        for name, dataset in other.datasets.items():
+            folders = dict(zip(other.paths(name), dataset.folders.values()))
+            self.datasets[name] = replace(dataset, folders=folders)
+
     def forget(self, name: str) -> None:
         """Leave a dataset out from this commit on. Its files stay, for earlier snapshots."""
         self.datasets.pop(name, None)
@@ -171,19 +179,26 @@ def publish(location: str, name: str, rows: DataFrame) -> DataFrame:
         return draft.write(name, rows)
 
 
-def unused_folders(spark: SparkSession, location: str, kept_commits: int) -> list[str]:
-    """The data folders that none of the newest commits needs, for the location's owner to delete.
+def unused_paths(spark: SparkSession, location: str, kept_commits: int) -> list[str]:
+    """The manifests and folders that the newest commits do not need, for their owner to delete.
 
-    They are superseded data and the remains of failed jobs. A running job's folders are not listed.
+    The folders hold superseded data or what failed jobs left. A running job's are not listed.
     """
-    newest = Snapshot(spark, location)
-    first_kept = max(newest.commit_no - kept_commits + 1, 1)
-    kept = [newest, *(Snapshot(spark, location, n) for n in range(first_kept, newest.commit_no))]
+    if kept_commits < 1:
+        raise ValueError("At least the newest commit must be kept")
+    root = SharedPath(spark, location)
+    manifests = root.matches("_commits/*.json")
+    kept = [Snapshot(spark, location, _commit_of(path)) for path in manifests[-kept_commits:]]
     needed = {path for state in kept for name in state.datasets for path in state.paths(name)}
-    return [
+    newest = kept[-1].commit_no if kept else 0
+    return manifests[:-kept_commits] + [
         path
-        for path in SharedPath(spark, location).matches("*/*-*")
+        for path in root.matches("*/*-*")
         if (written := _DATA_FOLDER.search(path))
-        and int(written["commit_no"]) <= newest.commit_no
+        and int(written["commit_no"]) <= newest
         and path not in needed
     ]
+
+
+def _commit_of(manifest: str) -> int:
+    return int(PurePosixPath(manifest).stem)

@@ -1,14 +1,22 @@
-"""The input tables of a data folder, which holds each as a file or folder named <table>.parquet."""
+"""The input tables of a data folder, which holds each as a file or folder named <table>.parquet.
+
+A location that loads have committed to is a data folder too: it supplies the orders and rejects.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.schemas import TABLES
 from orderloom.sources.filesystem import SharedPath
+from orderloom.sources.snapshots import Snapshot
+from orderloom.sources.warehouse import read_orders, read_rejects
 
 # A backlog is worked off in micro-batches of about this size, so a restart repeats at most one.
 MICRO_BATCH_BYTES = 64 * 2**30
 
+# By default Spark makes no smaller input split than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table."""
@@ -34,11 +42,15 @@ def stream_table(
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders, one row per order id."""
-    return read_table(spark, data_dir, "fact_orders")
+    stored = Snapshot(spark, data_dir)
+    return read_orders(stored) if stored.commit_no else read_table(spark, data_dir, "fact_orders")
 
 
 def quality_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that earlier loads rejected."""
+    stored = Snapshot(spark, data_dir)
+    if stored.commit_no:
+        return read_rejects(stored)
     return read_table(spark, data_dir, "quality_rejects")
 
 
@@ -58,7 +70,8 @@ def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     # Checking cells costs far more than reading them. A table with too few splits to occupy the
     # cluster is therefore dealt out first; a large one is not shuffled.
     cores = spark.sparkContext.defaultParallelism
-    too_few_splits = rows.rdd.getNumPartitions() * 2 <= cores
+    size = SharedPath(spark, table_path(data_dir, "order_rows")).size()
+    too_few_splits = size < cores * _LEAST_SPLIT_BYTES / 2
     return rows.repartition(cores, "load_id", "line_no") if too_few_splits else rows
 
 

@@ -34,6 +34,8 @@ def start_stream(
     def commit(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
         stream_id = spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        if stream_id is None:
+            raise RuntimeError("Streams need PySpark's pinned threads; unset PYSPARK_PIN_THREAD")
         draft = Draft(spark, location)
         if draft.stream_progress.get(stream_id, -1) >= batch_no:
             # Stateful steps save their state only when the micro-batch is computed.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.files import check_files, fingerprints, read_records
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.csv_folder import read_csv_files
+from orderloom.sources.csv_folder import read_csv_files, read_csv_records
 from orderloom.sources.large_csv import scan_large_file
+from orderloom.sources.tables import order_files
 from tests import support
 from tests.support import HEADER, cells, csv_bytes, files_of, in_order, line, rows_of
 
@@ -139,6 +140,14 @@ def test_a_folder_gives_all_its_files_in_path_order(spark, tmp_path):
     assert read(folder, "*.none") == []
 
 
+def test_a_folder_gives_the_same_records_as_a_table_of_its_files(spark, odd_data, tmp_path):
+    contents = [row.file_bytes for row in order_files(spark, odd_data).collect()]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:03}.csv").write_bytes(content)
+    expected = rows_of(read_records(files_of(spark, *contents)))
+    assert expected and rows_of(read_csv_records(spark, tmp_path)) == expected
+
+
 def test_a_missing_input_path_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_csv_files(spark, tmp_path / "nowhere")

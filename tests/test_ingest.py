@@ -3,14 +3,17 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.jobs import derived
 from orderloom.jobs.ingest import RefusedFile, ingest, ingest_file, load_files
 from orderloom.jobs.merge import compact_tables, upsert_orders
+from orderloom.plans.loading import fact_upsert
+from orderloom.plans.stock import units_sold
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.warehouse import read_load_log, read_orders, read_rejects
-from tests.support import csv_bytes, files_of, line, rows_of, update, updates_of
+from tests.support import arrow_table, csv_bytes, files_of, line, rows_of, update, updates_of
 
 FIRST = csv_bytes(line("A"), line("B"), line("X", unit_price="free"))
 CORRECTED = csv_bytes(line("B", quantity="5"), line("C"), line("X"))
@@ -126,3 +129,14 @@ def test_a_summary_follows_corrections_and_catches_up_after_missing_a_load(spark
     upsert_orders(updates_of(spark, update(2, "C")), location)
     assert not derived.STORE_SUMMARY.is_current(Snapshot(spark, location))
     assert stores(update(3, "D")) == [("north", 4, 100)]
+
+
+def test_a_ready_made_query_reads_a_table_location_and_leaves_it_alone(spark, location):
+    for quantity in (1, 2, 3):
+        updates = updates_of(spark, update(1, "A", quantity=quantity), update(1, "B"))
+        upsert_orders(updates, location)
+    waiting = arrow_table("order_updates", [update(1, "A", quantity=9)])
+    pq.write_table(waiting, f"{location}/order_updates.parquet")
+
+    assert rows_of(fact_upsert(spark, location), "order_id", "quantity") == [("A", 9), ("B", 3)]
+    assert rows_of(units_sold(spark, location)) == [("north", "kettle", 6)]

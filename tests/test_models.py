@@ -70,7 +70,7 @@ def test_risk_model_beats_the_base_rate_without_looking_ahead(spark, orders, loc
 
 
 def test_forecast_beats_the_long_run_mean_without_looking_ahead(orders, location):
-    tested = demand.backtest(orders, FORECAST_START, 4, 100, location)
+    tested = demand.backtest(orders, FORECAST_START, location, weeks=4, baseline_weeks=100)
     errors = tested.read(ERRORS).first()
     assert errors.model_error < errors.baseline_error
 

@@ -13,7 +13,7 @@ from orderloom.schemas import schema_of
 from orderloom.sources import keyed_table, snapshots
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
-from orderloom.sources.snapshots import Draft, Snapshot, publish, unused_folders
+from orderloom.sources.snapshots import Draft, Snapshot, publish, unused_paths
 from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders, read_rejects
 from tests.support import executed_plan, rows_of, settings
 
@@ -115,7 +115,7 @@ def test_a_bucketed_table_stays_bucketed_and_is_not_shuffled_to_apply_changes(sp
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
-def test_unused_folders_are_superseded_or_failed_ones(spark, location):
+def test_unused_paths_are_superseded_or_failed_ones(spark, location):
     publish(location, "kept", spark.range(1))
     publish(location, "numbers", spark.range(1))
     superseded = Snapshot(spark, location).paths("numbers")
@@ -124,8 +124,9 @@ def test_unused_folders_are_superseded_or_failed_ones(spark, location):
     publish(location, "numbers", spark.range(1))
     Draft(spark, location).write("still running", spark.range(1))
 
-    assert unused_folders(spark, location, 1) == superseded + failed.paths("numbers")
-    assert unused_folders(spark, location, 5) == failed.paths("numbers")
+    old_manifests = [f"{failed.location}/_commits/{number:010d}.json" for number in (1, 2)]
+    assert unused_paths(spark, location, 1) == old_manifests + superseded + failed.paths("numbers")
+    assert unused_paths(spark, location, 5) == failed.paths("numbers")
 
 
 def test_existing_tables_are_adopted_in_place(spark, small_data, location):
