@@ -119,6 +119,7 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--sort", nargs="+", metavar="COLUMN", help="sort the rows ascending")
     parser.add_argument("--output", help="write all rows to this new Parquet folder")
     parser.add_argument("--show", type=int, default=_SHOWN_ROWS, help="otherwise, rows to print")
 
@@ -217,6 +218,8 @@ def _print_figures(**figures: object) -> None:
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.sort:
+        rows = rows.orderBy(*options.sort)
     if options.output:
         rows.write.parquet(options.output)
     else:

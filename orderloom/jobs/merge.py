@@ -118,6 +118,7 @@ def _not_overtaken(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     The bound on the load id reaches the Parquet scan, so a stream that is on time skips old files.
     """
     recent = stored.where(F.col("_load_id") >= incoming.agg(F.min("_load_id")).scalar())
-    newest = recent.groupBy("order_id").agg(F.max("_load_id").alias("stored_load_id"))
+    rivals = touched_orders(recent, incoming)
+    newest = rivals.groupBy("order_id").agg(F.max("_load_id").alias("stored_load_id"))
     is_newer = F.coalesce(F.col("_load_id") > F.col("stored_load_id"), F.lit(True))
     return incoming.join(newest, "order_id", "left").where(is_newer).drop("stored_load_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.report import Report
 
+# The captions of the metrics and of the two tables' columns.
 _METRIC_LABELS = [
     "Orders",
     "Revenue",

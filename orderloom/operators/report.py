@@ -10,6 +10,7 @@ from orderloom.functions.display import escape_html, format_days, format_money,
 from orderloom.operators import inventory, kpis
 from orderloom.sources.scratch import materialize
 
+# The markup in the last cell of every queue row.
 _REORDER_BADGE = "<span class='risk'>Reorder</span>"
 
 

@@ -24,47 +24,66 @@ def scan_large_file(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
     file = SharedPath(spark, path)
     if not file.is_file():
         raise FileNotFoundError(f"{file} is not a file")
-    # Row ids rise within a split. They are stored at once, so a lost executor cannot change them.
+    lines = _numbered_lines(spark, str(file))
+    members = materialize(_lines_of_long_records(lines))
+
+    alone = lines.join(members, "line_no", "left_anti").toDF("block_no", "block")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    rejoined = (
+        lines.join(members, "line_no")
+        .groupBy("block_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("block"))
+    )
+    return scan_blocks(alone.union(rejoined), str(file), batch_id)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of each line, with its `line_no` counted from 0."""
+    # Row ids count up within a split. They are stored at once, so a retry cannot change them.
     lines = materialize(
-        spark.read.text(str(file), lineSep="\n").select(
+        spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("text"),
         )
     )
-    return scan_blocks(materialize(_whole_records(lines)), str(file), batch_id)
+    splits = lines.groupBy("split").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+    splits = materialize(running_sums(splits, {"lines_so_far": F.col("lines")}, ["split"]))
+    line_no = F.col("lines_so_far") - 1 - (F.col("last_row") - F.col("row"))
+    return lines.join(splits, "split").select(line_no.alias("line_no"), "text")
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """The lines as `block`s numbered from 0, with those that one record spans joined together."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "text")))
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each line of a record that spans several, with the first of them as its `block_no`."""
+    # Lines without a quote change nothing. The end of the file closes any open cell.
+    goes_on = F.col("line_no") < lines.agg(F.max("line_no")).scalar()
+    flags = materialize(
+        lines.where(F.col("text").contains('"') | ~goes_on).select(
+            "line_no",
+            (goes_on & ends_inside_quotes(F.col("text"))).alias("from_outside"),
+            (goes_on & ends_inside_quotes(F.concat(F.lit('"'), "text"))).alias("from_inside"),
+        )
+    )
+    ends = running_sums(_record_ends(flags), {"ends_so_far": F.col("ends")}, ["line_no"])
     return (
-        lines.join(_block_numbers(lines), ["split", "row"])
-        .groupBy("block_no")
-        .agg(F.array_join(in_order["text"], "\n").alias("block"))
+        ends.groupBy(F.col("ends_so_far") - F.col("ends"))
+        .agg(F.min("line_no").alias("block_no"), F.max("line_no").alias("last"))
+        .where(F.col("block_no") < F.col("last"))
+        .select("block_no", F.explode(F.sequence("block_no", "last")).alias("line_no"))
     )
 
 
-def _block_numbers(lines: DataFrame) -> DataFrame:
-    """For each line, how many lines before it end outside quotes."""
-    position = ["split", "row"]
+def _record_ends(flags: DataFrame) -> DataFrame:
+    """For each flagged line, `ends`: 1 if it ends outside quotes and 0 if inside.
+
+    A line ends as the last settling line did, flipped once for every flipping line since.
+    """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flags = materialize(
-        lines.select(
-            *position,
-            ends_inside_quotes(F.col("text")).alias("from_outside"),
-            ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
-        )
-    )
-    counts = {"line_no": F.lit(1), "flips": (from_outside & ~from_inside).cast("int")}
-    counted = materialize(running_sums(flags, counts, position))
+    flips = {"flips": (from_outside & ~from_inside).cast("int")}
+    counted = materialize(running_sums(flags, flips, ["line_no"]))
 
-    # A line ends as the last settling line did, flipped once for every flipping line since.
     base = (from_outside.cast("int") + F.col("flips")).alias("base")
     settling = F.when(from_outside == from_inside, F.struct(-F.col("line_no"), base))
-    settled = running_minima(counted, {"last": settling}, position)
+    settled = running_minima(counted, {"last": settling}, ["line_no"])
     ends_outside = (F.zeroifnull(F.col("last.base")) + F.col("flips")) % 2 == 0
-    ends = materialize(settled.select(*position, ends_outside.cast("int").alias("ends")))
-
-    numbered = running_sums(ends, {"ends_so_far": F.col("ends")}, position)
-    return numbered.select(*position, (F.col("ends_so_far") - F.col("ends")).alias("block_no"))
+    return materialize(settled.select("line_no", ends_outside.cast("int").alias("ends")))
