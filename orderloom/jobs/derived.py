@@ -1,13 +1,13 @@
 """Stored summaries of the order table that are corrected, not recomputed, when orders change."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from orderloom.operators.inventory import inventory_position, queued_pairs
 from orderloom.operators.kpis import corrected_store_totals, store_figures, store_totals
+from orderloom.operators.position_updates import corrected_positions, pair_changes
 from orderloom.schemas import PAIR, TOTAL_MONEY, schema_of
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import materialize
@@ -15,83 +15,90 @@ from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.warehouse import ORDERS, read_orders
 
 
-@dataclass(frozen=True)
-class DerivedTable:
-    """A stored table that follows the order table and is committed together with it.
-
-    `build` computes it from all orders. `correct` is given the draft, the orders just written and
-    the ones that they replaced.
-    """
+class DerivedTable(ABC):
+    """A stored table that follows the order table and is committed together with it."""
 
     table: KeyedTable
-    build: Callable[[DataFrame], DataFrame]
-    correct: Callable[[Draft, DataFrame, DataFrame], None]
-
-    def is_current(self, snapshot: Snapshot) -> bool:
-        """False if it was never built, or if some job has since changed the orders without it."""
-        return self.table.last_change(snapshot) >= max(ORDERS.last_change(snapshot), 1)
-
-    def catch_up(self, draft: Draft) -> None:
-        """Build it from the stored orders, unless it is current."""
-        if not self.is_current(draft):
-            self.table.overwrite(draft, self.build(read_orders(draft)))
-
-
-_STORE_TOTALS = KeyedTable(
-    "store_totals",
-    schema_of(
-        store_id=StringType(),
-        orders=LongType(),
-        units=LongType(),
-        revenue=TOTAL_MONEY,
-        margin=TOTAL_MONEY,
-        low_stock_lines=LongType(),
-        total_days=LongType(),
-    ),
-    ("store_id",),
-)
-
-_QUEUE = KeyedTable(
-    "reorder_queue",
-    schema_of(
-        store_id=StringType(),
-        product_id=StringType(),
-        category=StringType(),
-        inventory_on_hand=IntegerType(),
-        reorder_level=IntegerType(),
-        recent_units=LongType(),
-        stock_gap=IntegerType(),
-    ),
-    PAIR,
-)
 
+    @abstractmethod
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The table as it is reported."""
 
-def _correct_store_totals(draft: Draft, added: DataFrame, removed: DataFrame) -> None:
-    totals = corrected_store_totals(_STORE_TOTALS.read(draft), added, removed)
-    _STORE_TOTALS.overwrite(draft, totals)
+    @abstractmethod
+    def build(self, draft: Draft) -> None:
+        """Compute it from all stored orders."""
 
+    @abstractmethod
+    def correct(self, draft: Draft, added: DataFrame, removed: DataFrame) -> None:
+        """Account for the orders just written and for the ones that they replaced."""
 
-def _build_queue(orders: DataFrame) -> DataFrame:
-    return queued_pairs(inventory_position(orders))
-
-
-def _correct_queue(draft: Draft, added: DataFrame, removed: DataFrame) -> None:
-    # A correction can take a pair's latest order away, and then any older one may decide. So the
-    # touched pairs are worked out afresh. If they are few, Spark filters before it aggregates.
-    touched = materialize(added.select(*PAIR).union(removed.select(*PAIR)).distinct())
-    queued = _build_queue(read_orders(draft)).join(touched, list(PAIR), "left_semi")
-    _QUEUE.replace(draft, queued, keys=touched)
-
-
-STORE_SUMMARY = DerivedTable(_STORE_TOTALS, store_totals, _correct_store_totals)
-REORDER_QUEUE = DerivedTable(_QUEUE, _build_queue, _correct_queue)
-
-
-def read_store_summary(snapshot: Snapshot) -> DataFrame:
-    """The stored figures of each store."""
-    return store_figures(_STORE_TOTALS.read(snapshot))
+    def is_current(self, snapshot: Snapshot) -> bool:
+        """False if it was never built, or if some job has since changed the orders without it."""
+        return self.table.last_change(snapshot) >= max(ORDERS.last_change(snapshot), 1)
 
 
-def read_reorder_queue(snapshot: Snapshot) -> DataFrame:
-    """The stored reorder queue, without priorities."""
-    return _QUEUE.read(snapshot)
+class StoreSummary(DerivedTable):
+    """Each store's figures, kept as totals that replaced orders can be taken out of."""
+
+    table = KeyedTable(
+        "store_totals",
+        schema_of(
+            store_id=StringType(),
+            orders=LongType(),
+            units=LongType(),
+            revenue=TOTAL_MONEY,
+            margin=TOTAL_MONEY,
+            low_stock_lines=LongType(),
+            total_days=LongType(),
+        ),
+        ("store_id",),
+    )
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return store_figures(self.table.read(snapshot))
+
+    def build(self, draft: Draft) -> None:
+        self.table.overwrite(draft, store_totals(read_orders(draft)))
+
+    def correct(self, draft: Draft, added: DataFrame, removed: DataFrame) -> None:
+        self.table.overwrite(draft, corrected_store_totals(self.table.read(draft), added, removed))
+
+
+class ReorderQueue(DerivedTable):
+    """The reorder queue without priorities, along with the positions of all pairs behind it."""
+
+    table = KeyedTable(
+        "reorder_queue",
+        schema_of(
+            store_id=StringType(),
+            product_id=StringType(),
+            category=StringType(),
+            inventory_on_hand=IntegerType(),
+            reorder_level=IntegerType(),
+            recent_units=LongType(),
+            stock_gap=IntegerType(),
+        ),
+        PAIR,
+    )
+    positions = KeyedTable(
+        "inventory_positions",
+        StructType([*table.schema, *schema_of(order_id=StringType(), order_date=DateType())]),
+        PAIR,
+    )
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return self.table.read(snapshot)
+
+    def build(self, draft: Draft) -> None:
+        positions = self.positions.overwrite(draft, inventory_position(read_orders(draft)))
+        self.table.overwrite(draft, queued_pairs(positions))
+
+    def correct(self, draft: Draft, added: DataFrame, removed: DataFrame) -> None:
+        changes = materialize(pair_changes(added, removed))
+        corrected = corrected_positions(self.positions.read(draft), changes, read_orders(draft))
+        written = self.positions.replace(draft, corrected, keys=changes)
+        self.table.replace(draft, queued_pairs(written), keys=changes)
+
+
+STORE_SUMMARY = StoreSummary()
+REORDER_QUEUE = ReorderQueue()

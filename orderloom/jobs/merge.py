@@ -33,8 +33,7 @@ def write_orders(
     one stream, though, rows can arrive out of order: with a `stream_id`, an update is dropped if
     that stream has already stored the order from the same or a later load.
     """
-    for table in derived:
-        table.catch_up(draft)
+    current = [table for table in derived if table.is_current(draft)]
     before = read_orders(draft)
 
     incoming = latest_updates(updates).withColumnRenamed("load_id", "_load_id")
@@ -44,11 +43,14 @@ def write_orders(
     stamped = incoming.withColumn("_stream_id", F.lit(stream_id).cast("string"))
     added = ORDERS.replace(draft, stamped).select(*STORED_COLUMNS)
 
-    if derived:
-        removed = touched_orders(before, added)
-        removed = materialize(removed) if len(derived) > 1 else removed
-        for table in derived:
+    removed = touched_orders(before, added)
+    if len(current) > 1:
+        removed = materialize(removed)
+    for table in derived:
+        if table in current:
             table.correct(draft, added, removed)
+        else:
+            table.build(draft)
 
 
 def write_rejects(draft: Draft, rejected: DataFrame, loads: DataFrame) -> None:
@@ -91,11 +93,12 @@ def split_rows(raw: DataFrame, loads: DataFrame, location: str) -> Snapshot:
 def build_derived(spark: SparkSession, location: str, derived: Sequence[DerivedTable]) -> Snapshot:
     """Store the derived tables that are absent or behind the order table."""
     snapshot = Snapshot(spark, location)
-    if all(table.is_current(snapshot) for table in derived):
+    behind = [table for table in derived if not table.is_current(snapshot)]
+    if not behind:
         return snapshot
     with Draft(spark, location) as draft:
-        for table in derived:
-            table.catch_up(draft)
+        for table in behind:
+            table.build(draft)
     return draft
 
 

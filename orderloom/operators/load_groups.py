@@ -10,7 +10,7 @@ from orderloom.sources.scratch import materialize
 
 def overlapping_load_groups(updates: DataFrame) -> DataFrame:
     """Each load with its group's smallest load id, the group's size and its turn in a replay."""
-    holdings = updates.select("order_id", "load_id")
+    holdings = updates.select("order_id", "load_id").distinct()
     shared = (
         holdings.groupBy("order_id")
         .agg(F.min("load_id").alias("first"), F.max("load_id").alias("last"))

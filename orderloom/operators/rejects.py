@@ -96,10 +96,11 @@ def reject_time_to_fix(checked: DataFrame, loads: DataFrame) -> DataFrame:
     verdicts = materialize(
         checked.where(F.col("order_id") != "")
         .select("load_id", "order_id", is_accepted().alias("accepted"))
-        .join(loads.select("load_id", "received_at"), "load_id")
+        .distinct()
     )
-    ever_rejected = materialize(verdicts.where(~F.col("accepted")).select("order_id").distinct())
-    attempts = join_summary(verdicts, ever_rejected, ["order_id"], "left_semi").distinct()
+    ever_rejected = verdicts.where(~F.col("accepted")).select("order_id").distinct()
+    of_rejected = join_summary(verdicts, ever_rejected, ["order_id"], "left_semi")
+    attempts = materialize(of_rejected.join(loads.select("load_id", "received_at"), "load_id"))
 
     # Seen from the last load backwards, the next acceptance is the least one so far.
     acceptance = F.when(F.col("accepted"), F.struct("load_id", "received_at"))

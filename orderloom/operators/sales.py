@@ -61,24 +61,27 @@ def revenue_margin_cube(orders: DataFrame) -> DataFrame:
     """Totals for every combination of store, category and month, with 'ALL' in subtotals.
 
     `rolled_up` adds 4, 2 and 1 for the three columns, which tells a subtotal from a real 'ALL'.
-    Orders are reduced to one row per cell and product before the eightfold expansion.
+    Sums and distinct products are cubed apart, each after its own reduction, so the eightfold
+    expansion gets either few rows or narrow ones.
     """
     dimensions = ("store_id", "category", "order_month")
-    cells = (
-        orders.groupBy("store_id", "category", order_month().alias("order_month"), "product_id")
-        .agg(*order_totals())
-        .withColumn("order_month", month_label(F.col("order_month")))
+    dated = orders.withColumn("order_month", order_month())
+    level = F.grouping_id().cast("int").alias("rolled_up")
+    summed = [F.sum(name).alias(name) for name in ("orders", "units", "revenue", "margin")]
+    sums = dated.groupBy(*dimensions).agg(*order_totals()).cube(*dimensions).agg(level, *summed)
+    assortments = (
+        dated.select(*dimensions, "product_id")
+        .distinct()
+        .cube(*dimensions)
+        .agg(level, F.count_distinct("product_id").alias("products"))
     )
-    figures = {
-        "orders": F.sum("orders"),
-        "products": F.count_distinct("product_id"),
-        **{name: F.sum(name) for name in ("units", "revenue", "margin")},
-    }
-    cube = cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *(figure.alias(name) for name, figure in figures.items()),
+    return (
+        sums.unionByName(assortments, allowMissingColumns=True)
+        .groupBy("rolled_up", *dimensions)
+        .agg(summed[0], F.sum("products").alias("products"), *summed[1:])
+        .withColumn("order_month", month_label(F.col("order_month")))
+        .fillna(ALL, dimensions)
     )
-    return cube.select("rolled_up", *dimensions, *figures).fillna(ALL, dimensions)
 
 
 def monthly_store_trend(orders: DataFrame) -> DataFrame:

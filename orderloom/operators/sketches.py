@@ -116,8 +116,9 @@ def update_overlap(orders: DataFrame, updates: DataFrame, sample_size: int = 40_
         )
     )
     lot = F.shiftrightunsigned(F.xxhash64("order_id"), 11) / 2.0**53
+    # `months` has at most one row per calendar month.
     sample = materialize(
-        ids.join(months, "received_month")
+        ids.join(F.broadcast(months), "received_month")
         .where(lot * F.col("approx_orders") < sample_size)
         .distinct()
     )

@@ -32,12 +32,12 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures of each store, kept current while the updates stream in."""
-    return derived.read_store_summary(_stream_updates(spark, data_dir, derived.STORE_SUMMARY))
+    return derived.STORE_SUMMARY.read(_stream_updates(spark, data_dir, derived.STORE_SUMMARY))
 
 
 def stream_reorder_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reorder queue, kept current while the updates stream in."""
-    return derived.read_reorder_queue(_stream_updates(spark, data_dir, derived.REORDER_QUEUE))
+    return derived.REORDER_QUEUE.read(_stream_updates(spark, data_dir, derived.REORDER_QUEUE))
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

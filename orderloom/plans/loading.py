@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import export, merge
-from orderloom.jobs.derived import STORE_SUMMARY, read_store_summary
+from orderloom.jobs.derived import STORE_SUMMARY
 from orderloom.jobs.ingest import ingest, load_files
 from orderloom.jobs.recovery import restart_drill
 from orderloom.operators import files, kpis, upsert
@@ -115,4 +115,4 @@ def store_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     location = location_with(spark, data_dir, ORDERS)
     merge.build_derived(spark, location, [STORE_SUMMARY])
     updates = tables.order_updates(spark, data_dir)
-    return read_store_summary(merge.upsert_orders(updates, location, [STORE_SUMMARY]))
+    return STORE_SUMMARY.read(merge.upsert_orders(updates, location, [STORE_SUMMARY]))

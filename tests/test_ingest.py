@@ -13,7 +13,7 @@ from orderloom.plans.loading import fact_upsert
 from orderloom.plans.stock import units_sold
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.warehouse import read_load_log, read_orders, read_rejects
-from tests.support import arrow_table, csv_bytes, files_of, line, rows_of, update, updates_of
+from tests.support import arrow_table, csv_bytes, day, files_of, line, rows_of, update, updates_of
 
 FIRST = csv_bytes(line("A"), line("B"), line("X", unit_price="free"))
 CORRECTED = csv_bytes(line("B", quantity="5"), line("C"), line("X"))
@@ -115,7 +115,7 @@ def test_a_failure_after_either_table_is_written_changes_nothing(spark, location
 def test_a_summary_follows_corrections_and_catches_up_after_missing_a_load(spark, location):
     def stores(*updates, kept=(derived.STORE_SUMMARY,)):
         tables = upsert_orders(updates_of(spark, *updates), location, kept)
-        return rows_of(derived.read_store_summary(tables), "store_id", "orders", "revenue")
+        return rows_of(derived.STORE_SUMMARY.read(tables), "store_id", "orders", "revenue")
 
     assert stores(update(9, "A"), update(9, "B", store_id="east")) == [
         ("east", 1, 30),
@@ -131,6 +131,21 @@ def test_a_summary_follows_corrections_and_catches_up_after_missing_a_load(spark
     assert stores(update(3, "D")) == [("north", 4, 100)]
 
 
+def test_a_stored_queue_follows_late_orders_and_withdrawn_readings(spark, location):
+    def queue(order_id, number, stock, **changes):
+        row = update(1, order_id, order_date=day(number), inventory_on_hand=stock, **changes)
+        tables = upsert_orders(updates_of(spark, row), location, [derived.REORDER_QUEUE])
+        stored = derived.REORDER_QUEUE.read(tables)
+        return rows_of(stored, "store_id", "inventory_on_hand", "recent_units")
+
+    assert queue("A", 20, stock=1) == [("north", 1, 3)]
+    # A late order adds its units but not its reading, until the newer order is dated back.
+    assert queue("B", 10, stock=2) == [("north", 1, 6)]
+    assert queue("A", 5, stock=50) == [("north", 2, 6)]
+    # When its latest order moves to another store, the pair falls back on an ample reading.
+    assert queue("B", 10, stock=2, store_id="east") == [("east", 2, 3)]
+
+
 def test_a_ready_made_query_reads_a_table_location_and_leaves_it_alone(spark, location):
     for quantity in (1, 2, 3):
         updates = updates_of(spark, update(1, "A", quantity=quantity), update(1, "B"))

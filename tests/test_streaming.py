@@ -28,8 +28,8 @@ STREAMS = {
         lambda rows, location, _: loads.start_order_stream(rows, location, KEPT),
         {
             "stream_fact_upsert": read_orders,
-            "stream_store_performance": derived.read_store_summary,
-            "stream_reorder_queue": derived.read_reorder_queue,
+            "stream_store_performance": derived.STORE_SUMMARY.read,
+            "stream_reorder_queue": derived.REORDER_QUEUE.read,
         },
     ),
     "files": (
