@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs.derived import DerivedTable
-from orderloom.operators.upsert import latest_rejects, latest_updates, touched_orders
+from orderloom.operators.upsert import latest_rejects, latest_updates, not_overtaken, touched_orders
 from orderloom.operators.validation import accepted_orders, check_rows, rejected_rows
 from orderloom.schemas import STORED_COLUMNS
 from orderloom.sources.scratch import materialize
@@ -38,8 +38,8 @@ def write_orders(
 
     incoming = latest_updates(updates).withColumnRenamed("load_id", "_load_id")
     if stream_id in draft.stream_progress:
-        own_rows = ORDERS.versions(draft).where(F.col("_stream_id") == stream_id)
-        incoming = _not_overtaken(materialize(incoming), own_rows)
+        own_rows = ORDERS.written_rows(draft).where(F.col("_stream_id") == stream_id)
+        incoming = not_overtaken(materialize(incoming), own_rows, "_load_id")
     stamped = incoming.withColumn("_stream_id", F.lit(stream_id).cast("string"))
     added = ORDERS.replace(draft, stamped).select(*STORED_COLUMNS)
 
@@ -113,15 +113,3 @@ def compact_tables(spark: SparkSession, location: str, buckets: int | None = Non
         ORDERS.merge_changes(draft, buckets)
         REJECTS.merge_changes(draft)
     return draft
-
-
-def _not_overtaken(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose order is not stored from the same or a later load.
-
-    The bound on the load id reaches the Parquet scan, so a stream that is on time skips old files.
-    """
-    recent = stored.where(F.col("_load_id") >= incoming.agg(F.min("_load_id")).scalar())
-    rivals = touched_orders(recent, incoming)
-    newest = rivals.groupBy("order_id").agg(F.max("_load_id").alias("stored_load_id"))
-    is_newer = F.coalesce(F.col("_load_id") > F.col("stored_load_id"), F.lit(True))
-    return incoming.join(newest, "order_id", "left").where(is_newer).drop("stored_load_id")

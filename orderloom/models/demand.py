@@ -88,11 +88,8 @@ def forecast(orders: DataFrame, start: datetime.date, weeks: int) -> DataFrame:
     ]
 
     chain_index = _leaning(chain.in_season, chain.expected, 1.0, _GROUP_PRIOR_UNITS)
-    categories = products.groupBy("category").agg(
-        _leaning(F.sum("in_season"), F.sum("expected"), chain_index, _GROUP_PRIOR_UNITS).alias(
-            "category_index"
-        )
-    )
+    group_index = _leaning(F.sum("in_season"), F.sum("expected"), chain_index, _GROUP_PRIOR_UNITS)
+    categories = products.groupBy("category").agg(group_index.alias("category_index"))
     index = _leaning(
         F.col("in_season"), F.col("expected"), F.col("category_index"), _PRODUCT_PRIOR_UNITS
     )

@@ -23,24 +23,25 @@ def segment_stores(orders: DataFrame, count: int, location: str, seed: int = 0)
     stores' mixes. There are `count` segments, or one per distinct mix if there are fewer.
     """
     cells = materialize(orders.groupBy("store_id", "category").count())
-    stores = materialize(_assign_segments(_mixes(cells), count, seed))
-    shares = cells.join(stores, "store_id").withColumn("share", F.col("count") / F.col("orders"))
-    sizes = stores.groupBy("segment").agg(F.count("*").alias("stores"))
+    categories = cells.select("category").distinct()
+    categories = materialize(numbered(categories, "position", ["category"]))
+    stores = _assign_segments(materialize(_mixes(cells, categories)), count, seed)
     centres = (
-        join_summary(shares.groupBy("segment", "category").sum("share"), sizes, ["segment"])
-    ).select("segment", "category", (F.col("sum(share)") / F.col("stores")).alias("centre"))
-
+        stores.select("segment", F.posexplode("mix").alias("index", "share"))
+        .groupBy("segment", (F.col("index") + 1).alias("position"))
+        .agg(F.avg("share").alias("share"))
+        .join(categories, "position")
+        .select("segment", "category", "share")
+    )
     with Draft(orders.sparkSession, location) as draft:
-        draft.write(SEGMENTS, _with_distances(shares, draft.write(CENTRES, centres)))
+        draft.write(SEGMENTS, _with_distances(stores, draft.write(CENTRES, centres)))
     return draft
 
 
-def _mixes(cells: DataFrame) -> DataFrame:
-    """Each store's `orders` and its `mix`, an array with one share per category."""
-    categories = cells.select("category").distinct()
-    positions = numbered(categories, "position", ["category"])
+def _mixes(cells: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each store's `orders` and its `mix`, an array with one share per category in text order."""
     stores = (
-        join_summary(cells, positions, ["category"])
+        cells.join(categories, "category")
         .groupBy("store_id")
         .agg(
             F.sum("count").alias("orders"),
@@ -49,17 +50,17 @@ def _mixes(cells: DataFrame) -> DataFrame:
     )
     mix = F.transform(
         F.sequence(F.lit(1).cast("bigint"), F.lit(categories.count())),
-        lambda position: F.coalesce(F.col("counts")[position], F.lit(0)) / F.col("orders"),
+        lambda position: F.zeroifnull(F.col("counts")[position]) / F.col("orders"),
     )
-    return materialize(stores.select("store_id", "orders", mix.alias("mix")))
+    return stores.select("store_id", "orders", mix.alias("mix"))
 
 
 def _assign_segments(mixes: DataFrame, count: int, seed: int) -> DataFrame:
     count = min(count, mixes.select("mix").distinct().count())
     if count < 2:
-        return mixes.select("store_id", "orders", F.lit(0).alias("segment"))
+        return mixes.withColumn("segment", F.lit(0))
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
-    return _fit(points, count, seed).transform(points).select("store_id", "orders", "segment")
+    return _fit(points, count, seed).transform(points)
 
 
 def _fit(points: DataFrame, count: int, seed: int) -> KMeansModel:
@@ -78,16 +79,12 @@ def _fit(points: DataFrame, count: int, seed: int) -> KMeansModel:
     raise ArithmeticError(f"Found no {count} non-empty segments in {_MAX_STARTS} starts")
 
 
-def _with_distances(shares: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each store's Euclidean distance to its centre, over all categories that the centre has."""
-    profiles = centres.groupBy("segment").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "centre"))).alias("centre")
-    )
-    stores = shares.groupBy("store_id", "orders", "segment").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "share"))).alias("mix")
-    )
-    misses = F.map_zip_with("centre", "mix", lambda _, centre, share: centre - F.zeroifnull(share))
-    distance = F.sqrt(F.aggregate(F.map_values(misses), F.lit(0.0), lambda s, d: s + d * d))
-    return join_summary(stores, profiles, ["segment"]).select(
+def _with_distances(stores: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each store with the Euclidean distance from its mix to its segment's centre."""
+    in_text_order = F.sort_array(F.collect_list(F.struct("category", "share")))
+    points = centres.groupBy("segment").agg(in_text_order["share"].alias("centre"))
+    squares = F.zip_with("mix", "centre", lambda own, usual: (own - usual) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return join_summary(stores, points, ["segment"]).select(
         "store_id", "orders", "segment", distance.alias("distance")
     )

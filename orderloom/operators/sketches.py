@@ -108,13 +108,8 @@ def update_overlap(orders: DataFrame, updates: DataFrame, sample_size: int = 40_
     error (0.3% of the month's ids at the default) and what the stored ids have to be joined to.
     """
     ids = updates.select(F.trunc(received_date(), "month").alias("received_month"), "order_id")
-    months = materialize(
-        ids.groupBy("received_month").agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("order_id"), _SKETCH_BITS + 2)).alias(
-                "approx_orders"
-            )
-        )
-    )
+    distinct_ids = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("order_id"), _SKETCH_BITS + 2))
+    months = materialize(ids.groupBy("received_month").agg(distinct_ids.alias("approx_orders")))
     lot = F.shiftrightunsigned(F.xxhash64("order_id"), 11) / 2.0**53
     # `months` has at most one row per calendar month.
     sample = materialize(

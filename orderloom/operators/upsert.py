@@ -20,6 +20,18 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return named.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
 
 
+def not_overtaken(incoming: DataFrame, stored: DataFrame, load_id: str) -> DataFrame:
+    """The incoming rows whose order is not stored from the same or a later load.
+
+    The bound on the column `load_id` reaches the scan, so rows that are on time skip all old files.
+    """
+    recent = stored.where(F.col(load_id) >= incoming.agg(F.min(load_id)).scalar())
+    rivals = touched_orders(recent, incoming)
+    newest = rivals.groupBy("order_id").agg(F.max(load_id).alias("stored_load_id"))
+    is_newer = F.coalesce(F.col(load_id) > F.col("stored_load_id"), F.lit(True))
+    return incoming.join(newest, "order_id", "left").where(is_newer).drop("stored_load_id")
+
+
 def touched_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored orders that the updates replace."""
     return orders.join(_order_ids(updates), "order_id", "left_semi").select(*orders.columns)

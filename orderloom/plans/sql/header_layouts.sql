@@ -1,7 +1,8 @@
 WITH headers AS (
     SELECT file_id, coalesce(sender, '') AS sender, missing, names,
-           ['order_id', 'order_date', 'store_id', 'product_id', 'category', 'quantity', 'unit_price',
-            'unit_cost', 'inventory_on_hand', 'reorder_level', 'fulfillment_days'] AS standard
+           ['order_id', 'order_date', 'store_id', 'product_id', 'category', 'quantity',
+            'unit_price', 'unit_cost', 'inventory_on_hand', 'reorder_level', 'fulfillment_days']
+               AS standard
     FROM file_verdicts
     JOIN order_files USING (file_id)
     WHERE status <> 'bad_encoding'

@@ -10,7 +10,8 @@ cents AS (
            (this.revenue - this.cost) - (earlier.revenue - earlier.cost) AS change,
            this.revenue - (2 * earlier.revenue * this.units + earlier.units) // (2 * earlier.units)
                AS price,
-           (2 * earlier.cost * this.units + earlier.units) // (2 * earlier.units) - this.cost AS cost
+           (2 * earlier.cost * this.units + earlier.units) // (2 * earlier.units) - this.cost
+               AS cost
     FROM years AS this
     JOIN years AS earlier
         ON earlier.product_id = this.product_id AND earlier.order_year = this.order_year - 1

@@ -1,5 +1,6 @@
 SELECT *, unnest(codes) AS reason
 FROM (
-    SELECT *, list_distinct(list_filter(string_split(reasons, ','), lambda code: code <> '')) AS codes
+    SELECT *,
+           list_distinct(list_filter(string_split(reasons, ','), lambda code: code <> '')) AS codes
     FROM quality_rejects
 )

@@ -39,9 +39,11 @@ class KeyedTable:
             return snapshot.read(self.name, self.schema)
         return self._retained_rows(snapshot).union(self._changed_rows(snapshot))
 
-    def versions(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows along with replaced ones that are still on file. It needs no join."""
+    def written_rows(self, snapshot: Snapshot) -> DataFrame:
+        """The rows on file that were written here rather than adopted, replaced ones included."""
         base = snapshot.read(self.name, self.schema)
+        if snapshot.is_adopted(self.name):
+            base = base.limit(0)
         if self._changes not in snapshot:
             return base
         return base.union(self._rows_in(snapshot.read(self._changes)))

@@ -79,6 +79,10 @@ class Snapshot:
         """The number of the commit that last changed the dataset, 0 if it is absent."""
         return self.datasets[name].commit_no if name in self else 0
 
+    def is_adopted(self, name: str) -> bool:
+        """Whether the dataset's files were written elsewhere."""
+        return name in self and all(map(_is_elsewhere, self.datasets[name].folders))
+
     def _dataset(self, name: str) -> Dataset:
         if name not in self:
             raise FileNotFoundError(f"No dataset {name} has been committed at {self.location}")
@@ -93,8 +97,7 @@ class Snapshot:
         return self.spark.read.load(paths, format=dataset.format, schema=dataset.schema)
 
     def _resolve(self, folder: str) -> str:
-        # Own folders are relative, so a location can be moved. Adopted ones are full URIs.
-        return folder if ":" in folder else f"{self.location}/{folder}"
+        return folder if _is_elsewhere(folder) else f"{self.location}/{folder}"
 
     def _newest_commit(self) -> int:
         name = SharedPath(self.spark, f"{self.location}/_commits").last_name("*.json")
@@ -200,5 +203,10 @@ def unused_paths(spark: SparkSession, location: str, kept_commits: int) -> list[
     ]
 
 
+def _is_elsewhere(folder: str) -> bool:
+    """Own folders are relative, so that a location can be moved. Adopted ones are full URIs."""
+    return ":" in folder
+
+
 def _commit_of(manifest: str) -> int:
     return int(PurePosixPath(manifest).stem)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
 from orderloom.operators.ordering import numbered, running_minima, running_sums, with_previous
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, in_order, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -48,6 +48,17 @@ def test_no_task_gets_a_dominant_group_whole(spark, function, by):
     assert max(row.rows for row in tasks) < 20_000 / 6
 
 
+def test_numbers_stay_the_same_when_lost_shuffle_output_is_recomputed(spark):
+    result = numbered(skewed_rows(spark, 5000).repartition(7), "x", ["score", "id"], ["team"])
+    first = result.collect()
+
+    # What Spark does when it learns that an executor is gone.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert in_order(result.collect()) == in_order(first)
+
+
 def test_the_cuts_are_not_copied_into_the_rows(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = executed_plan(numbered(skewed_rows(spark, 100), "x", ["id"]))
