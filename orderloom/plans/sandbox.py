@@ -6,6 +6,7 @@ from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.tables import table_path
+from orderloom.sources.warehouse import has_tables
 
 
 def empty_location(spark: SparkSession) -> str:
@@ -17,7 +18,7 @@ def location_with(spark: SparkSession, data_dir: str, *tables: KeyedTable) -> st
     """A new location that starts from these tables of the data folder, without copying them."""
     stored = Snapshot(spark, data_dir)
     with Draft(spark, empty_location(spark)) as draft:
-        if stored.commit_no:
+        if has_tables(stored):
             draft.branch_from(stored)
         else:
             for table in tables:

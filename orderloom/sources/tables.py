@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.schemas import TABLES
 from orderloom.sources.filesystem import SharedPath
 from orderloom.sources.snapshots import Snapshot
-from orderloom.sources.warehouse import read_orders, read_rejects
+from orderloom.sources.warehouse import has_tables, read_orders, read_rejects
 
 # A backlog is worked off in micro-batches of about this size, so a restart repeats at most one.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -43,13 +43,13 @@ def stream_table(
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders, one row per order id."""
     stored = Snapshot(spark, data_dir)
-    return read_orders(stored) if stored.commit_no else read_table(spark, data_dir, "fact_orders")
+    return read_orders(stored) if has_tables(stored) else read_table(spark, data_dir, "fact_orders")
 
 
 def quality_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that earlier loads rejected."""
     stored = Snapshot(spark, data_dir)
-    if stored.commit_no:
+    if has_tables(stored):
         return read_rejects(stored)
     return read_table(spark, data_dir, "quality_rejects")
 

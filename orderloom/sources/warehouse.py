@@ -23,10 +23,15 @@ _LOAD_LOG_SCHEMA = schema_of(
 )
 
 
+def has_tables(snapshot: Snapshot) -> bool:
+    """Whether orders or rejects have been committed at the location."""
+    return ORDERS.name in snapshot or REJECTS.name in snapshot
+
+
 def open_warehouse(spark: SparkSession, location: str, commit_no: int | None = None) -> Snapshot:
     """One consistent state of the tables. A location without them is taken for a mistake."""
     snapshot = Snapshot(spark, location, commit_no)
-    if ORDERS.name not in snapshot and REJECTS.name not in snapshot:
+    if not has_tables(snapshot):
         raise FileNotFoundError(f"No tables have been committed at {snapshot.location}")
     return snapshot
 

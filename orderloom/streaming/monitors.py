@@ -146,7 +146,9 @@ def start_gap_monitor(
         )
         DELIVERY_GAPS.overwrite(draft, gaps)
 
-    return start_stream(periods, location, DELIVERY_GAPS.name, write_batch, interval, "complete")
+    # The state fits only one length of period, so another length starts a stream of its own.
+    name = f"{DELIVERY_GAPS.name}_{period_seconds}s"
+    return start_stream(periods, location, name, write_batch, interval, "complete")
 
 
 def _duplicates(copies: Column) -> Column:

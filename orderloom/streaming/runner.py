@@ -49,12 +49,7 @@ def start_stream(
     return (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(commit)
-        .option("checkpointLocation", checkpoint_path(location, name))
+        .option("checkpointLocation", f"{location}/_streams/{name}")
         .trigger(**trigger)
         .start()
     )
-
-
-def checkpoint_path(location: str, name: str) -> str:
-    """Where Spark keeps the offsets and state of the named stream."""
-    return f"{location}/_streams/{name}"

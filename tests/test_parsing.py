@@ -1,4 +1,4 @@
-"""The column parsers against Python's own, on hand-picked and on generated cells."""
+"""The column parsers against Python's own, on odd cells that are made up for the tests."""
 
 import datetime
 import decimal

@@ -16,7 +16,7 @@ from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.tables import as_raw_rows, order_loads, stream_table, table_path
 from orderloom.sources.warehouse import adopt_tables, read_load_log, read_orders, read_rejects
 from orderloom.streaming import loads, monitors
-from orderloom.streaming.runner import checkpoint_path, start_stream
+from orderloom.streaming.runner import start_stream
 from tests.support import assert_same_rows, csv_bytes, duckdb_over, line, rows_of
 
 KEPT = [derived.STORE_SUMMARY, derived.REORDER_QUEUE]
@@ -78,8 +78,9 @@ def run_roughly(spark, name, data_dir, folder):
 
     deliver(0, 1)
     # As after a crash between the tables' commit and Spark's, so that Spark repeats micro-batch 1.
-    for marker in ("1", ".1.crc", "1.crc"):
-        Path(checkpoint_path(location, name), "commits", marker).unlink(missing_ok=True)
+    (commits,) = Path(location).glob("_streams/*/commits")
+    (commits / "1").unlink()
+    (commits / ".1.crc").unlink(missing_ok=True)
     deliver(2)
     return Snapshot(spark, location)
 

@@ -1,3 +1,5 @@
+"""The quality rules. The faulty rows here are made up for the tests."""
+
 import pytest
 
 from orderloom.jobs.merge import ACCEPTED, QUARANTINE, split_rows
