@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs.derived import DerivedTable
-from orderloom.operators.upsert import latest_rejects, latest_updates, not_overtaken, touched_orders
+from orderloom.operators.upsert import latest_rejects, latest_updates, not_overtaken
 from orderloom.operators.validation import accepted_orders, check_rows, rejected_rows
 from orderloom.schemas import STORED_COLUMNS
 from orderloom.sources.scratch import materialize
@@ -43,7 +43,7 @@ def write_orders(
     stamped = incoming.withColumn("_stream_id", F.lit(stream_id).cast("string"))
     added = ORDERS.replace(draft, stamped).select(*STORED_COLUMNS)
 
-    removed = touched_orders(before, added)
+    removed = before.join(added, "order_id", "left_semi")
     if len(current) > 1:
         removed = materialize(removed)
     for table in derived:

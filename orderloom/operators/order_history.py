@@ -147,6 +147,10 @@ def orders_as_of(versions: DataFrame, load_id: int) -> DataFrame:
 def reverted_corrections(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates that put an order back into an earlier state, as an old file sent again does."""
     states = order_states(orders, delivered_states(updates, ("batch_id", *VALUE_COLUMNS)))
+    # Going there and back takes three states, which few orders have.
+    eventful = states.groupBy("order_id").count().where(F.col("count") >= 3)
+    states = materialize(join_summary(states, eventful, ["order_id"], "left_semi"))
+
     corrections = with_previous_state(states).where(is_correction())
     reversals = _with_recurrence(corrections, states, VALUE_COLUMNS, "recurs").where("recurs")
     return _with_recurrence(reversals, states, ["batch_id"], "is_resend").select(
