@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.files import read_records
 from orderloom.operators.ordering import numbered
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import MICRO_BATCH_BYTES
+from orderloom.sources.tables import ANY_FILE_AGE, MICRO_BATCH_BYTES
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -48,8 +48,7 @@ def stream_csv_files(spark: SparkSession, folder: str, names: str = "*") -> Data
         pathGlobFilter=names,
         recursiveFileLookup=True,
         maxBytesPerTrigger=MICRO_BATCH_BYTES,
-        # By default Spark ignores a file that was last modified a week before the newest one.
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
 
 

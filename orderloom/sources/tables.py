@@ -14,6 +14,9 @@ from orderloom.sources.warehouse import has_tables, read_orders, read_rejects
 # A backlog is worked off in micro-batches of about this size, so a restart repeats at most one.
 MICRO_BATCH_BYTES = 64 * 2**30
 
+# By default a stream silently skips a file that was last modified a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 # By default Spark makes no smaller input split than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -36,8 +39,8 @@ def stream_table(
     if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns only, so name a lone file by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", micro_batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=micro_batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(TABLES[name]).parquet(path)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,9 @@ def run_roughly(spark, name, data_dir, folder):
     def deliver(*parts):
         for part in parts:
             pq.write_table(rows.take(shuffled[part::3]), landing / f"{part}.parquet")
+            # Each part looks a month older than the one before, as if restored from an archive.
+            modified = 1_700_000_000 - part * 30 * 86_400
+            os.utime(landing / f"{part}.parquet", (modified, modified))
         stream = stream_table(spark, str(folder), source, micro_batch_bytes=1)
         start(stream, location, order_loads(spark, data_dir)).awaitTermination()
 
