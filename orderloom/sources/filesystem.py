@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with its special characters percent-encoded."""
+        return self._path.toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -40,6 +44,13 @@ class SharedPath:
         matches = self._system.globStatus((self / pattern)._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def make_folder(self) -> "SharedPath":
+        """Make the folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._system.mkdirs(self._path)
+        return self
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -47,12 +58,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Make the file appear complete or not at all. An existing file is never replaced."""
         unfinished = SharedPath(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}")._path
         stream = self._system.create(unfinished, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(unfinished, self._path):

@@ -1,17 +1,25 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import contextlib
+import io
 import tempfile
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextvars import ContextVar
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
+_supplied_contexts = weakref.WeakSet()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -19,10 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"orderloom-{label}")
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.remove)
-    return str(folder)
+    return str(_new_folder(spark, label))
 
 
 @contextlib.contextmanager
@@ -40,12 +45,63 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, write them to the shared folder and return them as read back.
 
     This cuts the lineage and lets several steps share one computation. It also tells Spark the
-    true size, so that a later join broadcasts the rows only if they really are small.
+    true size, so that a later join broadcasts the rows only if they really are small. The shuffle
+    files that led to the rows are freed at once, since nothing can read them again.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, "rows")
+    with freeing_shuffles(spark):
+        rows.write.mode("append").parquet(str(folder))
+    written = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[written] = folder
+    return written
+
+
+def discard(*materialized: DataFrame) -> None:
+    """Free results of `materialize` early. Nothing that reads them may be evaluated afterwards."""
+    for rows in materialized:
+        _folders.pop(rows).remove()
+
+
+@contextlib.contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as that action ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def share_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python, once per application."""
+    context = spark.sparkContext
+    if context in _supplied_contexts:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _modules(resources.files("orderloom"), "orderloom"):
+            archive.writestr(name, source)
+    path = TemporaryFolder(spark, _shared_folder(spark), "orderloom-code") / "orderloom-code.zip"
+    path.create(content.getvalue())
+    context.addPyFile(path.uri())
+    _supplied_contexts.add(context)
+
+
+def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{name}/{entry.name}", entry.read_bytes()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"orderloom-{label}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

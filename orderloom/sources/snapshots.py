@@ -124,7 +124,7 @@ class Draft(Snapshot):
         if error_type is None:
             datasets = {name: asdict(dataset) for name, dataset in self.datasets.items()}
             manifest = {"datasets": datasets, "stream_progress": self.stream_progress}
-            self._manifest().create_text(json.dumps(manifest, indent=2))
+            self._manifest().create(json.dumps(manifest, indent=2).encode())
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make these rows the whole dataset, and return them as read back."""
