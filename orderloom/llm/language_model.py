@@ -237,7 +237,7 @@ def _count_shard(model: LanguageModel, blocks: pa.RecordBatch) -> Columns:
     for depth, (level, count) in enumerate(zip(tree, counts)):
         keys = chained(keys[level.parents], level.symbols)
         frequent = index_in(keys, model.frequent.keys) >= 0
-        kept = (frequent | (count > 1) | (depth == 0)) & (level.symbols != _ABSENT)
+        kept = (frequent | (count > 1)) & (level.symbols != _ABSENT) | (depth == 0)
         columns = renumbered[level.parents], level.symbols, count, frequent == (shard == model.head)
         levels.append(_Counted(*(column[kept] for column in columns)))
         renumbered = np.cumsum(kept) - 1

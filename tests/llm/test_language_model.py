@@ -69,7 +69,7 @@ def test_the_report_equals_a_plain_model_and_beats_the_unigrams(spark, sample_da
 
 @pytest.mark.parametrize("order", [2, 4])
 def test_odd_rows_and_hot_phrases_in_a_stored_model(spark, tmp_path, order):
-    hot = {100 + seed: f"of the w{seed % 7} of the {prose(seed, 5, 9)} " * 40 for seed in range(60)}
+    hot = {100 + seed: f"of the of the w{seed % 7} {prose(seed, 5, 9)} " * 40 for seed in range(60)}
     texts, folder = hot | ODD_CORPUS, str(tmp_path / "a model")
     trained = train_language_model(untidy_docs(spark, texts), folder, order, shard_tokens=3_000)
     assert trained.shards > 8 and trained.frequent.lengths.max() == order
