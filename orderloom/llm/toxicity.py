@@ -27,7 +27,9 @@ from orderloom.llm.tokens import ALPHANUMERIC, Tokens, split_words
 TOXIC_SCORE = 0.3
 
 _STEM_BYTES = range(3, 9)
-_CUE_PRECISION, _CUE_DOCUMENTS = 0.6, 2
+_CUE_PRECISION, _CUE_DOCUMENTS = 0.6, 3
+# So that one long text cannot make cues of its topic or language, it counts as so many uses at most.
+_USES_PER_DOCUMENT = 3
 # The field is fitted on so many words on either side of each cue.
 _CONTEXT_WORDS = 6
 _TAGGER_PENALTY, _SCORE_PENALTY = 0.3, 0.3
@@ -161,10 +163,11 @@ def _has_cue(words: _Words, toxic: np.ndarray) -> np.ndarray:
         count = functools.partial(np.bincount, minlength=len(keys))
         hits, misses = count(numbers[types[in_toxic]]), count(numbers[types[~in_toxic]])
         documents = count(tally(rows[in_toxic] << 32 | numbers[types[in_toxic]])[0] & 0xFFFFFFFF)
+        hits = np.minimum(hits, _USES_PER_DOCUMENT * documents)
         share = (hits + 0.1 * usual) / (hits + misses + 0.1)
         evidence = hits * np.log(share / usual) + misses * np.log((1 - share) / (1 - usual))
         # The likelihood ratio must outweigh the number of features that had a chance to reach it.
-        significant = evidence > np.log1p(np.count_nonzero(hits + misses > _CUE_DOCUMENTS))
+        significant = evidence > np.log1p(np.count_nonzero(hits + misses >= _CUE_DOCUMENTS))
         precise = share - usual >= _CUE_PRECISION * (1 - usual)
         has_cue |= (significant & precise & (documents >= _CUE_DOCUMENTS) & (keys != 0))[numbers]
     return has_cue

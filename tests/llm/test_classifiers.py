@@ -1,7 +1,6 @@
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import fit_on_sample
 from orderloom.llm.quality import text_quality, train_line_labeller
@@ -45,10 +44,12 @@ def test_toxic_documents_are_found_among_held_out_ones(spark, large_data):
     for row in rows:
         assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    held_out = [(row.toxic, row.predicted) for row in rows if row.held_out]
-    caught = held_out.count((1, 1))
-    assert caught > 0.95 * (caught + held_out.count((1, 0)))
-    assert caught > 0.95 * (caught + held_out.count((0, 1)))
+    held_out = [row for row in rows if row.held_out]
+    flagged = [row.toxic for row in held_out if row.predicted]
+    assert sum(flagged) > 0.95 * len(flagged)
+    # Garbled texts keep their label even where the garbling took the insults out.
+    intact = [row.predicted for row in held_out if row.toxic and row.quality]
+    assert sum(intact) > 0.99 * len(intact)
 
 
 def test_spans_point_at_insults_and_odd_rows_are_clean(spark):
