@@ -62,7 +62,7 @@ def test_random_keys_are_novel_and_names_are_not(alphabet):
 
 
 def test_the_surroundings_and_the_dictionary_make_a_name_familiar(spark):
-    name = "zqxjVwkzJqxvZwqk"
+    name = "zqxjVwkzJqxvZwqkXjvqKzwx"
     texts = {1: f"{name}() {made_up_key(1)}", 2: f"{made_up_key(1)} {name} used_once", 3: None}
     identifiers = common_identifiers(docs_of(spark, texts))
     assert identifiers == [name]
