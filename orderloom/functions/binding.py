@@ -1,19 +1,9 @@
-"""Reusing expressions: a value within one expression, and an expression within one application."""
+"""Reusing column expressions within one application."""
 
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once per row however often the body uses it.
-
-    A Python variable only repeats the expression, and Spark does not share repeats between the
-    branches of a `when`.
-    """
-    return F.transform(F.array(value), body)[0]
+from pyspark.sql import SparkSession
 
 
 def built_once(build: Callable) -> Callable:

@@ -2,7 +2,8 @@
 
 Spark's own casts are too lenient in places (`2026-7-1`, `1.5d`) and too strict in others (`1_000`,
 week dates), so each parser checks the shape first. The usual shape costs one match and one cast;
-only the remaining cells take the longer way.
+only the remaining cells take the longer way. That way reads the text many times, so give a parser a
+column that `ascii_digits` has filled in an earlier step, not a costly expression.
 """
 
 import functools
@@ -11,7 +12,6 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.binding import let
 from orderloom.schemas import UNIT_MONEY
 
 # Stands for any number below zero, because some (-0.001, -1e99) have no value in the stored type.
@@ -31,31 +31,35 @@ _MINUS_INFINITY = r"(?i)\A-inf(?:inity)?\z"
 _BELOW_ZERO = r"\A-[0._]*+[1-9]"
 
 
+def ascii_digits(text: Column) -> Column:
+    """The text with the digits of every script as 0 to 9, which is all that the parsers know."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(F.translate(text, *_digit_translation()))
+
+
 def parse_date(text: Column) -> Column:
     """An ISO 8601 calendar or week date in the years 1 to 9999, dashed or compact; else null."""
-    return F.when(text.rlike(_DASHED_DATE), text.try_cast("date")).otherwise(
-        let(text, _unusual_date)
-    )
+    return F.when(text.rlike(_DASHED_DATE), text.try_cast("date")).otherwise(_unusual_date(text))
 
 
 def parse_integer(text: Column) -> Column:
     """A 32-bit integer, `NEGATIVE` for a number below zero, null if malformed or too large.
 
-    A sign, digits of any script and single underscores between digits are allowed.
+    A sign and single underscores between digits are allowed.
     """
     return F.when(text.rlike(_USUAL_INTEGER), text.try_cast("int")).otherwise(
-        let(_ascii_digits(text), _unusual_integer)
+        _unusual_integer(text)
     )
 
 
 def parse_money(text: Column) -> Column:
     """Cents rounded half up, `NEGATIVE` for a number below zero, null if malformed or too large.
 
-    A sign, digits of any script, a point, an exponent and underscores anywhere are allowed. The
-    sign counts before rounding, so -0.001 is negative.
+    A sign, a point, an exponent and underscores anywhere are allowed. The sign counts before
+    rounding, so -0.001 is negative.
     """
     return F.when(text.rlike(_USUAL_MONEY), text.try_cast(UNIT_MONEY)).otherwise(
-        let(_ascii_digits(_without(text, "_")), _unusual_money)
+        _unusual_money(_without(text, "_"))
     )
 
 
@@ -64,7 +68,7 @@ def _unusual_date(text: Column) -> Column:
     # A week without a day means its Monday.
     week_and_day = F.rpad(_without(text, "-"), len("YYYYWwwD"), "1")
     return F.when(text.rlike(_COMPACT_DATE), compact).when(
-        text.rlike(_WEEK_DATE), let(week_and_day, _week_date)
+        text.rlike(_WEEK_DATE), _week_date(week_and_day)
     )
 
 
@@ -73,7 +77,7 @@ def _week_date(text: Column) -> Column:
     year, week, day = (text.substr(*span).cast("int") for span in ((1, 4), (6, 2), (8, 1)))
     in_first_week = F.make_date(year, F.lit(1), F.lit(4))
     date = F.date_add(in_first_week, (week - 1) * 7 + (day - 1) - F.weekday(in_first_week))
-    return let(date, lambda d: F.when((F.weekofyear(d) == week) & (F.year(d) <= 9999), d))
+    return F.when((F.weekofyear(date) == week) & (F.year(date) <= 9999), date)
 
 
 def _unusual_integer(text: Column) -> Column:
@@ -100,10 +104,6 @@ def _without(text: Column, character: str) -> Column:
     return F.replace(text, F.lit(character), F.lit(""))
 
 
-def _ascii_digits(text: Column) -> Column:
-    return F.translate(text, *_digit_translation())
-
-
 @functools.cache
 def _digit_translation() -> tuple[str, str]:
     """Every decimal digit outside ASCII, and the ASCII digits of the same values."""

@@ -1,7 +1,6 @@
 """Cleaning and comparing text cells."""
 
-import unicodedata
-
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ def fold_spelling(text: Column) -> Column:
     Spark has no Unicode normalisation, so this calls Python: apply it to distinct values only.
     """
 
-    @F.udf("string", useArrow=True)
-    def normalised(spelling):
-        return spelling and unicodedata.normalize("NFKC", spelling).lower()
+    @F.pandas_udf("string")
+    def normalised(spellings: pd.Series) -> pd.Series:
+        return spellings.astype("string[python]").str.normalize("NFKC").str.lower()
 
     return F.regexp_replace(normalised(text), " +", " ")

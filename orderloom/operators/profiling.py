@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import sum_or_zero
+from orderloom.functions.parsing import ascii_digits
 from orderloom.functions.text import clean_text
 from orderloom.operators.validation import (
     ID_IN_LOAD,
@@ -49,7 +50,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.sum(F.when(cell.isNotNull(), count)).alias("present"),
             F.sum(F.when(cell != text, count)).alias("padded"),
         )
-        .withColumn("unusable", is_unusable(F.col("column_name"), text))
+        .withColumn("number", ascii_digits(text))
+        .withColumn("unusable", is_unusable(F.col("column_name"), text, F.col("number")))
     )
     every_column = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(ORDER_COLUMNS))).alias("column_name")

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.binding import built_once
-from orderloom.functions.parsing import NEGATIVE, parse_date, parse_integer, parse_money
+from orderloom.functions.parsing import (
+    NEGATIVE,
+    ascii_digits,
+    parse_date,
+    parse_integer,
+    parse_money,
+)
 from orderloom.functions.text import clean_text, join_reasons
 from orderloom.operators.joins import join_summary
 from orderloom.schemas import (
@@ -99,11 +105,14 @@ def parse_cells(raw: DataFrame) -> DataFrame:
     return _parsed(trim_cells(raw)).withColumns(_storable_numbers())
 
 
-def is_unusable(column_name: Column, text: Column) -> Column:
-    """Whether trimmed text gives no storable date or number for the column that it stood in."""
+def is_unusable(column_name: Column, text: Column, number: Column) -> Column:
+    """Whether trimmed text gives no storable date or number for the column that it stood in.
+
+    `number` is the same text with `ascii_digits`.
+    """
     usable = (
-        F.when(column_name.isin(*INTEGER_COLUMNS), parse_integer(text) != NEGATIVE)
-        .when(column_name.isin(*MONEY_COLUMNS), parse_money(text) != NEGATIVE)
+        F.when(column_name.isin(*INTEGER_COLUMNS), parse_integer(number) != NEGATIVE)
+        .when(column_name.isin(*MONEY_COLUMNS), parse_money(number) != NEGATIVE)
         .when(column_name == "order_date", parse_date(text).isNotNull())
         .otherwise(True)
     )
@@ -138,7 +147,9 @@ def rows_with_repeated_id(raw: DataFrame) -> DataFrame:
 
 
 def _parsed(trimmed: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
-    return trimmed.withColumns({name: _parsed_cell(name) for name in columns if name in _PARSERS})
+    numbers = {name: ascii_digits(F.col(name)) for name in columns if name in _NUMBER_COLUMNS}
+    parsers = {name: _parsed_cell(name) for name in columns if name in _PARSERS}
+    return trimmed.withColumns(numbers).withColumns(parsers)
 
 
 @built_once

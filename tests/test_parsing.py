@@ -9,14 +9,22 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.functions.parsing import NEGATIVE, parse_date, parse_integer, parse_money
+from orderloom.functions.parsing import (
+    NEGATIVE,
+    ascii_digits,
+    parse_date,
+    parse_integer,
+    parse_money,
+)
 from orderloom.functions.text import PADDING, clean_text
 from tests.odd_tables import ODD_AMOUNTS, ODD_DATES, ODD_INTEGERS
 
 
 def applied(spark, function, texts):
     frame = spark.createDataFrame([(text,) for text in set(texts)], "text string")
-    return dict(frame.select("text", function(F.col("text"))).collect())
+    is_number = function in (parse_integer, parse_money)
+    cell = ascii_digits(F.col("text")) if is_number else F.col("text")
+    return dict(frame.withColumn("cell", cell).select("text", function(F.col("cell"))).collect())
 
 
 def jumbles(pieces, count=6000, longest=6):
