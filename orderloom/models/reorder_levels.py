@@ -3,7 +3,8 @@
 import datetime
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import is_low_stock, sum_or_zero
@@ -12,11 +13,13 @@ from orderloom.operators.stock_history import daily_readings, pair_timeline
 from orderloom.schemas import PAIR
 from orderloom.sources.scratch import materialize
 
-# Readings further apart than this say too little about when the delivery between them came.
-_CLOSE_READING_DAYS = 7
-# A store's delay leans on the chain's, and that on a week, until this many deliveries were seen.
-_PRIOR_DELIVERIES = 10
+# The candidates for the mean delay in days, and for the chance that a delivery shows.
+_DELAYS = np.geomspace(1, 120, 121)[1:]
+_SHOWING_CHANCES = np.linspace(0.5, 0.999, 51)
+# Without evidence a store's delay is the chain's, and that is a week. These are the standard
+# deviations of the logarithms by which each is expected to differ.
 _DEFAULT_DELAY_DAYS = 7.0
+_STORE_SPREAD, _CHAIN_SPREAD = 0.35, 1.0
 # A new pair's sales are spread over at least this many days, so one early sale is not a rate.
 _LEAST_DAYS = 56
 
@@ -27,13 +30,13 @@ def reorder_level_advice(
     """For each pair, the level at which stock outlasts the wait with the chance `service_level`.
 
     Demand is the mean and variance of the pair's daily units in the `history_days` up to the report
-    date, idle days included. The wait is learned per store: the days that its products were seen to
-    stay low, per delivery that ended such a wait. The advice is the expected demand during the wait
-    plus a safety stock for the variation of both, taking waits as exponential.
+    date, idle days included. The wait is learned per store from all its low readings in that time.
+    Each one tells whether a delivery came before the next reading, though not when. The advice is
+    the expected demand during the wait plus a safety stock for the variation of both, taking waits
+    as memoryless.
     """
     pairs = materialize(_pair_history(orders, report_date, history_days))
-    chain_delay = pairs.agg(_delay(F.lit(_DEFAULT_DELAY_DAYS))).first()[0]
-    delays = pairs.groupBy("store_id").agg(_delay(F.lit(chain_delay)).alias("replenishment_days"))
+    delays = _store_delays(pairs.select("store_id", F.inline_outer("waits")))
 
     demand, delay = F.col("daily_demand"), F.col("replenishment_days")
     deviation = F.sqrt(delay * F.col("demand_variance") + (demand * delay) ** 2)
@@ -51,7 +54,7 @@ def reorder_level_advice(
 
 
 def _pair_history(orders: DataFrame, report_date: datetime.date, history_days: int) -> DataFrame:
-    """One row per pair: its current level, its demand and what was seen of its waits."""
+    """One row per pair: its current level, its demand, and its `waits`, at most one a day."""
     readings = daily_readings(orders.where(F.col("order_date") <= report_date)).withColumns(
         {
             "age": F.datediff(F.lit(report_date), "order_date"),
@@ -64,20 +67,39 @@ def _pair_history(orders: DataFrame, report_date: datetime.date, history_days: i
     days = F.least(F.greatest(F.max("age") + 1, F.lit(_LEAST_DAYS)), F.lit(history_days))
     demand = sum_or_zero(units) / days
 
-    watched = recent & is_low_stock() & (F.col("days_to_next") <= _CLOSE_READING_DAYS)
-    delivered = F.col("next_stock") > F.col("inventory_on_hand")
-    # A delivery came on any day after the one reading and up to the next, so midway on average.
-    waited = F.when(delivered, (F.col("days_to_next") + 1) / 2).otherwise(F.col("days_to_next"))
+    watched = recent & is_low_stock() & F.col("days_to_next").isNotNull()
+    rose = F.col("next_stock") > F.col("inventory_on_hand")
+    wait = F.struct(F.col("days_to_next").alias("days"), rose.alias("rose"))
     return readings.groupBy(*PAIR).agg(
         F.max_by("reorder_level", "order_date").alias("reorder_level"),
         demand.alias("daily_demand"),
         F.greatest(sum_or_zero(units**2) / days - demand**2, F.lit(0.0)).alias("demand_variance"),
-        sum_or_zero(F.when(watched, waited)).alias("days_waited"),
-        F.count_if(watched & delivered).alias("deliveries"),
+        F.collect_list(F.when(watched, wait)).alias("waits"),
     )
 
 
-def _delay(prior: Column) -> Column:
-    """Aggregate: days waited per delivery, drawn toward `prior` where few were seen."""
-    waited = sum_or_zero("days_waited") + prior * _PRIOR_DELIVERIES
-    return waited / (sum_or_zero("deliveries") + _PRIOR_DELIVERIES)
+def _store_delays(waits: DataFrame) -> DataFrame:
+    """Each store's likeliest mean delay as `replenishment_days`, given its interval-censored waits.
+
+    After a long gap a delivery may have been sold again, so stock need not have risen. The chance
+    that it `shows` is fitted for the whole chain, and keeps such gaps from passing for long waits.
+    """
+    delay, shows = F.col("delay"), F.col("shows")
+    rise = shows * (1 - (1 - 1 / delay) ** F.col("days"))
+    fit = sum_or_zero(F.col("count") * F.log(F.when(F.col("rose"), rise).otherwise(1 - rise)))
+
+    def fits(by: list[str], chances: list[float], usual: float, spread: float) -> DataFrame:
+        return (
+            waits.groupBy(*by, "days", "rose")
+            .count()
+            .withColumn("shows", F.explode(F.lit(chances)))
+            .withColumn("delay", F.explode(F.lit(_DELAYS)))
+            .groupBy(*by, "delay", "shows")
+            .agg((fit - (F.log(delay / usual) / spread) ** 2 / 2).alias("fit"))
+        )
+
+    likeliest = F.max(F.struct("fit", "delay", "shows"))
+    chain = fits([], _SHOWING_CHANCES.tolist(), _DEFAULT_DELAY_DAYS, _CHAIN_SPREAD)
+    _, usual, chance = chain.agg(likeliest).first()[0] or (0, _DEFAULT_DELAY_DAYS, 1.0)
+    stores = fits(["store_id"], [chance], usual, _STORE_SPREAD).groupBy("store_id")
+    return stores.agg(likeliest["delay"].alias("replenishment_days"))

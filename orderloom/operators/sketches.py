@@ -3,14 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import month_label, order_month, received_date
 from orderloom.functions.measures import as_money, revenue
 from orderloom.operators.sales import ALL
 from orderloom.schemas import PAIR, TOTAL_MONEY
-from orderloom.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%, and small counts are nearly exact.
 _SKETCH_BITS = 14
@@ -100,29 +99,23 @@ def busiest_pairs(orders: DataFrame, share: float) -> DataFrame:
     )
 
 
-def update_overlap(orders: DataFrame, updates: DataFrame, sample_size: int = 40_000) -> DataFrame:
+def update_overlap(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Per month of arrival, about how many order ids are waiting and how many are already stored.
 
-    Intersecting two sketches would be far off for a small month against a large table. Instead
-    about `sample_size` ids per month, chosen by hash, are looked up exactly, which bounds both the
-    error (0.3% of the month's ids at the default) and what the stored ids have to be joined to.
+    Intersecting two sketches would be far off for a small month against a large table. So every id
+    is looked up, as a 64-bit hash that is cheap to shuffle, and sketches only count the matches.
     """
-    ids = updates.select(F.trunc(received_date(), "month").alias("received_month"), "order_id")
-    distinct_ids = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("order_id"), _SKETCH_BITS + 2))
-    months = materialize(ids.groupBy("received_month").agg(distinct_ids.alias("approx_orders")))
-    lot = F.shiftrightunsigned(F.xxhash64("order_id"), 11) / 2.0**53
-    # `months` has at most one row per calendar month.
-    sample = materialize(
-        ids.join(F.broadcast(months), "received_month")
-        .where(lot * F.col("approx_orders") < sample_size)
-        .distinct()
-    )
-    drawn = sample.groupBy(*months.columns).agg(F.count("*").alias("drawn"))
-    matches = orders.join(sample, "order_id")
-    found = matches.groupBy(*months.columns).agg(F.count("*").alias("found"))
-    stored = F.round(F.col("approx_orders") * (F.col("found") / F.col("drawn"))).cast("bigint")
+    month = F.trunc(received_date(), "month").alias("received_month")
+    hashed = F.xxhash64("order_id").alias("id")
+    stored = orders.select(hashed, F.lit(True).alias("is_stored"))
+
+    def distinct(ids: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(ids, _SKETCH_BITS + 2))
+
+    waiting, matched = distinct(F.col("id")), distinct(F.when(F.col("is_stored"), F.col("id")))
     return (
-        months.join(drawn.join(found, months.columns), months.columns, "left")
-        .select(*months.columns, stored.alias("approx_stored"))
-        .fillna(0, ["approx_stored"])
+        updates.select(month, hashed)
+        .join(stored, "id", "left")
+        .groupBy("received_month")
+        .agg(waiting.alias("approx_orders"), F.least(matched, waiting).alias("approx_stored"))
     )

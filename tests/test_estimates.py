@@ -95,6 +95,8 @@ def test_overlap_is_close_for_a_large_month_and_exact_for_a_tiny_one(spark):
 
     assert january[1:] == pytest.approx((150_000, 50_000), abs=0.015 * 150_000)
     assert february[1:] == (30, 10)
+    # Every id takes part, so even a handful of matches in a large month is counted exactly.
+    assert rows_of(sketches.update_overlap(stored.limit(7), updates))[0][2] == 7
 
 
 def test_review_sample_has_the_right_size_and_is_repeatable(spark, data_dir):
