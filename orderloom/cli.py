@@ -5,18 +5,21 @@ import datetime
 import importlib
 import inspect
 import sys
+import types
+import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import derived, export, merge
-from orderloom.jobs.ingest import IngestRun, ingest, ingest_large_file
+from orderloom.jobs import derived, export, merge, star
+from orderloom.jobs.ingest import IngestRun, ingest
 from orderloom.jobs.views import publish_views
+from orderloom.jobs.withdrawal import withdraw_batches
 from orderloom.models import demand, fulfillment_days, low_stock_risk
 from orderloom.models.evaluation import ERRORS
 from orderloom.session import build_session
-from orderloom.sources.csv_folder import read_csv_files
 from orderloom.sources.snapshots import unused_paths
+from orderloom.sources.tables import order_updates, read_table
 from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders
 from orderloom.streaming.loads import start_folder_stream
 
@@ -61,15 +64,24 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command("ingest", _ingest, _table_options, _input_options, _large_file_options)
+    command("ingest", _ingest, _table_options, _input_options)
     command("report", _report, _table_options, _export_options)
-    command("daily", _daily, _table_options, _input_options, _large_file_options, _export_options)
+    command("daily", _daily, _table_options, _input_options, _export_options)
 
-    compact = command("compact", _compact, _table_options)
-    compact.add_argument("--buckets", type=int, help="from now on, bucket the orders by their id")
+    command("compact", _compact, _table_options)
+
+    withdraw = command("withdraw", _withdraw, _table_options, _result_options)
+    withdraw.add_argument("batch_ids", nargs="+", metavar="batch_id")
+    withdraw.add_argument("--data", required=True, help="folder of first orders and all updates")
+
+    model = command("star", _star)
+    model.add_argument("--output", required=True, help="location of the star schema")
+    source = model.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="model all orders at this table location")
+    source.add_argument("--data", help="refresh the model by this folder's order_updates")
 
     unused = command("unused", _unused, _table_options)
-    unused.add_argument("--keep-commits", type=int, default=10, help="commits that stay readable")
+    unused.add_argument("--keep-commits", type=int, default=10, help="commits still being read")
 
     watch = command("watch", _watch, _table_options, _input_options)
     watch.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
@@ -80,19 +92,44 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, _table_options, _result_options)
     sql.add_argument("statement")
-    sql.add_argument("--commit", type=int, help="read the tables as of this commit")
 
     train = command("train", _train, _table_options)
     train.add_argument("model", choices=_MODELS)
     train.add_argument("--before", required=True, type=datetime.date.fromisoformat, metavar="DATE")
     train.add_argument("--output", required=True, help="location of the model and its predictions")
 
-    query = command("query", _query, _result_options)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="table location, or <table>.parquet folder")
+    queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in named_queries().items():
+        about = function.__doc__.replace("%", "%%")
+        query = queries.add_parser(name, help=about, description=about)
+        query.add_argument("--data", required=True, help="table location or <table>.parquet folder")
+        for parameter in _own_parameters(function):
+            _parameter_option(query, parameter)
+        _result_options(query)
     return parser
 
 
+def _own_parameters(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _parameter_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """An option that takes what the parameter's annotation says: a value, or any number of them."""
+    kind = parameter.annotation
+    if isinstance(kind, types.UnionType):
+        kind = typing.get_args(kind)[0]
+    item = next(iter(typing.get_args(kind)), kind)
+    parser.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=datetime.date.fromisoformat if item is datetime.date else item,
+        nargs=None if item is kind else "*",
+        required=parameter.default is parameter.empty,
+        default=parameter.default,
+        metavar=item.__name__.upper(),
+    )
+
+
 def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="location of the stored tables")
 
@@ -109,10 +146,6 @@ def _input_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _large_file_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--batch-id", help="read one large input file in splits, under this id")
-
-
 def _export_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="location of the exported report")
     parser.add_argument("--formats", nargs="+", default=export.FORMATS, choices=export.FORMATS)
@@ -152,7 +185,24 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge pending changes into the tables, to speed up reading."""
-    merge.compact_tables(spark, options.tables, options.buckets)
+    merge.compact_tables(spark, options.tables)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take batches back out of the order table, and list the orders that this changes."""
+    history = read_table(spark, options.data, "fact_orders"), order_updates(spark, options.data)
+    _deliver(withdraw_batches(options.batch_ids, *history, options.tables), options)
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build or refresh a star schema of the orders, and print where its tables lie."""
+    if options.tables:
+        star.model_orders(read_orders(open_warehouse(spark, options.tables)), options.output)
+    else:
+        star.refresh_model(order_updates(spark, options.data), options.output)
+    model = star.compact_model(spark, options.output)
+    for name in model.datasets:
+        print(f"{name}:", *model.paths(name))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,7 +218,7 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL over the stored tables and the three views."""
-    publish_views(open_warehouse(spark, options.tables, options.commit))
+    publish_views(open_warehouse(spark, options.tables))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -181,7 +231,9 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    query = named_queries()[options.name]
+    chosen = {each.name: getattr(options, each.name) for each in _own_parameters(query)}
+    _deliver(query(spark, options.data, **chosen), options)
 
 
 def _kept(options: argparse.Namespace) -> list[derived.DerivedTable]:
@@ -189,10 +241,7 @@ def _kept(options: argparse.Namespace) -> list[derived.DerivedTable]:
 
 
 def _load_input(spark: SparkSession, options: argparse.Namespace) -> IngestRun:
-    kept = _kept(options)
-    if options.batch_id:
-        return ingest_large_file(spark, options.input, options.batch_id, options.tables, kept)
-    return ingest(spark, read_csv_files(spark, options.input, options.names), options.tables, kept)
+    return ingest(spark, options.input, options.tables, _kept(options), options.names)
 
 
 def _print_run(run: IngestRun) -> int:
@@ -209,8 +258,7 @@ def _print_run(run: IngestRun) -> int:
 
 def _print_export(exported: export.Export) -> None:
     _print_figures(stores=exported.stores, reorder_items=exported.reorder_items)
-    for name in exported.files.datasets:
-        print(f"{name}: {exported.files.paths(name)[0]}")
+    print(*exported.paths(), sep="\n")
 
 
 def _print_figures(**figures: object) -> None:

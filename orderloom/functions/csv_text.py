@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 # Every quantifier is possessive, so matching takes linear time and no stack on cells of any length.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
 
 
 def first_record(text: Column) -> Column:
     """The record on the first line, or '' if that line is empty."""
-    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
+    return F.regexp_extract(text, rf"\A{RECORD}", 0)
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -30,13 +30,13 @@ def ends_inside_quotes(text: Column) -> Column:
 
 def split_blocks(text: Column, records_per_block: int) -> Column:
     """The text cut between records. Every block but the last has `records_per_block` of them."""
-    block = rf"(?:{_RECORD}[\r\n]*+){{1,{records_per_block}}}+"
+    block = rf"(?:{RECORD}[\r\n]*+){{1,{records_per_block}}}+"
     return F.regexp_extract_all(text, F.lit(block), 0)
 
 
 def split_records(text: Column) -> Column:
     """The records of the text, without their line ends. Empty lines are not records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_cells(record: Column) -> Column:

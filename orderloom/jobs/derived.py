@@ -84,6 +84,7 @@ class ReorderQueue(DerivedTable):
         "inventory_positions",
         StructType([*table.schema, *schema_of(order_id=StringType(), order_date=DateType())]),
         PAIR,
+        bucketed=True,
     )
 
     def read(self, snapshot: Snapshot) -> DataFrame:

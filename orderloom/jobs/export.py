@@ -1,38 +1,68 @@
-"""Exporting the operations report as JSON and HTML.
+"""Exporting the operations report at paths that its readers know in advance.
 
-An export reads one snapshot of the tables and is published like one: it replaces the earlier
-export at its output location in a single step. Executors write the files, in row order.
+    <output>/report.html             the whole report as one self-contained page
+    <output>/metrics.json/           JSON Lines, in part files: the one record of headline metrics,
+    <output>/stores.json/            a record per store,
+    <output>/reorder_queue.json/     and one per item to reorder, each with its `row_no`
+    <output>/html_items.json/        the page's values and table rows, for a page of one's own
+
+Executors first write the whole edition into a hidden folder, so a failed export leaves the earlier
+one as it was. Each file is then renamed into place. Nothing is deleted: a part file that the new
+edition does not need is left empty, and files under other names are not touched.
 """
 
 import functools
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.jobs.ingest import IngestRun, ingest
 from orderloom.operators.page import page_lines
 from orderloom.operators.report import Report, build_report, html_items, json_records
-from orderloom.sources.snapshots import Draft, Snapshot
+from orderloom.sources.filesystem import SharedPath, TemporaryFolder, output_location
+from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.warehouse import open_warehouse, read_orders, read_rejects
 
 JSON = "json"
 HTML = "html"
 FORMATS = (JSON, HTML)
 
-PAGE = "html_page"
-_HTML_ITEMS = "html_items"
+PAGE = "report.html"
+HTML_ITEMS = "html_items"
+
+_PART_DIGITS = 6
 
 
 @dataclass(frozen=True)
 class Export:
-    """A published export, and how many stores and reorder items it lists."""
+    """A published export: its JSON sections, and how many stores and reorder items it lists."""
 
-    files: Snapshot
+    spark: SparkSession
+    output: str
+    schemas: Mapping[str, StructType]
     stores: int
     reorder_items: int
 
+    def paths(self) -> list[str]:
+        """What was written."""
+        page = [f"{self.output}/{PAGE}"] if HTML_ITEMS in self.schemas else []
+        return page + [json_path(self.output, section) for section in self.schemas]
+
+    def read(self, section: str) -> DataFrame:
+        """A section's records with their types."""
+        return self.spark.read.json(json_path(self.output, section), self.schemas[section])
+
+
+def json_path(output: str, section: str) -> str:
+    """The folder of a section's JSON Lines files."""
+    return f"{output}/{section}.json"
+
 
 def export_report(
     spark: SparkSession, location: str, output: str, formats: Collection[str] = FORMATS
@@ -43,19 +73,37 @@ def export_report(
 
 def export_snapshot(tables: Snapshot, output: str, formats: Collection[str] = FORMATS) -> Export:
     """Export the report of one particular state of the tables."""
+    return export_tables(read_orders(tables), read_rejects(tables), output, formats)
+
+
+def export_tables(
+    orders: DataFrame, rejects: DataFrame, output: str, formats: Collection[str] = FORMATS
+) -> Export:
+    """Export the report of these tables. Of an earlier export nothing remains, in either format."""
     if not formats or set(formats) - set(FORMATS):
         raise ValueError(f"Choose one or more of the formats {FORMATS}, not {formats!r}")
-    report = build_report(read_orders(tables), read_rejects(tables))
-    with Draft(tables.spark, output) as draft:
-        for earlier in (PAGE, _HTML_ITEMS, *map(json_dataset, Report._fields)):
-            draft.forget(earlier)
-        if JSON in formats:
-            for section, records in json_records(report).items():
-                draft.write(json_dataset(section), records.orderBy("row_no"), "json")
+    spark, output = orders.sparkSession, output_location(orders.sparkSession, output)
+    counts, sections = Report(Observation(), Observation(), Observation()), {}
+    with scratch_scope(), TemporaryFolder(spark, output, "_edition") as edition:
+        parts = zip(build_report(orders, rejects), counts)
+        report = Report(*(rows.observe(count, F.count("*").alias("n")) for rows, count in parts))
         if HTML in formats:
-            items = draft.write(_HTML_ITEMS, html_items(report))
-            draft.write(PAGE, page_lines(items), "text")
-    return Export(draft, report.stores.count(), report.reorder_queue.count())
+            report = Report(*map(materialize, report))
+            page_lines(html_items(report)).write.text(f"{edition}/page")
+            sections[HTML_ITEMS] = html_items(report).orderBy("section", "row_no")
+        if JSON in formats:
+            sections |= json_records(report)
+
+        @inheritable_thread_target(spark)
+        def write(section: str) -> None:
+            sections[section].write.json(json_path(edition, section))
+
+        # No section fills a cluster by itself.
+        with ThreadPoolExecutor(len(sections)) as pool:
+            list(pool.map(write, sections))
+        _replace_edition(edition, SharedPath(spark, output))
+    schemas = {section: rows.schema for section, rows in sections.items()}
+    return Export(spark, output, schemas, counts.stores.get["n"], counts.reorder_queue.get["n"])
 
 
 def ingest_and_report(
@@ -70,20 +118,62 @@ def ingest_and_report(
     return run, export_snapshot(run.tables, output, formats)
 
 
-def json_dataset(section: str) -> str:
-    """The name under which an export keeps a section's JSON Lines files."""
-    return f"json_{section}"
-
-
-def read_json_export(files: Snapshot) -> DataFrame:
+def read_json_export(exported: Export) -> DataFrame:
     """All exported JSON records with their `section`. Columns of other sections are null."""
     sections = (
-        files.read(json_dataset(section)).select(F.lit(section).alias("section"), "*")
+        exported.read(section).select(F.lit(section).alias("section"), "*")
         for section in Report._fields
     )
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
 
 
-def read_html_export(files: Snapshot) -> DataFrame:
-    """The exported display values and table rows, for setting into a page of one's own."""
-    return files.read(_HTML_ITEMS)
+def audit_export(spark: SparkSession, output: str) -> DataFrame:
+    """One row of counts and totals of a full export, read as any downstream job would read it."""
+
+    def section(name: str, schema: str, **figures: str) -> DataFrame:
+        records = spark.read.json(json_path(output, name), schema)
+        return records.agg(*(F.expr(figure).alias(column) for column, figure in figures.items()))
+
+    money = "decimal(38,2)"
+    page_rows = F.sum(F.regexp_count("value", F.lit("<tr><td>")))
+    first, *others = [
+        spark.read.text(f"{output}/{PAGE}").agg(page_rows.alias("page_rows")),
+        section(
+            "metrics",
+            "orders bigint, gross_revenue string, rejected_records bigint",
+            metrics_records="count(*)",
+            orders="max(orders)",
+            gross_revenue=f"max(gross_revenue::{money})",
+            rejected_records="max(rejected_records)",
+        ),
+        section(
+            "stores",
+            "margin string",
+            store_records="count(*)",
+            store_margin=f"coalesce(sum(margin::{money}), 0)",
+        ),
+        section(
+            "reorder_queue",
+            "stock_gap int",
+            queue_records="count(*)",
+            total_stock_gap="coalesce(sum(stock_gap), 0)",
+        ),
+    ]
+    for figures in others:
+        first = first.select("*", F.inline(F.array(figures.select(F.struct("*")).scalar())))
+    counts = ("metrics_records", "store_records", "queue_records", "page_rows")
+    return first.select(*counts, *first.drop(*counts).columns)
+
+
+def _replace_edition(edition: SharedPath, output: SharedPath) -> None:
+    def publish(parts: list[SharedPath], target: SharedPath) -> None:
+        (parts[0] if len(parts) == 1 else (edition / "joined").join(parts)).publish_as(target)
+
+    for section in (*Report._fields, HTML_ITEMS):
+        parts, folder = list(edition.matches(f"{section}.json/part-*")), output / f"{section}.json"
+        for number, part in enumerate(parts):
+            publish([part], folder / f"part-{number:0{_PART_DIGITS}}.json")
+        for surplus in list(folder.matches(f"part-{'[0-9]' * _PART_DIGITS}.json"))[len(parts) :]:
+            publish([], surplus)
+    if (page := list(edition.matches("page/part-*"))) or (output / PAGE).exists():
+        publish(page, output / PAGE)

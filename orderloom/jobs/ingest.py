@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import sum_or_zero
 from orderloom.jobs.derived import DerivedTable
 from orderloom.jobs.merge import write_orders, write_rejects
-from orderloom.jobs.views import publish_views
-from orderloom.operators.files import OK, VERDICT_COLUMNS, check_files, is_record, scan_files
-from orderloom.operators.kpis import MEASURED_COLUMNS, operations_kpis
+from orderloom.jobs.views import committing, publish_views
+from orderloom.operators.files import BAD_ENCODING, OK, VERDICT_COLUMNS, is_record, scan_files
+from orderloom.operators.kpis import operations_kpis
 from orderloom.operators.order_history import totals_after_loads
+from orderloom.operators.ordering import numbered
 from orderloom.operators.validation import (
     accepted_orders,
     check_rows_singly,
@@ -27,17 +28,21 @@ from orderloom.operators.validation import (
     rejected_rows,
     repeated_ids,
 )
-from orderloom.sources.csv_folder import read_csv_files
-from orderloom.sources.large_csv import scan_large_file
-from orderloom.sources.scratch import materialize
+from orderloom.sources.csv_folder import (
+    check_csv_files,
+    list_csv_files,
+    read_csv_files,
+    scan_csv_files,
+)
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.snapshots import Draft, Snapshot
-from orderloom.sources.warehouse import LOAD_LOG, ORDERS, REJECTS, read_orders
+from orderloom.sources.warehouse import LOAD_LOG, ORDERS, REJECTS, read_load_log, read_orders
 
 _LOGGER = logging.getLogger(__name__)
 
 
 class RefusedFile(ValueError):
-    """A file that cannot be loaded, because of its encoding or its header."""
+    """A file that cannot be loaded, as one with a bad encoding or header."""
 
 
 @dataclass(frozen=True)
@@ -68,10 +73,9 @@ class IngestRun:
     def summary(self) -> DataFrame:
         """The log, with the whole order table's revenue and margin just after each loaded file.
 
-        Unlike the run itself, this reads all stored orders.
+        Unlike the run itself, this reads all stored orders, once.
         """
-        delivered = materialize(self.accepted.select("load_id", "order_id", *MEASURED_COLUMNS))
-        totals = totals_after_loads(self.orders_before, delivered, _loads(self.log)).select(
+        totals = totals_after_loads(self.orders_before, self.accepted, _loads(self.log)).select(
             F.col("load_id").alias("file_id"),
             F.col("revenue").alias("gross_revenue"),
             F.col("margin").alias("gross_margin"),
@@ -117,9 +121,8 @@ def load_files(
     derived: Sequence[DerivedTable] = (),
     on_written: Callable[[str], None] = log_progress,
 ) -> IngestRun:
-    """Load files in one commit, creating the tables if the location has none."""
-    with Draft(files.sparkSession, location) as draft:
-        return write_scanned(draft, scan_files(files), derived, on_written=on_written)
+    """Load a table of files in one commit, creating the stored tables if the location has none."""
+    return _load_scanned(scan_files(files), location, derived, on_written)
 
 
 def ingest(
@@ -127,37 +130,63 @@ def ingest(
     source: DataFrame | str,
     location: str,
     derived: Sequence[DerivedTable] = (),
+    names: str = "*",
 ) -> IngestRun:
-    """Load a CSV file, a folder of them or a table of files, and publish the views by name."""
-    files = source if isinstance(source, DataFrame) else read_csv_files(spark, source)
-    run = load_files(files, location, derived)
+    """Load a table of files, a file, or a folder's files that match `names`; publish the views."""
+    if isinstance(source, DataFrame):
+        scanned = scan_files(source)
+    else:
+        scanned = scan_csv_files(read_csv_files(spark, source, names))
+    run = _load_scanned(scanned, location, derived)
     publish_views(run.tables)
     return run
 
 
 def ingest_file(spark: SparkSession, path: str, location: str) -> Row:
     """Load exactly one file and return its summary. A refusal raises before anything is written."""
-    files = read_csv_files(spark, path)
-    verdicts = check_files(files).take(2)
-    if len(verdicts) != 1:
-        raise ValueError(f"Expected exactly one file at {path}")
-    if verdicts[0].status != OK:
-        raise RefusedFile(verdicts[0].message or "The file is not valid UTF-8")
-    return ingest(spark, files, location).summary().first()
+    with scratch_scope():
+        files = read_csv_files(spark, path)
+        verdicts = files.select("status", "message").take(2)
+        if len(verdicts) != 1:
+            raise ValueError(f"Expected exactly one file at {path}")
+        ((status, message),) = verdicts
+        if status == BAD_ENCODING:
+            raise RefusedFile("The file is not valid UTF-8")
+        if status != OK:
+            raise RefusedFile(message or status)
+        run = _load_scanned(scan_csv_files(files), location)
+        publish_views(run.tables)
+        return run.summary().first()
+
+
+def load_new_files(
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    derived: Sequence[DerivedTable] = (),
+    names: str = "*",
+) -> None:
+    """Load the folder's files whose paths the load log does not list yet, the oldest first.
 
+    The log is committed with the orders, so each file is loaded or refused exactly once.
+    """
+    with scratch_scope():
+        logged = read_load_log(Snapshot(spark, location))
+        present = list_csv_files(spark, folder, names)
+        new = materialize(present.join(logged, "file_name", "left_anti"))
+        if not new.isEmpty():
+            files = check_csv_files(numbered(new, "file_id", ["modified", "file_name"]))
+            _load_scanned(scan_csv_files(files), location, derived)
 
-def ingest_large_file(
-    spark: SparkSession,
-    path: str,
-    batch_id: str,
+
+def _load_scanned(
+    scanned: DataFrame,
     location: str,
     derived: Sequence[DerivedTable] = (),
+    on_written: Callable[[str], None] = log_progress,
 ) -> IngestRun:
-    """As `ingest`, for one file that is too large for a single task to read and hash."""
-    with Draft(spark, location) as draft:
-        run = write_scanned(draft, scan_large_file(spark, path, batch_id), derived)
-    publish_views(run.tables)
-    return run
+    with committing(Draft(scanned.sparkSession, location)) as draft:
+        return write_scanned(draft, scanned, derived, on_written=on_written)
 
 
 def _file_log(checked: DataFrame) -> DataFrame:

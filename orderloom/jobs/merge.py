@@ -7,13 +7,16 @@ a location are complete jobs: if one fails, readers go on seeing the tables as t
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from orderloom.jobs.derived import DerivedTable
+from orderloom.jobs.views import committing
+from orderloom.operators.joins import narrowed
 from orderloom.operators.upsert import latest_rejects, latest_updates, not_overtaken
 from orderloom.operators.validation import accepted_orders, check_rows, rejected_rows
-from orderloom.schemas import STORED_COLUMNS
-from orderloom.sources.scratch import materialize
+from orderloom.schemas import schema_of
+from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.warehouse import ORDERS, REJECTS, open_warehouse, read_orders
 
@@ -31,21 +34,22 @@ def write_orders(
 
     Updates replace whatever is stored, so an old file sent again undoes later corrections. Within
     one stream, though, rows can arrive out of order: with a `stream_id`, an update is dropped if
-    that stream has already stored the order from the same or a later load.
+    that stream has ever stored the order from the same or a later load, whoever wrote it since.
     """
     current = [table for table in derived if table.is_current(draft)]
-    before = read_orders(draft)
-
-    incoming = latest_updates(updates).withColumnRenamed("load_id", "_load_id")
-    if stream_id in draft.stream_progress:
-        own_rows = ORDERS.written_rows(draft).where(F.col("_stream_id") == stream_id)
-        incoming = not_overtaken(materialize(incoming), own_rows, "_load_id")
-    stamped = incoming.withColumn("_stream_id", F.lit(stream_id).cast("string"))
-    added = ORDERS.replace(draft, stamped).select(*STORED_COLUMNS)
-
-    removed = before.join(added, "order_id", "left_semi")
-    if len(current) > 1:
-        removed = materialize(removed)
+    before = read_orders(draft) if current else None
+
+    incoming = latest_updates(updates)
+    if stream_id is not None:
+        incoming, seen = materialize(incoming), stream_loads(stream_id)
+        if seen.name in draft:
+            incoming = materialize(not_overtaken(incoming, seen.rows_on_file(draft)))
+        seen.replace(draft, incoming)
+    added = ORDERS.replace(draft, incoming)
+
+    if current:
+        replaced = narrowed(before, added, "order_id").join(added, "order_id", "left_semi")
+        removed = materialize(replaced) if len(current) > 1 else replaced
     for table in derived:
         if table in current:
             table.correct(draft, added, removed)
@@ -53,6 +57,12 @@ def write_orders(
             table.build(draft)
 
 
+def stream_loads(stream_id: str) -> KeyedTable:
+    """The greatest load from which a stream has stored each order."""
+    schema = schema_of(order_id=StringType(), load_id=LongType())
+    return KeyedTable(f"loads_of_{stream_id}", schema, ("order_id",), bucketed=True)
+
+
 def write_rejects(draft: Draft, rejected: DataFrame, loads: DataFrame) -> None:
     """Replace the stored rejects of every batch in `loads`, also where it now has none."""
     REJECTS.replace(draft, latest_rejects(rejected, loads), keys=loads)
@@ -62,10 +72,13 @@ def upsert_orders(
     updates: DataFrame, location: str, derived: Sequence[DerivedTable] = (), compact: bool = False
 ) -> Snapshot:
     """Merge checked loads into the order table. `compact` leaves it as one plain Parquet folder."""
-    with Draft(updates.sparkSession, location) as draft:
-        write_orders(draft, updates, derived)
+    with scratch_scope(), committing(Draft(updates.sparkSession, location)) as draft:
         if compact:
-            ORDERS.merge_changes(draft)
+            ORDERS.merge(draft, latest_updates(updates))
+            for table in derived:
+                table.build(draft)
+        else:
+            write_orders(draft, updates, derived)
     return draft
 
 
@@ -73,18 +86,18 @@ def replace_rejects(
     raw: DataFrame, loads: DataFrame, location: str, compact: bool = False
 ) -> Snapshot:
     """Judge the rows of the listed loads again, and replace their batches' stored rejects."""
-    with Draft(raw.sparkSession, location) as draft:
+    with scratch_scope(), committing(Draft(raw.sparkSession, location)) as draft:
         write_rejects(draft, rejected_rows(check_rows(raw)), loads)
         if compact:
-            REJECTS.merge_changes(draft)
+            REJECTS.merge(draft)
     return draft
 
 
 def split_rows(raw: DataFrame, loads: DataFrame, location: str) -> Snapshot:
     """Publish raw rows as `ACCEPTED` orders, ready to upsert, and a `QUARANTINE` of the rest."""
     batches = loads.select("load_id", "batch_id")
-    checked = materialize(check_rows(raw).join(batches, "load_id", "left"))
-    with Draft(raw.sparkSession, location) as draft:
+    with scratch_scope(), Draft(raw.sparkSession, location) as draft:
+        checked = materialize(check_rows(raw).join(batches, "load_id", "left"))
         draft.write(ACCEPTED, accepted_orders(checked))
         draft.write(QUARANTINE, rejected_rows(checked))
     return draft
@@ -102,14 +115,10 @@ def build_derived(spark: SparkSession, location: str, derived: Sequence[DerivedT
     return draft
 
 
-def compact_tables(spark: SparkSession, location: str, buckets: int | None = None) -> Snapshot:
-    """Merge all pending changes into the two tables, which spares every later reader a join.
-
-    Give `buckets` once for an order table whose loads are too large to broadcast. From then on it
-    is kept bucketed by order id, and joins on that id no longer shuffle it.
-    """
+def compact_tables(spark: SparkSession, location: str) -> Snapshot:
+    """Merge all pending changes into the two tables, which spares every later reader a join."""
     open_warehouse(spark, location)
-    with Draft(spark, location) as draft:
-        ORDERS.merge_changes(draft, buckets)
-        REJECTS.merge_changes(draft)
+    with committing(Draft(spark, location)) as draft:
+        ORDERS.merge(draft)
+        REJECTS.merge(draft)
     return draft

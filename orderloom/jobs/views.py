@@ -1,27 +1,87 @@
-"""The tables and decision views by name, for ad hoc SQL."""
+"""The tables and decision views by name, for ad hoc SQL and for dashboards.
 
-from pyspark.sql import DataFrame
+The session that publishes them reads `reorder_queue`, and every session of the same application
+reads `global_temp.reorder_queue`. Views of a table location follow all later loads into it that
+this application makes, in batches or by a stream.
+"""
 
-from orderloom.operators.inventory import reorder_queue
-from orderloom.operators.kpis import operations_kpis, store_performance
-from orderloom.sources.snapshots import Snapshot
+import contextlib
+import threading
+import uuid
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.operators import report
+from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.warehouse import LOAD_LOG, read_load_log, read_orders, read_rejects
 
 
-def register_views(orders: DataFrame, rejects: DataFrame) -> None:
-    """Create or replace the session's five views. Nothing is computed until one is queried."""
-    views = {
-        "fact_orders": orders,
-        "quality_rejects": rejects,
-        "operations_kpis": operations_kpis(orders),
-        "store_performance": store_performance(orders).orderBy("revenue_rank"),
-        "reorder_queue": reorder_queue(orders).orderBy("priority"),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+class _Publication(NamedTuple):
+    pairs: DataFrame
+    names: list[str]
+    location: str | None
+
+
+# By application and prefix.
+_publications: dict[tuple[str, str], _Publication] = {}
+_lock = threading.RLock()
+
+
+def register_views(orders: DataFrame, rejects: DataFrame, prefix: str = "") -> None:
+    """Create or replace the five views over these tables. Nothing runs until one is queried."""
+    _register({"fact_orders": orders, "quality_rejects": rejects}, prefix, None)
+
 
+def publish_views(snapshot: Snapshot, prefix: str = "") -> None:
+    """Point the five views and `load_log` at stored tables, and keep them current.
 
-def publish_views(snapshot: Snapshot) -> None:
-    """Point the views at one consistent state of the stored tables, and add `load_log`."""
-    register_views(read_orders(snapshot), read_rejects(snapshot))
-    read_load_log(snapshot).createOrReplaceTempView(LOAD_LOG)
+    A `prefix` goes before every name, so that several locations can be published side by side.
+    """
+    tables = {"fact_orders": read_orders, "quality_rejects": read_rejects, LOAD_LOG: read_load_log}
+    _register({name: read(snapshot) for name, read in tables.items()}, prefix, snapshot.location)
+
+
+def withdraw_views(spark: SparkSession, prefix: str = "") -> None:
+    """Drop the views with this prefix, if there are any."""
+    with _lock:
+        if published := _publications.pop((spark.sparkContext.applicationId, prefix), None):
+            catalog = published.pairs.unpersist().sparkSession.catalog
+            for name in published.names:
+                catalog.dropTempView(name)
+                catalog.dropGlobalTempView(name)
+
+
+@contextlib.contextmanager
+def committing(draft: Draft) -> Iterator[Draft]:
+    """Commit the draft on leaving the block, and move the views of its location on to it."""
+    with draft:
+        yield draft
+    application = draft.spark.sparkContext.applicationId
+    with _lock:
+        for (owner, prefix), published in list(_publications.items()):
+            if (owner, published.location) == (application, draft.location):
+                publish_views(Snapshot(published.pairs.sparkSession, draft.location), prefix)
+
+
+def _register(tables: Mapping[str, DataFrame], prefix: str, location: str | None) -> None:
+    # The three decision views share one cached aggregate, so the orders are read once per edition.
+    # The mark keeps Spark from serving that cache to other queries on files of the same name.
+    edition = F.lit(uuid.uuid4().hex)
+    pairs = report.pair_totals(tables["fact_orders"]).withColumn("edition", edition).persist()
+    views = {
+        **tables,
+        "operations_kpis": report.company_kpis(pairs),
+        "store_performance": report.ranked_stores(pairs).orderBy("revenue_rank"),
+        "reorder_queue": report.ranked_queue(pairs).orderBy("priority"),
+    }
+    key = pairs.sparkSession.sparkContext.applicationId, prefix
+    with _lock:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(prefix + name)
+            rows.createOrReplaceGlobalTempView(prefix + name)
+        if key in _publications:
+            _publications[key].pairs.unpersist()
+        _publications[key] = _Publication(pairs, [prefix + name for name in views], location)

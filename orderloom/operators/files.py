@@ -16,14 +16,15 @@ BAD_ENCODING = "bad_encoding"
 MISSING_COLUMNS = "missing_columns"
 
 VERDICT_COLUMNS = ("file_id", "file_name", "batch_id", "status", "message")
-RECORDS_PER_BLOCK = 1000
+HEADER_COLUMNS = (*VERDICT_COLUMNS, "width", "positions")
+BATCH_ID_DIGITS = 16
+RECORDS_PER_BLOCK = 10_000
 _USUAL_RECORD_BYTES = 100
-_BATCH_ID_DIGITS = 16
 
 
 def fingerprint() -> Column:
     """The batch id, which names a file's content: the start of the SHA-256 of its bytes, in hex."""
-    return F.substring(F.sha2("file_bytes", 256), 1, _BATCH_ID_DIGITS).alias("batch_id")
+    return F.substring(F.sha2("file_bytes", 256), 1, BATCH_ID_DIGITS).alias("batch_id")
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
@@ -46,38 +47,38 @@ def check_files(files: DataFrame) -> DataFrame:
 
     A file must be valid UTF-8 and name every order column in its header, exactly and in any order.
     """
-    return _inspected(_decoded(files)).select(*VERDICT_COLUMNS)
+    return inspect_headers(_decoded(files)).select(*VERDICT_COLUMNS)
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
-    """How each sender's headers depart from the standard one, and in which of its deliveries.
+    """How the header of each delivery departs from the standard one, whatever the file's `status`.
 
-    A first line that names no order column is data, not a header, so it has no unknown columns.
+    Bytes that are not UTF-8 show as U+FFFD. A first line that names no order column is data, not a
+    header, so it has no unknown columns.
     """
     standard = F.lit(list(ORDER_COLUMNS))
     known = F.filter("names", lambda name: name.isin(*ORDER_COLUMNS))
     unknown = F.when(F.size(known) > 0, F.sort_array(F.array_except("names", standard)))
-    layout = {
-        "sender": F.coalesce("sender", F.lit("")),
-        "missing_columns": F.array_join("missing", ", "),
-        "unknown_columns": F.coalesce(F.array_join(unknown, ", "), F.lit("")),
-        "is_rearranged": known != F.array_intersect(standard, "names"),
-    }
-    return (
-        _inspected(_decoded(files))
-        .where(F.col("text").isNotNull())
-        .groupBy(*(column.alias(name) for name, column in layout.items()))
-        .agg(
-            F.count("*").alias("files"),
-            F.min("file_id").alias("first_file_id"),
-            F.max("file_id").alias("last_file_id"),
-        )
+    headers = files.withColumn("text", first_record(F.make_valid_utf8(_content())))
+    status = F.when(F.is_valid_utf8(_content()), F.col("status")).otherwise(BAD_ENCODING)
+    return inspect_headers(headers).select(
+        "file_id",
+        "sender",
+        status.alias("status"),
+        F.array_join("missing", ", ").alias("missing_columns"),
+        F.coalesce(F.array_join(unknown, ", "), F.lit("")).alias("unknown_columns"),
+        (known != F.array_intersect(standard, "names")).alias("is_rearranged"),
     )
 
 
 def read_records(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """The records of the loadable files as raw rows, numbered from 1 per file in `line_no`."""
-    records = scan_files(files, records_per_block).where(is_record())
+    return only_records(scan_files(files, records_per_block))
+
+
+def only_records(scanned: DataFrame) -> DataFrame:
+    """The raw rows in the result of `scan_files`."""
+    records = scanned.where(is_record())
     return records.select("file_id", "line_no", *ORDER_COLUMNS, "has_extra_cells")
 
 
@@ -93,47 +94,22 @@ def scan_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
     refused and empty files are not lost. Cells are found by the file's own header, where the last
     of a repeated name counts, and are null if the record ends before them.
 
-    The task that reads a file only cuts it into blocks of records. The blocks are shuffled, so the
-    splitting and checking of a large file's cells is shared by the cluster.
+    A file of the usual size of a block is parsed where it is read. Only longer ones are cut into
+    blocks of records and shuffled, so that the cluster shares the checking of their cells.
     """
-    text = F.col("text")
-    is_short = F.octet_length(text) <= records_per_block * _USUAL_RECORD_BYTES
-    cut = F.when(is_short, F.array(text)).otherwise(split_blocks(text, records_per_block))
-    blocks = _inspected(_decoded(files)).select(
-        *VERDICT_COLUMNS,
-        "width",
-        "positions",
-        F.posexplode_outer(F.when(F.col("status") == OK, cut)).alias("block_no", "block"),
+    is_short = F.octet_length("file_bytes") <= records_per_block * _USUAL_RECORD_BYTES
+    inspected, text = inspect_headers(_decoded(files)), F.when(F.col("status") == OK, F.col("text"))
+    whole = inspected.where(is_short).select(
+        *HEADER_COLUMNS, F.lit(0).alias("block_no"), text.alias("block")
     )
-    return _cells(blocks.repartition("file_id", "block_no"), records_per_block)
-
-
-def scan_blocks(blocks: DataFrame, file_name: str, batch_id: str) -> DataFrame:
-    """`scan_files` for one file that is already cut between records, as `block_no` and `block`."""
-    start = F.coalesce(F.max(F.when(F.col("block_no") == 0, F.col("block"))), F.lit(""))
-    file = blocks.agg(
-        F.lit(1).cast("bigint").alias("file_id"),
-        F.lit(file_name).alias("file_name"),
-        F.lit(batch_id).alias("batch_id"),
-        F.when(F.count_if(~F.is_valid_utf8("block")) == 0, start).alias("text"),
-    )
-    verdict = materialize(_inspected(file).select(*VERDICT_COLUMNS, "width", "positions"))
-    loadable = (
-        blocks.withColumn("file", verdict.select(F.struct("*")).scalar())
-        .select("file.*", "block_no", "block")
-        .where((F.col("status") == OK) & F.col("block").rlike(r"[^\r\n]"))
-    )
-    refused = verdict.where(F.col("status") != OK)
-    # No block can hold this many records, so the line numbers of different blocks stay apart.
-    return _cells(loadable.unionByName(refused, allowMissingColumns=True), 2**30)
-
-
-def _decoded(files: DataFrame) -> DataFrame:
-    text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    return files.withColumns({"batch_id": fingerprint(), "text": text})
+    pieces = F.posexplode_outer(split_blocks(text, records_per_block)).alias("block_no", "block")
+    cut = inspected.where(~is_short).select(*HEADER_COLUMNS, pieces)
+    blocks = whole.union(cut.repartition("file_id", "block_no"))
+    first_line = F.col("block_no").cast("bigint") * records_per_block
+    return block_cells(blocks.withColumn("first_line", first_line))
 
 
-def _inspected(files: DataFrame) -> DataFrame:
+def inspect_headers(files: DataFrame) -> DataFrame:
     """Judge each file by the start of its `text`, which is null if the encoding is bad.
 
     This also adds the header's `names`, its `width` and the `positions` of the order columns in it.
@@ -160,11 +136,15 @@ def _inspected(files: DataFrame) -> DataFrame:
     )
 
 
-def _cells(blocks: DataFrame, records_per_block: int) -> DataFrame:
+def block_cells(blocks: DataFrame) -> DataFrame:
+    """Split each `block` of records, which begins at `first_line`, by its file's `HEADER_COLUMNS`.
+
+    A null block stands for a refused file, and gives that file's one row.
+    """
     records = blocks.select(
         "*", F.posexplode_outer(split_records(F.col("block"))).alias("record_no", "record")
     )
-    line_no = F.col("block_no").cast("bigint") * records_per_block + F.col("record_no")
+    line_no = F.col("first_line") + F.col("record_no")
     return (
         records.withColumn("line_no", F.zeroifnull(line_no))
         .withColumn("cells", F.when(is_record(), split_cells(F.col("record"))))
@@ -175,3 +155,11 @@ def _cells(blocks: DataFrame, records_per_block: int) -> DataFrame:
             "array_size(cells) > width AS has_extra_cells",
         )
     )
+
+
+def _content() -> Column:
+    return F.col("file_bytes").cast("string")
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    return files.withColumns({"batch_id": fingerprint(), "text": F.try_validate_utf8(_content())})

@@ -1,10 +1,13 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, or that read little of it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many values are still a cheap filter for a scan.
+_MAX_LISTED_VALUES = 1000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,3 +20,15 @@ def join_summary(
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summary))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Filter stored rows ahead of a join on `column`, so that the scan skips files and buckets.
+
+    The filter lists the values of `wanted`, or gives their range if they are too many to list. It
+    keeps every row that can match, so it never changes the join's result.
+    """
+    values = [row[0] for row in wanted.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return stored.where(F.col(column).isin(values))
+    return stored.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))

@@ -30,7 +30,7 @@ _MONEY_TOTALS = ("revenue", "margin")
 @built_once
 def order_totals() -> tuple[Column, ...]:
     """Aggregates: the `TOTALS` of a group of orders."""
-    return tuple(_total(name, share) for name, share in _order_shares().items())
+    return tuple(_total(name, share) for name, share in order_shares().items())
 
 
 @built_once
@@ -39,7 +39,7 @@ def signed_totals() -> tuple[Column, ...]:
     is_taken_back = F.col("sign") < 0
     return tuple(
         _total(name, F.when(is_taken_back, -share).otherwise(share))
-        for name, share in _order_shares().items()
+        for name, share in order_shares().items()
     )
 
 
@@ -113,7 +113,7 @@ def headline_metrics(orders: DataFrame, rejects: DataFrame) -> DataFrame:
     return with_reject_count(operations_kpis(orders), rejects)
 
 
-def _order_shares() -> dict[str, Column]:
+def order_shares() -> dict[str, Column]:
     """What one order contributes to each of the `TOTALS`."""
     return {
         "orders": F.lit(1),

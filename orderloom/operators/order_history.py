@@ -15,14 +15,15 @@ from orderloom.operators.joins import join_summary
 from orderloom.operators.kpis import (
     MEASURED_COLUMNS,
     TOTALS,
+    add_up,
     kpi_columns,
+    order_shares,
     order_totals,
-    signed_totals,
 )
 from orderloom.operators.ordering import numbered, running_sums, with_previous
 from orderloom.operators.upsert import retained_orders, touched_orders
-from orderloom.schemas import ORDER_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
-from orderloom.sources.scratch import materialize
+from orderloom.schemas import STORED_COLUMNS, VALUE_COLUMNS
+from orderloom.sources.scratch import discard, materialize
 
 
 def delivered_states(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,19 +69,23 @@ def totals_after_loads(
     takes back the state before it, and these changes are accumulated on top of the stored totals.
     `loads` can name further loads that change nothing.
     """
-    steps = with_previous_state(order_states(orders, delivered)).where(is_update())
-    added = F.struct(F.lit(1).alias("sign"), *MEASURED_COLUMNS)
-    taken_back = F.struct(F.lit(-1).alias("sign"), *(f"previous.{c}" for c in MEASURED_COLUMNS))
-    entries = F.when(F.col("previous").isNull(), F.array(added)).otherwise(
-        F.array(added, taken_back)
+    # One scan gives a state for each order that a load touches, and one for all others together.
+    touched = materialize(delivered.select("order_id").distinct())
+    stored = (
+        orders.join(touched.withColumn("hit", F.lit(True)), "order_id", "left")
+        .groupBy(F.when(F.col("hit"), F.col("order_id")).alias("order_id"))
+        .agg(*order_totals())
     )
-    changes = steps.select("load_id", F.inline(entries)).groupBy("load_id").agg(*signed_totals())
+    shares = delivered.withColumns(order_shares()).select("load_id", "order_id", *TOTALS)
+    states = materialize(shares.unionByName(stored, allowMissingColumns=True))
+    gains = ((F.col(name) - F.zeroifnull(f"previous.{name}")).alias(name) for name in TOTALS)
+    changes = with_previous_state(states).select("load_id", *gains)
     if loads is not None:
-        changes = changes.join(loads.select("load_id"), "load_id", "full")
+        changes = changes.unionByName(loads.select("load_id"), allowMissingColumns=True)
 
-    # The stored totals have no load id, so they sort first and open the running sums.
-    opening = orders.agg(*order_totals())
-    ledger = materialize(changes.unionByName(opening, allowMissingColumns=True))
+    # The stored states have no load id, so their totals sort first and open the running sums.
+    ledger = materialize(add_up(changes, ["load_id"]))
+    discard(touched, states)
     balances = running_sums(ledger, {f"{name}_after": F.col(name) for name in TOTALS}, ["load_id"])
     return balances.where(is_update()).select(
         "load_id", *(F.col(f"{name}_after").alias(name) for name in TOTALS)
@@ -134,14 +139,14 @@ def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def orders_as_of(versions: DataFrame, load_id: int) -> DataFrame:
-    """The orders as they stood just after a load, read from `order_versions`.
+def orders_as_of(versions: DataFrame, load_id: int | None) -> DataFrame:
+    """The orders as they stood just after a load, read from `order_versions`. None is before all.
 
-    The batch id is left out, because the history does not record resends of the same values.
+    The batch id is that which started the version, not that of a later resend of the same values.
     """
-    begun = F.coalesce(F.col("from_load_id") <= load_id, F.lit(True))
-    ended = F.coalesce(F.col("to_load_id") <= load_id, F.lit(False))
-    return versions.where(begun & ~ended).select(*ORDER_COLUMNS)
+    start, end, load = F.col("from_load_id"), F.col("to_load_id"), F.lit(load_id).cast("bigint")
+    is_valid = (start.isNull() | (start <= load)) & (end.isNull() | load.isNull() | (end > load))
+    return versions.where(is_valid).select("version_no", *STORED_COLUMNS)
 
 
 def reverted_corrections(orders: DataFrame, updates: DataFrame) -> DataFrame:

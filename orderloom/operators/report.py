@@ -22,14 +22,31 @@ class Report(NamedTuple):
     reorder_queue: DataFrame
 
 
+def pair_totals(orders: DataFrame) -> DataFrame:
+    """Each pair's position and totals, from which all three sections follow."""
+    return inventory.inventory_position(orders, *kpis.order_totals())
+
+
+def company_kpis(pairs: DataFrame) -> DataFrame:
+    """The row of `operations_kpis`, from `pair_totals`."""
+    return kpis.add_up(pairs).select(*kpis.kpi_columns())
+
+
+def ranked_stores(pairs: DataFrame) -> DataFrame:
+    """The rows of `store_performance`, from `pair_totals`."""
+    return kpis.rank_stores(kpis.store_figures(kpis.add_up(pairs, ["store_id"])))
+
+
+def ranked_queue(pairs: DataFrame) -> DataFrame:
+    """The rows of `reorder_queue`, from `pair_totals`."""
+    return inventory.prioritise(inventory.queued_pairs(pairs))
+
+
 def build_report(orders: DataFrame, rejects: DataFrame) -> Report:
-    """All sections from one pass over the orders, by way of each pair's position and totals."""
-    pairs = materialize(inventory.inventory_position(orders, *kpis.order_totals()))
-    return Report(
-        metrics=kpis.with_reject_count(kpis.add_up(pairs).select(*kpis.kpi_columns()), rejects),
-        stores=kpis.rank_stores(kpis.store_figures(kpis.add_up(pairs, ["store_id"]))),
-        reorder_queue=inventory.prioritise(inventory.queued_pairs(pairs)),
-    )
+    """All sections from one pass over the orders."""
+    pairs = materialize(pair_totals(orders))
+    metrics = kpis.with_reject_count(company_kpis(pairs), rejects)
+    return Report(metrics, ranked_stores(pairs), ranked_queue(pairs))
 
 
 def json_records(report: Report) -> dict[str, DataFrame]:

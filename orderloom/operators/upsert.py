@@ -7,7 +7,7 @@ and rows with the same load and order id are identical copies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_summary, narrowed
 from orderloom.schemas import VALUE_COLUMNS
 from orderloom.sources.scratch import materialize
 
@@ -20,16 +20,17 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return named.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
 
 
-def not_overtaken(incoming: DataFrame, stored: DataFrame, load_id: str) -> DataFrame:
-    """The incoming rows whose order is not stored from the same or a later load.
+def not_overtaken(incoming: DataFrame, seen: DataFrame) -> DataFrame:
+    """The incoming rows whose order has not been `seen` with the same or a greater `load_id`.
 
-    The bound on the column `load_id` reaches the scan, so rows that are on time skip all old files.
+    Both filters reach the scan: rows that are on time skip all old files, and a few late ones skip
+    the files of other orders.
     """
-    recent = stored.where(F.col(load_id) >= incoming.agg(F.min(load_id)).scalar())
-    rivals = touched_orders(recent, incoming)
-    newest = rivals.groupBy("order_id").agg(F.max(load_id).alias("stored_load_id"))
-    is_newer = F.coalesce(F.col(load_id) > F.col("stored_load_id"), F.lit(True))
-    return incoming.join(newest, "order_id", "left").where(is_newer).drop("stored_load_id")
+    recent = seen.where(F.col("load_id") >= incoming.agg(F.min("load_id")).scalar())
+    rivals = touched_orders(narrowed(recent, incoming, "order_id"), incoming)
+    newest = rivals.groupBy("order_id").agg(F.max("load_id").alias("seen_load_id"))
+    is_newer = F.coalesce(F.col("load_id") > F.col("seen_load_id"), F.lit(True))
+    return incoming.join(newest, "order_id", "left").where(is_newer).drop("seen_load_id")
 
 
 def touched_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:

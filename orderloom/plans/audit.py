@@ -1,7 +1,11 @@
 """Tracing stored figures to the loads that made or will change them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions.calendar import received_date
 from orderloom.operators import load_groups, load_impact, order_history, rejects, sketches
 from orderloom.operators.validation import check_rows
 from orderloom.plans.sandbox import empty_location
@@ -11,9 +15,7 @@ from orderloom.sources.snapshots import publish
 
 def batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source batch still contributes to the stored orders and rejects."""
-    return rejects.batch_lineage(
-        tables.fact_orders(spark, data_dir), tables.quality_rejects(spark, data_dir)
-    )
+    return rejects.batch_lineage(*tables.stored_tables(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,21 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(empty_location(spark), "order_versions", versions)
 
 
+def orders_as_of_load(
+    spark: SparkSession,
+    data_dir: str,
+    load_id: int | None = None,
+    received_before: datetime.date | None = None,
+) -> DataFrame:
+    """The order table just after a load: the one given, or the last with a row before a day."""
+    if (load_id is None) == (received_before is None):
+        raise ValueError("Give either a load id or a day")
+    if received_before is not None:
+        earlier = tables.order_updates(spark, data_dir).where(received_date() < received_before)
+        (load_id,) = earlier.agg(F.max("load_id")).first()
+    return order_history.orders_as_of(order_version_history(spark, data_dir), load_id)
+
+
 def reverted_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that a later load undoes."""
     return order_history.reverted_corrections(*_orders_and_updates(spark, data_dir))

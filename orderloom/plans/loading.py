@@ -1,8 +1,13 @@
 """Loading the waiting files, rows and updates onto the stored tables."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.jobs import export, merge
+from orderloom.functions.calendar import received_date
+from orderloom.jobs import export, merge, withdrawal
 from orderloom.jobs.derived import STORE_SUMMARY
 from orderloom.jobs.ingest import ingest, load_files
 from orderloom.jobs.recovery import restart_drill
@@ -24,7 +29,7 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header layouts that each sender uses, to notice a changed export early."""
+    """How each delivery's header departs from the standard, to notice a changed export early."""
     return files.header_layouts(tables.order_files(spark, data_dir))
 
 
@@ -79,8 +84,7 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
         empty_location(spark),
         [export.JSON],
     )
-    queue = exported.files.read(export.json_dataset("reorder_queue"))
-    return queue.withColumnRenamed("row_no", "priority")
+    return exported.read("reorder_queue").withColumnRenamed("row_no", "priority")
 
 
 def split_accept_reject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,22 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders(merge.upsert_orders(updates, location, compact=True))
 
 
+def withdraw_batches(
+    spark: SparkSession,
+    data_dir: str,
+    batch_ids: Sequence[str] = (),
+    received_from: datetime.date | None = None,
+    received_until: datetime.date = datetime.date.max,
+) -> DataFrame:
+    """Upsert the updates, then take out the named batches and all with a row in a span of days."""
+    originals, updates = tables.fact_orders(spark, data_dir), tables.order_updates(spark, data_dir)
+    location = location_with(spark, data_dir, ORDERS)
+    merge.upsert_orders(updates, location, compact=True)
+    in_span = received_date().between(received_from, received_until)
+    chosen = updates.where(F.col("batch_id").isin(list(batch_ids)) | in_span)
+    return withdrawal.withdraw_batches(chosen, originals, updates, location)
+
+
 def retained_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders that the waiting updates leave alone."""
     return upsert.retained_orders(

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import plausibility, profiling, rejects, validation
 from orderloom.schemas import INTEGER_COLUMNS, MONEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
-from orderloom.sources.tables import fact_orders, order_loads, order_rows, quality_rejects
+from orderloom.sources.tables import (
+    fact_orders,
+    order_loads,
+    order_rows,
+    quality_rejects,
+    stored_tables,
+)
 
 _ROW_KEY = ("load_id", "line_no")
 
@@ -99,8 +105,8 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected orders that never reached the order table."""
-    orders = fact_orders(spark, data_dir)
-    return rejects.unresolved_rejects(quality_rejects(spark, data_dir), orders)
+    orders, stored_rejects = stored_tables(spark, data_dir)
+    return rejects.unresolved_rejects(stored_rejects, orders)
 
 
 def reject_review_sample(

@@ -1,17 +1,27 @@
 """The KPIs, decision views and exports behind the operations report."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.jobs import export
-from orderloom.jobs.views import register_views
+from orderloom.jobs import export, star, views
+from orderloom.jobs.ingest import load_files
+from orderloom.jobs.merge import upsert_orders
 from orderloom.operators import inventory, kpis
 from orderloom.plans.sandbox import empty_location, location_with
-from orderloom.sources.tables import fact_orders, quality_rejects
-from orderloom.sources.warehouse import ORDERS, REJECTS
-
-PLANNER_CATEGORIES = ("Garden", "Pet Care", "Bath, Bed and Linen")
+from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import (
+    fact_orders,
+    order_files,
+    order_updates,
+    quality_rejects,
+    stored_tables,
+    stream_table,
+)
+from orderloom.sources.warehouse import ORDERS, REJECTS, open_warehouse
+from orderloom.streaming.loads import start_order_stream
 
 _STORE_OVERVIEW = """
     SELECT store_id,
@@ -41,7 +51,7 @@ def reject_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six figures at the top of the report."""
-    return kpis.headline_metrics(fact_orders(spark, data_dir), quality_rejects(spark, data_dir))
+    return kpis.headline_metrics(*stored_tables(spark, data_dir))
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +70,9 @@ def reorder_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_by_category(
-    spark: SparkSession, data_dir: str, categories: Iterable[str] | None = PLANNER_CATEGORIES
+    spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None
 ) -> DataFrame:
-    """The reorder queue narrowed to some categories, with the priorities of the whole queue."""
+    """The reorder queue in some categories, or in all, with the priorities of the whole queue."""
     return inventory.in_categories(reorder_queue(spark, data_dir), categories)
 
 
@@ -78,18 +88,85 @@ def max_stock_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views, and ask them in SQL for each store's revenue share and reorder load."""
-    register_views(fact_orders(spark, data_dir), quality_rejects(spark, data_dir))
+    views.register_views(*stored_tables(spark, data_dir))
     return spark.sql(_STORE_OVERVIEW)
 
 
+def shared_views(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None
+) -> DataFrame:
+    """What a dashboard in another session reads by name: at first, after a load, after a stream."""
+    location, prefix = location_with(spark, data_dir, ORDERS, REJECTS), f"trial{uuid.uuid4().hex}_"
+    dashboard = spark.newSession()
+
+    def seen(stage: str) -> DataFrame:
+        return _recorded("stage", stage, _overview(dashboard, f"global_temp.{prefix}", categories))
+
+    views.publish_views(open_warehouse(spark, location), prefix)
+    try:
+        published = seen("published")
+        load_files(order_files(spark, data_dir), location)
+        loaded = seen("loaded")
+        updates = stream_table(spark, data_dir, "order_updates")
+        start_order_stream(updates, location).awaitTermination()
+        return published.union(loaded).union(seen("streamed"))
+    finally:
+        views.withdraw_views(spark, prefix)
+
+
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report as JSON with exact money, and return its records as read back."""
-    return export.read_json_export(_export(spark, data_dir, export.JSON).files)
+    return export.read_json_export(_export(spark, data_dir, export.JSON))
 
 
 def export_report_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report as an HTML page, and return its display values and table rows."""
-    return export.read_html_export(_export(spark, data_dir, export.HTML).files)
+    return _export(spark, data_dir, export.HTML).read(export.HTML_ITEMS)
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report, and again at the same paths after the updates; audit both editions."""
+    location, output = location_with(spark, data_dir, ORDERS, REJECTS), empty_location(spark)
+
+    def edition(number: int) -> DataFrame:
+        export.export_report(spark, location, output)
+        return _recorded("edition", number, export.audit_export(spark, output))
+
+    first = edition(1)
+    upsert_orders(order_updates(spark, data_dir), location)
+    return first.union(edition(2))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model the orders as a star, refresh it by the updates, and total every member both times."""
+    location = empty_location(spark)
+    models = {
+        "built": star.model_orders(fact_orders(spark, data_dir), location),
+        "refreshed": star.refresh_model(order_updates(spark, data_dir), location),
+    }
+    built, refreshed = (
+        star.member_totals(model).select(F.lit(stage).alias("stage"), "*")
+        for stage, model in models.items()
+    )
+    return built.union(refreshed)
+
+
+def _recorded(column: str, label: str | int, rows: DataFrame) -> DataFrame:
+    """The rows as they are now, under a label."""
+    return materialize(rows.select(F.lit(label).alias(column), "*"))
+
+
+def _overview(dashboard: SparkSession, prefix: str, categories: Sequence[str] | None) -> DataFrame:
+    queue = dashboard.table(f"{prefix}reorder_queue")
+    counted = {
+        "stores": dashboard.table(f"{prefix}store_performance"),
+        "reorder_items": queue,
+        "rejected_records": dashboard.table(f"{prefix}quality_rejects"),
+        "chosen_items": inventory.in_categories(queue, categories),
+    }
+    counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items())
+    totals = ("order_count", "gross_revenue", "gross_margin")
+    return dashboard.table(f"{prefix}operations_kpis").select(*totals, *counts)
 
 
 def _queued_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +174,5 @@ def _queued_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, data_dir: str, file_format: str) -> export.Export:
-    location = location_with(spark, data_dir, ORDERS, REJECTS)
-    return export.export_report(spark, location, empty_location(spark), [file_format])
+    tables = stored_tables(spark, data_dir)
+    return export.export_tables(*tables, empty_location(spark), [file_format])

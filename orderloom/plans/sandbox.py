@@ -15,12 +15,15 @@ def empty_location(spark: SparkSession) -> str:
 
 
 def location_with(spark: SparkSession, data_dir: str, *tables: KeyedTable) -> str:
-    """A new location that starts from these tables of the data folder, without copying them."""
+    """A new location that starts from these tables of the data folder.
+
+    Plain Parquet tables are read in place, and those of a table location are copied.
+    """
     stored = Snapshot(spark, data_dir)
     with Draft(spark, empty_location(spark)) as draft:
-        if has_tables(stored):
-            draft.branch_from(stored)
-        else:
-            for table in tables:
+        for table in tables:
+            if has_tables(stored):
+                table.overwrite(draft, table.read(stored))
+            else:
                 table.adopt(draft, table_path(data_dir, table.name))
     return draft.location

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import inventory, stock_history, transfers
 from orderloom.sources.tables import fact_orders
 
-REPORT_DATE = datetime.date(2025, 12, 28)
-
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stock reading of every store and product."""
@@ -36,17 +34,14 @@ def store_stock_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_of_cover(
-    spark: SparkSession,
-    data_dir: str,
-    report_date: datetime.date = REPORT_DATE,
-    period_days: int = 28,
+    spark: SparkSession, data_dir: str, report_date: datetime.date, period_days: int = 28
 ) -> DataFrame:
     """How long each store's stock of each product lasts at its recent rate of sale."""
     return inventory.days_of_cover(fact_orders(spark, data_dir), report_date, period_days)
 
 
 def masked_stock_readings(
-    spark: SparkSession, data_dir: str, report_date: datetime.date = REPORT_DATE
+    spark: SparkSession, data_dir: str, report_date: datetime.date
 ) -> DataFrame:
     """The stock positions that an order with a mistyped future date keeps from being updated."""
     return inventory.masked_stock_readings(fact_orders(spark, data_dir), report_date)

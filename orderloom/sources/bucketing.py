@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write a new folder. A task writes one file per bucket that it has rows of."""
+    """Write a new folder. A task writes one file, sorted by the key, per bucket of its rows."""
     with _passing_table(rows.sparkSession) as table:
-        rows.write.bucketBy(buckets, list(key)).saveAsTable(table, format="parquet", path=path)
+        writer = rows.write.bucketBy(buckets, list(key)).sortBy(list(key))
+        writer.saveAsTable(table, format="parquet", path=path)
 
 
 def read_bucketed(

@@ -1,66 +1,201 @@
-"""CSV files on a file system, as rows of `file_id`, `file_name` and `file_bytes`.
+"""CSV files on a file system, of any size and with any name. Every file gets exactly one verdict.
 
-A file's batch id is a hash of all its bytes, so a file is read in one piece and may hold up to
-2 GiB; a larger one fails the job and has to go through `large_csv`. Like every Spark source, this
-skips names that start with an underscore or a dot.
+Spark's file sources take a path for a pattern, skip some names and all empty files, and cannot hash
+more than 2 GiB. So tasks list and read the files themselves, through Arrow's file systems.
+
+A hash cannot be split, so one task streams through each file. On the way it checks the encoding and
+notes where blocks of whole records begin. Only those offsets are shuffled; the blocks are then read
+and parsed all over the cluster, by the same expressions as the files of a table.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import codecs
+import hashlib
+import re
+from collections import deque
+from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from orderloom.operators.files import read_records
+from orderloom.functions.csv_text import RECORD
+from orderloom.operators.files import (
+    BAD_ENCODING,
+    BATCH_ID_DIGITS,
+    HEADER_COLUMNS,
+    OK,
+    block_cells,
+    inspect_headers,
+    only_records,
+)
 from orderloom.operators.ordering import numbered
-from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import ANY_FILE_AGE, MICRO_BATCH_BYTES
+from orderloom.sources.filesystem import SharedPath, arrow_location
+from orderloom.sources.scratch import materialize, share_library
+
+# The only names in a folder that are no deliveries: Hadoop's markers, checksums and partial copies.
+IGNORED_NAMES = ("_SUCCESS", ".*.crc", "*._COPYING_")
+
+UNREADABLE = "unreadable"
+RECORD_TOO_LARGE = "record_too_large"
+
+BLOCK_BYTES = 4 * 2**20
+# A record has to fit in a row. In practice only a quote that is never closed makes one this long.
+MAX_RECORD_BYTES = 256 * 2**20
+
+_RECORD = re.compile(RECORD.encode())
+_ENTRY = "file_name string, is_folder boolean, modified bigint"
+_OUTLINE = """file_id bigint, file_name string, batch_id string, text string, fault string,
+    blocks array<struct<start: bigint, size: bigint, first_line: bigint>>"""
+
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+def list_csv_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The `file_name` and `modified` time of one file, or of a folder's files that match `names`.
+
+    The path is taken literally. Each level of folders is listed by one Spark job.
+    """
+    root = SharedPath(spark, path)
+    if not root.exists():
+        raise FileNotFoundError(f"There is no file or folder {root}")
+
+    def entries(folder: dict) -> list[dict]:
+        system, name = arrow_location(folder["file_name"])
+        return [
+            {
+                "file_name": f"{folder['file_name'].removesuffix('/')}/{entry.base_name}",
+                "is_folder": entry.type == FileType.Directory,
+                "modified": entry.mtime_ns,
+            }
+            for entry in system.get_file_info(FileSelector(name))
+            if entry.type == FileType.Directory or _is_delivery(entry.base_name, names)
+        ]
+
+    first = F.struct(F.lit(str(root)), F.lit(not root.is_file()), F.lit(0))
+    found = level = spark.sql("SELECT 1").select(F.inline(F.array(first.cast(_schema(_ENTRY)))))
+    while folders := level.where("is_folder").count():
+        level = materialize(_for_each(level.where("is_folder"), folders, entries, _schema(_ENTRY)))
+        found = found.union(level)
+    return found.where(~F.col("is_folder")).drop("is_folder")
 
 
 def read_csv_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """One file, or the files in and below a folder that match `names`, numbered in path order."""
-    contents = spark.read.load(
-        str(path), format="binaryFile", pathGlobFilter=names, recursiveFileLookup=True
-    )
-    # Spark lists an empty file but gives no row for it, and it has to be refused, not overlooked.
-    listing = spark.createDataFrame(
-        list(enumerate(sorted(contents.inputFiles()), start=1)), "file_id bigint, file_name string"
-    )
-    listing = materialize(listing.withColumn("file_name", _without_empty_host("file_name")))
-    filled = contents.select(
-        _without_empty_host("_metadata.file_path").alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
-    empty = listing.join(filled, "file_name", "left_anti").withColumn("file_bytes", F.lit(b""))
-    files = filled.join(listing, "file_name").unionByName(empty)
-    return files.select("file_id", "file_name", "file_bytes")
+    """`check_csv_files` for the files of `list_csv_files`, numbered in path order."""
+    return check_csv_files(numbered(list_csv_files(spark, path, names), "file_id", ["file_name"]))
+
+
+def check_csv_files(
+    listing: DataFrame, block_bytes: int = BLOCK_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """What `check_files` says of each `file_id` and `file_name`, and where its `blocks` lie.
+
+    A file that has gone or may not be read is refused as `UNREADABLE`, and one with a record above
+    `max_record_bytes` as `RECORD_TOO_LARGE`. Files must not change until they have been loaded.
+    """
+
+    def outline(file: dict) -> list[dict]:
+        system, name = arrow_location(file["file_name"])
+        try:
+            with system.open_input_file(name) as stream:
+                return [file | _outline(stream, block_bytes, max_record_bytes)]
+        except (FileNotFoundError, PermissionError):
+            return [file | {"fault": UNREADABLE}]
+
+    files = materialize(listing.select("file_id", "file_name"))
+    checked = inspect_headers(_for_each(files, files.count(), outline, _schema(_OUTLINE)))
+    checked = checked.withColumn("status", F.coalesce("fault", "status"))
+    return materialize(checked.select(*HEADER_COLUMNS, "blocks"))
+
+
+def scan_csv_files(checked: DataFrame) -> DataFrame:
+    """What `scan_files` gives for a table of files, from the result of `check_csv_files`."""
+
+    def read(block: dict) -> list[dict]:
+        if block["size"] is None:
+            return [block]
+        system, name = arrow_location(block["file_name"])
+        with system.open_input_file(name) as stream:
+            return [block | {"block": stream.read_at(block["size"], block["start"])}]
+
+    loadable = F.when(F.col("status") == OK, F.col("blocks"))
+    blocks = checked.select(*HEADER_COLUMNS, F.inline_outer(loadable))
+    schema = StructType([*blocks.schema.toNullable(), *_schema("block string")])
+    return block_cells(_for_each(blocks, blocks.count(), read, schema))
 
 
 def read_csv_records(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """The records of those files that can be loaded, as text cells found by each file's header."""
-    return read_records(read_csv_files(spark, path, names))
+    return only_records(scan_csv_files(read_csv_files(spark, path, names)))
+
+
+def _is_delivery(name: str, names: str) -> bool:
+    return fnmatchcase(name, names) and not any(fnmatchcase(name, each) for each in IGNORED_NAMES)
+
+
+def _schema(columns: str) -> StructType:
+    return StructType.fromDDL(columns)
+
+
+def _for_each(
+    rows: DataFrame, count: int, visit: Callable[[dict], list[dict]], schema: StructType
+) -> DataFrame:
+    """Do file work for each of `count` rows. They are too tiny for Spark to spread by itself."""
+    spark, output = rows.sparkSession, to_arrow_schema(schema)
+    share_library(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(visit(row), output)
+
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(count, 1))
+    return rows.repartition(tasks).mapInArrow(run, schema)
+
 
+def _outline(stream: pa.NativeFile, block_bytes: int, max_record_bytes: int) -> dict:
+    """The file's batch id, and either its `fault` or its header as `text` and its `blocks`."""
+    digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
+    cutter, fault, ended = _BlockCutter(), None, False
+    while not ended:
+        # A long record is searched anew with each chunk, so the chunks grow along with it.
+        doubling = min(cutter.waiting, max_record_bytes - cutter.waiting)
+        chunk = stream.read(max(block_bytes, doubling))
+        digest.update(chunk)
+        ended = not chunk
+        try:
+            decoder.decode(chunk, ended)
+        except UnicodeDecodeError:
+            fault = BAD_ENCODING
+        if fault is None:
+            cutter.add(chunk)
+            fault = RECORD_TOO_LARGE if cutter.waiting > max_record_bytes else None
+    content = {"fault": fault} if fault else {"text": cutter.header, "blocks": cutter.blocks}
+    return {"batch_id": digest.hexdigest()[:BATCH_ID_DIGITS], **content}
 
-def stream_csv_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """The files that land in a folder, as a stream. They must be moved in complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(
-        str(folder),
-        pathGlobFilter=names,
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=MICRO_BATCH_BYTES,
-        maxFileAge=ANY_FILE_AGE,
-    )
 
+class _BlockCutter:
+    """Cuts a stream before the last record of each chunk, which the next chunk may continue."""
 
-def number_landed_files(landed: DataFrame) -> DataFrame:
-    """One micro-batch of `stream_csv_files`, numbered by modification time and then by path."""
-    arrival = ["modificationTime", "path"]
-    listing = numbered(materialize(landed.select(*arrival)), "file_id", arrival)
-    return landed.join(listing, "path").select(
-        "file_id", F.col("path").alias("file_name"), F.col("content").alias("file_bytes")
-    )
+    def __init__(self):
+        self.header = b""
+        self.blocks: list[tuple[int, int, int]] = []
+        self._rest, self._start, self._records = b"", 0, 0
 
+    @property
+    def waiting(self) -> int:
+        return len(self._rest)
 
-def _without_empty_host(uri: str) -> Column:
-    """file:///a and file:/a name the same file, and Spark uses both."""
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    def add(self, chunk: bytes) -> None:
+        """Take the next bytes. No bytes mean the end of the stream."""
+        data = self._rest + chunk
+        records, size = 0, len(data)
+        for number, last in deque(enumerate(_RECORD.finditer(data)), maxlen=1):
+            records, size = (number, last.start()) if chunk else (number + 1, size)
+        if records:
+            self.blocks.append((self._start, size, self._records))
+            if self._start == 0 and (header := _RECORD.match(data)):
+                self.header = header.group()
+        self._rest, self._start = data[size:], self._start + size
+        self._records += records

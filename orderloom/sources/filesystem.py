@@ -1,17 +1,28 @@
-"""The few file operations that DataFrames lack, through the session's Hadoop file systems."""
+"""The few file operations that DataFrames lack: through Hadoop in the session, Arrow in tasks."""
 
+import re
 import uuid
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = "*?[]{}\\"
+_COPY_BUFFER_BYTES = 2**20
+
 
 class SharedPath:
     """A path on whichever file system Spark resolves it to: HDFS, an object store or local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        path, settings = str(path), spark._jsc.hadoopConfiguration()
         self._spark = spark
-        self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        if re.match(r"[^/]*:(?!/)", path):
+            # Hadoop would take the start of a relative name with a colon for a scheme.
+            path = f"{self._hadoop('fs.FileSystem').get(settings).getWorkingDirectory()}/{path}"
+        unqualified = self._hadoop("fs.Path")(path)
+        self._system = unqualified.getFileSystem(settings)
         self._path = self._system.makeQualified(unqualified)
 
     def __str__(self) -> str:
@@ -34,15 +45,11 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def matches(self, pattern: str) -> list[str]:
+    def matches(self, pattern: str, descending: bool = False) -> Iterator["SharedPath"]:
         """The paths below the folder that match a glob pattern, in text order."""
-        found = self._system.globStatus((self / pattern)._path)
-        return [entry.getPath().toString() for entry in found or ()]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The matching name in the folder that sorts last, or None if there is none."""
-        matches = self._system.globStatus((self / pattern)._path)
-        return matches[-1].getPath().getName() if matches else None
+        found = self._system.globStatus((self / pattern)._path) or ()
+        for entry in reversed(found) if descending else found:
+            yield SharedPath(self._spark, entry.getPath().toString())
 
     def make_folder(self) -> "SharedPath":
         """Make the folder, which must not exist yet."""
@@ -69,6 +76,34 @@ class SharedPath:
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(str(self))
 
+    def join(self, parts: Iterable["SharedPath"]) -> "SharedPath":
+        """Make this new file out of the parts, by streaming them through a small buffer."""
+        target, copy = self._system.create(self._path, False), self._hadoop("io.IOUtils").copyBytes
+        try:
+            for part in parts:
+                source = part._system.open(part._path)
+                try:
+                    copy(source, target, _COPY_BUFFER_BYTES)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+        return self
+
+    def publish_as(self, target: "SharedPath") -> None:
+        """Rename the file. A reader of `target` gets its earlier content or this one, whole."""
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            option = self._hadoop("fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            system = self._system.getUri(), self._system.getConf()
+            context = self._hadoop("fs.FileContext").getFileContext(*system)
+            context.rename(self._path, target._path, options)
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+
 
 class TemporaryFolder(SharedPath):
     """A folder that this process makes under a new name, and removes at the latest when it ends."""
@@ -78,6 +113,28 @@ class TemporaryFolder(SharedPath):
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_details: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def output_location(spark: SparkSession, path: str) -> str:
+    """The full name of a place to write to, which Spark must be able to read back literally."""
+    if set(str(path)) & set(_GLOB_CHARACTERS):
+        raise ValueError(f"Spark would read the location {path} as a pattern")
+    return str(SharedPath(spark, path))
+
+
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and name for the text of a `SharedPath`, for use inside a task."""
+    scheme, authority, name = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), name
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(name)}")

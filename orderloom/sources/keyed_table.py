@@ -2,9 +2,13 @@
 
 A table is a base plus the changes appended since, and a reader takes each key from its newest
 change or else from the base. A small load therefore writes only its own rows. Once the changes
-have grown large they are merged into a new base.
+have grown large they are merged into a new base. A merge never changes what a reader sees.
+
+The base of a `bucketed` table is split by a hash of its key and sorted by it. Neither reading nor
+merging shuffles it then, and looking up a few keys reads only a few of its files.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.joins import join_summary
+from orderloom.sources.scratch import discard, materialize, size_of
 from orderloom.sources.snapshots import Draft, Snapshot
 
 # Changes are merged when they exceed this share of the base, which rewrites a row about three times
@@ -19,6 +24,9 @@ from orderloom.sources.snapshots import Draft, Snapshot
 MERGE_SHARE = 0.5
 MERGE_LEAST_BYTES = 4 * 2**20
 
+# A small table gets a bucket per shuffle partition, as far as it can fill them.
+LEAST_BUCKET_BYTES, MOST_BUCKET_BYTES = 2**19, 2**27
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -28,6 +36,7 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     unique: bool = True
+    bucketed: bool = False
 
     @property
     def _changes(self) -> str:
@@ -35,15 +44,14 @@ class KeyedTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The table's current rows; none if it has not been created."""
+        base = snapshot.read(self.name, self.schema)
         if self._changes not in snapshot:
-            return snapshot.read(self.name, self.schema)
-        return self._retained_rows(snapshot).union(self._changed_rows(snapshot))
+            return base
+        return self._without(base, snapshot.read(self._changes)).union(self._changed_rows(snapshot))
 
-    def written_rows(self, snapshot: Snapshot) -> DataFrame:
-        """The rows on file that were written here rather than adopted, replaced ones included."""
+    def rows_on_file(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows and perhaps some that they replaced, which takes no join to read."""
         base = snapshot.read(self.name, self.schema)
-        if snapshot.is_adopted(self.name):
-            base = base.limit(0)
         if self._changes not in snapshot:
             return base
         return base.union(self._rows_in(snapshot.read(self._changes)))
@@ -59,8 +67,14 @@ class KeyedTable:
 
     def overwrite(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        written = draft.write(self.name, rows.to(self.schema))
         draft.forget(self._changes)
+        if not self.bucketed:
+            return draft.write(self.name, rows.to(self.schema))
+        measured = materialize(rows.to(self.schema))
+        buckets = self._buckets(draft, size_of(measured))
+        dealt = measured.repartition(buckets, *self.key)
+        written = draft.rewrite(self.name, dealt, draft.commit_no, self.key, buckets)
+        discard(measured)
         return written
 
     def replace(self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -79,41 +93,60 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_commit_no", F.lit(draft.commit_no).cast("bigint"))
         written = draft.append(self._changes, changes)
-        if draft.size(self._changes) > max(MERGE_SHARE * draft.size(self.name), MERGE_LEAST_BYTES):
-            self.merge_changes(draft)
+        if self._is_merge_due(draft):
+            self.merge(draft)
         return self._rows_in(written)
 
-    def merge_changes(self, draft: Draft, buckets: int | None = None) -> None:
+    def merge(self, draft: Draft, rows: DataFrame | None = None) -> None:
         """Rewrite the table as one Parquet folder, which readers scan without a join.
 
-        With `buckets`, that folder and its successors are bucketed by the key, until 0 is given.
-        A bucketed base is not shuffled again, neither to read nor to merge, however many changes
-        there are.
+        Further `rows` replace those with their keys on the way, without being written twice.
         """
         if self.name not in draft:
+            if rows is not None:
+                self.overwrite(draft, rows)
             return
         present = draft.datasets[self.name].buckets
-        buckets = present if buckets is None else buckets
-        if buckets == present and self._changes not in draft:
+        size = draft.size(self.name) + draft.size(self._changes)
+        buckets = max(present, self._buckets(draft, size))
+        if rows is None and buckets == present and self._changes not in draft:
             return
 
-        if not buckets:
-            rows = self.read(draft)
-        elif buckets != present:
-            rows = self.read(draft).repartition(buckets, *self.key)
-        else:
-            changed = self._changed_rows(draft).repartition(buckets, *self.key)
-            rows = self._retained_rows(draft).union(changed)
-        draft.reorganise(self.name, rows, self.last_change(draft), self.key, buckets)
+        def dealt(some: DataFrame) -> DataFrame:
+            return some.repartition(buckets, *self.key) if buckets else some
+
+        merged = draft.read(self.name) if buckets == present else dealt(draft.read(self.name))
+        last_change = self.last_change(draft)
+        if self._changes in draft:
+            merged = self._without(merged, draft.read(self._changes))
+            merged = merged.union(dealt(self._changed_rows(draft)))
+        if rows is not None:
+            merged = self._without(merged, rows).union(dealt(rows.to(self.schema)))
+            last_change = draft.commit_no
+        draft.rewrite(self.name, merged, last_change, self.key, buckets)
         draft.forget(self._changes)
 
-    def _retained_rows(self, snapshot: Snapshot) -> DataFrame:
-        base = snapshot.read(self.name)
-        changed_keys = snapshot.read(self._changes).select(*self.key)
+    def _is_merge_due(self, draft: Draft) -> bool:
+        pending = draft.size(self._changes)
+        if self.bucketed and not draft.datasets[self.name].buckets:
+            # An adopted base is left where it is for one small load, but not for good.
+            return pending > MERGE_LEAST_BYTES or len(draft.paths(self._changes)) > 1
+        return pending > max(MERGE_SHARE * draft.size(self.name), MERGE_LEAST_BYTES)
+
+    def _buckets(self, draft: Draft, size: int) -> int:
+        """A power of two, so that a growing table is dealt anew only when it has doubled."""
+        if not self.bucketed:
+            return 0
+        partitions = int(draft.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(size / MOST_BUCKET_BYTES, min(size / LEAST_BUCKET_BYTES, partitions), 1)
+        return 2 ** math.ceil(math.log2(wanted))
+
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changed_keys = changes.select(*self.key)
         if self.unique:
-            retained = base.join(changed_keys, list(self.key), "left_anti")
+            retained = rows.join(changed_keys, list(self.key), "left_anti")
         else:
-            retained = join_summary(base, changed_keys.distinct(), self.key, "left_anti")
+            retained = join_summary(rows, changed_keys.distinct(), self.key, "left_anti")
         return retained.select(*self.schema.names)
 
     def _changed_rows(self, snapshot: Snapshot) -> DataFrame:

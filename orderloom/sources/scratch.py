@@ -3,6 +3,7 @@
 import contextlib
 import io
 import tempfile
+import threading
 import weakref
 import zipfile
 from collections.abc import Iterator
@@ -20,6 +21,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folders: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
 _supplied_contexts = weakref.WeakSet()
+# Per session, its own value of the clean-up setting, once for each block that overrides it now.
+_own_cleanup: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
+_lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -57,6 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+def size_of(materialized: DataFrame) -> int:
+    """The bytes that a result of `materialize` takes."""
+    return _folders[materialized].size()
+
+
 def discard(*materialized: DataFrame) -> None:
     """Free results of `materialize` early. Nothing that reads them may be evaluated afterwards."""
     for rows in materialized:
@@ -66,27 +75,32 @@ def discard(*materialized: DataFrame) -> None:
 @contextlib.contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each action in the block as soon as that action ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _lock:
+        own = _own_cleanup.setdefault(spark, [])
+        own.append(own[0] if own else spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _lock:
+            value = own.pop()
+            if not own:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, value)
 
 
 def share_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _modules(resources.files("orderloom"), "orderloom"):
-            archive.writestr(name, source)
-    path = TemporaryFolder(spark, _shared_folder(spark), "orderloom-code") / "orderloom-code.zip"
-    path.create(content.getvalue())
-    context.addPyFile(path.uri())
-    _supplied_contexts.add(context)
+    with _lock:
+        if spark.sparkContext in _supplied_contexts:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _modules(resources.files("orderloom"), "orderloom"):
+                archive.writestr(name, source)
+        path = TemporaryFolder(spark, _shared_folder(spark), "orderloom") / "orderloom-code.zip"
+        path.create(content.getvalue())
+        spark.sparkContext.addPyFile(path.uri())
+        _supplied_contexts.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
@@ -111,5 +125,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    context.setCheckpointDir(str(TemporaryFolder(spark, tempfile.gettempdir(), "orderloom")))
     return context.getCheckpointDir()

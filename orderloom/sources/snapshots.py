@@ -1,35 +1,34 @@
-"""Publishing several datasets together, or not at all, on plain files.
+"""Publishing several Parquet datasets together, or not at all.
 
 Data is only ever written to new folders. A commit then adds one small, numbered manifest that names
 the folders of every dataset, and readers follow the newest manifest. So readers never see
 unfinished output, a failed job needs no clean-up, and nothing is overwritten or deleted:
 
-    <location>/_commits/0000000002.json
+    <location>/_commits/000/000/002.json
     <location>/<dataset>/<commit>-<random>/part-*
 
 A location takes one writer at a time. One that finds its commit number taken fails, having
 changed nothing, and can be run again.
 """
 
+import itertools
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sources.bucketing import read_bucketed, write_bucketed
-from orderloom.sources.filesystem import SharedPath
+from orderloom.sources.filesystem import SharedPath, output_location
 
 # When appends have left a dataset with this many folders, the smaller half is merged into one.
 MAX_FOLDERS = 32
 
 _DATA_FOLDER = re.compile(r"/(?P<commit_no>[0-9]+)-[0-9a-f]{12}$")
-_GLOB_CHARACTERS = "*?[]{}\\"
 
 
 @dataclass(frozen=True)
@@ -39,21 +38,19 @@ class Dataset:
     commit_no: int
     folders: dict[str, int] = field(default_factory=dict)
     schema: str = ""
-    format: str = "parquet"
     buckets: int = 0
     bucket_key: Sequence[str] = ()
 
 
 class Snapshot:
-    """The datasets at a location as of one commit, by default the newest. It never changes."""
+    """The datasets at a location as of its newest commit. Later commits do not change it."""
 
-    def __init__(self, spark: SparkSession, location: str, commit_no: int | None = None):
-        if set(str(location)) & set(_GLOB_CHARACTERS):
-            raise ValueError(f"Spark would read the location {location} as a pattern")
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = str(SharedPath(spark, location))
-        self.commit_no = self._newest_commit() if commit_no is None else commit_no
-        manifest = json.loads(self._manifest().read_text()) if self.commit_no else {}
+        self.location = output_location(spark, location)
+        newest = next(_manifests(SharedPath(spark, f"{self.location}/_commits")), None)
+        manifest = json.loads(newest.read_text()) if newest else {}
+        self.commit_no: int = manifest.get("commit_no", 0)
         self.datasets = {name: Dataset(**d) for name, d in manifest.get("datasets", {}).items()}
         self.stream_progress: dict[str, int] = manifest.get("stream_progress", {})
 
@@ -79,10 +76,6 @@ class Snapshot:
         """The number of the commit that last changed the dataset, 0 if it is absent."""
         return self.datasets[name].commit_no if name in self else 0
 
-    def is_adopted(self, name: str) -> bool:
-        """Whether the dataset's files were written elsewhere."""
-        return name in self and all(map(_is_elsewhere, self.datasets[name].folders))
-
     def _dataset(self, name: str) -> Dataset:
         if name not in self:
             raise FileNotFoundError(f"No dataset {name} has been committed at {self.location}")
@@ -94,17 +87,11 @@ class Snapshot:
         if dataset.buckets:
             layout = (dataset.schema, dataset.bucket_key, dataset.buckets)
             return read_bucketed(self.spark, paths[0], *layout)
-        return self.spark.read.load(paths, format=dataset.format, schema=dataset.schema)
+        return self.spark.read.schema(dataset.schema).parquet(*paths)
 
     def _resolve(self, folder: str) -> str:
-        return folder if _is_elsewhere(folder) else f"{self.location}/{folder}"
-
-    def _newest_commit(self) -> int:
-        name = SharedPath(self.spark, f"{self.location}/_commits").last_name("*.json")
-        return _commit_of(name) if name else 0
-
-    def _manifest(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location}/_commits/{self.commit_no:010d}.json")
+        """Own folders are relative, so that a location can be moved. Adopted ones are full URIs."""
+        return folder if ":" in folder else f"{self.location}/{folder}"
 
 
 class Draft(Snapshot):
@@ -122,45 +109,48 @@ class Draft(Snapshot):
 
     def __exit__(self, error_type: type | None, *_details: object) -> None:
         if error_type is None:
-            datasets = {name: asdict(dataset) for name, dataset in self.datasets.items()}
-            manifest = {"datasets": datasets, "stream_progress": self.stream_progress}
-            self._manifest().create(json.dumps(manifest, indent=2).encode())
-
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+            manifest = {
+                "commit_no": self.commit_no,
+                "datasets": {name: asdict(dataset) for name, dataset in self.datasets.items()},
+                "stream_progress": self.stream_progress,
+            }
+            name = f"{self.commit_no:011,}.json".replace(",", "/")
+            file = SharedPath(self.spark, f"{self.location}/_commits/{name}")
+            file.create(json.dumps(manifest, indent=2).encode())
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole dataset, and return them as read back."""
-        return self._add_folder(name, rows, Dataset(self.commit_no, format=file_format))
+        return self._add_folder(name, rows, Dataset(self.commit_no))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a Parquet dataset, and return just those as read back."""
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a dataset, and return just those as read back.
+
+        Files are kept sorted by `order`, so that a filter on it can skip most of them.
+        """
         folders = self.datasets[name].folders if name in self else {}
         if len(folders) >= MAX_FOLDERS:
             small = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
             large = {folder: size for folder, size in folders.items() if folder not in small}
-            merged = self._read(name, small).hint("rebalance")
+            merged = self._read(name, small)
+            merged = merged.orderBy(*order) if order else merged.hint("rebalance")
             self._add_folder(name, merged, Dataset(self.commit_no, large))
             folders = self.datasets[name].folders
+        rows = rows.orderBy(*order) if order else rows
         return self._add_folder(name, rows, Dataset(self.commit_no, folders))
 
-    def reorganise(
+    def rewrite(
         self, name: str, rows: DataFrame, last_change: int, key: Sequence[str], buckets: int
-    ) -> None:
-        """Rewrite a dataset, bucketed unless `buckets` is 0, without counting that as a change."""
-        self._add_folder(name, rows, Dataset(last_change, buckets=buckets, bucket_key=key))
+    ) -> DataFrame:
+        """As `write`, but bucketed unless `buckets` is 0, and dated to a commit of one's choice."""
+        return self._add_folder(name, rows, Dataset(last_change, buckets=buckets, bucket_key=key))
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Make existing Parquet data the dataset without copying it. It must stay as it is."""
         source = SharedPath(self.spark, path)
         self.datasets[name] = Dataset(self.commit_no, {str(source): source.size()}, schema.toDDL())
 
-    def branch_from(self, other: Snapshot) -> None:
-        """Carry on from another location's datasets, without copying or ever changing them."""
-        self.commit_no = max(self.commit_no, other.commit_no)
-        for name, dataset in other.datasets.items():
-            folders = dict(zip(other.paths(name), dataset.folders.values()))
-            self.datasets[name] = replace(dataset, folders=folders)
-
     def forget(self, name: str) -> None:
-        """Leave a dataset out from this commit on. Its files stay, for earlier snapshots."""
+        """Leave a dataset out from this commit on. Its files stay, for readers still at work."""
         self.datasets.pop(name, None)
 
     def _add_folder(self, name: str, rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -169,7 +159,7 @@ class Draft(Snapshot):
         if dataset.buckets:
             write_bucketed(rows, path, dataset.bucket_key, dataset.buckets)
         else:
-            rows.write.save(path, format=dataset.format)
+            rows.write.parquet(path)
         folders = {**dataset.folders, folder: SharedPath(self.spark, path).size()}
         schema = rows.schema.toNullable().toDDL()
         self.datasets[name] = replace(dataset, folders=folders, schema=schema)
@@ -177,7 +167,7 @@ class Draft(Snapshot):
 
 
 def publish(location: str, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one Parquet dataset at a location, and return it as read back."""
+    """Replace one dataset at a location, and return it as read back."""
     with Draft(rows.sparkSession, location) as draft:
         return draft.write(name, rows)
 
@@ -190,23 +180,22 @@ def unused_paths(spark: SparkSession, location: str, kept_commits: int) -> list[
     if kept_commits < 1:
         raise ValueError("At least the newest commit must be kept")
     root = SharedPath(spark, location)
-    manifests = root.matches("_commits/*.json")
-    kept = [Snapshot(spark, location, _commit_of(path)) for path in manifests[-kept_commits:]]
-    needed = {path for state in kept for name in state.datasets for path in state.paths(name)}
-    newest = kept[-1].commit_no if kept else 0
-    return manifests[:-kept_commits] + [
+    manifests = _manifests(root / "_commits")
+    kept = [json.loads(file.read_text()) for file in itertools.islice(manifests, kept_commits)]
+    datasets = [dataset for manifest in kept for dataset in manifest["datasets"].values()]
+    needed = {f"{root}/{folder}" for dataset in datasets for folder in dataset["folders"]}
+    newest = kept[0]["commit_no"] if kept else 0
+    return sorted(map(str, manifests)) + [
         path
-        for path in root.matches("*/*-*")
+        for path in map(str, root.matches("*/*-*"))
         if (written := _DATA_FOLDER.search(path))
         and int(written["commit_no"]) <= newest
         and path not in needed
     ]
 
 
-def _is_elsewhere(folder: str) -> bool:
-    """Own folders are relative, so that a location can be moved. Adopted ones are full URIs."""
-    return ":" in folder
-
-
-def _commit_of(manifest: str) -> int:
-    return int(PurePosixPath(manifest).stem)
+def _manifests(commits: SharedPath) -> Iterator[SharedPath]:
+    """Newest first. No folder has over a thousand entries, so the first comes at a fixed cost."""
+    for millions in commits.matches("[0-9]*", descending=True):
+        for thousands in millions.matches("[0-9]*", descending=True):
+            yield from thousands.matches("*.json", descending=True)

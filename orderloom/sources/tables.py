@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from orderloom.schemas import TABLES
 from orderloom.sources.filesystem import SharedPath
+from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.snapshots import Snapshot
-from orderloom.sources.warehouse import has_tables, read_orders, read_rejects
+from orderloom.sources.warehouse import ORDERS, REJECTS, has_tables
 
 # A backlog is worked off in micro-batches of about this size, so a restart repeats at most one.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -17,9 +18,6 @@ MICRO_BATCH_BYTES = 64 * 2**30
 # By default a stream silently skips a file that was last modified a week before the newest one.
 ANY_FILE_AGE = "36500d"
 
-# By default Spark makes no smaller input split than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table."""
@@ -43,18 +41,20 @@ def stream_table(
     return reader.schema(TABLES[name]).parquet(path)
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored orders and rejects, both as of the same commit."""
+    stored = Snapshot(spark, data_dir)
+    return _stored(stored, ORDERS), _stored(stored, REJECTS)
+
+
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders, one row per order id."""
-    stored = Snapshot(spark, data_dir)
-    return read_orders(stored) if has_tables(stored) else read_table(spark, data_dir, "fact_orders")
+    return _stored(Snapshot(spark, data_dir), ORDERS)
 
 
 def quality_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that earlier loads rejected."""
-    stored = Snapshot(spark, data_dir)
-    if has_tables(stored):
-        return read_rejects(stored)
-    return read_table(spark, data_dir, "quality_rejects")
+    return _stored(Snapshot(spark, data_dir), REJECTS)
 
 
 def order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,7 @@ def order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchecked records split into text cells, in the shape that validation takes."""
-    rows = as_raw_rows(read_table(spark, data_dir, "order_rows"))
-    # Checking cells costs far more than reading them. A table with too few splits to occupy the
-    # cluster is therefore dealt out first; a large one is not shuffled.
-    cores = spark.sparkContext.defaultParallelism
-    size = SharedPath(spark, table_path(data_dir, "order_rows")).size()
-    too_few_splits = size < cores * _LEAST_SPLIT_BYTES / 2
-    return rows.repartition(cores, "load_id", "line_no") if too_few_splits else rows
+    return as_raw_rows(read_table(spark, data_dir, "order_rows"))
 
 
 def order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +81,9 @@ def as_raw_rows(rows: DataFrame) -> DataFrame:
     """Reduce `extra_cells` to the flag `has_extra_cells`, which is all that the rules look at."""
     has_extra_cells = F.coalesce(F.array_size("extra_cells") > 0, F.lit(False))
     return rows.withColumn("has_extra_cells", has_extra_cells).drop("extra_cells")
+
+
+def _stored(snapshot: Snapshot, table: KeyedTable) -> DataFrame:
+    if has_tables(snapshot):
+        return table.read(snapshot)
+    return read_table(snapshot.spark, snapshot.location, table.name)

@@ -1,16 +1,13 @@
 """The stored order and reject tables. They share one location, so they change together."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType
 
-from orderloom.schemas import FACT_ORDERS, QUALITY_REJECTS, STORED_COLUMNS, schema_of
+from orderloom.schemas import FACT_ORDERS, QUALITY_REJECTS, schema_of
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.snapshots import Draft, Snapshot
 
-# The stream, if any, and the load that wrote an order. They tell a stream which rows come too late.
-_ORIGIN = schema_of(_stream_id=StringType(), _load_id=LongType())
-
-ORDERS = KeyedTable("fact_orders", StructType([*FACT_ORDERS, *_ORIGIN]), ("order_id",))
+ORDERS = KeyedTable("fact_orders", FACT_ORDERS, ("order_id",), bucketed=True)
 REJECTS = KeyedTable("quality_rejects", QUALITY_REJECTS, ("batch_id",), unique=False)
 
 LOAD_LOG = "load_log"
@@ -28,9 +25,9 @@ def has_tables(snapshot: Snapshot) -> bool:
     return ORDERS.name in snapshot or REJECTS.name in snapshot
 
 
-def open_warehouse(spark: SparkSession, location: str, commit_no: int | None = None) -> Snapshot:
+def open_warehouse(spark: SparkSession, location: str) -> Snapshot:
     """One consistent state of the tables. A location without them is taken for a mistake."""
-    snapshot = Snapshot(spark, location, commit_no)
+    snapshot = Snapshot(spark, location)
     if not has_tables(snapshot):
         raise FileNotFoundError(f"No tables have been committed at {snapshot.location}")
     return snapshot
@@ -38,7 +35,7 @@ def open_warehouse(spark: SparkSession, location: str, commit_no: int | None = N
 
 def read_orders(snapshot: Snapshot) -> DataFrame:
     """The current orders, one row per order id."""
-    return ORDERS.read(snapshot).select(*STORED_COLUMNS)
+    return ORDERS.read(snapshot)
 
 
 def read_rejects(snapshot: Snapshot) -> DataFrame:
@@ -54,7 +51,10 @@ def read_load_log(snapshot: Snapshot) -> DataFrame:
 def adopt_tables(
     spark: SparkSession, location: str, orders: str | None = None, rejects: str | None = None
 ) -> None:
-    """Start a new location from existing Parquet tables, which are neither copied nor changed."""
+    """Start a new location from existing Parquet tables, which are never changed.
+
+    They are read in place until a large load, a second load or a compaction rewrites the orders.
+    """
     with Draft(spark, location) as draft:
         if draft.datasets:
             raise FileExistsError(f"{draft.location} already holds tables")

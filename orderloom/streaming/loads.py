@@ -1,7 +1,8 @@
 """Keeping the stored tables current as files or checked orders arrive.
 
 No row is ever dropped for being late, so there are no watermarks. What has to be remembered about
-an order, the load that last wrote it, is kept in the order table rather than in Spark's state.
+an order, the stream's greatest load for it, is kept beside the order table and not in Spark's
+state.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.jobs.derived import DerivedTable
-from orderloom.jobs.ingest import write_scanned
+from orderloom.jobs.ingest import load_new_files, write_scanned
 from orderloom.jobs.merge import build_derived, write_orders
 from orderloom.operators.files import scan_files
-from orderloom.sources.csv_folder import number_landed_files, stream_csv_files
+from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.snapshots import Draft
-from orderloom.streaming.runner import start_stream
+from orderloom.streaming.runner import start_stream, trigger_options
 
 
 def start_order_stream(
@@ -62,11 +63,20 @@ def start_folder_stream(
     interval: str | None = None,
     names: str = "*",
 ) -> StreamingQuery:
-    """Load CSV files as they land in a folder. They have no ids, so the last to land wins."""
+    """Load CSV files as they land in a folder. They must be moved in complete.
 
-    def write_batch(draft: Draft, batch: DataFrame, _stream_id: str) -> None:
-        write_scanned(draft, scan_files(number_landed_files(batch)), derived)
+    Spark's file source overlooks empty files and some names. This stream therefore only keeps time,
+    and each tick runs `load_new_files`, whose load log also makes it safe to restart.
+    """
+
+    def on_tick(_tick: DataFrame, _tick_no: int) -> None:
+        load_new_files(spark, folder, location, derived, names)
 
     build_derived(spark, location, derived)
-    landing = stream_csv_files(spark, folder, names)
-    return start_stream(landing, location, "folder", write_batch, interval)
+    return (
+        spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        .writeStream.foreachBatch(on_tick)
+        .option("checkpointLocation", scratch_folder(spark, "ticks"))
+        .trigger(**trigger_options(interval))
+        .start()
+    )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.jobs.views import committing
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.snapshots import Draft
 
@@ -41,15 +42,19 @@ def start_stream(
             # Stateful steps save their state only when the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), draft:
+        with scratch_scope(), committing(draft):
             write_batch(draft, batch, stream_id)
             draft.stream_progress[stream_id] = batch_no
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(commit)
         .option("checkpointLocation", f"{location}/_streams/{name}")
-        .trigger(**trigger)
+        .trigger(**trigger_options(interval))
         .start()
     )
+
+
+def trigger_options(interval: str | None) -> dict[str, str | bool]:
+    """Run at that interval until stopped, or else work off what has arrived and end."""
+    return {"processingTime": interval} if interval else {"availableNow": True}

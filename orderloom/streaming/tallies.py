@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import narrowed
 from orderloom.operators.validation import ID_IN_LOAD
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import materialize
@@ -14,17 +15,15 @@ def record_ids(draft: Draft, ledger: str, ids: DataFrame) -> DataFrame:
 
     `ids` has one row per load and order id, with its `copies`. A copy may come after any delay, so
     no id can be forgotten. They are therefore kept in an append-only dataset and not in Spark's
-    state, which would grow on the executors without end. A micro-batch reads only the part of the
-    ledger that spans its own loads.
+    state, which would grow on the executors without end. The ledger is sorted by load, and a
+    micro-batch reads only the files that hold its own loads.
     """
     ids = materialize(ids)
     entries = ids.select(*ID_IN_LOAD, "copies")
     known = draft.read(ledger, entries.schema)
-    draft.append(ledger, entries.sortWithinPartitions("load_id"))
-
-    first, last = (ids.agg(end("load_id")).scalar() for end in (F.min, F.max))
+    draft.append(ledger, entries, order=ID_IN_LOAD)
     earlier = (
-        known.where(F.col("load_id").between(first, last))
+        narrowed(known, ids, "load_id")
         .join(ids, list(ID_IN_LOAD), "left_semi")
         .groupBy(*ID_IN_LOAD)
         .agg(F.sum("copies").alias("earlier_copies"))

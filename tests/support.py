@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import math
+import uuid
 from decimal import Decimal
 
 import duckdb
@@ -138,6 +139,21 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def rows_read(spark, action):
+    """How many rows the jobs of an action read from files or the cache."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def executed_plan(frame):
     """The physical plan, as adaptive execution left it if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()

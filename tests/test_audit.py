@@ -38,7 +38,7 @@ def test_history_agrees_with_replaying_every_load(spark, odd_data):
     versions = materialize(order_history.order_versions(orders, updates))
     for load_id in list(tables)[::9]:
         expected = in_order([row[name] for name in ORDER_COLUMNS] for row in tables[load_id])
-        assert rows_of(order_history.orders_as_of(versions, load_id)) == expected
+        assert rows_of(order_history.orders_as_of(versions, load_id), *ORDER_COLUMNS) == expected
 
 
 def merged_groups(holdings):

@@ -10,10 +10,20 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderloom.operators.files import check_files, fingerprints, read_records
+from orderloom.operators.files import (
+    check_files,
+    fingerprints,
+    header_layouts,
+    read_records,
+    scan_files,
+)
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.csv_folder import read_csv_files, read_csv_records
-from orderloom.sources.large_csv import scan_large_file
+from orderloom.sources.csv_folder import (
+    check_csv_files,
+    read_csv_files,
+    read_csv_records,
+    scan_csv_files,
+)
 from orderloom.sources.tables import order_files
 from tests import support
 from tests.support import HEADER, cells, csv_bytes, files_of, in_order, line, rows_of
@@ -102,41 +112,79 @@ def test_the_records_of_one_large_file_are_shared_among_tasks(spark):
     assert max(row["count"] for row in tasks) < 1000
 
 
-def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path):
-    text = HEADER + "\r\n" + "".join(random.Random(9).choices(BODY_PIECES, k=30_000)) + "end"
-    (tmp_path / "large.csv").write_bytes(text.encode())
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        scanned = scan_large_file(spark, tmp_path / "large.csv", "given")
-    file_row, *records = scanned.orderBy("line_no").collect()
-
-    assert (file_row.line_no, file_row.batch_id, file_row.status) == (0, "given", "ok")
-    assert [row[-len(ORDER_COLUMNS) - 1 :] for row in records] == [
-        record[2:] for record in python_records(1, text)
+def test_every_delivery_has_a_header_layout(spark):
+    files = files_of(
+        spark,
+        csv_bytes(line("A")),
+        csv_bytes(line("A")) + b"Caf\xe9",
+        b"cat\xe9gorie," + ",".join(reversed(ORDER_COLUMNS[:4] + ORDER_COLUMNS[5:])).encode(),
+        b"",
+    )
+    assert rows_of(header_layouts(files).drop("sender")) == [
+        (1, "ok", "", "", False),
+        (2, "bad_encoding", "", "", False),
+        (3, "bad_encoding", "category", "cat\ufffdgorie", True),
+        (4, "missing_columns", ", ".join(sorted(ORDER_COLUMNS)), "", False),
     ]
 
 
-@pytest.mark.parametrize(
-    "content, status", [(b"", "missing_columns"), (csv_bytes(line("A")) + b"\xe9", "bad_encoding")]
-)
-def test_a_large_file_is_refused_like_any_other(spark, tmp_path, content, status):
-    (tmp_path / "large.csv").write_bytes(content)
-    scanned = scan_large_file(spark, tmp_path / "large.csv", "given")
-    assert rows_of(scanned, "line_no", "status") == [(0, status)]
+def listing_of(spark, folder, contents):
+    """Write the files, except those without content, and number them in turn."""
+    for number, content in enumerate(contents, start=1):
+        if content is not None:
+            (folder / f"{number}.csv").write_bytes(content)
+    name = F.format_string("%s/%d.csv", F.lit(f"file:{folder}"), "id")
+    return spark.range(1, len(contents) + 1).select("id", name).toDF("file_id", "file_name")
+
+
+@pytest.mark.parametrize("block_bytes", [1, 61, 2**20])
+def test_files_on_disk_are_read_like_those_of_a_table_in_blocks_of_any_size(
+    spark, tmp_path, block_bytes
+):
+    draw, usual = random.Random(9), csv_bytes(*(line(f"A{number}") for number in range(9)))
+    bodies = ["".join(draw.choices(BODY_PIECES, k=300)) for _ in range(20)]
+    contents = [
+        *(f"{HEADER}\r\n{body}".encode() for body in bodies),
+        b"",
+        b"\n" * 70 + usual,
+        HEADER.encode(),
+        b"\xef\xbb\xbf" + usual,
+        usual.replace(b"\n", b"\r"),
+        usual.replace(b"A3", b'"A3'),
+        usual + b"\xc3",
+        usual.replace(b"A3", b"\xed\xa0\x80"),
+    ]
+    checked = check_csv_files(listing_of(spark, tmp_path, contents), block_bytes)
+    expected = scan_files(files_of(spark, *contents))
+    assert rows_of(scan_csv_files(checked).drop("file_name")) == rows_of(expected.drop("file_name"))
+
+
+def test_a_lost_file_and_an_endless_record_are_refused_alone(spark, tmp_path):
+    usual = csv_bytes(*(line(f"A{number}") for number in range(400)))
+    listing = listing_of(spark, tmp_path, [usual.replace(b"A7,", b'"A7,'), None, usual])
+    scanned = scan_csv_files(check_csv_files(listing, block_bytes=500, max_record_bytes=5000))
+    assert rows_of(scanned.groupBy("file_id", "status").count()) == [
+        (1, "record_too_large", 1),
+        (2, "unreadable", 1),
+        (3, "ok", 401),
+    ]
+    assert scanned.where("file_id = 3").select(F.spark_partition_id()).distinct().count() > 4
 
 
 def test_a_folder_gives_all_its_files_in_path_order(spark, tmp_path):
-    folder = tmp_path / "in box"
-    contents = {"1 %41+#.csv": b"one", "2-empty.csv": b"", "3\xe9.csv": b"one", "sub/0.txt": b"two"}
-    for name, content in {**contents, "_SUCCESS": b"", ".partial": b"x"}.items():
-        (folder / name).parent.mkdir(exist_ok=True)
-        (folder / name).write_bytes(content)
+    folder = tmp_path / "in {box}"
+    names = [".b.csv", "1 %41+#.csv", "_b.csv", "_sub/0.txt", "a[1].csv", "at 10:00.csv", "\xe9.gz"]
+    names = sorted([*names, "a1.csv"])
+    for name in [*names, "_SUCCESS", ".a1.csv.crc", "b.csv._COPYING_"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(csv_bytes(line(name)))
 
     def read(*arguments):
-        return rows_of(read_csv_files(spark, *arguments), "file_id", "file_bytes")
+        return rows_of(read_csv_records(spark, *arguments), "file_id", "order_id")
 
-    assert read(folder) == list(enumerate(contents.values(), start=1))
-    assert read(folder, "*.txt") == [(1, b"two")]
-    assert read(folder / "2-empty.csv") == [(1, b"")]
+    assert read(folder) == list(enumerate(names, start=1))
+    assert read(folder, "*.txt") == [(1, "_sub/0.txt")]
+    assert read(folder / "a[1].csv") == [(1, "a[1].csv")]
     assert read(folder, "*.none") == []
 
 
@@ -149,5 +197,7 @@ def test_a_folder_gives_the_same_records_as_a_table_of_its_files(spark, odd_data
 
 
 def test_a_missing_input_path_is_an_error(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        read_csv_files(spark, tmp_path / "nowhere")
+    (tmp_path / "orders1.csv").touch()
+    for path in (tmp_path / "orders[1].csv", "not at 10:00.csv"):
+        with pytest.raises(FileNotFoundError):
+            read_csv_files(spark, path)

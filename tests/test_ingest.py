@@ -10,7 +10,9 @@ from orderloom.jobs import derived
 from orderloom.jobs.ingest import RefusedFile, ingest, ingest_file, load_files
 from orderloom.jobs.merge import compact_tables, upsert_orders
 from orderloom.plans.loading import fact_upsert
+from orderloom.plans.reporting import headline_metrics
 from orderloom.plans.stock import units_sold
+from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.warehouse import read_load_log, read_orders, read_rejects
 from tests.support import arrow_table, csv_bytes, day, files_of, line, rows_of, update, updates_of
@@ -112,6 +114,21 @@ def test_a_failure_after_either_table_is_written_changes_nothing(spark, location
         assert read_rejects(tables).count() == read_load_log(tables).count() == 1
 
 
+def test_a_query_sees_one_state_though_a_load_commits_meanwhile(spark, location, monkeypatch):
+    load_files(files_of(spark, FIRST), location)
+    read = KeyedTable.read
+
+    def read_and_then_load(table, snapshot):
+        monkeypatch.undo()
+        load_files(files_of(spark, CORRECTED, REJECTED_CORRECTION), location)
+        return read(table, snapshot)
+
+    monkeypatch.setattr(KeyedTable, "read", read_and_then_load)
+    for expected in [(2, 1), (4, 3)]:
+        metrics = headline_metrics(spark, location)
+        assert rows_of(metrics, "orders", "rejected_records") == [expected]
+
+
 def test_a_summary_follows_corrections_and_catches_up_after_missing_a_load(spark, location):
     def stores(*updates, kept=(derived.STORE_SUMMARY,)):
         tables = upsert_orders(updates_of(spark, *updates), location, kept)

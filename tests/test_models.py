@@ -3,22 +3,25 @@
 import collections
 import datetime
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.models import demand, fulfillment_days, low_stock_risk, segments
+from orderloom.models import demand, fulfillment_days, low_stock_risk, segments, store_effects
 from orderloom.models.evaluation import ERRORS, PREDICTIONS
 from orderloom.models.load_anomalies import load_anomaly_scores
 from orderloom.models.reorder_levels import reorder_level_advice
 from orderloom.models.store_effects import adjusted_store_fulfillment
 from orderloom.operators.validation import check_rows
-from orderloom.plans.learning import FORECAST_START, TRAINING_CUTOFF
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.tables import as_raw_rows, fact_orders
 from tests.support import NOON, assert_same_rows, cells, day, order, orders_of, rows_of, table
 
+TRAINING_CUTOFF = datetime.date(2025, 10, 1)
+FORECAST_START = datetime.date(2025, 12, 1)
+
 
 @pytest.fixture
 def orders(spark, sample_data):
@@ -56,7 +59,17 @@ def test_fulfillment_model_uses_no_later_outcome(spark, location, earlier_days,
 def test_risk_model_beats_the_base_rate_without_looking_ahead(spark, orders, location):
     trained = low_stock_risk.train(orders, TRAINING_CUTOFF, location)
     risks, errors = trained.read(PREDICTIONS), trained.read(ERRORS).first()
-    assert errors.scored_rows > 1000
+
+    columns = ["store_id", "product_id", "order_date"]
+    seen = orders.toPandas().sort_values([*columns, "order_id"]).groupby(columns).tail(1)
+    seen["low"] = (seen.inventory_on_hand <= seen.reorder_level).astype(float)
+    seen[["label", "known_on"]] = seen.groupby(columns[:2])[["low", "order_date"]].shift(-1)
+    scored = seen[seen.order_date >= TRAINING_CUTOFF].merge(risks.toPandas(), "outer", columns)
+    assert scored.label.equals(scored.next_low.astype(float))
+    base_rate = seen.dropna().query("known_on < @TRAINING_CUTOFF").label.mean()
+    assert errors.scored_rows == scored.label.count() > 1000
+    assert errors.model_error == pytest.approx(((scored.risk - scored.label) ** 2).mean())
+    assert errors.baseline_error == pytest.approx(((base_rate - scored.label) ** 2).mean())
     assert errors.model_error < 0.85 * errors.baseline_error
     assert all(0 <= risk <= 1 for (risk,) in rows_of(risks, "risk"))
 
@@ -69,10 +82,21 @@ def test_risk_model_beats_the_base_rate_without_looking_ahead(spark, orders, loc
     )
 
 
-def test_forecast_beats_the_long_run_mean_without_looking_ahead(orders, location):
+def test_forecast_beats_the_long_run_mean_without_looking_ahead(spark, large_data, location):
+    orders, sold = fact_orders(spark, large_data), collections.Counter()
     tested = demand.backtest(orders, FORECAST_START, location, weeks=4, baseline_weeks=100)
+
+    daily = orders.groupBy("product_id", "order_date").sum("quantity").toPandas()
+    for product, date, units in daily.itertuples(index=False):
+        sold[product, (date - FORECAST_START).days // 7] += units
+    model_error = baseline_error = 0
+    for product, week_start, actual, forecast in tested.read(PREDICTIONS).collect():
+        assert actual == sold[product, (week_start - FORECAST_START).days // 7]
+        model_error += abs(forecast - actual)
+        baseline_error += abs(sum(sold[product, week] for week in range(-100, 0)) / 100 - actual)
+    assert model_error < 0.9 * baseline_error
     errors = tested.read(ERRORS).first()
-    assert errors.model_error < errors.baseline_error
+    assert errors.model_error / errors.baseline_error == pytest.approx(model_error / baseline_error)
 
     earlier = orders.where(F.col("order_date") < FORECAST_START)
     blind = demand.forecast(earlier, FORECAST_START, 4).collect()
@@ -114,6 +138,16 @@ def test_store_terms_equal_the_least_squares_solution(spark):
     assert dict(rows_of(adjusted, "store_id", "adjusted_days")) == pytest.approx(expected, abs=1e-7)
 
 
+def test_store_terms_are_improved_for_as_long_as_that_helps(spark, monkeypatch):
+    stores = spark.sql("SELECT 's' AS store_id, 1 AS orders, 2 AS mean_days, 3 AS adjusted_days")
+    state, passes = mock.Mock(select=stores.select), iter(range(1100))
+    for step in ("materialize", "discard", "_start", "_through_products"):
+        monkeypatch.setattr(store_effects, step, lambda *_: state)
+    monkeypatch.setattr(store_effects, "_improve", lambda _: next(passes, None))
+    assert rows_of(adjusted_store_fulfillment(orders_of(spark))) == [("s", 1, 2, 3)]
+    assert next(passes, None) is None
+
+
 def test_segments_are_a_tight_fixed_point_of_k_means(orders, location):
     counts = orders.groupBy("store_id", "category").count().toPandas()
     mixes = counts.pivot(index="store_id", columns="category", values="count").fillna(0)
@@ -181,6 +215,21 @@ def test_planted_anomalies_are_the_only_loads_flagged(spark):
     assert {row.load_id: row.main_signal for row in scores if row.is_anomaly} == planted
 
 
+def test_reorder_advice_learns_from_readings_that_lie_weeks_apart(spark):
+    draw, delays, rows = random.Random(9), {"near": 6, "far": 25}, []
+    for store, delay in delays.items():
+        for product in range(1500):
+            gap, place = draw.randint(8, 90), {"store_id": store, "product_id": str(product)}
+            # One delivery in five is sold again before the next reading.
+            rose = draw.random() < 0.8 * (1 - (1 - 1 / delay) ** gap)
+            for number, stock in ((1, 2), (1 + gap, 30 if rose else 1)):
+                reading = {"order_date": day(number), "inventory_on_hand": stock}
+                rows.append(order(f"A{len(rows)}", **place, **reading))
+    advice = reorder_level_advice(orders_of(spark, *rows), day(100), 100, 0.95)
+    learnt = dict(rows_of(advice, "store_id", "replenishment_days"))
+    assert learnt == pytest.approx(delays, rel=0.25)
+
+
 def test_reorder_advice_learns_each_stores_delay_and_covers_unseen_waits(spark):
     draw = np.random.default_rng(8)
     delays, rates, rows = {"near": 2, "far": 8}, {"slow": 1, "fast": 6}, []

@@ -2,15 +2,41 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderloom.jobs.merge import write_orders
+from orderloom.jobs.derived import REORDER_QUEUE, STORE_SUMMARY
+from orderloom.jobs.ingest import load_files
+from orderloom.jobs.merge import upsert_orders, write_orders
 from orderloom.operators.upsert import not_overtaken
-from orderloom.plans import quality, reporting, stock
+from orderloom.plans import loading, quality, reporting, stock
+from orderloom.sources import keyed_table, snapshots
 from orderloom.sources.scratch import materialize
 from orderloom.sources.snapshots import Draft
-from orderloom.sources.warehouse import ORDERS, adopt_tables
-from tests.support import executed_plan, rows_of, update, updates_of
+from orderloom.sources.warehouse import adopt_tables
+from orderloom.streaming.tallies import record_ids
+from tests.support import (
+    csv_bytes,
+    day,
+    executed_plan,
+    files_of,
+    line,
+    rows_of,
+    rows_read,
+    settings,
+    update,
+    updates_of,
+)
+
+STORED = 40_000
+
+
+@pytest.fixture
+def many_updates(spark, monkeypatch):
+    """Enough orders of one pair to fill many buckets, which are made tiny for the purpose."""
+    monkeypatch.setattr(keyed_table, "MOST_BUCKET_BYTES", 10_000)
+    ids = F.explode(F.sequence(F.lit(1), F.lit(STORED)).cast("array<string>"))
+    return updates_of(spark, update(5, "any")).withColumn("order_id", ids)
 
 
 def columns_read(frame):
@@ -24,7 +50,8 @@ def test_a_query_reads_only_the_columns_that_it_needs(spark, small_data):
 
 
 def test_a_date_limit_reaches_the_scan(spark, small_data):
-    assert "LessThanOrEqual(order_date," in executed_plan(stock.days_of_cover(spark, small_data))
+    plan = executed_plan(stock.days_of_cover(spark, small_data, day(362)))
+    assert "LessThanOrEqual(order_date," in plan
 
 
 def test_positions_take_one_shuffle_of_partial_aggregates(spark, small_data):
@@ -44,24 +71,80 @@ def test_a_few_repeated_ids_are_broadcast_to_the_rows(spark, small_data):
 
 
 def test_the_orders_of_a_few_pairs_are_picked_out_before_they_are_aggregated(spark, small_data):
-    plan = executed_plan(stock.masked_stock_readings(spark, small_data))
+    plan = executed_plan(stock.masked_stock_readings(spark, small_data, day(362)))
     assert re.search(r"partial_max.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
 
 
-def test_rows_that_are_on_time_are_checked_without_reading_older_ones(spark):
-    stored = materialize(spark.range(1000).selectExpr("string(id) AS order_id", "id AS _load_id"))
-    incoming = materialize(stored.withColumn("_load_id", F.lit(1000).cast("bigint")))
-    result = not_overtaken(incoming, stored, "_load_id")
-    assert len(result.collect()) == 1000
-    assert "GreaterThanOrEqual(_load_id,ScalarSubquery" in executed_plan(result)
-
-
-def test_a_stream_of_small_loads_never_reads_an_adopted_order_table(spark, tmp_path, location):
-    # Deliberately corrupted for the test: any attempt to read it would fail.
-    (tmp_path / "orders.parquet").write_bytes(b"not Parquet")
-    adopt_tables(spark, location, str(tmp_path / "orders.parquet"))
-    for batch_no, load_id in enumerate([2, 1]):
+def test_cells_are_parsed_in_generated_code(spark, small_data):
+    rows = quality.validate_rows(spark, small_data)
+    rows.collect()
+    final_plan = executed_plan(rows).partition("== Initial Plan ==")[0]
+    parsing = [step for step in final_plan.split("+- ") if "RLIKE" in step]
+    assert parsing and all(step.startswith("*(") for step in parsing)
+
+
+def test_files_of_a_usual_size_are_not_shuffled(spark, small_data):
+    records = loading.csv_scan(spark, small_data)
+    assert records.collect()
+    assert "Exchange" not in executed_plan(records).partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("adopted", [False, True])
+def test_kpis_after_a_second_load_do_not_shuffle_the_stored_orders(
+    spark, small_data, location, adopted
+):
+    if adopted:
+        adopt_tables(spark, location, f"{small_data}/fact_orders.parquet")
+    for load_id in range(2 + adopted):
+        upsert_orders(updates_of(spark, update(load_id, "A"), update(load_id, "B")), location)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(reporting.operations_kpis(spark, location))
+    above_base = plan[plan.index("LeftAnti") : plan.index("Bucketed: true")]
+    assert "Exchange" not in above_base
+
+
+def test_a_load_summary_and_the_views_each_scan_the_stored_orders_once(
+    spark, location, many_updates
+):
+    upsert_orders(many_updates, location)
+    files = files_of(spark, csv_bytes(line("7"), line("new")))
+    for action in (
+        lambda: load_files(files, location).summary().collect(),
+        lambda: reporting.decision_views(spark, location).collect(),
+    ):
+        assert STORED <= rows_read(spark, action) < 1.1 * STORED
+
+
+def test_a_micro_batch_with_a_late_row_reads_little_of_the_orders(spark, location, many_updates):
+    def micro_batch(rows):
         with Draft(spark, location) as draft:
-            write_orders(draft, updates_of(spark, update(load_id, "A")), stream_id="stream")
-            draft.stream_progress["stream"] = batch_no
-    assert rows_of(ORDERS.written_rows(draft), "order_id", "batch_id") == [("A", "batch2")]
+            write_orders(draft, rows, [STORE_SUMMARY, REORDER_QUEUE], "stream")
+
+    micro_batch(many_updates)
+    mixed = updates_of(spark, update(1, "7", quantity=1), update(6, "8", quantity=4))
+    assert rows_read(spark, lambda: micro_batch(mixed)) < 0.3 * STORED
+    assert rows_of(stock.units_sold(spark, location)) == [("north", "kettle", 3 * STORED + 1)]
+
+
+def test_a_late_row_reads_little_of_a_merged_ledger(spark, location, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 4)
+    ids = spark.range(STORED).selectExpr("id % 400 load_id", "string(id) order_id", "1L copies")
+    draft = Draft(spark, location)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        for part in range(5):
+            record_ids(draft, "ledger", ids.where(F.col("load_id") % 5 == part))
+    monkeypatch.undo()
+    oldest_and_newest = materialize(ids.where(F.col("order_id").isin("0", "399")))
+
+    def micro_batch():
+        noted = record_ids(draft, "ledger", oldest_and_newest)
+        assert rows_of(noted, "load_id", "earlier_copies") == [(0, 1), (399, 1)]
+
+    assert rows_read(spark, micro_batch) < 0.2 * STORED
+
+
+def test_rows_that_are_on_time_are_checked_without_reading_older_ones(spark):
+    seen = materialize(spark.range(STORED).selectExpr("string(id) AS order_id", "id AS load_id"))
+    incoming = materialize(seen.limit(2000).withColumn("load_id", F.lit(STORED).cast("bigint")))
+    assert not_overtaken(incoming, seen).count() == 2000
+    assert rows_read(spark, not_overtaken(incoming, seen).collect) < 0.3 * STORED

@@ -1,6 +1,7 @@
 """The KPIs, the reorder queue and their exports, on cases worked out by hand."""
 
 import json
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 from orderloom.functions.display import format_money
 from orderloom.jobs import export
 from orderloom.jobs.merge import upsert_orders
-from orderloom.jobs.views import register_views
+from orderloom.jobs.views import publish_views, register_views, withdraw_views
 from orderloom.operators import inventory, kpis
 from orderloom.sources.snapshots import Snapshot
-from tests.support import day, order, orders_of, rows_of, table, update, updates_of
+from tests.support import day, order, orders_of, rows_of, settings, table, update, updates_of
 
 
-def exported_text(files, name):
-    folder = Path(files.paths(name)[0].removeprefix("file:"))
-    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+def exported_records(output, section):
+    """A section's records by `row_no`, read without Spark."""
+    parts = Path(output, f"{section}.json").glob("part-*")
+    lines = [line for part in parts for line in part.read_bytes().splitlines()]
+    return sorted(map(json.loads, lines), key=lambda record: record["row_no"])
 
 
 def test_the_mean_is_scaled_before_it_is_rounded(spark):
@@ -73,6 +76,19 @@ def test_publishing_views_runs_no_job_and_replaces_earlier_ones(spark):
     assert [row.units for row in listed] == list(reversed(range(40)))
 
 
+def test_another_session_reads_the_current_queue_by_name(spark, location):
+    dashboard = spark.newSession()
+    publish_views(upsert_orders(updates_of(spark, update(1, "A")), location))
+    assert rows_of(dashboard.table("global_temp.reorder_queue")) == []
+
+    upsert_orders(updates_of(spark, update(2, "A", inventory_on_hand=1)), location)
+    for queue in (dashboard.table("global_temp.reorder_queue"), spark.table("reorder_queue")):
+        assert rows_of(queue, "product_id", "stock_gap") == [("kettle", 4)]
+
+    withdraw_views(spark)
+    assert not dashboard.catalog.tableExists("global_temp.reorder_queue")
+
+
 def test_money_is_formatted_exactly(spark):
     amounts = list(map(Decimal, ["0", "-5", "999.5", "-1234.05", "21474836469978525163.53"]))
     frame = spark.createDataFrame([(amount,) for amount in amounts], "amount decimal(38,2)")
@@ -93,8 +109,8 @@ def test_an_export_is_exact_safe_and_replaces_the_earlier_one(spark, location, t
 
     assert (exported.stores, exported.reorder_items) == (2, 0)
     assert Snapshot(spark, location).commit_no == tables.commit_no
-    files = Snapshot(spark, output)
-    assert json.loads(exported_text(files, "json_metrics")) == {
+    (metrics,) = spark.read.json(f"{output}/metrics.json").collect()
+    assert metrics.asDict() == {
         "row_no": 1,
         "orders": 2,
         "gross_revenue": "1030.10",
@@ -103,21 +119,36 @@ def test_an_export_is_exact_safe_and_replaces_the_earlier_one(spark, location, t
         "average_fulfillment_days": 2.0,
         "rejected_records": 0,
     }
-    stores = map(json.loads, exported_text(files, "json_stores").splitlines())
-    assert [record["store_id"] for record in stores] == [store, "north"]
-    assert exported_text(files, "json_reorder_queue") == ""
+    assert [record["store_id"] for record in exported_records(output, "stores")] == [store, "north"]
+    assert exported_records(output, "reorder_queue") == []
 
-    page = exported_text(files, export.PAGE)
+    page = Path(output, "report.html").read_text()
     assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
     assert "<script>" not in page
     assert page.index("<dd>$1,030.10</dd>") < page.index("&lt;script&gt;") < page.index("north")
 
 
-def test_an_export_in_one_format_leaves_no_stale_other_one(spark, location, tmp_path):
-    upsert_orders(updates_of(spark, update(1, "A")), location)
-    export.export_report(spark, location, str(tmp_path), [export.HTML])
-    later = export.export_report(spark, location, str(tmp_path), [export.JSON])
-    assert export.PAGE not in later.files
+def test_nothing_of_an_earlier_export_remains_unless_the_new_one_fails(spark, tmp_path):
+    def export_stores(count, file_format, rejects=table(spark, "quality_rejects", [])):
+        orders = orders_of(spark, *(order(f"A{n}", store_id=f"s{n}") for n in range(count)))
+        export.export_tables(orders, rejects, str(tmp_path), file_format)
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        export_stores(9, export.FORMATS)
+    page = (tmp_path / "report.html").read_text()
+    assert re.findall(r"<td>s(\d)</td>", page) == list("012345678") and page.endswith("</html>\n")
+    (tmp_path / "stores.json" / "notes.txt").write_text("mine")
+
+    unreadable = spark.range(1).where(F.raise_error("disk on fire").isNull())
+    with pytest.raises(Exception, match="disk on fire"):
+        export_stores(1, [export.JSON], unreadable)
+    assert len(exported_records(tmp_path, "stores")) == 9
+
+    export_stores(1, [export.JSON])
+    assert len(exported_records(tmp_path, "stores")) == 1
+    assert (tmp_path / "report.html").read_text() == ""
+    assert (tmp_path / "stores.json" / "notes.txt").read_text() == "mine"
+    assert not list(tmp_path.glob("_*"))
 
 
 def test_an_unknown_format_is_refused(spark, location):

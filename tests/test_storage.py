@@ -1,5 +1,6 @@
 """Commits, keyed tables and the scratch folder."""
 
+import dataclasses
 import random
 import shutil
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql.types import LongType
 from orderloom.schemas import schema_of
 from orderloom.sources import keyed_table, snapshots
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from orderloom.sources.scratch import discard, materialize, scratch_folder, scratch_scope
 from orderloom.sources.snapshots import Draft, Snapshot, publish, unused_paths
 from orderloom.sources.warehouse import adopt_tables, open_warehouse, read_orders, read_rejects
 from tests.support import executed_plan, rows_of, settings
@@ -35,7 +36,16 @@ def test_a_draft_is_hidden_until_it_is_committed(spark, location):
         assert Snapshot(spark, location).read("numbers").count() == 2
     assert Snapshot(spark, location).read("numbers").count() == 5
     assert earlier.read("numbers").count() == 2
-    assert Snapshot(spark, location, commit_no=1).read("numbers").count() == 2
+
+
+def test_the_newest_commit_is_found_across_folders_of_manifests(spark, location):
+    for commit_no in (999, 1000, 1_000_001):
+        with Draft(spark, location) as draft:
+            draft.commit_no = commit_no
+        assert Snapshot(spark, location).commit_no == commit_no
+    # As after a crash just before the first manifest of a new thousand appeared.
+    Path(location, "_commits/001/001").mkdir()
+    assert Snapshot(spark, location).commit_no == 1_000_001
 
 
 def test_a_failed_write_changes_no_dataset(spark, location):
@@ -94,21 +104,24 @@ def test_a_small_change_does_not_rewrite_the_table(spark, location):
     assert rows_of(PAIRS.read(second).agg(F.count("*"), F.min("value"))) == [(20_000, -1)]
 
 
-def test_a_bucketed_table_stays_bucketed_and_is_not_shuffled_to_apply_changes(spark, location):
+def test_a_bucketed_table_grows_its_buckets_and_is_not_shuffled(spark, location, monkeypatch):
+    table = dataclasses.replace(PAIRS, bucketed=True)
     with Draft(spark, location) as draft:
-        PAIRS.replace(draft, spark.range(1000).selectExpr("id AS key", "0L AS value"))
-        PAIRS.merge_changes(draft, buckets=8)
+        table.replace(draft, spark.range(1000).selectExpr("id AS key", "0L AS value"))
+    assert draft.datasets["pairs"].buckets == 1
+    monkeypatch.setattr(keyed_table, "MOST_BUCKET_BYTES", 1000)
     for value in (1, 2):
         with Draft(spark, location) as draft:
-            PAIRS.merge_changes(draft)
-            PAIRS.replace(draft, pairs_of(spark, [(key, value) for key in range(990, 1010)]))
+            table.merge(draft, pairs_of(spark, [(1005, 7)]))
+            table.replace(draft, pairs_of(spark, [(key, value) for key in range(990, 1010)]))
+    assert draft.datasets["pairs"].buckets >= 4
 
     sort_merge_joins = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
     with settings(spark, sort_merge_joins):
-        rows = PAIRS.read(Snapshot(spark, location))
+        rows = table.read(Snapshot(spark, location))
         assert rows_of(rows) == [(key, 2 * (key >= 990)) for key in range(1010)]
         assert "Bucketed: true" in executed_plan(rows)
         assert executed_plan(rows).count("Exchange") == 1
@@ -124,7 +137,7 @@ def test_unused_paths_are_superseded_or_failed_ones(spark, location):
     publish(location, "numbers", spark.range(1))
     Draft(spark, location).write("still running", spark.range(1))
 
-    old_manifests = [f"{failed.location}/_commits/{number:010d}.json" for number in (1, 2)]
+    old_manifests = [f"{failed.location}/_commits/000/000/00{number}.json" for number in (1, 2)]
     assert unused_paths(spark, location, 1) == old_manifests + superseded + failed.paths("numbers")
     assert unused_paths(spark, location, 5) == failed.paths("numbers")
 
@@ -150,6 +163,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_discarded_result_is_removed_and_the_session_keeps_its_settings(spark):
+    before, rows = spark.conf.getAll, materialize(spark.range(3))
+    file = Path(rows.inputFiles()[0].removeprefix("file://"))
+    assert file.exists()
+    discard(rows)
+    assert not file.exists()
+    assert before.items() <= spark.conf.getAll.items()
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     def new_folder():
         return Path(scratch_folder(spark, "rows").removeprefix("file:"))

@@ -10,14 +10,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.jobs import derived
+from orderloom.jobs.merge import compact_tables, upsert_orders, write_orders
 from orderloom.plans.live import LONGEST_SILENCE
 from orderloom.plans.sql import equivalent_sql
-from orderloom.sources.snapshots import Snapshot
+from orderloom.sources import keyed_table
+from orderloom.sources.snapshots import Draft, Snapshot
 from orderloom.sources.tables import as_raw_rows, order_loads, stream_table, table_path
 from orderloom.sources.warehouse import adopt_tables, read_load_log, read_orders, read_rejects
 from orderloom.streaming import loads, monitors
 from orderloom.streaming.runner import start_stream
-from tests.support import assert_same_rows, csv_bytes, duckdb_over, line, rows_of
+from tests.support import (
+    assert_same_rows,
+    csv_bytes,
+    duckdb_over,
+    line,
+    rows_of,
+    update,
+    updates_of,
+)
 
 KEPT = [derived.STORE_SUMMARY, derived.REORDER_QUEUE]
 
@@ -147,5 +157,31 @@ def test_a_watched_folder_loads_each_file_once_and_the_last_to_land_wins(spark,
 
     land("from the archive.csv", csv_bytes(line("A", quantity="7")), modified=1_600_000_000)
     assert catch_up() == [("A", 7), ("B", 3)]
-    statuses = rows_of(read_load_log(Snapshot(spark, location)), "status")
-    assert statuses == [("missing_columns",), ("ok",), ("ok",), ("ok",)]
+
+    land("empty.csv", b"", modified=1_700_000_000)
+    assert catch_up() == [("A", 7), ("B", 3)]
+    for name in ("_b.csv", ".b.csv", "at 10:00.csv"):
+        land(name, csv_bytes(line(name)), modified=1_700_000_000)
+    assert len(catch_up()) == len(catch_up()) == 5
+
+    tables = Snapshot(spark, location)
+    assert rows_of(read_load_log(tables), "status") == [("missing_columns",)] * 2 + [("ok",)] * 6
+    assert tables.commit_no == 4
+
+
+@pytest.mark.parametrize("merging", ["none", "automatic", "compact"])
+def test_a_late_row_loses_also_after_a_batch_correction(spark, location, monkeypatch, merging):
+    def stream(*rows):
+        with Draft(spark, location) as draft:
+            write_orders(draft, updates_of(spark, *rows), stream_id="stream")
+
+    if merging == "automatic":
+        monkeypatch.setattr(keyed_table, "MERGE_LEAST_BYTES", 0)
+    stream(update(5, "A", quantity=5))
+    corrected = upsert_orders(updates_of(spark, update(1, "A", quantity=9)), location)
+    assert ("fact_orders_changes" in corrected) == (merging != "automatic")
+    if merging == "compact":
+        compact_tables(spark, location)
+    stream(update(3, "A", quantity=3), update(3, "B"))
+    stored = read_orders(Snapshot(spark, location))
+    assert rows_of(stored, "order_id", "quantity") == [("A", 9), ("B", 3)]
