@@ -65,7 +65,8 @@ def benchmark_overlap(
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
+    folded = F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
 
 
 def _slices(step: int, size: int) -> Column:
@@ -111,7 +112,7 @@ def _occurrences(texts: DataFrame, prefixes: DataFrame, window: int) -> DataFram
     """Each `window` with a `doc_id` and `start` at which it occurs, and its `length`."""
     place, width, shingle = F.col("place"), F.col("width"), F.col("shingle")
     slot = F.pmod(F.shiftright(shingle, 6), F.lit(_FILTER_SLOTS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(shingle, F.lit(64)).cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
     masks = prefixes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("mask"))
     (widths,) = prefixes.agg(F.collect_set("width")).first()
 

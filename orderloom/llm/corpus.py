@@ -4,7 +4,6 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,22 +39,22 @@ def fit_on_sample(
     docs: DataFrame,
     labels: DataFrame,
     label: str,
-    fit: Callable[[pa.Array, np.ndarray], Model],
+    fit: Callable[[pa.Array, pa.Array], Model],
     max_documents: int,
     max_bytes: int,
 ) -> Model:
-    """Call `fit(texts, flags)` in one task, on a bounded sample of the labelled documents.
+    """Call `fit(texts, labels)` in one task, on a bounded sample of the labelled documents.
 
     The sample is drawn by a hash of `doc_id`, so it does not depend on the order or partitioning
     of the rows. It has at most `max_documents` whole texts of together `max_bytes`. A null label is
-    no label, and a document with several labels is flagged if any of them is positive.
+    no label, and of several labels of one document the greatest counts.
     """
     lot = [F.xxhash64("doc_id"), "doc_id"]
     drawn = (
-        labels.select("doc_id", (F.col(label).cast("int") > 0).alias("flag"))
+        labels.select("doc_id", F.col(label).alias("label"))
         .dropna()
         .groupBy("doc_id")
-        .agg(F.max("flag").alias("flag"))
+        .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(*lot)
         .limit(max_documents)
@@ -64,7 +63,7 @@ def fit_on_sample(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "flag")
+        .groupBy("doc_id", "label")
         .agg(readable(F.max("text")).alias("text"))
         .where(F.octet_length("text") <= max_bytes)
         .withColumn("bytes_so_far", bytes_so_far)
@@ -74,11 +73,10 @@ def fit_on_sample(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             whole = pa.concat_batches(batches)
-            model = fit(whole["text"], whole["flag"].to_numpy(zero_copy_only=False))
-            yield pa.record_batch({"model": [pickle.dumps(model)]})
+            yield pa.record_batch({"model": [pickle.dumps(fit(whole["text"], whole["label"]))]})
 
     share_library(docs.sparkSession)
     fitted = sample.mapInArrow(run, "model binary").collect()
     if not fitted:
-        return fit(pa.array([], pa.string()), np.zeros(0, bool))
+        return fit(pa.array([], pa.string()), pa.array([], pa.int32()))
     return pickle.loads(fitted[0].model)

@@ -68,7 +68,7 @@ class ChainCrf:
     def loss(
         self, features: np.ndarray, opens: np.ndarray, labels: np.ndarray
     ) -> tuple[float, np.ndarray]:
-        """The labels' negative log-likelihood, and its gradient by weights, bias and transitions."""
+        """The negative log-likelihood, and its gradient by weights, bias and transitions."""
         scores = self.scores(features)
         steps = np.exp(self._steps(scores, opens))
         forward, backward = _messages(steps)

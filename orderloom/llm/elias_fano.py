@@ -91,7 +91,7 @@ class EliasFano:
         return first, exact
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The place among the high bits of the one, or the zero, with so many of its kind before."""
+        """The place among the high bits of the one, or zero, with so many of its kind before."""
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, ranks, side="right") - 1
         bits = self._highs[word] if ones else ~self._highs[word]

@@ -41,8 +41,8 @@ def visible_text(markup: Column | str) -> Column:
     keeps its spacing. Scripts, comments, and elements that an attribute, an inline style or a plain
     style rule hides are left out. Navigation and footers are visible, so they stay.
 
-    Any string is a page: missing tags are implied, and a tag that is cut short is dropped. A null or
-    empty page has the empty text. A page without a title element has a null title.
+    Any string is a page: missing tags are implied, and a tag that is cut short is dropped. A null
+    or empty page has the empty text. A page without a title element has a null title.
     """
 
     def extract(pages: pa.Array) -> Columns:
@@ -215,7 +215,8 @@ def _aligned(rows: Sequence[Sequence[_Cell]]) -> Iterator[str]:
         lines, widths = [[] for _ in range(height)], [0] * height
         for cell in row:
             for number, text in enumerate(cell.lines):
-                padding = max(edges[cell.column] - widths[number], _COLUMN_GAP * (widths[number] > 0))
+                least = _COLUMN_GAP if widths[number] else 0
+                padding = max(edges[cell.column] - widths[number], least)
                 lines[number] += " " * padding, text
                 widths[number] += padding + _width(text)
         yield from map("".join, lines)

@@ -12,8 +12,9 @@ CELLS = frozenset("td th".split())
 ROW_GROUPS = frozenset("tbody tfoot thead".split())
 # Elements whose start tag ends an open paragraph.
 BLOCKS = HEADINGS | LISTS | frozenset(
-    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr li listing main nav p pre section summary table xmp""".split()
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr li listing main nav p pre section summary table
+    xmp""".split()
 )
 
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
@@ -80,7 +81,7 @@ class Page:
 
 def parse_page(markup: str) -> Page:
     """Build the tree of any string, in time proportional to its length."""
-    markup = markup.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")
+    markup = markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
     markup, builder, at = markup.replace("\0", ""), _TreeBuilder(), 0
     while match := _MARKUP.search(markup, at):
         builder.add_text(_unescaped(markup[at : match.start()]))

@@ -122,9 +122,9 @@ def train_language_model(
     spark, texts = docs.sparkSession, document_texts(docs).select("text")
     folder = str(SharedPath(spark, folder).make_folder()) if folder else scratch_folder(spark, "lm")
 
-    estimate = texts.agg(F.sum(F.octet_length("text") / _USUAL_TOKEN_BYTES + 1)).first()[0] or 0
-    shards = part_count(spark, math.ceil(estimate), shard_tokens)
-    frequent = frequent_prefixes(texts, lambda each: _grams(each, order)[0], order, estimate, shards)
+    size = texts.agg(F.sum(F.octet_length("text") / _USUAL_TOKEN_BYTES + 1)).first()[0] or 0
+    shards = part_count(spark, math.ceil(size), shard_tokens)
+    frequent = frequent_prefixes(texts, lambda each: _grams(each, order)[0], order, size, shards)
     model = LanguageModel(folder, order, shards, frequent)
 
     dealt = map_chunks(texts, functools.partial(_deal_counts, model), BLOCKS, LARGE_CHUNK_BYTES)
@@ -161,7 +161,7 @@ def train_language_model(
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per `doc_id`: `n_tokens`, the `n_known` of them that training saw, and two log10 probabilities.
+    """Per `doc_id`: `n_tokens`, the `n_known` that training saw, and two log10 probabilities.
 
     `base_score` is that of the unigram model alone and `score` that of the full model. A null or
     empty text is scored as its end token. Rows are documents as `one_row_per_id` describes.

@@ -56,8 +56,9 @@ def near_duplicate_groups(
     of about `block_shingles` shingles.
 
     Returns per `doc_id`: the size of its set `n_shingles`, the smallest id in its group
-    `component_id`, and whether it is the one `kept`. A text of fewer words is one shingle. A null or
-    blank text has an empty set and stays alone. Rows are documents as `one_row_per_id` describes.
+    `component_id`, and whether it is the one `kept`. A text of fewer words is one shingle. A null
+    or blank text has an empty set and stays alone. Rows are documents as `one_row_per_id`
+    describes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1")
@@ -186,7 +187,8 @@ def _confirmed_links(
         join_summary(pools, blocks, ["pool"])
         .join(texts, "doc_id")
         .withColumn("tile", F.explode(own_tiles))
-        .select("pool", "tile", "root", "text", (probe & (F.col("tile")[0] == own_row)).alias("probe"))
+        .withColumn("probe", probe & (F.col("tile")[0] == own_row))
+        .select("pool", "tile", "root", "text", "probe")
     )
     links = materialize(map_groups(dealt, ["pool", "tile"], verify, _LINKS))
     discard(pools)
@@ -203,7 +205,7 @@ def _verify(shingle_words: int, threshold: Fraction, tile: pa.RecordBatch) -> Co
 
 
 def _intersection_sizes(sets: ShingleSets, probes: np.ndarray) -> np.ndarray:
-    """How many shingles each probe shares with each other set, by products of incidence matrices."""
+    """How many shingles each probe shares with each other set, by multiplying incidences."""
     rows = sets.rows
     columns = index_in(sets.elements, sets.elements[probes[rows]])
     rows, columns = rows[columns >= 0], columns[columns >= 0]

@@ -7,7 +7,6 @@ context's range, which makes the whole level ascend. It is found by a successor
 """
 
 import dataclasses
-import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -17,6 +16,7 @@ import pyarrow as pa
 import pyarrow.fs
 
 from orderloom.llm.arrays import index_in, lists, offsets_of, tally
+from orderloom.sources.filesystem import arrow_location
 from orderloom.llm.elias_fano import EliasFano, PackedInts
 
 LABEL_MASK = 2**32 - 1
@@ -30,7 +30,7 @@ class Nodes(NamedTuple):
 
 
 def prefix_tree(grams: Sequence[np.ndarray]) -> tuple[list[Nodes], np.ndarray]:
-    """The trie of n-grams, given as a column of words and columns of labels, and each one's leaf."""
+    """The trie of n-grams, given as a column of words and columns of labels, and their leaves."""
     words, nodes = np.unique(grams[0], return_inverse=True)
     levels = [Nodes(np.zeros(len(words), np.int64), words)]
     for labels in grams[1:]:
@@ -127,7 +127,7 @@ def write_arrays(path: str, arrays: Sequence[np.ndarray]) -> int:
 
     The file appears whole or not at all, so a task that is run again just replaces it.
     """
-    system, name = _file_system(path)
+    system, name = arrow_location(path)
     words = lists(offsets_of([len(array) for array in arrays]), np.concatenate(arrays))
     batch, unfinished = pa.record_batch({"words": words}), f"{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished) as file, pa.ipc.new_file(file, batch.schema) as out:
@@ -138,13 +138,7 @@ def write_arrays(path: str, arrays: Sequence[np.ndarray]) -> int:
 
 def read_arrays(path: str) -> list[np.ndarray]:
     """The stored arrays: mapped into memory from a mounted file system, and fetched from others."""
-    system, name = _file_system(path)
+    system, name = arrow_location(path)
     mounted = isinstance(system, pyarrow.fs.LocalFileSystem)
     with pa.memory_map(name) if mounted else system.open_input_file(name) as file:
         return [array.values.to_numpy() for array in pa.ipc.open_file(file).get_batch(0)["words"]]
-
-
-def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
-    path = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:(//)?", "", path))
-    return pyarrow.fs.FileSystem.from_uri(path)

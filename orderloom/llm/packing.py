@@ -42,8 +42,8 @@ def token_pieces(
     """Each document's token ids, followed by `end_id`, in pieces that fit a sequence.
 
     Only a document above the capacity is cut: into full pieces, after a first that takes the rest.
-    Returns `doc_id`, `piece` from 0, the `start` in the document's ids, `length`, and `token_ids` as
-    little-endian unsigned 32-bit numbers. A null or empty text is one piece of one id. Rows are
+    Returns `doc_id`, `piece` from 0, the `start` in the document's ids, `length`, and `token_ids`
+    as little-endian unsigned 32-bit numbers. A null or empty text is one piece of one id. Rows are
     documents as `one_row_per_id` describes. The tokenizer file is read here and sent to the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -90,8 +90,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per `sequence_id` its `token_ids`, and the `doc_ids` and `offsets` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate(pieces["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return packed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["token_ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+        joined.alias("token_ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )
@@ -211,10 +212,10 @@ def _load_tokenizer(definition: str) -> tuple[Tokenizer, bool]:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return tokenizer, (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in settings["added_tokens"])
+        and not any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in added)
     )

@@ -59,7 +59,7 @@ def text_quality(text: Column | str, labeller: ChainCrf, min_content_share: floa
     - `n_words`, the code points in them `word_chars`, and `n_symbols` of `#*$%&|<>`.
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words in any three-word window that the text has more than once.
-    - `base_failed`: fewer than `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them repeat words.
+    - `base_failed`: under `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them repeat words.
     - `content`: the text without its boilerplate lines, and its `content_share` of the words.
     - `kept`: the base rules pass and the content share reaches `min_content_share`.
 
@@ -129,8 +129,8 @@ class _Layout:
         return places.searchsorted(self.lines.ends) - places.searchsorted(self.lines.starts)
 
 
-def _fit(texts: pa.Array, good: np.ndarray) -> ChainCrf:
-    layout = _Layout(texts)
+def _fit(texts: pa.Array, labels: pa.Array) -> ChainCrf:
+    layout, good = _Layout(texts), np.asarray(labels) > 0
     features, boilerplate = layout.features(), ~good[layout.lines.rows]
     # Labels never change within a training text. Short runs of lines are therefore spliced in a
     # random order, from which the field learns that neighbours agree usually, but not always.

@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the known shapes."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of known shapes."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", secret_spans("text", common_identifiers(docs)).alias("spans"))
 

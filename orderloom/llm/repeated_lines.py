@@ -11,7 +11,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import (
@@ -27,7 +27,7 @@ from orderloom.llm.arrays import (
     window_minima,
 )
 from orderloom.llm.corpus import document_texts
-from orderloom.llm.tasks import RANGES, Columns, map_chunks
+from orderloom.llm.tasks import RANGES, Columns, map_chunks, map_texts
 from orderloom.llm.tokens import split_words
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import discard, materialize
@@ -44,9 +44,20 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     the remaining `text`. A null text is empty, and a text of fewer lines is unchanged. Rows are
     documents as `one_row_per_id` describes.
     """
+    texts = document_texts(docs)
+    marked = texts.join(repeated_line_runs(texts, min_run, gram), "doc_id", "left")
+    return marked.select("doc_id", F.inline(F.array(without_line_runs("text", "runs"))))
+
+
+def without_line_runs(text: Column | str, runs: Column | str) -> Column:
+    """What `remove_repeated_lines` returns, as a struct, from a text and its `runs` or null."""
+    return map_texts(text, _cut, f"n_lines long, n_removed long, runs {RANGES}, text string", runs)
+
+
+def repeated_line_runs(texts: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
+    """Those of the `document_texts` that have later `runs`, as ascending and overlapping ranges."""
     if not 1 <= gram <= min_run:
         raise ValueError("A fingerprint must cover between one line and the shortest run")
-    texts = document_texts(docs)
     schema = "fingerprint long, doc_id long, start long, around array<long>"
     places = materialize(map_chunks(texts, functools.partial(_winnow, min_run, gram), schema))
     repeated = places.groupBy("fingerprint").count().where(F.col("count") > 1)
@@ -69,8 +80,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
         .agg(F.sort_array(F.collect_list(run)).alias("runs"))
     )
     discard(places)
-    schema = f"doc_id long, n_lines long, n_removed long, runs {RANGES}, text string"
-    return map_chunks(texts.join(later, "doc_id", "left"), _cut, schema)
+    # Lists of ranges grow with the corpus and are far larger in memory than on disk, so they must
+    # not be broadcast on the strength of their file size.
+    return later.hint("merge")
 
 
 def _winnow(min_run: int, gram: int, chunk: pa.RecordBatch) -> Columns:
@@ -86,10 +98,9 @@ def _winnow(min_run: int, gram: int, chunk: pa.RecordBatch) -> Columns:
     return grams[chosen[offsets[:-1]]], doc_ids, lines.positions[firsts], around
 
 
-def _cut(chunk: pa.RecordBatch) -> Columns:
-    lines = split_words(chunk["text"]).lines(trimmed=True)
-    rows, starts, ends = merged_ranges(*flat_ranges(chunk["runs"]))
-    offsets = offsets_of(np.bincount(rows, minlength=len(chunk)))
+def _cut(texts: pa.Array, runs: pa.ListArray) -> Columns:
+    lines = split_words(texts).lines(trimmed=True)
+    rows, starts, ends = merged_ranges(*flat_ranges(runs))
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
     remaining = lines.texts_without(lines.offsets[rows] + starts, lines.offsets[rows] + ends)
-    runs = range_lists(offsets, starts, ends)
-    return chunk["doc_id"], lines.counts, sums(ends - starts, offsets), runs, remaining
+    return lines.counts, sums(ends - starts, offsets), range_lists(offsets, starts, ends), remaining

@@ -34,7 +34,10 @@ _SENSITIVE = (
 # A candidate must begin with that, or within so many characters of it.
 _REACH = 40
 _CONTEXT_CHARS = 1000
-_CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/]{60,}+\r?\n)*[\w+/~-]{16,}+=*", re.ASCII)
+# A web token of three parts, or a long string that may continue earlier lines of Base64.
+_CANDIDATE = re.compile(
+    r"eyJ[\w-]++(?:\.[\w-]++){2}|(?:[A-Za-z0-9+/]{60,}+\r?\n)*[\w+/~-]{16,}+=*", re.ASCII
+)
 _IDENTIFIER = r"(?<![\w+/-])[a-z]{2,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,6}(?![\w+/-])"
 
 # Words that are common in identifiers near credentials.
@@ -43,14 +46,14 @@ _CODE_WORDS = """
     bucket cache callback certificate change check client config configuration connection content
     context controller cookie create credentials current database decode default delete development
     directory domain dummy enabled encode encryption endpoint environment error example exception
-    expiration expires factory field file format from generate get handler header here host identifier
-    identity index input insert instance interface internal invalid key length list load local
-    location login manager management message method middleware missing name new null number object
-    options parameter password path placeholder policy private production profile project property
-    provider public read redirect refresh region replace repository request required reset resource
-    response result sample scope secret security server service session set settings signature
-    signing storage store string system temporary test the timeout token type update user username
-    validate validation value variable verify version with your
+    expiration expires factory field file format from generate get handler header here host
+    identifier identity index input insert instance interface internal invalid key length list load
+    local location login manager management message method middleware missing name new null number
+    object options parameter password path placeholder policy private production profile project
+    property provider public read redirect refresh region replace repository request required reset
+    resource response result sample scope secret security server service session set settings
+    signature signing storage store string system temporary test the timeout token type update user
+    username validate validation value variable verify version with your
 """.split()
 _ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "01234567890"]
 _COMPRESSION_LEVEL = 15

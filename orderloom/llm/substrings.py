@@ -90,8 +90,8 @@ def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
         offsets = run_offsets(words.rows[starts], phrases[least])
         first, last = offsets[:-1], offsets[1:] - 1
         doc_ids = chunk["doc_id"].to_numpy()[words.rows[starts[first]]]
-        places = 1 + (least[first] != least[last])
-        return phrases[least[first]], places, doc_ids, words.positions[starts[first]], last - first + 1
+        places, positions = 1 + (least[first] != least[last]), words.positions[starts[first]]
+        return phrases[least[first]], places, doc_ids, positions, np.diff(offsets)
 
     def extract(chunk: pa.RecordBatch) -> Columns:
         words = split_words(chunk["text"])
@@ -178,7 +178,8 @@ def _deep_leaves(depths: Sequence[int], parts: int, blocks: pa.RecordBatch) -> C
 def _join_overlaps(window: int, blocks: pa.RecordBatch) -> Columns:
     doc_ids, positions = gather(blocks["block"], _PLACE_LAYOUT)
     order = np.lexsort((positions, doc_ids))
-    doc_ids, starts, ends = merged_ranges(doc_ids[order], positions[order], positions[order] + window)
+    starts = positions[order]
+    doc_ids, starts, ends = merged_ranges(doc_ids[order], starts, starts + window)
     offsets = run_offsets(doc_ids)
     return doc_ids[offsets[:-1]], range_lists(offsets, starts, ends)
 

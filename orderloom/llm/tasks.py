@@ -65,15 +65,23 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], Columns], fields: str) -> Column:
-    """A struct of `fields` for each text. The function sees valid UTF-8 and no nulls."""
+def map_texts(
+    text: Column | str, function: Callable[..., Columns], fields: str, *others: Column | str
+) -> Column:
+    """A struct of `fields` for each text, from `function(texts, *others)` on chunks of the rows.
+
+    The function's texts are valid UTF-8 and never null.
+    """
     output = _prepare(SparkSession.active(), fields)
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [_batch(function(texts[chunk]), output) for chunk in chunks(texts, CHUNK_BYTES)]
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = [
+            _batch(function(*(column[chunk] for column in columns)), output)
+            for chunk in chunks(columns[0], CHUNK_BYTES)
+        ]
         return pa.concat_batches(parts).to_struct_array()
 
-    return F.arrow_udf(run, fields)(readable(text))
+    return F.arrow_udf(run, fields)(readable(text), *others)
 
 
 def chunks(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:

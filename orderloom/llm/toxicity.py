@@ -3,9 +3,10 @@
 Words are runs of letters and digits in lower case. A word's features are the word itself and its
 first three to eight bytes, so that an insult is recognised in inflections that training never saw.
 
-The field learns from labelled words. Since people label whole documents, those labels are derived:
-a cue is a feature that occurs in toxic documents far more than chance allows, and a word is toxic
-if it has a cue and stands in a toxic document. The same word in a clean document is not.
+The field learns from labelled words. Where people have marked spans, those are the labels. Where
+they have judged whole documents, the labels are derived: a cue is a feature that occurs in toxic
+documents far more than chance allows, and a word is toxic if it has a cue and stands in a toxic
+document. The same word in a clean document is not.
 """
 
 import dataclasses
@@ -17,7 +18,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from orderloom.llm.arrays import chained, index_in, is_first, mix, range_lists, tally
+from orderloom.llm.arrays import (
+    chained,
+    flat_ranges,
+    index_in,
+    is_first,
+    mix,
+    range_lists,
+    ranges,
+    tally,
+)
 from orderloom.llm.corpus import fit_on_sample
 from orderloom.llm.crf import ChainCrf, minimise
 from orderloom.llm.tasks import CHUNK_BYTES, RANGES, Columns, chunks, map_texts
@@ -28,9 +38,9 @@ TOXIC_SCORE = 0.3
 
 _STEM_BYTES = range(3, 9)
 _CUE_PRECISION, _CUE_DOCUMENTS = 0.6, 3
-# So that one long text cannot make cues of its topic or language, it counts as so many uses at most.
+# A text counts as so many uses at most, so that a long one cannot make cues of its topic.
 _USES_PER_DOCUMENT = 3
-# The field is fitted on so many words on either side of each cue.
+# The field is fitted on so many words on either side of each suspect word.
 _CONTEXT_WORDS = 6
 _TAGGER_PENALTY, _SCORE_PENALTY = 0.3, 0.3
 
@@ -54,6 +64,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks by `doc_id` as toxic (1) or clean (0).
 
+    The `label` column may instead hold each text's toxic spans, in the form that `toxicity` gives.
     The sample is bounded as `fit_on_sample` describes. If it shows no cue, no word is ever tagged
     and all documents score alike, near the share of toxic ones. Without toxic ones they score 0.
     """
@@ -91,7 +102,11 @@ def _marginals(words: _Words, keys: np.ndarray, tagger: ChainCrf) -> np.ndarray:
     if not len(keys):
         return np.zeros(len(words.types))
     features = index_in(words.features.ravel(), keys).reshape(words.features.shape)
-    return tagger.marginals(tagger.scores(features)[words.types], words.tokens.positions == 0)
+    scores, opens = tagger.scores(features)[words.types], words.tokens.positions == 0
+    # A text begins and ends outside all spans, so a span at its edge is no cheaper than another.
+    (staying_out, entering), (leaving, _) = tagger.transitions
+    scores += opens * (entering - staying_out) + np.roll(opens, -1) * (leaving - staying_out)
+    return tagger.marginals(scores, opens)
 
 
 def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
@@ -119,12 +134,20 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> Columns:
     return scores, range_lists(spans.offsets, starts, ends)
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    keys, tagger = _fit_tagger(_read(texts), toxic)
+def _fit(texts: pa.Array, labels: pa.Array) -> ToxicityModel:
+    words = _read(texts)
+    if pa.types.is_list(labels.type):
+        toxic, marked = np.asarray(labels.value_lengths()) > 0, _in_spans(words.tokens, labels)
+    else:
+        toxic = np.asarray(labels) > 0
+        marked = _has_cue(words, toxic)[words.types] & toxic[words.tokens.rows]
+    keys, tagger = _fit_tagger(words, marked)
     if not toxic.any():
         return ToxicityModel(keys, tagger, np.array([-np.inf, 0, 0, 0]))
     parts = (_read(texts[chunk]) for chunk in chunks(texts, CHUNK_BYTES))
-    summaries = np.vstack([_summaries(each.tokens, _marginals(each, keys, tagger)) for each in parts])
+    summaries = np.vstack(
+        [_summaries(part.tokens, _marginals(part, keys, tagger)) for part in parts]
+    )
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         odds = summaries @ weights
@@ -133,18 +156,26 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(keys, tagger, minimise(loss, summaries.shape[1], _SCORE_PENALTY))
 
 
-def _fit_tagger(words: _Words, toxic: np.ndarray) -> tuple[np.ndarray, ChainCrf]:
-    rows, has_cue = words.tokens.rows, _has_cue(words, toxic)[words.types]
-    reach = np.arange(-_CONTEXT_WORDS, _CONTEXT_WORDS + 1)
-    chosen, _ = tally((np.flatnonzero(has_cue)[:, None] + reach).clip(0, len(rows) - 1).ravel())
+def _fit_tagger(words: _Words, marked: np.ndarray) -> tuple[np.ndarray, ChainCrf]:
+    """Fit the field around every use, toxic or not, of a word that is marked anywhere."""
+    rows, suspects = words.tokens.rows, tally(words.types[marked])[0]
+    uses = np.flatnonzero(index_in(words.types, suspects) >= 0)
+    around = uses[:, None] + np.arange(-_CONTEXT_WORDS, _CONTEXT_WORDS + 1)
+    chosen, _ = tally(around.clip(0, len(rows) - 1).ravel())
     opens = (np.diff(chosen, prepend=-2) > 1) | (np.diff(rows[chosen], prepend=-1) > 0)
 
-    features = words.features[words.types[chosen]]
-    keys, _ = tally(features[has_cue[chosen]].ravel())
-    keys = keys[keys != 0]
+    keys, _ = tally(words.features[suspects].ravel())
+    keys, features = keys[keys != 0], words.features[words.types[chosen]]
     numbers = index_in(features.ravel(), keys).reshape(features.shape)
-    labels = has_cue[chosen] & toxic[rows[chosen]]
-    return keys, ChainCrf.fit(numbers, len(keys), opens, labels, _TAGGER_PENALTY)
+    return keys, ChainCrf.fit(numbers, len(keys), opens, marked[chosen], _TAGGER_PENALTY)
+
+
+def _in_spans(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
+    """Whether each word begins within one of its text's spans."""
+    places = tokens.rows << 32 | tokens.code_points(tokens.rows, tokens.starts)
+    rows, *edges = flat_ranges(spans)
+    firsts, stops = (places.searchsorted(rows << 32 | edge) for edge in edges)
+    return np.bincount(ranges(firsts, stops - firsts), minlength=len(tokens)) > 0
 
 
 def _has_cue(words: _Words, toxic: np.ndarray) -> np.ndarray:

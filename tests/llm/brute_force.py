@@ -146,7 +146,8 @@ def quality_measures(text):
 
 
 def known_secrets(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
     searches = [
         ("assign", [match.span(2) for match in re.finditer(assignment, folded(text))], 8),
         ("access", [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "")], 16),

@@ -7,8 +7,8 @@ import pyarrow as pa
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for columns of their own.
-CLASHING = """row score count n_words n_removed n_lines kept part block words start end length offset
-    rank root node bucket runs passages window change verdict spans flag""".split()
+CLASHING = """row score count n_words n_removed n_lines kept part block words start end length
+    offset rank root node bucket runs passages window change verdict spans flag""".split()
 
 
 def prose(seed, words, vocabulary=5_000):

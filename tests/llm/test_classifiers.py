@@ -5,6 +5,7 @@ import pytest
 from orderloom.llm.corpus import fit_on_sample
 from orderloom.llm.quality import text_quality, train_line_labeller
 from orderloom.llm.queries import quality_verdicts, read_table, toxicity_scores
+from orderloom.llm.tasks import RANGES
 from orderloom.llm.toxicity import TOXIC_SCORE, toxicity, train_toxicity
 from tests.llm.brute_force import quality_measures, words_of
 from tests.llm.support import ODD_CORPUS, by_id, docs_of, prose, untidy_docs
@@ -29,7 +30,7 @@ def test_the_sample_is_bounded_and_independent_of_the_partitioning(spark):
 
     def sample(rows, documents, size):
         def listed(texts, flags):
-            return list(zip(texts.to_pylist(), flags.tolist()))
+            return list(zip(texts.to_pylist(), flags.to_pylist()))
 
         return fit_on_sample(rows, labels, "odd", listed, documents, size)
 
@@ -67,6 +68,21 @@ def test_spans_point_at_insults_and_odd_rows_are_clean(spark):
         assert 0 <= score <= 1 and (score >= TOXIC_SCORE) == (doc_id == 500)
 
 
+def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
+    texts, spans = {}, []
+    for seed in range(120):
+        middle = ["old", "rotten old turnip", "turnip"][seed % 3]
+        texts[seed] = f"é {prose(seed, 20)} {middle} {prose(-seed, 20)}"
+        start = texts[seed].index(middle)
+        spans.append((seed, [(start, start + len(middle))] if seed % 3 == 1 else []))
+    labels = spark.createDataFrame(spans, f"doc_id long, spans {RANGES}")
+    model = train_toxicity(docs_of(spark, texts), labels, "spans")
+
+    unseen = docs_of(spark, {1: "you rotten old turnip, you", 2: "an old man ate a turnip there"})
+    judged = unseen.select("doc_id", toxicity("text", model)["spans"].alias("spans"))
+    assert by_id(judged, "spans") == {1: ([(4, 21)],), 2: ([],)}
+
+
 def test_the_quality_report_has_exact_measures_and_agrees_with_held_out_labels(
     spark, sample_data, sample_texts
 ):

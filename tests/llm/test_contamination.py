@@ -40,7 +40,8 @@ def test_odd_items_and_odd_documents(spark, window, broadcast_limit):
     benchmark = spark.createDataFrame(items + items[:2], ITEMS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         overlap = benchmark_overlap(untidy_docs(spark, texts), benchmark, window)
-        assert by_id(overlap, "n_words", "n_hit", "item_ids") == benchmark_hits(texts, items, window)
+        found = by_id(overlap, "n_words", "n_hit", "item_ids")
+    assert found == benchmark_hits(texts, items, window)
 
 
 def test_a_twentieth_contaminates_and_no_python_runs(spark, monkeypatch):

@@ -16,7 +16,8 @@ def random_field(seed, length):
 @pytest.mark.parametrize("length", range(1, 12))
 def test_inference_equals_trying_every_labelling(length):
     field, features, opens = random_field(length, length)
-    scores, labellings = field.scores(features), np.array([*itertools.product([0, 1], repeat=length)])
+    scores = field.scores(features)
+    labellings = np.array([*itertools.product([0, 1], repeat=length)])
     steps = field.transitions[labellings[:, :-1], labellings[:, 1:]]
     chances = np.exp(labellings @ scores + steps @ ~opens[1:])
     chances /= chances.sum()

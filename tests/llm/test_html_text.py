@@ -14,7 +14,8 @@ LAYOUTS = {
     "<h1>Title</h1><p>one\n  two<p>th<b>ree</b> <i> four</i>": "Title\n\none two\n\nthree four",
     "<div>a</div><div><div>b</div></div>c<br>d<br><br>e": "a\nb\nc\nd\n\ne",
     "<p>a<div>b</div>c</p>d": "a\n\nb\nc\n\nd",
-    "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f": "- a\n  9. b\n     c\n  10. d\n- e\n\nf",
+    "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e": "- a\n  9. b\n     c\n  10. d\n- e",
+    "a<ul><li>b</ul>c": "a\n\n- b\n\nc",
     "<ol reversed><li>a<li>b<li value=7>c</ol>": "3. a\n2. b\n7. c",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     "a<blockquote><p>b<p>c</blockquote>": "a\n\n  b\n\n  c",
@@ -40,6 +41,7 @@ HIDDEN = [
     "<dialog>x</dialog><svg><title>x</title><style/></svg>",
     "<b hidden><p>x</b></p>",
 ]
+UNCLOSED = ["<div>x ", "<table><td>x ", "<ul><li>x ", "<b>x </i>", "x <!--", "x <a b='"]
 TAGS = "p div li ul ol td tr table tbody caption b a pre br h1 dd option span body".split()
 SOUP = st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")])
 
@@ -69,11 +71,7 @@ def test_tag_soup_loses_no_text(tags):
     assert sorted(map(int, found)) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize(
-    "piece",
-    ["<div>x ", "<table><td>x ", "<ul><li>x ", "<b>x </i>", "x <!--", "x <a b='", "x &#" + "9" * 5_000],
-    ids=lambda piece: piece[:12],
-)
+@pytest.mark.parametrize("piece", [*UNCLOSED, "x &#" + "9" * 5_000], ids=lambda piece: piece[:12])
 def test_hostile_pages_take_linear_time(piece):
     copies, began = 100_000 // len(piece), time.process_time()
     _, text = render_page(piece * copies)
@@ -101,4 +99,4 @@ def test_odd_rows(spark):
     assert render_page("") == (None, "")
     assert docs.limit(0).select(visible_text("text")).collect() == []
     broken = spark.sql("SELECT CAST(x'61ff' AS string) AS html")
-    assert broken.select(visible_text("html")["text"]).collect() == [("a�",)]
+    assert broken.select(visible_text("html")["text"]).collect() == [("a\ufffd",)]

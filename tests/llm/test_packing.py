@@ -83,7 +83,7 @@ def test_the_report_has_every_piece_in_nearly_full_sequences(spark, sample_data,
 def test_odd_rows_come_back_out_of_their_sequences(spark, name):
     tokenizer_file = os.path.join(os.path.dirname(default_tokenizer()), name)
     draw = np.random.default_rng(5)
-    parts = [" ", "  ", "\n", "\xa0", "　", "\x85", "a", "'s", "1", "—", "<|endoftext|>"]
+    parts = [" ", "  ", "\n", "\xa0", "\u3000", "\x85", "a", "'s", "1", "—", "<|endoftext|>"]
     texts = {100 + number: "".join(draw.choice(parts, 40)) for number in range(100)} | ODD_CORPUS
     packed = pack_pieces(token_pieces(untidy_docs(spark, texts), tokenizer_file, 64), 64)
 

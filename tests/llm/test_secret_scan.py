@@ -40,7 +40,8 @@ def test_the_report_equals_plain_regular_expressions(spark, sample_data, sample_
 
 def test_known_shapes_in_odd_rows(spark):
     draw = random.Random(1)
-    parts = ["ToKen", "api_key", "ſecret", "=", " : ", '"', "😀", "AKIA", "A1B2C3", "c0ffee" * 3, "\n"]
+    parts = ["ToKen", "api_key", "ſecret", "=", " : ", '"', "😀", "\n"]
+    parts += ["AKIA", "A1B2C3", "c0ffee" * 3]
     texts = {100 + number: "".join(draw.choices(parts, k=60)) for number in range(200)}
     docs = untidy_docs(spark, texts | ODD_CORPUS)
     rows = docs.select("text", secret_spans("text")).collect()
@@ -51,11 +52,9 @@ def test_known_shapes_in_odd_rows(spark):
     assert docs.limit(0).select(secret_spans("text")).collect() == []
 
 
-@pytest.mark.parametrize(
-    "alphabet",
-    [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"],
-)
-def test_random_keys_are_novel_and_names_are_not(alphabet):
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, "ABCDEF"])
+def test_random_keys_are_novel_and_names_are_not(letters):
+    alphabet = letters + string.digits
     meter, keys = NoveltyMeter(), [made_up_key(seed, 16 + seed, alphabet) for seed in range(50)]
     assert sum(meter.novelty(key, f"auth({key})") >= 0.7 for key in keys) >= 49
     assert [name for name in NAMES if meter.novelty(name, f"auth({name})") >= 0.7] == []
@@ -78,6 +77,7 @@ def test_novel_strings_count_only_in_a_sensitive_context(spark):
         f"é Authorization: Bearer {key} or key {key}": "é Authorization: Bearer # or key #",
         f"postgres://app:{key}@db/shop": "postgres://app:#@db/shop",
         f"use ghp_{key}.": "use #.",
+        f"got eyJ{key}.{made_up_key(9)}.{made_up_key(10)} back": "got # back",
         f"-----BEGIN MADE-UP KEY-----\n{body}\n": "-----BEGIN MADE-UP KEY-----\n#\n",
         f'token = "{digest}"': 'token = "#"',
         f"the picture {key}.png": f"the picture {key}.png",
