@@ -1,19 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)` and works on all that the one before it kept.
-All but the last return the columns of `docs`, extra ones included, whatever they are named. From the
-second stage on, rows are documents as `one_row_per_id` describes. A null or empty text passes every
-filter and is packed as one end token, and an empty table stays empty.
+All but the last return the columns of `docs`, extra ones included, whatever they are named. From
+the second stage on, rows are documents as `one_row_per_id` describes. A null or empty text passes
+every filter and is packed as one end token, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.contamination import benchmark_overlap
-from orderloom.llm.corpus import one_row_per_id
+from orderloom.llm.corpus import document_texts, one_row_per_id
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.llm.queries import packing_report, read_table, toxicity_model
-from orderloom.llm.repeated_lines import remove_repeated_lines
+from orderloom.llm.repeated_lines import repeated_line_runs, without_line_runs
 from orderloom.llm.toxicity import TOXIC_SCORE, toxicity
 from orderloom.sources.scratch import discard, materialize
 
@@ -28,15 +28,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     `n_chars` is brought up to date where the text changed.
     """
-    changes = remove_repeated_lines(docs).where(F.col("n_removed") > 0).alias("change")
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    updated = F.col("row").withField("text", F.col("change.text"))
+    cut = F.inline(F.array(without_line_runs("row.text", "runs")))
+    unchanged, updated = F.col("n_removed") == 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.length("change.text").cast(docs.schema["n_chars"].dataType)
-        updated = updated.withField("n_chars", length)
-    unchanged = F.col("n_removed").isNull()
+        updated = updated.withField("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
     return (
-        rows.join(changes, "doc_id", "left")
+        _rows(docs)
+        .join(repeated_line_runs(document_texts(docs)), "doc_id", "left")
+        .select("row", cut)
         .where(unchanged | (F.col("n_removed") < F.col("n_lines")))
         .select(F.when(unchanged, F.col("row")).otherwise(updated).alias("row"))
         .select("row.*")
@@ -78,6 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each document's columns wrapped in `row`, where no name can clash with an operator's."""
+    return one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(materialize(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    ids = materialize(dropped.select("doc_id"))
+    return _rows(docs).join(ids, "doc_id", "left_anti").select("row.*")
