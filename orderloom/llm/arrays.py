@@ -109,7 +109,7 @@ def range_lists(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa
 
 def flat_ranges(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of every range in such a column. A null list has no ranges."""
-    starts, ends = (field.to_numpy() for field in column.flatten().flatten())
+    starts, ends = (column.flatten().field(name).to_numpy() for name in ("start", "end"))
     lengths = column.value_lengths().fill_null(0).to_numpy()
     return np.repeat(np.arange(len(column)), lengths), starts, ends
 
