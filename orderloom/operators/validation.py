@@ -5,7 +5,8 @@ column passes through. A checked row holds the typed cells and `reasons`: all co
 the order of the rules, separated by commas. A row without reasons is accepted.
 """
 
-from collections.abc import Callable, Sequence
+import functools
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
     **dict.fromkeys(MONEY_COLUMNS, parse_money),
 }
 PARSED_COLUMNS = tuple(_PARSERS)
+# The columns whose parsers fit into one generated method.
+_STAGES = (("order_date",), INTEGER_COLUMNS, *((name,) for name in MONEY_COLUMNS))
 
 # Cells are judged in this order, after the shape of the row and before the duplicate rule.
 _RULE_ORDER = (*TEXT_COLUMNS, *PARSED_COLUMNS)
@@ -59,9 +62,7 @@ def check_rows_singly(raw: DataFrame) -> DataFrame:
     """As `check_rows`, but only with the rules that need no other row, so without a shuffle."""
     malformed = F.when(F.col("has_extra_cells"), MALFORMED_ROW)
     reasons = join_reasons(malformed, *_cell_codes().values())
-    # Exploding one element changes no row. It keeps Spark from pushing a later filter on the
-    # reasons below the parsers, which would then run several times for every cell.
-    judged = _parsed(trim_cells(raw)).withColumn("reasons", F.explode(F.array(reasons)))
+    judged = _staged(_parsed(trim_cells(raw)), {"reasons": reasons})
     return judged.withColumns(_storable_numbers()).drop("has_extra_cells")
 
 
@@ -122,7 +123,8 @@ def is_unusable(column_name: Column, text: Column, number: Column) -> Column:
 def cell_violations(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell of these columns that breaks its rule, with `reason` and `bad_value`."""
     others = [name for name in raw.columns if name not in (*ORDER_COLUMNS, "has_extra_cells")]
-    parsed = _parsed(trim_cells(raw, columns).withColumn("_text", F.struct(*columns)), columns)
+    trimmed = trim_cells(raw.select(*others, *columns), columns)
+    parsed = _parsed(trimmed.withColumn("_text", F.struct(*columns)), columns)
     verdicts = [
         F.struct(_cell_codes()[name].alias("reason"), F.col("_text")[name].alias("bad_value"))
         for name in columns
@@ -148,8 +150,18 @@ def rows_with_repeated_id(raw: DataFrame) -> DataFrame:
 
 def _parsed(trimmed: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
     numbers = {name: ascii_digits(F.col(name)) for name in columns if name in _NUMBER_COLUMNS}
-    parsers = {name: _parsed_cell(name) for name in columns if name in _PARSERS}
-    return trimmed.withColumns(numbers).withColumns(parsers)
+    stages = [{name: _parsed_cell(name) for name in group if name in columns} for group in _STAGES]
+    return functools.reduce(_staged, filter(None, [numbers, *stages]), trimmed)
+
+
+def _staged(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` as a step that Spark neither merges with its neighbours nor filters below.
+
+    Spark then generates a method of its own for the step. All parsers together would make one that
+    is too long for the JVM to compile, and a filter pushed into them would repeat their work.
+    """
+    fields = {name: F.col(name) for name in rows.columns} | dict(columns)
+    return rows.select(F.inline(F.array(F.struct(*(fields[name].alias(name) for name in fields)))))
 
 
 @built_once
