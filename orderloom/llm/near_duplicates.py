@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import index_in, lists, offsets_of
@@ -174,20 +174,18 @@ def _confirmed_links(
     blocks = pools.groupBy("pool").agg(
         F.ceil(F.sum(F.when(probe, weight))).alias("rows"), F.ceil(F.sum(weight)).alias("columns")
     )
-    own_row = F.pmod(F.xxhash64("doc_id"), "rows")
-    own_column = F.pmod(F.xxhash64("doc_id", "pool"), "columns")
-
-    def tiles(count: str, tile: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
-
-    as_member = tiles("rows", lambda row: F.array(row, own_column))
-    as_probe = tiles("columns", lambda column: F.array(own_row, column))
-    own_tiles = F.when(probe, F.array_union(as_member, as_probe)).otherwise(as_member)
+    # The tiles form a grid, numbered row by row. A member lies in every tile of its column, and a
+    # probe probes in every tile of its row.
+    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
+    first = F.pmod(F.xxhash64("doc_id"), rows) * columns
+    last = first + columns - 1
+    column = F.sequence(F.pmod(F.xxhash64("doc_id", "pool"), columns), rows * columns - 1, columns)
+    tiles = F.when(probe, F.array_union(column, F.sequence(first, last))).otherwise(column)
     dealt = (
         join_summary(pools, blocks, ["pool"])
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("probe", probe & tile.between(first, last))
         .join(texts, "doc_id")
-        .withColumn("tile", F.explode(own_tiles))
-        .withColumn("probe", probe & (F.col("tile")[0] == own_row))
         .select("pool", "tile", "root", "text", "probe")
     )
     links = materialize(map_groups(dealt, ["pool", "tile"], verify, _LINKS))
