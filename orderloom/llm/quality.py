@@ -108,7 +108,7 @@ class _Layout:
         words, letters = self.line_words, self.letters
         by_word = (
             self.repeated_words,
-            self._hashes == np.roll(self._hashes, 1) + (self.words.positions == 0),
+            (self._hashes == np.roll(self._hashes, 1)) & (self.words.positions > 0),
             self.words.ends - self.words.starts <= 3,
         )
         last_bytes = self.words.leading_bytes(self.words.ends[self.line_offsets[1:] - 1] - 1, 1)

@@ -110,6 +110,7 @@ def packing_report(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    # The pattern matches all white space but a lone space, which needs no replacing.
     kept_words = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
