@@ -82,14 +82,14 @@ def read_dimension(model: Snapshot, dimension: str) -> DataFrame:
 
 def member_totals(model: Snapshot) -> DataFrame:
     """Every member of every dimension with the orders, revenue and margin of its sales."""
-    references = (
+    keys = (
         F.struct(F.lit(dimension).alias("dimension"), F.col(key).alias("member_key"))
         for dimension, key in DIMENSION_KEYS.items()
     )
     money = ("revenue", "margin")
     totals = (
         SALES.read(model)
-        .select(F.inline(F.array(*references)), *money)
+        .select(F.inline(F.array(*keys)), *money)
         .groupBy("dimension", "member_key")
         .agg(F.count("*").alias("orders"), *(sum_money(name).alias(name) for name in money))
     )

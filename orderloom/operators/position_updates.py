@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import stock_gap
 from orderloom.operators.inventory import STOCK_COLUMNS, inventory_position, latest_order
+from orderloom.operators.joins import narrowed
 from orderloom.schemas import PAIR
 from orderloom.sources.scratch import materialize
 
@@ -31,7 +32,8 @@ def corrected_positions(positions: DataFrame, changes: DataFrame, orders: DataFr
     latest order away, and nothing as late takes its place, can any older order decide. Just those
     pairs are worked out afresh from `orders`, the table after the changes.
     """
-    stored = positions.join(changes, list(PAIR), "left_semi").select(
+    nearby = narrowed(positions, changes, "store_id")
+    stored = nearby.join(changes, list(PAIR), "left_semi").select(
         *PAIR, F.struct("order_date", "order_id", *_READING).alias("stored"), "recent_units"
     )
     is_overtaken = F.col("stored").isNull() | (_recency("added") >= _recency("stored"))
