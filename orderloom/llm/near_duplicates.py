@@ -1,14 +1,17 @@
 """Groups of near-duplicate documents: SuperMinHash, banding, verification and union-find.
 
 Documents with equal shingle sets are first reduced to one. The rest meet in buckets, one per band
-of their signatures. Any two members of a bucket end up either compared on their full sets or
-connected through others, yet no list of all pairs is ever made:
-
-1. Each member is compared with its bucket's most central member. That settles a crowd of near
-   copies with one comparison each.
-2. Where a bucket still spans several groups, the members outside its largest group are compared
-   with all members. A large bucket is cut into tiles for this, each a task of bounded size, and a
-   tile reports only a spanning forest of the links that it finds.
+of their signatures. Each bucket elects its most central member, and the buckets of one centre form
+a pool. Any two members of a pool end up either compared on their full sets or connected through
+others, yet no list of all pairs is ever made:
+
+1. Each member is compared with the centre. That settles a crowd of near copies with one comparison
+   each.
+2. Where a pool still spans several groups, the members outside its largest group are compared with
+   all members.
+
+A large pool is cut into tiles, each a task of bounded size, and a tile reports only a spanning
+forest of the links that it finds.
 """
 
 import functools
@@ -74,14 +77,17 @@ def near_duplicate_groups(
     )
     distinct = signed.join(copies.where("doc_id != node"), "doc_id", "left_anti")
     members = materialize(_shared_buckets(distinct))
-    candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    pools = materialize(_pools(members))
+    discard(signed, members)
+    candidates = materialize(texts.join(pools.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     verify = functools.partial(_verify, shingle_words, Fraction(threshold).limit_denominator(10**6))
     confirmed = functools.partial(_confirmed_links, candidates, verify, block_shingles)
-    roots = _components(confirmed(_around_centres(members)))
-    further = confirmed(_unsettled_buckets(members, roots))
-    roots = _components(further.union(roots))
-    discard(signed, members, candidates)
+    unlinked = {"root": F.col("doc_id"), "probe": F.col("doc_id") == F.col("pool")}
+    roots = _components(confirmed(pools.withColumns(unlinked)))
+    unsettled = materialize(_unsettled(pools, roots))
+    roots = _components(confirmed(unsettled).union(roots))
+    discard(pools, unsettled, candidates)
 
     component = F.coalesce("root", "node")
     return join_summary(copies, roots, ["node"], "left").select(
@@ -121,45 +127,31 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return join_summary(members, shared, ["bucket"])
 
 
-def _around_centres(members: DataFrame) -> DataFrame:
-    """One pool per centre, which is the member of a bucket that has the most bucket mates."""
+def _pools(members: DataFrame) -> DataFrame:
+    """The members of each `pool`. A bucket's centre is its member with the most bucket mates."""
     mates = members.groupBy("doc_id").agg(F.sum(F.col("count") - 1).alias("mates"))
     centre = F.max_by("doc_id", F.struct("mates", "doc_id"))
     centres = members.join(mates, "doc_id").groupBy("bucket").agg(centre.alias("pool"))
-    return (
-        join_summary(members, centres, ["bucket"])
-        .select("pool", "doc_id", "n_shingles")
-        .distinct()
-        .withColumns({"root": F.col("doc_id"), "probe": F.col("doc_id") == F.col("pool")})
-    )
-
-
-def _unsettled_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """One pool per bucket that spans several groups. Buckets with the same members count once."""
-    members = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id")
-    )
-    pools = (
-        members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("groups"),
-            F.max_by("root", F.struct("size", "root")).alias("largest"),
-            F.bit_xor("roster").alias("roster"),
-        )
-        .where(F.col("groups") > 1)
-        .groupBy("largest", "roster")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    # Of two members, one was the centre, so they have been compared.
-    return join_summary(members.where(F.col("count") > 2), pools, ["bucket"]).select(
-        F.col("bucket").alias("pool"),
-        "doc_id",
-        "n_shingles",
-        "root",
-        (F.col("root") != F.col("largest")).alias("probe"),
+    pooled = join_summary(members, centres, ["bucket"])
+    return pooled.select("pool", "doc_id", "n_shingles").distinct()
+
+
+def _unsettled(pools: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pools that span several groups, with all members outside the largest as probes."""
+    members = pools.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.withColumn("root", F.coalesce("root", "doc_id"))
+    # In a pool of two, the member has already been compared with the centre.
+    is_open = (F.count("*") > 1) & (F.sum("count") > 2)
+    largest = F.max_by("root", F.struct("count", "root"))
+    divided = (
+        members.groupBy("pool", "root")
+        .count()
+        .groupBy("pool")
+        .agg(F.when(is_open, largest).alias("largest"))
+        .dropna()
     )
+    is_probe = F.col("root") != F.col("largest")
+    return join_summary(members, divided, ["pool"]).withColumn("probe", is_probe)
 
 
 def _confirmed_links(
@@ -169,7 +161,6 @@ def _confirmed_links(
     pools: DataFrame,
 ) -> DataFrame:
     """Compare each pool's probes with all its members, and link the roots of those that match."""
-    pools = materialize(pools)
     probe, weight = F.col("probe"), F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / block_shingles
     blocks = pools.groupBy("pool").agg(
         F.ceil(F.sum(F.when(probe, weight))).alias("rows"), F.ceil(F.sum(weight)).alias("columns")
@@ -188,9 +179,7 @@ def _confirmed_links(
         .join(texts, "doc_id")
         .select("pool", "tile", "root", "text", "probe")
     )
-    links = materialize(map_groups(dealt, ["pool", "tile"], verify, _LINKS))
-    discard(pools)
-    return links
+    return materialize(map_groups(dealt, ["pool", "tile"], verify, _LINKS))
 
 
 def _verify(shingle_words: int, threshold: Fraction, tile: pa.RecordBatch) -> Columns:
