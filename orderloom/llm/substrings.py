@@ -156,8 +156,9 @@ def _deal_suffixes(
     doc_ids = chunk["doc_id"].to_numpy()[words.rows[starts]]
     positions = chunk["start"].to_numpy()[words.rows[starts]] + words.positions[starts]
     # No prefix can split a window that is frequent as a whole. It is known to be a deep node, so
-    # its leaves are scattered, and each counts for two wherever it lands.
+    # its leaves are scattered without their edges, and each counts for two wherever it lands.
     keys, _, whole = frequent.route(edges)
+    edges = [edge * ~whole for edge in edges]
     keys[whole] = mix(mix(doc_ids[whole].view(np.uint64)) + positions[whole].view(np.uint64))
     return deal(keys % groups, [doc_ids, positions, 1 + whole, *edges], _suffix_layout(depths))
 
