@@ -6,9 +6,6 @@ Each piece then finds its place from its rank among the pieces of its length.
 """
 
 import bisect
-import functools
-import itertools
-import json
 from collections import defaultdict
 from collections.abc import Mapping
 from pathlib import Path
@@ -18,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import lists, offsets_of, ranges
+from orderloom.llm.arrays import offsets_of, ranges
 from orderloom.llm.corpus import document_texts
 from orderloom.llm.tasks import LARGE_CHUNK_BYTES, Columns, map_chunks
-from orderloom.llm.tokens import bytes_of, strings_at
+from orderloom.llm.token_ids import load_encoder
+from orderloom.llm.tokens import strings_at
 from orderloom.operators.ordering import numbered
 from orderloom.sources.scratch import materialize
 
@@ -31,9 +28,6 @@ CAPACITY = 2048
 
 # The more text a chunk has, the smaller the share of its words that are distinct.
 _CHUNK_BYTES = 4 * LARGE_CHUNK_BYTES
-_FRAGMENTS_PER_CALL = 2048
-# Bytes with which no white space character begins in UTF-8.
-_SOLID = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 def token_pieces(
@@ -49,7 +43,7 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = _token_ids(chunk["text"], definition)
+        ids, offsets = load_encoder(definition).encode(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         rows, pieces = np.repeat(np.arange(len(chunk)), counts), ranges(0, counts)
@@ -179,43 +173,3 @@ class _Packer:
         if sequences and gap:
             bisect.insort(self._gaps, gap)
             self._by_gap[gap].append(sequences)
-
-
-def _token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all the texts, and the offsets at which each text's ids lie.
-
-    Where the tokenizer never merges across the space before a word, the texts are cut there and
-    each distinct fragment is encoded only once.
-    """
-    tokenizer, splits_at_spaces = _load_tokenizer(definition)
-    data, text_offsets = bytes_of(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    if splits_at_spaces and len(data):
-        cuts[:-2] = (data[:-1] == ord(" ")) & _SOLID[data[1:]]
-    cuts[text_offsets] = True
-    cuts = np.flatnonzero(cuts)
-    fragments, firsts = strings_at(data, cuts).dictionary_encode(), cuts.searchsorted(text_offsets)
-
-    sizes, ids = [], [np.zeros(0, "<u4")]
-    for start in range(0, len(fragments.dictionary), _FRAGMENTS_PER_CALL):
-        some = fragments.dictionary[start : start + _FRAGMENTS_PER_CALL].to_pylist()
-        encoded = [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        sizes += map(len, encoded)
-        ids.append(np.fromiter(itertools.chain.from_iterable(encoded), "<u4"))
-    spelled = lists(offsets_of(sizes), np.concatenate(ids)).take(fragments.indices)
-    return spelled.values.to_numpy(), spelled.offsets.to_numpy()[firsts].astype(np.int64)
-
-
-@functools.lru_cache(maxsize=1)
-def _load_tokenizer(definition: str) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether it always starts a new token at the space before a word."""
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    return tokenizer, (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in added)
-    )

@@ -1,8 +1,11 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +13,7 @@ from tokenizers import Tokenizer
 
 from orderloom.llm.packing import assemble_sequences, pack_pieces, plan_packing, token_pieces
 from orderloom.llm.queries import default_tokenizer, packed_pieces
+from orderloom.llm.token_ids import ByteLevelEncoder, Encoder, load_encoder
 from tests.llm.support import ODD_CORPUS, docs_of, untidy_docs
 
 
@@ -61,6 +65,16 @@ def test_planning_on_the_histogram_equals_packing_one_by_one(lengths):
     assert fills_of(places) == pack_one_by_one(lengths, 18)
 
 
+def test_encoding_fragments_equals_encoding_whole_texts():
+    draw, definition = random.Random(5), Path(default_tokenizer()).read_text(encoding="utf-8")
+    parts = [*" \n\t\r\x1c\x85\xa0\u3000as'1—.,é<", "  ", "\n\n", "the", "...", "<|endoftext|>"]
+    texts = pa.array("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000))
+    fast, plain = load_encoder(definition), Encoder(Tokenizer.from_str(definition))
+    assert isinstance(fast, ByteLevelEncoder)
+    for chunk in (texts, pa.array(["", ""]), pa.array(["a"])):
+        assert all(map(np.array_equal, fast.encode(chunk), plain.encode(chunk)))
+
+
 def test_the_plan_does_not_grow_with_the_corpus():
     counts = np.random.default_rng(4).integers(1, 10**10, 2048).tolist()
     assert len(plan_packing(dict(enumerate(counts, start=1)), 2048)) < 10 * 2048
@@ -82,17 +96,14 @@ def test_the_report_has_every_piece_in_nearly_full_sequences(spark, sample_data,
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_odd_rows_come_back_out_of_their_sequences(spark, name):
     tokenizer_file = os.path.join(os.path.dirname(default_tokenizer()), name)
-    draw = np.random.default_rng(5)
-    parts = [" ", "  ", "\n", "\xa0", "\u3000", "\x85", "a", "'s", "1", "—", "<|endoftext|>"]
-    texts = {100 + number: "".join(draw.choice(parts, 40)) for number in range(100)} | ODD_CORPUS
-    packed = pack_pieces(token_pieces(untidy_docs(spark, texts), tokenizer_file, 64), 64)
+    packed = pack_pieces(token_pieces(untidy_docs(spark, ODD_CORPUS), tokenizer_file, 64), 64)
 
     found = []
     for _, ids, doc_ids, offsets in assemble_sequences(packed).collect():
         assert len(ids) <= 4 * 64
         ends = [*offsets[1:], len(ids) // 4]
         found += [(doc_id, ids[4 * a : 4 * b]) for doc_id, a, b in zip(doc_ids, offsets, ends)]
-    pieces = plain_pieces(texts, tokenizer_file, 64)
+    pieces = plain_pieces(ODD_CORPUS, tokenizer_file, 64)
     assert sorted(found) == sorted((doc_id, ids) for (doc_id, _), (_, _, ids) in pieces.items())
 
 
