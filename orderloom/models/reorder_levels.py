@@ -4,7 +4,7 @@ import datetime
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import is_low_stock, sum_or_zero
@@ -13,13 +13,12 @@ from orderloom.operators.stock_history import daily_readings, pair_timeline
 from orderloom.schemas import PAIR
 from orderloom.sources.scratch import materialize
 
-# The candidates for the mean delay in days, and for the chance that a delivery shows.
-_DELAYS = np.geomspace(1, 120, 121)[1:]
-_SHOWING_CHANCES = np.linspace(0.5, 0.999, 51)
-# Without evidence a store's delay is the chain's, and that is a week. These are the standard
-# deviations of the logarithms by which each is expected to differ.
+# The candidates for a mean delay in days, about 7% apart.
+_DELAYS = np.geomspace(1, 730, 101)[1:]
+# Without evidence a pair's delay is its store's, a store's is the chain's, and that is a week.
+# These are the standard deviations of the logarithms by which each is expected to differ.
 _DEFAULT_DELAY_DAYS = 7.0
-_STORE_SPREAD, _CHAIN_SPREAD = 0.35, 1.0
+_PAIR_SPREAD, _STORE_SPREAD, _CHAIN_SPREAD = 0.7, 0.35, 1.0
 # A new pair's sales are spread over at least this many days, so one early sale is not a rate.
 _LEAST_DAYS = 56
 
@@ -30,19 +29,31 @@ def reorder_level_advice(
     """For each pair, the level at which stock outlasts the wait with the chance `service_level`.
 
     Demand is the mean and variance of the pair's daily units in the `history_days` up to the report
-    date, idle days included. The wait is learned per store from all its low readings in that time.
-    Each one tells whether a delivery came before the next reading, though not when. The advice is
-    the expected demand during the wait plus a safety stock for the variation of both, taking waits
-    as memoryless.
+    date, idle days included. The wait is learned from every low reading in that time: each tells
+    whether a delivery came before the next reading, however far off, though not when. The advice
+    is the expected demand during the wait plus a safety stock for the variation of both, taking
+    waits as memoryless.
     """
     pairs = materialize(_pair_history(orders, report_date, history_days))
-    delays = _store_delays(pairs.select("store_id", F.inline_outer("waits")))
+    # Equal waits are counted, so a store's list has at most two entries per day of history.
+    waits = pairs.select("store_id", F.inline_outer("waits"))
+    listed = F.collect_list(F.when(F.col("n") > 0, F.struct("days", "rose", "n"))).alias("waits")
+
+    def pooled(*by: str) -> DataFrame:
+        counted = waits.groupBy(*by, "days", "rose").agg(F.sum("n").alias("n"))
+        return counted.groupBy(*by).agg(listed)
+
+    (usual,) = pooled().select(_likeliest_delay(F.lit(_DEFAULT_DELAY_DAYS), _CHAIN_SPREAD)).first()
+    store_delay = _likeliest_delay(F.lit(usual), _STORE_SPREAD).alias("store_delay")
+    stores = pooled("store_id").select("store_id", store_delay)
+    in_stores = join_summary(pairs, stores, ["store_id"])
+    own_delay = _likeliest_delay(F.col("store_delay"), _PAIR_SPREAD)
 
     demand, delay = F.col("daily_demand"), F.col("replenishment_days")
     deviation = F.sqrt(delay * F.col("demand_variance") + (demand * delay) ** 2)
     safety_stock = NormalDist().inv_cdf(service_level) * deviation
     advised = F.greatest(F.ceil(demand * delay + safety_stock), F.lit(0))
-    return join_summary(pairs, delays, ["store_id"]).select(
+    return in_stores.withColumn("replenishment_days", own_delay).select(
         *PAIR,
         demand,
         delay,
@@ -69,7 +80,7 @@ def _pair_history(orders: DataFrame, report_date: datetime.date, history_days: i
 
     watched = recent & is_low_stock() & F.col("days_to_next").isNotNull()
     rose = F.col("next_stock") > F.col("inventory_on_hand")
-    wait = F.struct(F.col("days_to_next").alias("days"), rose.alias("rose"))
+    wait = F.struct(F.col("days_to_next").alias("days"), rose.alias("rose"), F.lit(1).alias("n"))
     return readings.groupBy(*PAIR).agg(
         F.max_by("reorder_level", "order_date").alias("reorder_level"),
         demand.alias("daily_demand"),
@@ -78,28 +89,17 @@ def _pair_history(orders: DataFrame, report_date: datetime.date, history_days: i
     )
 
 
-def _store_delays(waits: DataFrame) -> DataFrame:
-    """Each store's likeliest mean delay as `replenishment_days`, given its interval-censored waits.
+def _likeliest_delay(usual: Column, spread: float) -> Column:
+    """The mean delay that best explains a row's interval-censored `waits`, leaning on the usual."""
 
-    After a long gap a delivery may have been sold again, so stock need not have risen. The chance
-    that it `shows` is fitted for the whole chain, and keeps such gaps from passing for long waits.
-    """
-    delay, shows = F.col("delay"), F.col("shows")
-    rise = shows * (1 - (1 - 1 / delay) ** F.col("days"))
-    fit = sum_or_zero(F.col("count") * F.log(F.when(F.col("rose"), rise).otherwise(1 - rise)))
-
-    def fits(by: list[str], chances: list[float], usual: float, spread: float) -> DataFrame:
-        return (
-            waits.groupBy(*by, "days", "rose")
-            .count()
-            .withColumn("shows", F.explode(F.lit(chances)))
-            .withColumn("delay", F.explode(F.lit(_DELAYS)))
-            .groupBy(*by, "delay", "shows")
-            .agg((fit - (F.log(delay / usual) / spread) ** 2 / 2).alias("fit"))
-        )
-
-    likeliest = F.max(F.struct("fit", "delay", "shows"))
-    chain = fits([], _SHOWING_CHANCES.tolist(), _DEFAULT_DELAY_DAYS, _CHAIN_SPREAD)
-    _, usual, chance = chain.agg(likeliest).first()[0] or (0, _DEFAULT_DELAY_DAYS, 1.0)
-    stores = fits(["store_id"], [chance], usual, _STORE_SPREAD).groupBy("store_id")
-    return stores.agg(likeliest["delay"].alias("replenishment_days"))
+    def fit(delay: Column) -> Column:
+        def add(total: Column, wait: Column) -> Column:
+            none_came = wait["days"] * F.log1p(-1 / delay)
+            seen = F.when(wait["rose"], F.log1p(-F.exp(none_came))).otherwise(none_came)
+            return total + wait["n"] * seen
+
+        prior = -((F.log(delay / usual) / spread) ** 2) / 2
+        return F.struct(F.aggregate("waits", prior, add).alias("fit"), delay.alias("delay"))
+
+    fits = F.transform(F.lit(_DELAYS), fit)
+    return F.when(F.size("waits") > 0, F.array_max(fits)["delay"]).otherwise(usual)
