@@ -41,7 +41,7 @@ from orderloom.sources.scratch import discard, materialize
 _LINKS = "node long, neighbour long"
 _LINKS_PER_TASK = 2_000_000
 # A document counts as at least so many shingles, which bounds the rows of a tile as well.
-_LEAST_WEIGHT = 250
+_LEAST_WEIGHT = 1000
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -79,7 +79,9 @@ def near_duplicate_groups(
     members = materialize(_shared_buckets(distinct))
     pools = materialize(_pools(members))
     discard(signed, members)
-    candidates = materialize(texts.join(pools.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Candidates grow with the corpus, so neither their ids nor their texts are ever broadcast.
+    ids = pools.select("doc_id").distinct().hint("merge")
+    candidates = materialize(texts.join(ids, "doc_id", "left_semi"))
 
     verify = functools.partial(_verify, shingle_words, Fraction(threshold).limit_denominator(10**6))
     confirmed = functools.partial(_confirmed_links, candidates, verify, block_shingles)
@@ -176,7 +178,7 @@ def _confirmed_links(
         join_summary(pools, blocks, ["pool"])
         .withColumn("tile", F.explode(tiles))
         .withColumn("probe", probe & tile.between(first, last))
-        .join(texts, "doc_id")
+        .join(texts.hint("merge"), "doc_id")
         .select("pool", "tile", "root", "text", "probe")
     )
     return materialize(map_groups(dealt, ["pool", "tile"], verify, _LINKS))
