@@ -13,7 +13,9 @@ from orderloom.llm.corpus import document_texts
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import discard, materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests listed characters in a bit set but ranges one by one, so the separators are listed.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SHINGLE_WORDS = 3
 # A document is probed in overlapping segments, so that no row repeats a long text per word.
