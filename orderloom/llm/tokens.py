@@ -70,7 +70,7 @@ class Tokens:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token's bytes, taken eight at a time."""
         sizes = self.ends - self.starts
-        hashes = mix(self.leading_bytes(self.starts, sizes) - sizes.view(np.uint64) * GOLDEN_GAMMA)
+        hashes = mix(self.leading_bytes(self.starts, sizes) + sizes.view(np.uint64) * GOLDEN_GAMMA)
         long = np.flatnonzero(sizes > 8)
         more = (sizes[long] - 1) // 8
         token, skipped = np.repeat(long, more), 8 * ranges(1, more)
