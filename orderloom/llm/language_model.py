@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import chained, index_in, offsets_of, ranges, run_offsets
+from orderloom.llm.arrays import chained, index_in, mix, offsets_of, ranges, run_offsets
 from orderloom.llm.corpus import document_texts
 from orderloom.llm.ngram_trie import (
     LABEL_MASK,
@@ -59,6 +59,7 @@ from orderloom.sources.scratch import discard, freeing_shuffles, materialize, sc
 
 # Node values are multiples of this many powers of ten, which takes about eleven bits each.
 QUANTUM = 1 / 256
+TASK_TOKENS = 1_000_000
 
 _ADDED_COUNT = 0.5
 _USUAL_TOKEN_BYTES = 6
@@ -68,6 +69,7 @@ _BOUNDARY, _ABSENT = 1, 0
 _NODE_LAYOUT = (np.uint8, np.int64, np.uint64, np.int64, np.bool_)
 _QUESTION_LAYOUT = (np.int64, np.uint64, np.int64, np.int64)
 _ANSWER_LAYOUT = (np.int64, np.int64, np.int64)
+_SHARE_LAYOUT = (np.int64, np.int64, np.int64, np.float64, np.int64)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -104,12 +106,18 @@ class LanguageModel:
     def gram_layout(self) -> Layout:
         return (np.uint64, *[np.uint32] * (self.order - 1))
 
+    @functools.cached_property
+    def head_figures(self) -> np.ndarray:
+        """Counts and codes, in a column per frequent prefix and a last one of zeros for none."""
+        head = NgramTrie.open(self.shard_path(self.head))
+        return np.pad(head.look_up(list(self.frequent.symbols.T)), [(0, 0), (0, 1)])
+
     def shard_path(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard}.arrow"
 
 
 def train_language_model(
-    docs: DataFrame, folder: str | None = None, order: int = 3, shard_tokens: int = 1_000_000
+    docs: DataFrame, folder: str | None = None, order: int = 3, shard_tokens: int = TASK_TOKENS
 ) -> LanguageModel:
     """Count every n-gram of the documents, smooth the counts and write the trie.
 
@@ -122,8 +130,8 @@ def train_language_model(
     spark, texts = docs.sparkSession, document_texts(docs).select("text")
     folder = str(SharedPath(spark, folder).make_folder()) if folder else scratch_folder(spark, "lm")
 
-    size = texts.agg(F.sum(F.octet_length("text") / _USUAL_TOKEN_BYTES + 1)).first()[0] or 0
-    shards = part_count(spark, math.ceil(size), shard_tokens)
+    size = _estimated_tokens(texts)
+    shards = part_count(spark, size, shard_tokens)
     frequent = frequent_prefixes(texts, lambda each: _grams(each, order)[0], order, size, shards)
     model = LanguageModel(folder, order, shards, frequent)
 
@@ -170,16 +178,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     dealt = map_chunks(texts, functools.partial(_deal_lookups, model), BLOCKS, LARGE_CHUNK_BYTES)
     # Any task can open any shard, so Spark may split a shard that gets many lookups.
     by_shard = dealt.hint("rebalance", "part").sortWithinPartitions("part")
+    parts = part_count(docs.sparkSession, _estimated_tokens(texts), TASK_TOKENS)
+    looking_up = functools.partial(_look_up, model, parts)
+    shares = map_chunks(by_shard, looking_up, BLOCKS, LARGE_CHUNK_BYTES, "block")
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, codes long"
-    shares = map_chunks(
-        by_shard, functools.partial(_look_up, model), schema, LARGE_CHUNK_BYTES, "block"
-    )
-    base_score = F.sum("log_counts") - F.sum("n_tokens") * math.log10(model.unigram_mass)
-    return shares.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.sum("codes") * QUANTUM).alias("score"),
+    totals = map_groups(shares, ["part"], _add_shares, schema)
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.unigram_mass)
+    score = base_score + F.col("codes") * QUANTUM
+    return totals.select(
+        "doc_id", "n_tokens", "n_known", base_score.alias("base_score"), score.alias("score")
     )
 
 
@@ -193,6 +200,11 @@ class _Counted(NamedTuple):
     owned: np.ndarray
 
 
+def _estimated_tokens(texts: DataFrame) -> int:
+    (tokens,) = texts.agg(F.sum(F.octet_length("text") / _USUAL_TOKEN_BYTES + 1)).first()
+    return math.ceil(tokens or 0)
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram at each text's opening boundary and at each word, and their number per text."""
     words = split_words(texts, fold_ascii=True)
@@ -327,20 +339,28 @@ def _deal_lookups(model: LanguageModel, chunk: pa.RecordBatch) -> Columns:
     return deal(shards, [*grams, doc_ids], (*model.gram_layout, np.int64))
 
 
-def _look_up(model: LanguageModel, blocks: pa.RecordBatch) -> Columns:
-    """What the n-grams in the blocks add to the figures of their documents."""
-    head = NgramTrie.open(model.shard_path(model.head)).look_up(list(model.frequent.symbols.T))
-    # The last column serves n-grams without a frequent prefix.
-    head = np.pad(np.stack(head), [(0, 0), (0, 1)])
+def _look_up(model: LanguageModel, parts: int, blocks: pa.RecordBatch) -> Columns:
+    """What the n-grams in the blocks add to the figures of their documents, dealt by document."""
     shards, found = blocks["part"].to_numpy(), []
     offsets = run_offsets(shards)
     for first, stop in zip(offsets, offsets[1:]):
         *grams, doc_ids = gather(blocks["block"][first:stop], (*model.gram_layout, np.int64))
         own = NgramTrie.open(model.shard_path(shards[first])).look_up(grams)
-        found.append((doc_ids, *(head[:, model.frequent.route(grams).longest] + own)))
+        from_head = model.head_figures[:, model.frequent.route(grams).longest]
+        found.append((doc_ids, *(from_head + own)))
 
     doc_ids, counts, codes = map(np.concatenate, zip(*found))
+    log_counts = np.log10(counts + _ADDED_COUNT)
+    shares = _by_document(doc_ids, np.ones(len(counts)), counts > 0, log_counts, codes)
+    return deal(mix(shares[0].view(np.uint64)) % parts, shares, _SHARE_LAYOUT)
+
+
+def _add_shares(blocks: pa.RecordBatch) -> Columns:
+    return _by_document(*gather(blocks["block"], _SHARE_LAYOUT))
+
+
+def _by_document(doc_ids: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+    """The distinct ids, and each one's sum of every figure."""
     documents = pa.array(doc_ids).dictionary_encode()
-    total = functools.partial(np.bincount, documents.indices.to_numpy().astype(np.int64))
-    log_counts = total(np.log10(counts + _ADDED_COUNT))
-    return documents.dictionary, total(), total(counts > 0), log_counts, total(codes)
+    rows = documents.indices.to_numpy().astype(np.int64)
+    return [documents.dictionary.to_numpy(), *(np.bincount(rows, each) for each in figures)]
