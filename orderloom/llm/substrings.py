@@ -72,7 +72,9 @@ def remove_repeated_passages(
     passages = materialize(_repeated_passages(stretches, window, group_suffixes))
     discard(stretches)
     schema = f"doc_id long, n_words long, n_removed long, passages {RANGES}, text string"
-    return map_chunks(texts.join(passages, "doc_id", "left"), _cut, schema)
+    # Lists of ranges grow with the corpus and are far larger in memory than on disk, so they must
+    # not be broadcast on the strength of their file size.
+    return map_chunks(texts.join(passages.hint("merge"), "doc_id", "left"), _cut, schema)
 
 
 def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -111,7 +113,8 @@ def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
     discard(phrases)
     schema = "doc_id long, start int, windows int, text string"
-    stretches = materialize(map_chunks(texts.join(doubtful, "doc_id"), extract, schema))
+    in_doubt = texts.join(doubtful.hint("merge"), "doc_id")
+    stretches = materialize(map_chunks(in_doubt, extract, schema))
     discard(doubtful)
     return stretches
 
