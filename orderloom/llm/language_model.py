@@ -178,7 +178,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     dealt = map_chunks(texts, functools.partial(_deal_lookups, model), BLOCKS, LARGE_CHUNK_BYTES)
     # Any task can open any shard, so Spark may split a shard that gets many lookups.
     by_shard = dealt.hint("rebalance", "part").sortWithinPartitions("part")
-    parts = part_count(docs.sparkSession, _estimated_tokens(texts), TASK_TOKENS)
+    # Each of those tasks sends a block to every part, so there are only as many as memory needs.
+    parts = _estimated_tokens(texts) // TASK_TOKENS + 1
     looking_up = functools.partial(_look_up, model, parts)
     shares = map_chunks(by_shard, looking_up, BLOCKS, LARGE_CHUNK_BYTES, "block")
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, codes long"
