@@ -26,9 +26,6 @@ from orderloom.sources.scratch import materialize
 
 CAPACITY = 2048
 
-# The more text a chunk has, the smaller the share of its words that are distinct.
-_CHUNK_BYTES = 4 * LARGE_CHUNK_BYTES
-
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0
@@ -40,10 +37,13 @@ def token_pieces(
     as little-endian unsigned 32-bit numbers. A null or empty text is one piece of one id. Rows are
     documents as `one_row_per_id` describes. The tokenizer file is read here and sent to the tasks.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition, encoder = Path(tokenizer_file).read_text(encoding="utf-8"), None
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = load_encoder(definition).encode(chunk["text"])
+        # Each task has its own copy of this function, and keeps one encoder for all its chunks.
+        nonlocal encoder
+        encoder = encoder or load_encoder(definition)
+        ids, offsets = encoder.encode(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         rows, pieces = np.repeat(np.arange(len(chunk)), counts), ranges(0, counts)
@@ -53,7 +53,7 @@ def token_pieces(
         return chunk["doc_id"].take(rows), pieces, ends - lengths, lengths, packed
 
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
-    return map_chunks(document_texts(docs), cut, schema, _CHUNK_BYTES)
+    return map_chunks(document_texts(docs), cut, schema, LARGE_CHUNK_BYTES // 2)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

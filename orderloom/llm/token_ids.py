@@ -1,11 +1,13 @@
-"""The ids that a tokenizer gives to a chunk of texts, with each distinct word encoded only once."""
+"""The ids that a tokenizer gives to chunks of texts, with each distinct word encoded only once."""
 
+import copy
 import functools
 import json
 import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,6 +15,8 @@ from orderloom.llm.arrays import lists, offsets_of
 from orderloom.llm.tokens import bytes_of, strings_at
 
 _FRAGMENTS_PER_CALL = 64
+# An encoder starts afresh when the fragments that it remembers take this much memory.
+_REMEMBERED_BYTES = 2**25
 # The bytes with which a white space character may begin in UTF-8.
 _SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -40,7 +44,7 @@ class ByteLevelEncoder(Encoder):
     """The same ids several times faster, for a tokenizer that splits by the byte-level pattern.
 
     That pattern joins a word to the one space before it, but to no line feed or punctuation. The
-    texts are cut at such places, and only the distinct fragments go through the tokenizer.
+    texts are cut at such places, and only fragments not seen before go through the tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -51,6 +55,8 @@ class ByteLevelEncoder(Encoder):
         self._token_bytes[list(added)] = [len(each.content.encode()) for each in added.values()]
         others = _SPACE_STARTS + bytes(each.content.encode()[0] for each in added.values())
         self._starts_word = np.array([byte not in others for byte in range(256)])
+        self._known = pa.array([], pa.string())
+        self._spellings = pa.array([], pa.list_(pa.uint32()))
 
     @staticmethod
     def suits(settings: dict) -> bool:
@@ -73,15 +79,23 @@ class ByteLevelEncoder(Encoder):
         data, text_offsets = bytes_of(texts)
         cuts = self._cuts(data, text_offsets)
         fragments = strings_at(data, cuts).dictionary_encode()
-        distinct, step = fragments.dictionary.to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL
-        starts = range(0, len(distinct) + 1, step)
-        ids = np.concatenate([self._ids(distinct[at : at + step].tolist()) for at in starts])
-        # The tokens spell the fragments byte for byte, which tells where each fragment's ids begin.
-        offsets = offsets_of(self._token_bytes[ids]).searchsorted(bytes_of(fragments.dictionary)[1])
-        spelled = lists(offsets, ids).take(fragments.indices)
+        self._learn(fragments.dictionary)
+        places = pc.index_in(fragments.dictionary, value_set=self._known)
+        spelled = self._spellings.take(places.take(fragments.indices))
         firsts = spelled.offsets.to_numpy()[cuts.searchsorted(text_offsets)]
         return spelled.values.to_numpy(), firsts.astype(np.int64)
 
+    def _learn(self, fragments: pa.Array) -> None:
+        if self._known.nbytes + self._spellings.nbytes > _REMEMBERED_BYTES:
+            self._known, self._spellings = self._known[:0], self._spellings[:0]
+        new = fragments.filter(pc.invert(pc.is_in(fragments, value_set=self._known)))
+        batches = np.array_split(np.asarray(new), len(new) // _FRAGMENTS_PER_CALL + 1)
+        ids = np.concatenate([self._ids(batch.tolist()) for batch in batches])
+        # The tokens spell the fragments byte for byte, which tells where each fragment's ids begin.
+        offsets = offsets_of(self._token_bytes[ids]).searchsorted(bytes_of(new)[1])
+        self._known = pa.concat_arrays([self._known, new])
+        self._spellings = pa.concat_arrays([self._spellings, lists(offsets, ids)])
+
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         cuts, inner = np.zeros(len(data) + 1, bool), data[1:-1]
         cuts[text_offsets] = True
@@ -93,9 +107,13 @@ class ByteLevelEncoder(Encoder):
         return np.flatnonzero(cuts)
 
 
-@functools.lru_cache(maxsize=1)
 def load_encoder(definition: str) -> Encoder:
-    """The fastest encoder for the content of a tokenizer file."""
+    """A new encoder of the fastest kind that suits the content of a tokenizer file."""
+    return copy.copy(_unused_encoder(definition))
+
+
+@functools.lru_cache(maxsize=1)
+def _unused_encoder(definition: str) -> Encoder:
     # A task has one core, on which the library's own threads would only get in each other's way.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     kind = ByteLevelEncoder if ByteLevelEncoder.suits(json.loads(definition)) else Encoder

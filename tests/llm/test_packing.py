@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from orderloom.llm import token_ids
 from orderloom.llm.packing import assemble_sequences, pack_pieces, plan_packing, token_pieces
 from orderloom.llm.queries import default_tokenizer, packed_pieces
 from orderloom.llm.token_ids import ByteLevelEncoder, Encoder, load_encoder
@@ -65,13 +66,14 @@ def test_planning_on_the_histogram_equals_packing_one_by_one(lengths):
     assert fills_of(places) == pack_one_by_one(lengths, 18)
 
 
-def test_encoding_fragments_equals_encoding_whole_texts():
+def test_encoding_fragments_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 400_000)
     draw, definition = random.Random(5), Path(default_tokenizer()).read_text(encoding="utf-8")
     parts = [*" \n\t\r\x1c\x85\xa0\u3000as'1—.,é<", "  ", "\n\n", "the", "...", "<|endoftext|>"]
     texts = pa.array("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000))
     fast, plain = load_encoder(definition), Encoder(Tokenizer.from_str(definition))
     assert isinstance(fast, ByteLevelEncoder)
-    for chunk in (texts, pa.array(["", ""]), pa.array(["a"])):
+    for chunk in (texts[:900], texts, texts[5:50], pa.array(["", ""]), pa.array(["a"])):
         assert all(map(np.array_equal, fast.encode(chunk), plain.encode(chunk)))
 
 
