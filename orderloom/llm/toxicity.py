@@ -18,16 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from orderloom.llm.arrays import (
-    chained,
-    flat_ranges,
-    index_in,
-    is_first,
-    mix,
-    range_lists,
-    ranges,
-    tally,
-)
+from orderloom.llm.arrays import flat_ranges, index_in, mix, range_lists, ranges, tally
 from orderloom.llm.corpus import fit_on_sample
 from orderloom.llm.crf import ChainCrf, minimise
 from orderloom.llm.tasks import CHUNK_BYTES, RANGES, Columns, chunks, map_texts
@@ -98,6 +89,26 @@ def _read(texts: pa.Array) -> _Words:
     return _Words(tokens, types, np.column_stack([encoded.dictionary.to_numpy(), *stems]))
 
 
+class _Sample(NamedTuple):
+    """As `_Words`, but of each word's place only its text is kept, in eight bytes all told."""
+
+    rows: np.ndarray
+    types: np.ndarray
+    features: np.ndarray
+
+
+def _read_sample(texts: pa.Array) -> _Sample:
+    parts, known = [], 0
+    for chunk in [slice(0), *chunks(texts, CHUNK_BYTES)]:
+        words = _read(texts[chunk])
+        parts.append((words.tokens.counts, words.types + known, words.features))
+        known += len(words.features)
+    counts, types, features = map(np.concatenate, zip(*parts))
+    _, firsts, merged = np.unique(features[:, 0], return_index=True, return_inverse=True)
+    rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    return _Sample(rows, merged.astype(np.int32)[types], features[firsts])
+
+
 def _marginals(words: _Words, keys: np.ndarray, tagger: ChainCrf) -> np.ndarray:
     if not len(keys):
         return np.zeros(len(words.types))
@@ -135,13 +146,14 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> Columns:
 
 
 def _fit(texts: pa.Array, labels: pa.Array) -> ToxicityModel:
-    words = _read(texts)
+    sample = _read_sample(texts)
     if pa.types.is_list(labels.type):
-        toxic, marked = np.asarray(labels.value_lengths()) > 0, _in_spans(words.tokens, labels)
+        toxic = np.asarray(labels.value_lengths()) > 0
+        marked = _in_spans(split_words(pc.utf8_lower(texts), ALPHANUMERIC), labels)
     else:
         toxic = np.asarray(labels) > 0
-        marked = _has_cue(words, toxic)[words.types] & toxic[words.tokens.rows]
-    keys, tagger = _fit_tagger(words, marked)
+        marked = _has_cue(sample, toxic)[sample.types] & toxic[sample.rows]
+    keys, tagger = _fit_tagger(sample, marked)
     if not toxic.any():
         return ToxicityModel(keys, tagger, np.array([-np.inf, 0, 0, 0]))
     parts = (_read(texts[chunk]) for chunk in chunks(texts, CHUNK_BYTES))
@@ -156,9 +168,9 @@ def _fit(texts: pa.Array, labels: pa.Array) -> ToxicityModel:
     return ToxicityModel(keys, tagger, minimise(loss, summaries.shape[1], _SCORE_PENALTY))
 
 
-def _fit_tagger(words: _Words, marked: np.ndarray) -> tuple[np.ndarray, ChainCrf]:
+def _fit_tagger(words: _Sample, marked: np.ndarray) -> tuple[np.ndarray, ChainCrf]:
     """Fit the field around every use, toxic or not, of a word that is marked anywhere."""
-    rows, suspects = words.tokens.rows, tally(words.types[marked])[0]
+    rows, suspects = words.rows, tally(words.types[marked])[0]
     uses = np.flatnonzero(index_in(words.types, suspects) >= 0)
     around = uses[:, None] + np.arange(-_CONTEXT_WORDS, _CONTEXT_WORDS + 1)
     chosen, _ = tally(around.clip(0, len(rows) - 1).ravel())
@@ -178,12 +190,17 @@ def _in_spans(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
     return np.bincount(ranges(firsts, stops - firsts), minlength=len(tokens)) > 0
 
 
-def _has_cue(words: _Words, toxic: np.ndarray) -> np.ndarray:
+def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+def _has_cue(words: _Sample, toxic: np.ndarray) -> np.ndarray:
     """Per row of features, whether one of them is significantly tied to toxic documents."""
     # A word counts only between neighbours that are new to it, so copies of a text add nothing.
-    new_pair = is_first(chained(words.types, np.roll(words.types, -1).astype(np.uint64)))
-    counted = np.flatnonzero(new_pair & np.roll(new_pair, 1))
-    uses, _ = tally(words.tokens.rows[counted] << 32 | words.types[counted])
+    new_pair = np.zeros(len(words.types), bool)
+    new_pair[np.unique(_pairs(words.types, np.roll(words.types, -1)), return_index=True)[1]] = True
+    counted = new_pair & np.roll(new_pair, 1)
+    uses = tally(_pairs(words.rows[counted], words.types[counted]))[0]
     rows, types = uses >> 32, uses & 0xFFFFFFFF
     in_toxic = toxic[rows]
     usual = (in_toxic.sum() + 1) / (len(uses) + 2)
@@ -193,7 +210,7 @@ def _has_cue(words: _Words, toxic: np.ndarray) -> np.ndarray:
         keys, numbers = np.unique(column, return_inverse=True)
         count = functools.partial(np.bincount, minlength=len(keys))
         hits, misses = count(numbers[types[in_toxic]]), count(numbers[types[~in_toxic]])
-        documents = count(tally(rows[in_toxic] << 32 | numbers[types[in_toxic]])[0] & 0xFFFFFFFF)
+        documents = count(tally(_pairs(rows[in_toxic], numbers[types[in_toxic]]))[0] & 0xFFFFFFFF)
         hits = np.minimum(hits, _USES_PER_DOCUMENT * documents)
         share = (hits + 0.1 * usual) / (hits + misses + 0.1)
         evidence = hits * np.log(share / usual) + misses * np.log((1 - share) / (1 - usual))
