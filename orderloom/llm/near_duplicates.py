@@ -7,8 +7,9 @@ others, yet no list of all pairs is ever made:
 
 1. Each member is compared with the centre. That settles a crowd of near copies with one comparison
    each.
-2. Where a pool still spans several groups, the members outside its largest group are compared with
-   all members.
+2. In a large pool that still spans several groups, the shingles that a member shares with nobody
+   bound its similarity. That settles a crowd of different texts on one template without comparing.
+3. What is left of such a pool's members outside its largest group is compared with all members.
 
 A large pool is cut into tiles, each a task of bounded size, and a tile reports only a spanning
 forest of the links that it finds.
@@ -21,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import index_in, lists, offsets_of
@@ -83,13 +84,17 @@ def near_duplicate_groups(
     ids = pools.select("doc_id").distinct().hint("merge")
     candidates = materialize(texts.join(ids, "doc_id", "left_semi"))
 
-    verify = functools.partial(_verify, shingle_words, Fraction(threshold).limit_denominator(10**6))
+    least = Fraction(threshold).limit_denominator(10**6)
+    verify = functools.partial(_verify, shingle_words, least)
     confirmed = functools.partial(_confirmed_links, candidates, verify, block_shingles)
     unlinked = {"root": F.col("doc_id"), "probe": F.col("doc_id") == F.col("pool")}
     roots = _components(confirmed(pools.withColumns(unlinked)))
     unsettled = materialize(_unsettled(pools, roots))
-    roots = _components(confirmed(unsettled).union(roots))
-    discard(pools, unsettled, candidates)
+    crowded = _crowded_texts(candidates, unsettled, block_shingles // _LEAST_WEIGHT)
+    private = materialize(_private_shingles(crowded, shingle_words))
+    reachable = materialize(_within_reach(unsettled, private, least))
+    roots = _components(confirmed(reachable).union(roots))
+    discard(pools, unsettled, private, reachable, candidates)
 
     component = F.coalesce("root", "node")
     return join_summary(copies, roots, ["node"], "left").select(
@@ -156,6 +161,52 @@ def _unsettled(pools: DataFrame, roots: DataFrame) -> DataFrame:
     return join_summary(members, divided, ["pool"]).withColumn("probe", is_probe)
 
 
+def _crowded_texts(texts: DataFrame, pools: DataFrame, members: int) -> DataFrame:
+    """The texts in pools of more than so many members. Smaller pools are cheaper to compare."""
+    crowds = pools.groupBy("pool").count().where(F.col("count") > members)
+    ids = join_summary(pools, crowds, ["pool"], "left_semi").select("doc_id").distinct()
+    return texts.join(ids.hint("merge"), "doc_id", "left_semi")
+
+
+def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per `doc_id` that has any, the number of `private` shingles, which no other text holds."""
+
+    def holders(chunk: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(chunk["text"], shingle_words)
+        shingles, firsts, counts = np.unique(sets.elements, return_index=True, return_counts=True)
+        return shingles, chunk["doc_id"].take(sets.rows[firsts]), counts
+
+    return (
+        map_chunks(texts, holders, "shingle long, doc_id long, holders long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.max("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+
+
+def _within_reach(pools: DataFrame, private: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pools without the members and probes that cannot add a link.
+
+    Private shingles lie in every union and in no intersection. The end of a link that has fewer of
+    them would also reach the threshold with a partner that had just as many; it is an anchor. Every
+    missing link thus has both an anchor and a probe, and the rarer kind does a pool's probing.
+    """
+    size, own = F.col("n_shingles"), F.zeroifnull("private")
+
+    def reaches(union: Column) -> Column:
+        return (size - own) * threshold.denominator >= union * threshold.numerator
+
+    members = pools.join(private, "doc_id", "left").where(reaches(size))
+    members = members.withColumn("anchor", reaches(size + own))
+    anchors, probes = F.count_if("anchor"), F.count_if("probe")
+    by_anchors = F.when(F.least(anchors, probes) > 0, anchors < probes)
+    choices = members.groupBy("pool").agg(by_anchors.alias("by_anchors")).dropna()
+    is_probe = F.when(F.col("by_anchors"), F.col("anchor")).otherwise(F.col("probe"))
+    return join_summary(members, choices, ["pool"]).withColumn("probe", is_probe)
+
+
 def _confirmed_links(
     texts: DataFrame,
     verify: Callable[[pa.RecordBatch], Columns],

@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from orderloom.llm import near_duplicates as grouping
 from orderloom.llm.arrays import mix, offsets_of
 from orderloom.llm.near_duplicates import near_duplicate_groups, union_find
 from orderloom.llm.queries import near_duplicates
@@ -75,5 +77,23 @@ def test_a_crowd_around_the_threshold_a_chain_and_odd_rows(spark):
     assert_grouped_like(groups, texts, 80)
 
 
+def test_a_crowd_on_one_template_is_settled_without_comparing_all_its_pairs(spark, monkeypatch):
+    template, comparisons, map_groups = prose("template", 200), [], grouping.map_groups
+
+    def counting(rows, keys, *arguments):
+        if "tile" in keys:
+            pairs = (F.count_if("probe") * F.count("*")).alias("pairs")
+            comparisons.extend(tile.pairs for tile in rows.groupBy(*keys).agg(pairs).collect())
+        return map_groups(rows, keys, *arguments)
+
+    # Any two have a similarity of 0.77, but for a pair with one ending and three with short ones.
+    texts = {number: f"{template} {prose(number, 30)}" for number in range(600)}
+    texts |= {1000: texts[7] + " more"}
+    texts |= {1000 + size: f"{template} {prose(1000 + size, size)}" for size in (22, 24, 27)}
+    monkeypatch.setattr(grouping, "map_groups", counting)
+    assert_grouped_like(near_duplicate_groups(docs_of(spark, texts)), texts, 80)
+    assert sum(comparisons) < 60 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(docs_of(spark, {})).collect() == []
