@@ -52,6 +52,7 @@ class IngestRun:
     tables: Snapshot
     log: DataFrame
     accepted: DataFrame
+    accepted_ids: DataFrame
     orders_before: DataFrame
 
     def totals(self) -> DataFrame:
@@ -75,7 +76,9 @@ class IngestRun:
 
         Unlike the run itself, this reads all stored orders, once.
         """
-        totals = totals_after_loads(self.orders_before, self.accepted, _loads(self.log)).select(
+        loads = _loads(self.log)
+        after = totals_after_loads(self.orders_before, self.accepted, self.accepted_ids, loads)
+        totals = after.select(
             F.col("load_id").alias("file_id"),
             F.col("revenue").alias("gross_revenue"),
             F.col("margin").alias("gross_margin"),
@@ -110,9 +113,9 @@ def write_scanned(
     log = draft.append(LOAD_LOG, _file_log(checked).select(commit_no, "*"))
     write_rejects(draft, rejected_rows(records), _loads(log))
     on_written(REJECTS.name)
-    write_orders(draft, accepted, derived, stream_id)
+    accepted_ids = write_orders(draft, accepted, derived, stream_id)
     on_written(ORDERS.name)
-    return IngestRun(draft, log, accepted, orders_before)
+    return IngestRun(draft, log, accepted, accepted_ids, orders_before)
 
 
 def load_files(

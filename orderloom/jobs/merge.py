@@ -29,23 +29,27 @@ def write_orders(
     updates: DataFrame,
     derived: Sequence[DerivedTable] = (),
     stream_id: str | None = None,
-) -> None:
+) -> DataFrame:
     """Upsert each order's last update, and correct the `derived` tables to match.
 
     Updates replace whatever is stored, so an old file sent again undoes later corrections. Within
     one stream, though, rows can arrive out of order: with a `stream_id`, an update is dropped if
     that stream has ever stored the order from the same or a later load, whoever wrote it since.
+
+    Returns the distinct order ids of the updates, as read back.
     """
     current = [table for table in derived if table.is_current(draft)]
     before = read_orders(draft) if current else None
 
-    incoming = latest_updates(updates)
-    if stream_id is not None:
-        incoming, seen = materialize(incoming), stream_loads(stream_id)
+    if stream_id is None:
+        latest = added = ORDERS.replace(draft, latest_updates(updates))
+    else:
+        latest = incoming = materialize(latest_updates(updates))
+        seen = stream_loads(stream_id)
         if seen.name in draft:
-            incoming = materialize(not_overtaken(incoming, seen.rows_on_file(draft)))
+            incoming = materialize(not_overtaken(latest, seen.rows_on_file(draft)))
         seen.replace(draft, incoming)
-    added = ORDERS.replace(draft, incoming)
+        added = ORDERS.replace(draft, incoming)
 
     if current:
         replaced = narrowed(before, added, "order_id").join(added, "order_id", "left_semi")
@@ -55,6 +59,7 @@ def write_orders(
             table.correct(draft, added, removed)
         else:
             table.build(draft)
+    return latest.select("order_id")
 
 
 def stream_loads(stream_id: str) -> KeyedTable:

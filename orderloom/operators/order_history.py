@@ -61,16 +61,16 @@ def revenue_change() -> Column:
 
 
 def totals_after_loads(
-    orders: DataFrame, delivered: DataFrame, loads: DataFrame | None = None
+    orders: DataFrame, delivered: DataFrame, touched: DataFrame, loads: DataFrame | None = None
 ) -> DataFrame:
     """The `TOTALS` of the whole order table as it stands after each load.
 
     No load is replayed. Each delivered state, which needs the `MEASURED_COLUMNS`, adds itself and
     takes back the state before it, and these changes are accumulated on top of the stored totals.
+    `touched` has their distinct order ids, read from files so that Spark knows how many they are.
     `loads` can name further loads that change nothing.
     """
     # One scan gives a state for each order that a load touches, and one for all others together.
-    touched = materialize(delivered.select("order_id").distinct())
     stored = (
         orders.join(touched.withColumn("hit", F.lit(True)), "order_id", "left")
         .groupBy(F.when(F.col("hit"), F.col("order_id")).alias("order_id"))
@@ -85,7 +85,7 @@ def totals_after_loads(
 
     # The stored states have no load id, so their totals sort first and open the running sums.
     ledger = materialize(add_up(changes, ["load_id"]))
-    discard(touched, states)
+    discard(states)
     balances = running_sums(ledger, {f"{name}_after": F.col(name) for name in TOTALS}, ["load_id"])
     return balances.where(is_update()).select(
         "load_id", *(F.col(f"{name}_after").alias(name) for name in TOTALS)
@@ -95,7 +95,10 @@ def totals_after_loads(
 def kpi_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The company KPIs as they stood after each load."""
     delivered = delivered_states(updates, MEASURED_COLUMNS)
-    return totals_after_loads(orders, delivered).select("load_id", *kpi_columns())
+    touched = materialize(delivered.select("order_id").distinct())
+    totals = totals_after_loads(orders, delivered, touched)
+    discard(delivered, touched)
+    return totals.select("load_id", *kpi_columns())
 
 
 def order_change_log(orders: DataFrame, updates: DataFrame) -> DataFrame:
