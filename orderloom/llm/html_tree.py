@@ -2,9 +2,11 @@
 
 import dataclasses
 import html
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -45,8 +47,26 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _OVERLONG_ENTITY = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
+_DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)(\s*!\s*important)?"
+)
+_SIMPLE_SELECTOR = re.compile(r"(?:[\w-]*+[.#])?[\w-]++")
+# A style attribute outranks every selector's count of ids, classes and tags.
+_INLINE_SPECIFICITY = (2, 0, 0)
+
+
+class _Declaration(NamedTuple):
+    """A property's value. Of those that apply to an element, the one that sorts last wins."""
+
+    important: bool
+    specificity: tuple[int, int, int]
+    position: int
+    name: str
+    value: str
+
+
+# The attribute `hidden` outranks a rule for the tag, but none for a class or an id.
+_HIDDEN = _Declaration(False, (0, 1, 0), -1, "display", "none")
 
 
 @dataclasses.dataclass(slots=True)
@@ -58,25 +78,26 @@ class Element:
 
 @dataclasses.dataclass
 class Page:
-    """A parsed page. `rules` holds the style sheets' declarations for one tag, class or id."""
+    """A parsed page. `rules` holds the style sheets' declarations by selector and property."""
 
     root: Element = dataclasses.field(default_factory=lambda: Element("body"))
     title: str | None = None
-    rules: dict[str, dict[str, str]] = dataclasses.field(default_factory=dict)
+    rules: dict[str, dict[str, _Declaration]] = dataclasses.field(default_factory=dict)
 
     def style(self, element: Element) -> dict[str, str]:
         """The element's `display`, `visibility` and `white-space`, where anything sets them."""
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or tag == "dialog" and "open" not in attributes:
             return {"display": "none"}
-        style = {"display": "none"} if "hidden" in attributes else dict(self.rules.get(tag, ()))
+        applying = [_HIDDEN] if "hidden" in attributes else []
         if self.rules:
-            for name in attributes.get("class", "").split():
-                style.update(self.rules.get(f".{name}", ()))
-            style.update(self.rules.get(f"#{attributes.get('id', '')}", ()))
+            marks = [f".{name}" for name in attributes.get("class", "").split()]
+            marks.append(f"#{attributes.get('id', '')}")
+            for selector in self.rules.keys() & {tag, *marks, *(tag + mark for mark in marks)}:
+                applying += self.rules[selector].values()
         if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+            applying += _declarations(attributes["style"], itertools.count()).values()
+        return {each.name: each.value for each in sorted(applying)}
 
 
 def parse_page(markup: str) -> Page:
@@ -105,6 +126,7 @@ class _TreeBuilder:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
         self._ended_early: set[int] = set()
+        self._rule_positions = itertools.count()
 
     def is_open(self, tag: str) -> bool:
         return self._open[-1].tag == tag
@@ -118,8 +140,9 @@ class _TreeBuilder:
         if tag == "title" and self.page.title is None and not self._depths["svg"]:
             self.page.title = " ".join(text.split())
         elif tag == "style" and self._open[-1].attributes.get("media") != "print":
-            for selector, declarations in _simple_rules(text):
-                self.page.rules.setdefault(selector, {}).update(declarations)
+            for selector, each in _simple_rules(text, self._rule_positions):
+                rule = self.page.rules.setdefault(selector, {})
+                rule[each.name] = max(each, rule.get(each.name, each))
         self.add_text(text)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -229,15 +252,25 @@ def _unescaped(text: str) -> str:
     return html.unescape(text)
 
 
-def _simple_rules(sheet: str) -> Iterator[tuple[str, list[tuple[str, str]]]]:
-    """The unconditional rules whose selector is one tag, class or id."""
+def _declarations(text: str, positions: Iterator[int]) -> dict[str, _Declaration]:
+    """The winning declaration of each property, ranked as if the text were a style attribute."""
+    found = (
+        _Declaration(bool(important), _INLINE_SPECIFICITY, next(positions), name, value)
+        for name, value, important in _DECLARATION.findall(text.lower())
+    )
+    return {each.name: each for each in sorted(found)}
+
+
+def _simple_rules(sheet: str, positions: Iterator[int]) -> Iterator[tuple[str, _Declaration]]:
+    """The unconditional declarations for selectors such as `p`, `.ad`, `#top` and `p.ad`."""
     depth, selectors = 0, ""
     pieces = re.split(r"([{}])", re.sub(r"/\*.*?(?:\*/|\Z)", "", sheet, flags=re.DOTALL))
     for text, brace in zip(pieces[::2], pieces[1::2]):
         if brace == "{":
             depth, selectors = depth + 1, text.rpartition(";")[2]
             continue
-        if depth == 1 and (declarations := _DECLARATION.findall(text.lower())):
-            names = filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(",")))
-            yield from ((name, declarations) for name in names)
+        if depth == 1 and (declarations := _declarations(text, positions).values()):
+            for name in filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
+                specificity = "#" in name, "." in name, name[0] not in "#."
+                yield from ((name, each._replace(specificity=specificity)) for each in declarations)
         depth = max(depth - 1, 0)

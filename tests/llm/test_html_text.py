@@ -56,6 +56,23 @@ def test_hidden_parts_leave_no_trace(hidden):
     assert render_page(f"a{hidden}b")[1] == "ab"
 
 
+@pytest.mark.parametrize(
+    ("sheet", "attributes", "shown"),
+    [
+        ("p.a {display: none}", "class=a", False),
+        ("div.a {display: none}", "class=a", True),
+        ("p#top {display: none} #top {display: block}", "id=top", False),
+        (".a {display: block} .b {display: none}", "class='b a'", False),
+        (".b {display: none}</style><style>.a {display: block}", "class='a b'", True),
+        (".a {display: none !important} .a {display: block}", "class=a style=display:block", False),
+        (".a {display: none !important}", "class=a style=display:block!important", True),
+        ("p {display: block}", "hidden", False),
+    ],
+)
+def test_importance_specificity_and_order_decide_between_rules(sheet, attributes, shown):
+    assert render_page(f"<style>{sheet}</style><p {attributes}>x")[1] == "x" * shown
+
+
 def test_what_only_seems_hidden_stays():
     markup = """<style>@media print {.a {display: none}}</style><p class=a aria-hidden=true>one
         <p hidden>x<p style=visibility:hidden>x<b style=visibility:visible>two</b>
