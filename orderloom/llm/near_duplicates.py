@@ -7,7 +7,7 @@ others, yet no list of all pairs is ever made:
 
 1. Each member is compared with the centre. That settles a crowd of near copies with one comparison
    each.
-2. In a large pool that still spans several groups, the shingles that a member shares with nobody
+2. In a pool that still spans several groups, the shingles that a member shares with nobody
    bound its similarity. That settles a crowd of different texts on one template without comparing.
 3. What is left of such a pool's members outside its largest group is compared with all members.
 
@@ -80,9 +80,7 @@ def near_duplicate_groups(
     members = materialize(_shared_buckets(distinct))
     pools = materialize(_pools(members))
     discard(signed, members)
-    # Candidates grow with the corpus, so neither their ids nor their texts are ever broadcast.
-    ids = pools.select("doc_id").distinct().hint("merge")
-    candidates = materialize(texts.join(ids, "doc_id", "left_semi"))
+    candidates = materialize(_member_texts(texts, pools))
 
     least = Fraction(threshold).limit_denominator(10**6)
     verify = functools.partial(_verify, shingle_words, least)
@@ -90,8 +88,8 @@ def near_duplicate_groups(
     unlinked = {"root": F.col("doc_id"), "probe": F.col("doc_id") == F.col("pool")}
     roots = _components(confirmed(pools.withColumns(unlinked)))
     unsettled = materialize(_unsettled(pools, roots))
-    crowded = _crowded_texts(candidates, unsettled, block_shingles // _LEAST_WEIGHT)
-    private = materialize(_private_shingles(crowded, shingle_words))
+    # The bound holds only if every text that a member can still meet counts as a holder.
+    private = materialize(_private_shingles(_member_texts(candidates, unsettled), shingle_words))
     reachable = materialize(_within_reach(unsettled, private, least))
     roots = _components(confirmed(reachable).union(roots))
     discard(pools, unsettled, private, reachable, candidates)
@@ -161,11 +159,11 @@ def _unsettled(pools: DataFrame, roots: DataFrame) -> DataFrame:
     return join_summary(members, divided, ["pool"]).withColumn("probe", is_probe)
 
 
-def _crowded_texts(texts: DataFrame, pools: DataFrame, members: int) -> DataFrame:
-    """The texts in pools of more than so many members. Smaller pools are cheaper to compare."""
-    crowds = pools.groupBy("pool").count().where(F.col("count") > members)
-    ids = join_summary(pools, crowds, ["pool"], "left_semi").select("doc_id").distinct()
-    return texts.join(ids.hint("merge"), "doc_id", "left_semi")
+def _member_texts(texts: DataFrame, pools: DataFrame) -> DataFrame:
+    """The texts of all members of the pools."""
+    # Members grow with the corpus, so neither their ids nor their texts are ever broadcast.
+    ids = pools.select("doc_id").distinct().hint("merge")
+    return texts.join(ids, "doc_id", "left_semi")
 
 
 def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import near_duplicates as grouping
@@ -95,5 +96,18 @@ def test_a_crowd_on_one_template_is_settled_without_comparing_all_its_pairs(spar
     assert sum(comparisons) < 60 * len(texts)
 
 
+@pytest.mark.parametrize(("percent", "ending_words"), [(80, 23), (85, 16)])
+def test_a_crowd_member_keeps_its_only_link_in_a_small_pool(spark, percent, ending_words):
+    # With this seed, 1 falls into the crowd and its near copy 2 does not. The two meet only in
+    # small pools, whose centres have longer endings and match neither.
+    core, ending = prose(111, 200), prose("ending", ending_words)
+    template = " ".join([*words_of(core)[85:], ending])
+    texts = {1: f"{core} {ending}", 2: f"{core} {prose('other', ending_words)}"}
+    texts |= {100 + n: f"{core} {prose(n // 30, ending_words + 8)} x{n}" for n in range(180)}
+    texts |= {1000 + n: f"{template} y{n}" for n in range(210)}
+    assert similarity_groups(texts, percent)[2][1] == 1
+    assert_grouped_like(near_duplicate_groups(docs_of(spark, texts), percent / 100), texts, percent)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(docs_of(spark, {})).collect() == []
