@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occurred before, and drop documents that consist of nothing else.
+    """Cut out all lines that occurred before, and drop documents that consist of nothing else.
 
     `n_chars` is brought up to date where the text changed.
     """

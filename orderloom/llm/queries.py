@@ -138,7 +138,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the lines that occurred before, alone or in runs."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("runs", _listed(F.col("runs"), "start", "end"))
 

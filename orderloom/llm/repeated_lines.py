@@ -33,12 +33,13 @@ from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import discard, materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1, gram: int = 1) -> DataFrame:
     """Delete every run of `min_run` or more lines that also starts at an earlier place.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first
     occurrence of every line stays. Lines compare without their surrounding ASCII white space. Blank
-    lines are not counted and do not interrupt a run. A fingerprint covers `gram` lines.
+    lines are not counted and do not interrupt a run. A fingerprint covers `gram` lines. By default
+    a single line is a run, so no line is left twice in the corpus.
 
     Returns per `doc_id`: `n_lines`, `n_removed`, the removed `runs` as ranges of line numbers, and
     the remaining `text`. A null text is empty, and a text of fewer lines is unchanged. Rows are
@@ -54,7 +55,7 @@ def without_line_runs(text: Column | str, runs: Column | str) -> Column:
     return map_texts(text, _cut, f"n_lines long, n_removed long, runs {RANGES}, text string", runs)
 
 
-def repeated_line_runs(texts: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
+def repeated_line_runs(texts: DataFrame, min_run: int = 1, gram: int = 1) -> DataFrame:
     """Those of the `document_texts` that have later `runs`, as ascending and overlapping ranges."""
     if not 1 <= gram <= min_run:
         raise ValueError("A fingerprint must cover between one line and the shortest run")

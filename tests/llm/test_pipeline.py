@@ -59,6 +59,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, data_dir).collect()} == left
 
 
+def test_a_single_repeated_line_is_cut_and_a_short_copy_is_dropped(spark, data_dir):
+    texts = {1: "first\nContact", 2: "second\nContact", 3: "first\nContact"}
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, untidy_docs(spark, texts), data_dir)
+    assert by_id(cleaned, "text") == {1: (texts[1],), 2: ("second",)}
+
+
 def test_the_whole_run_packs_the_clean_documents(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     assert by_id(packed, "piece") == {n: (0,) for n in range(1, 121) if n % 4}

@@ -46,7 +46,7 @@ def test_passages_among_odd_rows_and_in_many_small_groups(spark, window):
 
 def test_the_line_report_equals_brute_force(spark, sample_data, sample_texts):
     found = by_id(repeated_line_removal(spark, sample_data), "n_lines", "n_removed", "text")
-    assert_keeps(found, lines_outside_later_runs(sample_texts, 3), sample_texts, lines_of)
+    assert_keeps(found, lines_outside_later_runs(sample_texts, 1), sample_texts, lines_of)
 
 
 @pytest.mark.parametrize(("min_run", "gram"), [(1, 1), (3, 2), (6, 2)])
@@ -60,13 +60,24 @@ def test_line_runs_among_odd_rows(spark, min_run, gram):
 
 def test_a_run_is_extended_both_ways_and_its_first_occurrence_stays(spark):
     texts = {2: "new\n a\nb\n\nc\r\nd\ne\nend\nb\nc", 1: "a\nb\nc\nd\ne", 3: "d\ne\nend"}
-    assert by_id(remove_repeated_lines(docs_of(spark, texts)), "runs", "text") == {
+    assert by_id(remove_repeated_lines(docs_of(spark, texts), 3, 2), "runs", "text") == {
         1: ([], texts[1]),
         2: ([(1, 6)], "new\n end\nb\nc"),
         3: ([(0, 3)], ""),
     }
 
 
+def test_repeats_of_one_and_two_lines_are_removed_by_default(spark):
+    texts = {1: "a\nb\nc", 2: "d\nb\ne", 3: "f\na\nb", 4: "c", 5: "g\ng"}
+    assert by_id(remove_repeated_lines(docs_of(spark, texts)), "runs", "text") == {
+        1: ([], texts[1]),
+        2: ([(1, 2)], "d\ne"),
+        3: ([(1, 3)], "f"),
+        4: ([(0, 1)], ""),
+        5: ([(1, 2)], "g"),
+    }
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_lines])
 def test_an_empty_table(spark, remove):
     assert remove(docs_of(spark, {})).collect() == []
