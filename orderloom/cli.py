@@ -148,7 +148,7 @@ def _input_options(parser: argparse.ArgumentParser) -> None:
 
 def _export_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="location of the exported report")
-    parser.add_argument("--formats", nargs="+", default=export.FORMATS, choices=export.FORMATS)
+    parser.add_argument("--formats", nargs="+", default=export.FORMATS, choices=export.ALL_FORMATS)
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """Exporting the operations report at paths that its readers know in advance.
 
     <output>/report.html             the whole report as one self-contained page
+    <output>/report_parts/           on request, that page in part files, to be read in name order
     <output>/metrics.json/           JSON Lines, in part files: the one record of headline metrics,
     <output>/stores.json/            a record per store,
     <output>/reorder_queue.json/     and one per item to reorder, each with its `row_no`
@@ -31,11 +32,15 @@ from orderloom.sources.warehouse import open_warehouse, read_orders, read_reject
 
 JSON = "json"
 HTML = "html"
+HTML_PARTS = "html_parts"
 FORMATS = (JSON, HTML)
+ALL_FORMATS = (*FORMATS, HTML_PARTS)
 
 PAGE = "report.html"
+PAGE_PARTS = "report_parts"
 HTML_ITEMS = "html_items"
 
+_PAGES = {HTML: PAGE, HTML_PARTS: PAGE_PARTS}
 _PART_DIGITS = 6
 
 
@@ -48,11 +53,12 @@ class Export:
     schemas: Mapping[str, StructType]
     stores: int
     reorder_items: int
+    pages: Collection[str]
 
     def paths(self) -> list[str]:
         """What was written."""
-        page = [f"{self.output}/{PAGE}"] if HTML_ITEMS in self.schemas else []
-        return page + [json_path(self.output, section) for section in self.schemas]
+        pages = [f"{self.output}/{page}" for page in self.pages]
+        return pages + [json_path(self.output, section) for section in self.schemas]
 
     def read(self, section: str) -> DataFrame:
         """A section's records with their types."""
@@ -79,17 +85,19 @@ def export_snapshot(tables: Snapshot, output: str, formats: Collection[str] = FO
 def export_tables(
     orders: DataFrame, rejects: DataFrame, output: str, formats: Collection[str] = FORMATS
 ) -> Export:
-    """Export the report of these tables. Of an earlier export nothing remains, in either format."""
-    if not formats or set(formats) - set(FORMATS):
-        raise ValueError(f"Choose one or more of the formats {FORMATS}, not {formats!r}")
+    """Export the report of these tables. Of an earlier export nothing remains, in any format."""
+    if not formats or set(formats) - set(ALL_FORMATS):
+        raise ValueError(f"Choose one or more of the formats {ALL_FORMATS}, not {formats!r}")
     spark, output = orders.sparkSession, output_location(orders.sparkSession, output)
     counts, sections = Report(Observation(), Observation(), Observation()), {}
+    pages = [page for file_format, page in _PAGES.items() if file_format in formats]
     with scratch_scope(), TemporaryFolder(spark, output, "_edition") as edition:
         parts = zip(build_report(orders, rejects), counts)
         report = Report(*(rows.observe(count, F.count("*").alias("n")) for rows, count in parts))
-        if HTML in formats:
+        if pages:
             report = Report(*map(materialize, report))
-            page_lines(html_items(report)).write.text(f"{edition}/page")
+            for page in pages:
+                page_lines(html_items(report)).write.text(f"{edition}/{page}")
             sections[HTML_ITEMS] = html_items(report).orderBy("section", "row_no")
         if JSON in formats:
             sections |= json_records(report)
@@ -103,7 +111,8 @@ def export_tables(
             list(pool.map(write, sections))
         _replace_edition(edition, SharedPath(spark, output))
     schemas = {section: rows.schema for section, rows in sections.items()}
-    return Export(spark, output, schemas, counts.stores.get["n"], counts.reorder_queue.get["n"])
+    stores, reorder_items = counts.stores.get["n"], counts.reorder_queue.get["n"]
+    return Export(spark, output, schemas, stores, reorder_items, pages)
 
 
 def ingest_and_report(
@@ -169,11 +178,15 @@ def _replace_edition(edition: SharedPath, output: SharedPath) -> None:
     def publish(parts: list[SharedPath], target: SharedPath) -> None:
         (parts[0] if len(parts) == 1 else (edition / "joined").join(parts)).publish_as(target)
 
-    for section in (*Report._fields, HTML_ITEMS):
-        parts, folder = list(edition.matches(f"{section}.json/part-*")), output / f"{section}.json"
+    def publish_folder(name: str, suffix: str) -> None:
+        parts, folder = list(edition.matches(f"{name}/part-*")), output / name
         for number, part in enumerate(parts):
-            publish([part], folder / f"part-{number:0{_PART_DIGITS}}.json")
-        for surplus in list(folder.matches(f"part-{'[0-9]' * _PART_DIGITS}.json"))[len(parts) :]:
+            publish([part], folder / f"part-{number:0{_PART_DIGITS}}{suffix}")
+        for surplus in list(folder.matches(f"part-{'[0-9]' * _PART_DIGITS}{suffix}"))[len(parts) :]:
             publish([], surplus)
-    if (page := list(edition.matches("page/part-*"))) or (output / PAGE).exists():
+
+    for section in (*Report._fields, HTML_ITEMS):
+        publish_folder(f"{section}.json", ".json")
+    publish_folder(PAGE_PARTS, ".html")
+    if (page := list(edition.matches(f"{PAGE}/part-*"))) or (output / PAGE).exists():
         publish(page, output / PAGE)

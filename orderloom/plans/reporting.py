@@ -120,8 +120,8 @@ def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the report as an HTML page, and return its display values and table rows."""
-    return _export(spark, data_dir, export.HTML).read(export.HTML_ITEMS)
+    """Export the report as HTML in ordered parts, and return its display values and table rows."""
+    return _export(spark, data_dir, export.HTML_PARTS).read(export.HTML_ITEMS)
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from orderloom.jobs import export
 from orderloom.jobs.merge import upsert_orders
 from orderloom.jobs.views import publish_views, register_views, withdraw_views
 from orderloom.operators import inventory, kpis
+from orderloom.plans import reporting
+from orderloom.sources.filesystem import SharedPath
 from orderloom.sources.snapshots import Snapshot
 from tests.support import day, order, orders_of, rows_of, settings, table, update, updates_of
 
@@ -151,6 +153,25 @@ def test_nothing_of_an_earlier_export_remains_unless_the_new_one_fails(spark, tm
     assert not list(tmp_path.glob("_*"))
 
 
+def test_html_parts_are_published_in_order_without_a_copy(spark, small_data, tmp_path, monkeypatch):
+    def parts():
+        return [part.read_bytes().decode() for part in sorted(tmp_path.glob("report_parts/part-*"))]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(reporting, "empty_location", lambda _: str(tmp_path))
+        patch.setattr(SharedPath, "join", lambda *_: pytest.fail("The parts were copied"))
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+            items = reporting.export_report_html(spark, small_data).collect()
+    items.sort(key=lambda item: (item.section != "stores", item.row_no))
+    rows, page = [item.html for item in items if item.section != "metrics"], "".join(parts())
+    assert len(parts()) > 1 and page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
+    assert rows and re.findall(r"<tr><td>.*?</tr>", page, re.DOTALL) == rows
+
+    tables = orders_of(spark, order("A")), table(spark, "quality_rejects", [])
+    export.export_tables(*tables, str(tmp_path), [export.HTML, export.HTML_PARTS])
+    assert "".join(parts()) == (tmp_path / "report.html").read_text()
+
+
 def test_an_unknown_format_is_refused(spark, location):
     with pytest.raises(ValueError, match="formats"):
         export.export_snapshot(Snapshot(spark, location), location, ["pdf"])
