@@ -58,7 +58,9 @@ _CODE_WORDS = """
 _ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "01234567890"]
 _COMPRESSION_LEVEL = 15
 
-_SPANS = "spans array<struct<kind: string, start: long, end: long, novelty: double>>"
+_SPANS = (
+    "spans array<struct<kind: string, start: long, end: long, novelty: double, match_start: long>>"
+)
 
 
 def common_identifiers(docs: DataFrame, count: int = 1_000) -> list[str]:
@@ -74,9 +76,10 @@ def common_identifiers(docs: DataFrame, count: int = 1_000) -> list[str]:
 def secret_spans(
     text: Column | str, identifiers: Sequence[str] = (), min_novelty: float = 0.7
 ) -> Column:
-    """The text's secrets as an array of `kind`, `start`, `end` and `novelty`.
+    """The text's secrets as an array of `kind`, `start`, `end`, `novelty` and `match_start`.
 
-    Offsets count code points and cover the secret itself, without its end. Spans are ordered by
+    Offsets count code points and cover the secret itself, without its end. The whole match begins
+    at `match_start`, which in an assignment is the name before the secret. Spans are ordered by
     start, and then by kind as in `SHAPES`. Within a kind they are leftmost and do not overlap.
     Kind `NOVEL` marks strings outside all known shapes whose `novelty`, the compressed bytes that
     they add per character, reaches `min_novelty`. A null or empty text has no spans.
@@ -133,23 +136,23 @@ def _scan(identifiers: tuple[str, ...], min_novelty: float, texts: pa.Array) ->
     for row in np.flatnonzero(pc.match_substring_regex(texts, anything)):
         text = texts[row].as_py()
         spans, covered = list(_known_shapes(text)), np.zeros(len(text), bool)
-        for _, start, end, _ in spans:
+        for _, start, end, *_ in spans:
             covered[start:end] = True
         for start, end in _candidates(text):
             if not covered[start:end].all():
                 around = text[max(start - _CONTEXT_CHARS, 0) : end + _CONTEXT_CHARS]
                 novelty = _meter(identifiers).novelty(text[start:end], around)
                 if novelty >= min_novelty:
-                    spans.append((NOVEL, start, end, novelty))
+                    spans.append((NOVEL, start, end, novelty, start))
         found[row] = sorted(spans, key=lambda span: (span[1], kinds.index(span[0])))
     return (found,)
 
 
-def _known_shapes(text: str) -> Iterator[tuple[str, int, int, None]]:
+def _known_shapes(text: str) -> Iterator[tuple[str, int, int, None, int]]:
     for kind, (pattern, least) in SHAPES.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= least:
-                yield kind, *match.span(1), None
+                yield kind, *match.span(1), None, match.start()
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:

@@ -145,11 +145,11 @@ def quality_measures(text):
     )
 
 
-def known_secrets(text):
+def known_secrets(text, group=2):
     names = "password|passwd|secret|token|api_?key"
     assignment = rf"""({names})["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
     searches = [
-        ("assign", [match.span(2) for match in re.finditer(assignment, folded(text))], 8),
+        ("assign", [match.span(group) for match in re.finditer(assignment, folded(text))], 8),
         ("access", [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "")], 16),
         ("hex", [match.span() for match in re.finditer("[0-9a-f]+", text or "")], 32),
     ]

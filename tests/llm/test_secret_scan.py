@@ -31,13 +31,24 @@ def test_the_report_equals_plain_regular_expressions(spark, sample_data, sample_
     found = by_id(report, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     assert found.keys() == sample_texts.keys()
     for doc_id, text in sample_texts.items():
-        spans = known_secrets(text)
+        spans = known_secrets(text, group=0)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = [":".join(map(str, span)) for span in spans]
         assert found[doc_id][:4] == (*counts, sha256(",".join(listed)))
         assert set(listed) <= set(found[doc_id][4].split(","))
 
 
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'😀 my_Token = "{"c0ffee" * 6}"': "assign:5:50,hex:14:50",
+        f"API_KEY:AKIA{'A1' * 8} passwd=short": "assign:0:28,access:8:28",
+        None: "",
+    }
+    docs_of(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_findings(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == {at: (spans, sha256(spans)) for at, spans in enumerate(cases.values())}
+
+
 def test_known_shapes_in_odd_rows(spark):
     draw = random.Random(1)
     parts = ["ToKen", "api_key", "ſecret", "=", " : ", '"', "😀", "\n"]
