@@ -20,7 +20,7 @@ from orderloom.operators.kpis import (
     order_shares,
     order_totals,
 )
-from orderloom.operators.ordering import numbered, running_sums, with_previous
+from orderloom.operators.ordering import numbered_spans, running_sums, with_previous
 from orderloom.operators.upsert import retained_orders, touched_orders
 from orderloom.schemas import STORED_COLUMNS, VALUE_COLUMNS
 from orderloom.sources.scratch import discard, materialize
@@ -128,17 +128,14 @@ def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     states = order_states(orders, delivered_states(updates, ("batch_id", *VALUE_COLUMNS)))
     starts_version = F.col("previous").isNull() | is_correction()
     starts = materialize(with_previous_state(states).where(starts_version).drop("previous"))
-    versions = numbered(starts, "version_no", ["load_id"], by=["order_id"])
-    ends = versions.select(
-        "order_id",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("load_id").alias("to_load_id"),
-    )
+    versions = numbered_spans(starts, "version_no", "load_id", "to_load_id", by=["order_id"])
     untouched = retained_orders(orders, updates).withColumn("version_no", F.lit(1))
-    return (
-        versions.join(ends, ["order_id", "version_no"], "left")
-        .unionByName(untouched, allowMissingColumns=True)
-        .select("version_no", F.col("load_id").alias("from_load_id"), "to_load_id", *STORED_COLUMNS)
+    return versions.unionByName(untouched, allowMissingColumns=True).select(
+        "version_no",
+        F.col("load_id").alias("from_load_id"),
+        # Rows without an id do not replace each other.
+        F.when(F.col("order_id").isNotNull(), F.col("to_load_id")).alias("to_load_id"),
+        *STORED_COLUMNS,
     )
 
 

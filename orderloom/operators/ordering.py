@@ -33,18 +33,34 @@ def numbered(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -
     return running_sums(rows, {name: F.lit(1)}, order, by).select(name, *rows.columns)
 
 
+def numbered_spans(
+    rows: DataFrame, name: str, start: str, end: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """As `numbered` in the order of `start`, and add as `end` the start of the group's next row.
+
+    Both take the same shuffle. The end of a group's last row is null.
+    """
+    firsts = _sliced(rows, [start], by).groupBy("_slice").agg(F.min(F.struct(*by, start)))
+    first_rows = _sorted_array(firsts.toDF("_slice", "_first"), F.col("_first"))
+    after_slice = F.get(first_rows, F.col("_slice") + 1)
+    in_slice = F.lead(start).over(_within_slice([start], by))
+    next_start = F.coalesce(in_slice, F.when(_same_group(after_slice, by), after_slice[start]))
+    counted = _running(rows, {name: F.lit(1)}, [start], by, F.sum, _plus)
+    return counted.select(name, *rows.columns, next_start.alias(end))
+
+
 def running_sums(
     rows: DataFrame, values: Mapping[str, Column], order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the sum of its value over this and all earlier rows of the group."""
-    return _running(rows, values, order, by, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return _running(rows, values, order, by, F.sum, _plus).drop("_slice")
 
 
 def running_minima(
     rows: DataFrame, values: Mapping[str, Column], order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the least value among this and all earlier rows of the group."""
-    return _running(rows, values, order, by, F.min, F.least)
+    return _running(rows, values, order, by, F.min, F.least).drop("_slice")
 
 
 def with_previous(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +70,10 @@ def with_previous(rows: DataFrame, name: str, order: Order, by: Sequence[str] =
     sliced = _sliced(rows, order, by).select(
         *rows.columns, "_slice", F.when(_same_group(opening, by), before_slice).alias("_before")
     )
-    in_slice = F.lag(F.struct(*rows.columns)).over(_within_slice(order, by))
+    # A struct inside the window would be built before the shuffle, and double every row in it.
+    window = _within_slice(order, by)
+    lagged = F.struct(*(F.lag(column).over(window).alias(column) for column in rows.columns))
+    in_slice = F.when(F.lag("_slice").over(window).isNotNull(), lagged)
     return sliced.select(*rows.columns, F.coalesce(in_slice, "_before").alias(name))
 
 
@@ -87,6 +106,7 @@ def _running(
         .withColumn("_handover", F.when(F.col("_began_earlier"), handover))
         .select(
             *rows.columns,
+            "_slice",
             *(combine(F.col(name), F.col("_handover")[name]).alias(name) for name in values),
         )
     )
@@ -123,6 +143,10 @@ def _same_group(cut: Column, by: Sequence[str]) -> Column:
     return functools.reduce(operator.and_, matches, cut.isNotNull())
 
 
+def _plus(a: Column, b: Column) -> Column:
+    return F.coalesce(a + b, a, b)
+
+
 def _column(key: Column | str) -> Column:
     return F.col(key) if isinstance(key, str) else key
 

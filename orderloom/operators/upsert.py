@@ -7,7 +7,7 @@ and rows with the same load and order id are identical copies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_summary, narrowed
+from orderloom.operators.joins import join_summary, narrowed, with_keys, without_keys
 from orderloom.schemas import VALUE_COLUMNS
 from orderloom.sources.scratch import materialize
 
@@ -35,12 +35,12 @@ def not_overtaken(incoming: DataFrame, seen: DataFrame) -> DataFrame:
 
 def touched_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored orders that the updates replace."""
-    return orders.join(_order_ids(updates), "order_id", "left_semi").select(*orders.columns)
+    return with_keys(orders, updates, ["order_id"])
 
 
 def retained_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored orders that the updates leave alone."""
-    return orders.join(_order_ids(updates), "order_id", "left_anti").select(*orders.columns)
+    return without_keys(orders, updates, ["order_id"])
 
 
 def not_stored(rows: DataFrame, orders: DataFrame) -> DataFrame:
@@ -67,7 +67,3 @@ def latest_rejects(rejected: DataFrame, loads: DataFrame) -> DataFrame:
     return join_summary(evidence, last_loads(loads), ["load_id"]).select(
         "batch_id", "order_id", "reasons"
     )
-
-
-def _order_ids(updates: DataFrame) -> DataFrame:
-    return updates.select("order_id").distinct()

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests read the figures of their stages, of which Spark forgets the skipped ones first.
+        "spark.ui.retainedStages": "100000",
         # A zone with daylight saving time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
-from orderloom.operators.ordering import numbered, running_minima, running_sums, with_previous
+from orderloom.operators.ordering import (
+    numbered,
+    numbered_spans,
+    running_minima,
+    running_sums,
+    with_previous,
+)
 from tests.support import executed_plan, in_order, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -39,6 +45,14 @@ def test_sliced_windows_equal_plain_ones(spark, by, count, partitions):
             assert rows_of(sliced, "id", "x") == rows_of(rows, "id", expected.over(plain))
 
 
+@pytest.mark.parametrize("by, count", [([], 2000), (["team"], 2000), (["team"], 20), ([], 0)])
+def test_a_span_ends_where_the_next_of_its_group_starts(spark, by, count):
+    rows = skewed_rows(spark, count).withColumn("start", F.nullif("id", F.lit(0)))
+    plain = Window.partitionBy(*by).orderBy("start")
+    expected = rows_of(rows, "id", F.row_number().over(plain), F.lead("start").over(plain))
+    assert rows_of(numbered_spans(rows, "no", "start", "end", by), "id", "no", "end") == expected
+
+
 @pytest.mark.parametrize("by", [[], ["team"]])
 @pytest.mark.parametrize("function", [numbered, with_previous])
 def test_no_task_gets_a_dominant_group_whole(spark, function, by):
