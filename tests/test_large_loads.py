@@ -79,3 +79,7 @@ def test_joins_behind_a_bloom_filter_are_exact(spark, monkeypatch, words):
 
 def test_the_version_history_does_not_shuffle_untouched_orders(table_shuffles):
     assert table_shuffles("order_version_history") < 0.2
+
+
+def test_reading_a_past_state_does_not_shuffle_untouched_orders(table_shuffles):
+    assert table_shuffles("orders_as_of_load", received_before=datetime.date(2026, 4, 1)) < 0.2
