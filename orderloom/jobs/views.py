@@ -67,10 +67,12 @@ def committing(draft: Draft) -> Iterator[Draft]:
 
 
 def _register(tables: Mapping[str, DataFrame], prefix: str, location: str | None) -> None:
-    # The three decision views share one cached aggregate, so the orders are read once per edition.
+    # A second scan of stored orders is cheap, while a caller's table may be costly to compute.
+    totals = report.section_totals if location else report.pair_totals
+    # The three decision views share one cached aggregate, which is computed once per edition.
     # The mark keeps Spark from serving that cache to other queries on files of the same name.
     edition = F.lit(uuid.uuid4().hex)
-    pairs = report.pair_totals(tables["fact_orders"]).withColumn("edition", edition).persist()
+    pairs = totals(tables["fact_orders"]).withColumn("edition", edition).persist()
     views = {
         **tables,
         "operations_kpis": report.company_kpis(pairs),

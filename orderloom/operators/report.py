@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderloom.functions.display import escape_html, format_days, format_money, html_row
+from orderloom.functions.measures import is_low_stock
 from orderloom.operators import inventory, kpis
 from orderloom.sources.scratch import materialize
 
@@ -27,6 +28,17 @@ def pair_totals(orders: DataFrame) -> DataFrame:
     return inventory.inventory_position(orders, *kpis.order_totals())
 
 
+def section_totals(orders: DataFrame) -> DataFrame:
+    """Each store's totals and the queued pairs, which can stand in for `pair_totals`.
+
+    This scans the orders twice, but shuffles no totals per pair and no reading of ample stock.
+    """
+    reading = ("category", *inventory.STOCK_COLUMNS)
+    low = orders.withColumns({name: F.when(is_low_stock(), F.col(name)) for name in reading})
+    queued = inventory.queued_pairs(inventory.inventory_position(low))
+    return kpis.store_totals(orders).unionByName(queued, allowMissingColumns=True)
+
+
 def company_kpis(pairs: DataFrame) -> DataFrame:
     """The row of `operations_kpis`, from `pair_totals`."""
     return kpis.add_up(pairs).select(*kpis.kpi_columns())

@@ -83,3 +83,7 @@ def test_the_version_history_does_not_shuffle_untouched_orders(table_shuffles):
 
 def test_reading_a_past_state_does_not_shuffle_untouched_orders(table_shuffles):
     assert table_shuffles("orders_as_of_load", received_before=datetime.date(2026, 4, 1)) < 0.2
+
+
+def test_shared_views_shuffle_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("shared_views", categories=("Pantry", "Toys & Games")) < 1.3
