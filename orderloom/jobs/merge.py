@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType
 from orderloom.jobs.derived import DerivedTable
 from orderloom.jobs.views import committing
 from orderloom.operators.joins import narrowed
-from orderloom.operators.upsert import latest_rejects, latest_updates, not_overtaken
+from orderloom.operators.upsert import latest_rejects, latest_updates, not_overtaken, touched_orders
 from orderloom.operators.validation import accepted_orders, check_rows, rejected_rows
 from orderloom.schemas import schema_of
 from orderloom.sources.keyed_table import KeyedTable
@@ -52,7 +52,7 @@ def write_orders(
         added = ORDERS.replace(draft, incoming)
 
     if current:
-        replaced = narrowed(before, added, "order_id").join(added, "order_id", "left_semi")
+        replaced = touched_orders(narrowed(before, added, "order_id"), added)
         removed = materialize(replaced) if len(current) > 1 else replaced
     for table in derived:
         if table in current:

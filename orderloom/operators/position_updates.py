@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import stock_gap
 from orderloom.operators.inventory import STOCK_COLUMNS, inventory_position, latest_order
-from orderloom.operators.joins import narrowed
+from orderloom.operators.joins import narrowed, with_keys
 from orderloom.schemas import PAIR
 from orderloom.sources.scratch import materialize
 
@@ -52,8 +52,7 @@ def corrected_positions(positions: DataFrame, changes: DataFrame, orders: DataFr
     unsettled = materialize(touched.where(F.col("latest").isNull()).select(*PAIR))
     if unsettled.isEmpty():
         return settled
-    # If these pairs are few, Spark picks out their orders before it aggregates.
-    return settled.unionByName(inventory_position(orders).join(unsettled, list(PAIR), "left_semi"))
+    return settled.unionByName(inventory_position(with_keys(orders, unsettled, PAIR)))
 
 
 def _recency(order: str) -> Column:

@@ -87,3 +87,7 @@ def test_reading_a_past_state_does_not_shuffle_untouched_orders(table_shuffles):
 
 def test_shared_views_shuffle_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("shared_views", categories=("Pantry", "Toys & Games")) < 1.3
+
+
+def test_a_live_queue_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("stream_reorder_queue") < 1.3
