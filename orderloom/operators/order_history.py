@@ -11,15 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import as_money, revenue
-from orderloom.operators.joins import join_summary
-from orderloom.operators.kpis import (
-    MEASURED_COLUMNS,
-    TOTALS,
-    add_up,
-    kpi_columns,
-    order_shares,
-    order_totals,
-)
+from orderloom.operators.joins import join_summary, may_match
+from orderloom.operators.kpis import MEASURED_COLUMNS, TOTALS, add_up, kpi_columns, order_shares
 from orderloom.operators.ordering import numbered_spans, running_sums, with_previous
 from orderloom.operators.upsert import retained_orders, touched_orders
 from orderloom.schemas import STORED_COLUMNS, VALUE_COLUMNS
@@ -70,12 +63,17 @@ def totals_after_loads(
     `touched` has their distinct order ids, read from files so that Spark knows how many they are.
     `loads` can name further loads that change nothing.
     """
+
+    def pooled(totals: DataFrame, unless: Column) -> DataFrame:
+        own_id = F.when(unless, F.col("order_id"))
+        return add_up(totals.withColumn("order_id", own_id), ["order_id"])
+
     # One scan gives a state for each order that a load touches, and one for all others together.
-    stored = (
-        orders.join(touched.withColumn("hit", F.lit(True)), "order_id", "left")
-        .groupBy(F.when(F.col("hit"), F.col("order_id")).alias("order_id"))
-        .agg(*order_totals())
-    )
+    # Most of the others are added up where they are read, and so never reach the join.
+    stored, hits = orders.withColumns(order_shares()), touched.withColumn("hit", F.lit(True))
+    if (may_be_touched := may_match(touched, ["order_id"])) is not None:
+        stored, hits = pooled(stored, unless=may_be_touched), hits.hint("merge")
+    stored = pooled(stored.join(hits, "order_id", "left"), unless=F.col("hit"))
     shares = delivered.withColumns(order_shares()).select("load_id", "order_id", *TOTALS)
     states = materialize(shares.unionByName(stored, allowMissingColumns=True))
     gains = ((F.col(name) - F.zeroifnull(f"previous.{name}")).alias(name) for name in TOTALS)
