@@ -55,8 +55,8 @@ def ranked_queue(pairs: DataFrame) -> DataFrame:
 
 
 def build_report(orders: DataFrame, rejects: DataFrame) -> Report:
-    """All sections from one pass over the orders."""
-    pairs = materialize(pair_totals(orders))
+    """All sections from one job over the orders."""
+    pairs = materialize(section_totals(orders))
     metrics = kpis.with_reject_count(company_kpis(pairs), rejects)
     return Report(metrics, ranked_stores(pairs), ranked_queue(pairs))
 

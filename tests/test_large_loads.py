@@ -99,3 +99,7 @@ def test_live_store_figures_shuffle_the_orders_only_into_their_buckets(table_shu
 
 def test_a_load_with_its_summary_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("ingest_order_files") < 1.3
+
+
+def test_two_editions_shuffle_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("publish_report") < 1.3
