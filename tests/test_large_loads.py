@@ -103,3 +103,7 @@ def test_a_load_with_its_summary_shuffles_the_orders_only_into_their_buckets(tab
 
 def test_two_editions_shuffle_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("publish_report") < 1.3
+
+
+def test_a_refreshed_summary_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("store_performance_refresh") < 1.3
