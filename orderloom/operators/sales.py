@@ -25,6 +25,9 @@ from orderloom.sources.scratch import materialize
 
 ALL = "ALL"
 
+# A task tells the products of about so many orders apart in its memory.
+ORDERS_PER_TASK = 500_000
+
 
 def line_measures(orders: DataFrame) -> DataFrame:
     """The exact revenue and margin of every order."""
@@ -61,22 +64,16 @@ def revenue_margin_cube(orders: DataFrame) -> DataFrame:
     """Totals for every combination of store, category and month, with 'ALL' in subtotals.
 
     `rolled_up` adds 4, 2 and 1 for the three columns, which tells a subtotal from a real 'ALL'.
-    Sums and distinct products are cubed apart, each after its own reduction, so the eightfold
-    expansion gets either few rows or narrow ones.
+    Sums and distinct products are cubed apart, each after its own reduction, so the expansion into
+    subtotals gets either few rows or narrow ones.
     """
     dimensions = ("store_id", "category", "order_month")
     dated = orders.withColumn("order_month", order_month())
     level = F.grouping_id().cast("int").alias("rolled_up")
     summed = [F.sum(name).alias(name) for name in ("orders", "units", "revenue", "margin")]
     sums = dated.groupBy(*dimensions).agg(*order_totals()).cube(*dimensions).agg(level, *summed)
-    assortments = (
-        dated.select(*dimensions, "product_id")
-        .distinct()
-        .cube(*dimensions)
-        .agg(level, F.count_distinct("product_id").alias("products"))
-    )
     return (
-        sums.unionByName(assortments, allowMissingColumns=True)
+        sums.unionByName(_assortments(dated), allowMissingColumns=True)
         .groupBy("rolled_up", *dimensions)
         .agg(summed[0], F.sum("products").alias("products"), *summed[1:])
         .withColumn("order_month", month_label(F.col("order_month")))
@@ -84,6 +81,36 @@ def revenue_margin_cube(orders: DataFrame) -> DataFrame:
     )
 
 
+def _assortments(dated: DataFrame) -> DataFrame:
+    """The number of distinct `products` in each cell of the cube.
+
+    What a store, or the whole chain, sold of a product goes to one task: a row per category and
+    month. That task finds the product's cells by itself, so only counts are shuffled afterwards.
+    More orders get more tasks, not larger ones.
+    """
+    sold = ("product_id", "category", "order_month")
+    in_stores = dated.select("store_id", *sold).distinct().withColumn("scope", F.lit(0))
+    in_chain = dated.select(*sold).distinct().withColumn("scope", F.lit(4))
+    partitions = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (
+        F.struct(
+            F.lit(level).alias("level"),
+            F.when(F.lit(not level & 2), F.col("category")).alias("category"),
+            F.when(F.lit(not level & 1), F.col("order_month")).alias("order_month"),
+        )
+        for level in range(4)
+    )
+    rolled_up = (F.col("scope") + F.col("level")).alias("rolled_up")
+    return (
+        in_stores.unionByName(in_chain, allowMissingColumns=True)
+        .repartition(max(partitions, dated.count() // ORDERS_PER_TASK), "scope", *PAIR)
+        .select("scope", *PAIR, F.inline(F.array(*cells)))
+        .distinct()
+        .groupBy(rolled_up, "store_id", "category", "order_month")
+        .agg(F.count("product_id").alias("products"))
+    )
+
+
 def monthly_store_trend(orders: DataFrame) -> DataFrame:
     """Each store's month beside the month before, the year before and its year to date."""
     months = orders.groupBy("store_id", order_month().alias("order_month")).agg(*order_totals())

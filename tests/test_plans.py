@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs.derived import REORDER_QUEUE, STORE_SUMMARY
 from orderloom.jobs.ingest import load_files
 from orderloom.jobs.merge import upsert_orders, write_orders
+from orderloom.operators import kpis, sales
 from orderloom.operators.upsert import not_overtaken
 from orderloom.plans import loading, quality, reporting, stock
 from orderloom.sources import keyed_table, snapshots
@@ -24,6 +25,7 @@ from tests.support import (
     rows_of,
     rows_read,
     settings,
+    stages_of,
     update,
     updates_of,
 )
@@ -65,6 +67,22 @@ def test_ranking_the_queue_reuses_the_shuffle_of_the_orders(spark, small_data):
     assert "ReusedExchange [store_id" in executed_plan(queue)
 
 
+def test_the_cube_deals_products_by_the_input_and_shuffles_no_subtotals_of_them(spark, monkeypatch):
+    monkeypatch.setattr(sales, "ORDERS_PER_TASK", STORED // 20, raising=False)
+    orders = spark.range(STORED, numPartitions=2).selectExpr(
+        "string(id % 40) AS store_id",
+        "string(id div 40) AS product_id",
+        "'Kitchen' AS category",
+        "date'2025-01-01' AS order_date",
+        *(f"1 AS {name}" for name in kpis.MEASURED_COLUMNS),
+    )
+    cube = sales.revenue_margin_cube(orders)
+    stages = stages_of(spark, cube.collect)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * STORED
+    assert 20 in {stage.numCompleteTasks() for stage in stages}
+    assert set(rows_of(cube, "rolled_up", "products")) == {(level, 1000) for level in range(8)}
+
+
 def test_a_few_repeated_ids_are_broadcast_to_the_rows(spark, small_data):
     plan = executed_plan(quality.validate_rows(spark, small_data))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
