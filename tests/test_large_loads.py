@@ -107,3 +107,7 @@ def test_two_editions_shuffle_the_orders_only_into_their_buckets(table_shuffles)
 
 def test_a_refreshed_summary_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("store_performance_refresh") < 1.3
+
+
+def test_a_streamed_upsert_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("stream_fact_upsert") < 1.3
