@@ -111,3 +111,7 @@ def test_a_refreshed_summary_shuffles_the_orders_only_into_their_buckets(table_s
 
 def test_a_streamed_upsert_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("stream_fact_upsert") < 1.3
+
+
+def test_loading_files_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("ingest_order_table") < 1.3
