@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import as_money, revenue
 from orderloom.jobs.views import committing
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_summary, with_keys
 from orderloom.operators.upsert import latest_updates, retained_orders, touched_orders
 from orderloom.schemas import STORED_COLUMNS
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -38,8 +38,8 @@ def withdraw_batches(
     with scratch_scope(), committing(Draft(spark, location)) as draft:
         void = materialize(batch_ids.select("batch_id").distinct())
         last_is_void = join_summary(latest_updates(updates), void, ["batch_id"], "left_semi")
-        suspects = join_summary(read_orders(draft), void, ["batch_id"], "left_semi")
-        affected = materialize(suspects.join(last_is_void, ["order_id", "batch_id"], "left_semi"))
+        suspects = materialize(last_is_void.select("order_id", "batch_id"))
+        affected = materialize(with_keys(read_orders(draft), suspects, suspects.columns))
 
         valid = join_summary(touched_orders(updates, affected), void, ["batch_id"], "left_anti")
         corrected = materialize(latest_updates(valid).select(*STORED_COLUMNS))
