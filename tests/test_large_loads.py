@@ -120,3 +120,7 @@ def test_loading_files_shuffles_the_orders_only_into_their_buckets(table_shuffle
 def test_a_withdrawal_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     first, last = datetime.date(2026, 3, 1), datetime.date(2026, 3, 31)
     assert table_shuffles("withdraw_batches", received_from=first, received_until=last) < 1.3
+
+
+def test_retained_orders_are_not_shuffled(table_shuffles):
+    assert table_shuffles("retained_orders") < 0.2
