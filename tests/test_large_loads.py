@@ -124,3 +124,7 @@ def test_a_withdrawal_shuffles_the_orders_only_into_their_buckets(table_shuffles
 
 def test_retained_orders_are_not_shuffled(table_shuffles):
     assert table_shuffles("retained_orders") < 0.2
+
+
+def test_the_daily_run_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("ingest_and_report") < 1.3
