@@ -128,3 +128,7 @@ def test_retained_orders_are_not_shuffled(table_shuffles):
 
 def test_the_daily_run_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("ingest_and_report") < 1.3
+
+
+def test_a_restarted_load_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("ingest_restart") < 1.3
