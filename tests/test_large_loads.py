@@ -132,3 +132,7 @@ def test_the_daily_run_shuffles_the_orders_only_into_their_buckets(table_shuffle
 
 def test_a_restarted_load_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("ingest_restart") < 1.3
+
+
+def test_an_upsert_shuffles_the_orders_only_into_their_buckets(table_shuffles):
+    assert table_shuffles("fact_upsert") < 1.3
