@@ -24,6 +24,9 @@ from tests.support import (
     write_tables,
 )
 
+# No table has 12 buckets, so a join's shuffle cannot double as the one into the buckets.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "12"}
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
@@ -55,7 +58,7 @@ def table_shuffles(spark, data_dir, monkeypatch):
 
     def measure(name, **parameters):
         rows, query = [], named_queries()[name]
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with settings(spark, AS_IF_LARGE):
             shuffled = bytes_shuffled(
                 spark, lambda: rows.extend(query(spark, data_dir, **parameters).collect())
             )
