@@ -7,7 +7,7 @@ because a stand-in id can occur in every load.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import as_money, revenue
@@ -18,6 +18,9 @@ from orderloom.operators.upsert import retained_orders, touched_orders
 from orderloom.schemas import STORED_COLUMNS, VALUE_COLUMNS
 from orderloom.sources.scratch import discard, materialize
 
+# An order with more updates than this is spread over several tasks when its versions are found.
+MOST_UNSLICED_UPDATES = 1000
+
 
 def delivered_states(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns of the updates, once per load and order."""
@@ -121,12 +124,16 @@ def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every order, with the loads from and until which it was valid.
 
     A resend of the same values starts no version. `from_load_id` is null for a stored row and
-    `to_load_id` for the current version. Orders without updates bypass all windows.
+    `to_load_id` for the current version. Orders without updates bypass all windows, and only
+    those with very many take sliced ones.
     """
-    states = order_states(orders, delivered_states(updates, ("batch_id", *VALUE_COLUMNS)))
-    starts_version = F.col("previous").isNull() | is_correction()
-    starts = materialize(with_previous_state(states).where(starts_version).drop("previous"))
-    versions = numbered_spans(starts, "version_no", "load_id", "to_load_id", by=["order_id"])
+    states = order_states(orders, updates.select("load_id", *STORED_COLUMNS))
+    counts = updates.groupBy(F.col("order_id").alias("busy_id")).count()
+    busy = materialize(counts.where(F.col("count") > MOST_UNSLICED_UPDATES).select("busy_id"))
+    is_busy = F.col("order_id").eqNullSafe(F.col("busy_id"))
+    versions = _unsliced_versions(states.join(busy, is_busy, "left_anti"))
+    if not busy.isEmpty():
+        versions = versions.unionByName(_sliced_versions(states.join(busy, is_busy, "left_semi")))
     untouched = retained_orders(orders, updates).withColumn("version_no", F.lit(1))
     return versions.unionByName(untouched, allowMissingColumns=True).select(
         "version_no",
@@ -166,6 +173,27 @@ def reverted_corrections(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _unsliced_versions(states: DataFrame) -> DataFrame:
+    """The versions in one shuffle. Copies sort side by side, so only the first can start one."""
+    in_order = Window.partitionBy("order_id").orderBy("load_id", *VALUE_COLUMNS, "batch_id")
+    position = F.row_number().over(in_order)
+    before = F.struct(*(F.lag(name).over(in_order).alias(name) for name in VALUE_COLUMNS))
+    starts = _version_starts(states.withColumn("previous", F.when(position > 1, before)))
+    return starts.withColumns(
+        {"version_no": position.cast("bigint"), "to_load_id": F.lead("load_id").over(in_order)}
+    )
+
+
+def _sliced_versions(states: DataFrame) -> DataFrame:
+    """The versions of orders with any number of states, in three shuffles."""
+    starts = materialize(_version_starts(with_previous_state(materialize(states.distinct()))))
+    return numbered_spans(starts, "version_no", "load_id", "to_load_id", by=["order_id"])
+
+
+def _version_starts(steps: DataFrame) -> DataFrame:
+    return steps.where(F.col("previous").isNull() | is_correction()).drop("previous")
+
+
 def _with_recurrence(
     steps: DataFrame, states: DataFrame, columns: Sequence[str], name: str
 ) -> DataFrame:

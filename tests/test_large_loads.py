@@ -1,12 +1,13 @@
 """What the jobs return and shuffle when a load is too large to broadcast. All rows are made up."""
 
 import datetime
+import functools
 import random
 
 import pytest
 
 from orderloom.cli import named_queries
-from orderloom.operators import joins
+from orderloom.operators import joins, order_history
 from orderloom.plans.sql import equivalent_sql
 from orderloom.sources import keyed_table
 from orderloom.sources.tables import fact_orders
@@ -18,9 +19,11 @@ from tests.support import (
     duckdb_over,
     line,
     order,
+    orders_of,
     rows_of,
     settings,
     update,
+    updates_of,
     write_tables,
 )
 
@@ -139,3 +142,28 @@ def test_a_restarted_load_shuffles_the_orders_only_into_their_buckets(table_shuf
 
 def test_an_upsert_shuffles_the_orders_only_into_their_buckets(table_shuffles):
     assert table_shuffles("fact_upsert") < 1.3
+
+
+def test_the_version_history_shuffles_each_update_once(spark):
+    draw = random.Random(2)
+    rows = (update(no % 3, str(no // 3), category=draw.randbytes(512).hex()) for no in range(900))
+    updates = updates_of(spark, *rows)
+    whole = bytes_shuffled(spark, updates.repartition("order_id").collect)
+    versions = functools.partial(order_history.order_versions, orders_of(spark), updates)
+    assert bytes_shuffled(spark, lambda: versions().collect()) < 1.3 * whole
+
+
+@pytest.mark.parametrize("most", [0, 10, 1000], ids=["sliced", "mixed", "unsliced"])
+def test_versions_are_the_same_whether_or_not_an_order_is_sliced(
+    spark, tmp_path, monkeypatch, most
+):
+    monkeypatch.setattr(order_history, "MOST_UNSLICED_UPDATES", most, raising=False)
+    loads = {"busy": 30, "busy and new": 20, "quiet": 4, "new": 1}
+    updates = [
+        update(no, name, quantity=3 + no // 2 % 2) for name in loads for no in range(loads[name])
+    ]
+    stored = map(order, ["busy", "quiet", "untouched"])
+    folder = write_tables(tmp_path, fact_orders=stored, order_updates=updates + updates[::3])
+    with duckdb_over(folder) as connection:
+        expected = connection.sql(equivalent_sql("order_version_history")).fetchall()
+    assert_same_rows(named_queries()["order_version_history"](spark, folder).collect(), expected)
