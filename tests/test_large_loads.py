@@ -7,10 +7,14 @@ import random
 import pytest
 
 from orderloom.cli import named_queries
+from orderloom.jobs.derived import STORE_SUMMARY
+from orderloom.jobs.merge import build_derived, write_orders
 from orderloom.operators import joins, order_history
 from orderloom.plans.sql import equivalent_sql
 from orderloom.sources import keyed_table
-from orderloom.sources.tables import fact_orders
+from orderloom.sources.snapshots import Draft
+from orderloom.sources.tables import fact_orders, order_updates
+from orderloom.sources.warehouse import ORDERS, adopt_tables
 from tests.support import (
     assert_same_rows,
     bytes_shuffled,
@@ -21,6 +25,7 @@ from tests.support import (
     order,
     orders_of,
     rows_of,
+    rows_read,
     settings,
     update,
     updates_of,
@@ -167,3 +172,17 @@ def test_versions_are_the_same_whether_or_not_an_order_is_sliced(
     with duckdb_over(folder) as connection:
         expected = connection.sql(equivalent_sql("order_version_history")).fetchall()
     assert_same_rows(named_queries()["order_version_history"](spark, folder).collect(), expected)
+
+
+def test_live_store_figures_scan_the_orders_once_to_merge_and_once_to_correct(
+    spark, data_dir, location, monkeypatch
+):
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+    monkeypatch.setattr(keyed_table, "MERGE_LEAST_BYTES", 0)
+    adopt_tables(spark, location, f"{data_dir}/fact_orders.parquet")
+    build_derived(spark, location, [STORE_SUMMARY])
+    updates, stored = order_updates(spark, data_dir), fact_orders(spark, data_dir).count()
+    with settings(spark, AS_IF_LARGE), Draft(spark, location) as draft:
+        read = rows_read(spark, lambda: write_orders(draft, updates, [STORE_SUMMARY], "stream"))
+    assert read < 2.1 * stored
+    assert len(ORDERS.read(draft).inputFiles()) == draft.datasets[ORDERS.name].buckets
