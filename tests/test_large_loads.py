@@ -27,6 +27,7 @@ from tests.support import (
     rows_of,
     rows_read,
     settings,
+    stages_of,
     update,
     updates_of,
     write_tables,
@@ -186,3 +187,15 @@ def test_live_store_figures_scan_the_orders_once_to_merge_and_once_to_correct(
         read = rows_read(spark, lambda: write_orders(draft, updates, [STORE_SUMMARY], "stream"))
     assert read < 2.1 * stored
     assert len(ORDERS.read(draft).inputFiles()) == draft.datasets[ORDERS.name].buckets
+
+
+def test_many_distinct_ids_narrow_a_scan_without_being_shuffled(spark):
+    stored, wanted = spark.range(60_000), spark.range(50_000).selectExpr("id + 5000 AS id")
+    stages = stages_of(spark, lambda: joins.narrowed(stored, wanted, "id"))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+    assert joins.narrowed(stored, wanted, "id").count() == 50_000
+
+
+def test_a_few_ids_are_all_listed_however_often_the_first_repeats(spark):
+    wanted = spark.range(6000).selectExpr("id div 2000 * 10 AS id")
+    assert rows_of(joins.narrowed(spark.range(100), wanted, "id")) == [(0,), (10,), (20,)]
