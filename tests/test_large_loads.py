@@ -199,3 +199,15 @@ def test_many_distinct_ids_narrow_a_scan_without_being_shuffled(spark):
 def test_a_few_ids_are_all_listed_however_often_the_first_repeats(spark):
     wanted = spark.range(6000).selectExpr("id div 2000 * 10 AS id")
     assert rows_of(joins.narrowed(spark.range(100), wanted, "id")) == [(0,), (10,), (20,)]
+
+
+@pytest.fixture
+def huge_load_shuffles(table_shuffles, monkeypatch):
+    """As `table_shuffles`, for a load with more keys than a Bloom filter can tell apart."""
+    monkeypatch.setattr(joins, "_MOST_WORDS", 1)
+    monkeypatch.setattr(joins, "_BITS_PER_KEY", 10)
+    return table_shuffles
+
+
+def test_a_streamed_upsert_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
+    assert huge_load_shuffles("stream_fact_upsert") < 1.1
