@@ -211,3 +211,7 @@ def huge_load_shuffles(table_shuffles, monkeypatch):
 
 def test_a_streamed_upsert_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
     assert huge_load_shuffles("stream_fact_upsert") < 1.1
+
+
+def test_a_file_load_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
+    assert huge_load_shuffles("ingest_order_table") < 1.1
