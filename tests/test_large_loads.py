@@ -215,3 +215,7 @@ def test_a_streamed_upsert_of_any_size_shuffles_the_orders_once(huge_load_shuffl
 
 def test_a_file_load_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
     assert huge_load_shuffles("ingest_order_table") < 1.1
+
+
+def test_a_daily_run_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
+    assert huge_load_shuffles("ingest_and_report") < 1.1
