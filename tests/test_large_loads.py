@@ -219,3 +219,7 @@ def test_a_file_load_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
 
 def test_a_daily_run_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
     assert huge_load_shuffles("ingest_and_report") < 1.1
+
+
+def test_a_restarted_load_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
+    assert huge_load_shuffles("ingest_restart") < 1.1
