@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.cli import named_queries
 from orderloom.jobs.derived import STORE_SUMMARY
-from orderloom.jobs.merge import build_derived, write_orders
+from orderloom.jobs.merge import build_derived, upsert_orders, write_orders
 from orderloom.operators import joins, order_history
 from orderloom.plans.sql import equivalent_sql
 from orderloom.sources import keyed_table
@@ -223,3 +223,11 @@ def test_a_daily_run_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
 
 def test_a_restarted_load_of_any_size_shuffles_the_orders_once(huge_load_shuffles):
     assert huge_load_shuffles("ingest_restart") < 1.1
+
+
+def test_a_compacting_upsert_gets_the_buckets_that_its_updates_need(spark, data_dir, location):
+    upsert_orders(updates_of(spark, update(1, "first")), location)
+    updates = fact_orders(spark, data_dir).selectExpr("*", "2L AS load_id")
+    merged = upsert_orders(updates, location, compact=True)
+    assert merged.datasets[ORDERS.name].buckets >= 4
+    assert ORDERS.read(merged).count() == updates.count() + 1
