@@ -231,3 +231,7 @@ def test_a_compacting_upsert_gets_the_buckets_that_its_updates_need(spark, data_
     merged = upsert_orders(updates, location, compact=True)
     assert merged.datasets[ORDERS.name].buckets >= 4
     assert ORDERS.read(merged).count() == updates.count() + 1
+
+
+def test_a_streamed_upsert_shuffles_the_orders_compressed(table_shuffles):
+    assert table_shuffles("stream_fact_upsert") < 0.7
