@@ -235,3 +235,7 @@ def test_a_compacting_upsert_gets_the_buckets_that_its_updates_need(spark, data_
 
 def test_a_streamed_upsert_shuffles_the_orders_compressed(table_shuffles):
     assert table_shuffles("stream_fact_upsert") < 0.7
+
+
+def test_a_file_load_shuffles_the_orders_compressed(table_shuffles):
+    assert table_shuffles("ingest_order_table") < 0.7
