@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import is_low_stock, ratio, stock_gap, sum_money, sum_or_zero
+from orderloom.operators.joins import may_match
 from orderloom.operators.ordering import numbered
 from orderloom.schemas import PAIR
 from orderloom.sources.scratch import materialize
@@ -58,6 +59,32 @@ def queued_pairs(positions: DataFrame) -> DataFrame:
     return positions.where(is_low_stock()).select(*QUEUE_COLUMNS)
 
 
+def find_queued_pairs(orders: DataFrame) -> DataFrame:
+    """The `queued_pairs` of the orders by two scans, of which the first runs now.
+
+    Spark sorts all that `latest_order` is given. Plain totals, which need no sort, therefore first
+    find the pairs with a low reading on their last day, and only that day's orders are compared.
+    """
+    low_date = F.max(F.when(is_low_stock(), F.col("order_date"))).alias("low_date")
+    last_date = F.max("order_date").alias("order_date")
+    pairs = orders.groupBy(*PAIR).agg(last_date, low_date, _recent_units())
+    # Structs are equal also where both have a null.
+    day = F.struct(*PAIR, "order_date").alias("day")
+    ends_low = F.col("low_date").eqNullSafe(F.col("order_date"))
+    last_days = materialize(pairs.where(ends_low).select(day, "recent_units"))
+
+    readings = orders.withColumn("day", day)
+    if (is_candidate := may_match(last_days, ["day"])) is None:
+        readings = readings.join(F.broadcast(last_days), "day", "left_semi")
+    else:
+        readings = readings.where(is_candidate)
+    latest = readings.groupBy("day").agg(latest_order("category", *STOCK_COLUMNS).alias("latest"))
+    positions = latest.join(last_days, "day").select(
+        *(f"day.{name}" for name in PAIR), "latest.*", "recent_units"
+    )
+    return queued_pairs(positions.withColumn("stock_gap", stock_gap()))
+
+
 def prioritise(queued: DataFrame) -> DataFrame:
     """Number the queued pairs in `priority`, most urgent first."""
     return numbered(queued, "priority", urgency())

@@ -55,8 +55,9 @@ def ranked_queue(pairs: DataFrame) -> DataFrame:
 
 
 def build_report(orders: DataFrame, rejects: DataFrame) -> Report:
-    """All sections from one job over the orders."""
-    pairs = materialize(section_totals(orders))
+    """All sections from three narrow scans of the orders, none of which sorts them all."""
+    queued = inventory.find_queued_pairs(orders)
+    pairs = materialize(kpis.store_totals(orders).unionByName(queued, allowMissingColumns=True))
     metrics = kpis.with_reject_count(company_kpis(pairs), rejects)
     return Report(metrics, ranked_stores(pairs), ranked_queue(pairs))
 

@@ -239,3 +239,7 @@ def test_a_streamed_upsert_shuffles_the_orders_compressed(table_shuffles):
 
 def test_a_file_load_shuffles_the_orders_compressed(table_shuffles):
     assert table_shuffles("ingest_order_table") < 0.7
+
+
+def test_a_daily_run_shuffles_the_orders_compressed(table_shuffles):
+    assert table_shuffles("ingest_and_report") < 0.7
