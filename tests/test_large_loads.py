@@ -21,6 +21,7 @@ from tests.support import (
     csv_bytes,
     delivery,
     duckdb_over,
+    executed_plan,
     line,
     order,
     orders_of,
@@ -243,3 +244,20 @@ def test_a_file_load_shuffles_the_orders_compressed(table_shuffles):
 
 def test_a_daily_run_shuffles_the_orders_compressed(table_shuffles):
     assert table_shuffles("ingest_and_report") < 0.7
+
+
+def test_a_restarted_load_shuffles_the_orders_compressed(table_shuffles):
+    assert table_shuffles("ingest_restart") < 0.7
+
+
+def test_the_newest_of_a_repeated_load_is_found_by_one_shuffle(spark, location, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_LEAST_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "MERGE_SHARE", 1000)
+    for load_id, ids in enumerate(["ABCD", "ABC", "ABE"]):
+        updates = updates_of(spark, *(update(load_id, each, quantity=load_id) for each in ids))
+        tables = upsert_orders(updates, location)
+    with settings(spark, AS_IF_LARGE):
+        orders = ORDERS.read(tables)
+        assert rows_of(orders, "order_id", "quantity") == list(zip("ABCDE", [2, 2, 1, 0, 2]))
+        # The other shuffle takes the changed ids to their buckets.
+        assert executed_plan(orders).count("Exchange") == 2
