@@ -6,7 +6,7 @@ a location are complete jobs: if one fails, readers go on seeing the tables as t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
 from orderloom.jobs.derived import DerivedTable
@@ -29,12 +29,14 @@ def write_orders(
     updates: DataFrame,
     derived: Sequence[DerivedTable] = (),
     stream_id: str | None = None,
+    is_contested: Column | None = None,
 ) -> DataFrame:
     """Upsert each order's last update, and correct the `derived` tables to match.
 
     Updates replace whatever is stored, so an old file sent again undoes later corrections. Within
     one stream, though, rows can arrive out of order: with a `stream_id`, an update is dropped if
     that stream has ever stored the order from the same or a later load, whoever wrote it since.
+    `is_contested` is as in `latest_updates`.
 
     Returns the distinct order ids of the updates, as read back.
     """
@@ -42,9 +44,9 @@ def write_orders(
     before = read_orders(draft) if current else None
 
     if stream_id is None:
-        latest = added = ORDERS.replace(draft, latest_updates(updates))
+        latest = added = ORDERS.replace(draft, latest_updates(updates, is_contested))
     else:
-        latest = incoming = materialize(latest_updates(updates))
+        latest = incoming = materialize(latest_updates(updates, is_contested))
         seen = stream_loads(stream_id)
         if seen.name in draft:
             incoming = materialize(not_overtaken(latest, seen.rows_on_file(draft)))

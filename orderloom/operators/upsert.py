@@ -4,7 +4,7 @@ Updates are typed orders with a `batch_id` and a `load_id`. Ascending load ids a
 and rows with the same load and order id are identical copies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary, narrowed, with_keys, without_keys
@@ -12,12 +12,20 @@ from orderloom.schemas import VALUE_COLUMNS
 from orderloom.sources.scratch import materialize
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order's update from its last load, whatever the order date or arrival time."""
+def latest_updates(updates: DataFrame, is_contested: Column | None = None) -> DataFrame:
+    """Each order's update from its last load, whatever the order date or arrival time.
+
+    `is_contested` is a condition on the order id that holds at least for those with several
+    updates. If it is given, the other rows are neither sorted nor shuffled.
+    """
     last = F.max_by(F.struct("load_id", "batch_id", *VALUE_COLUMNS), "load_id")
     # A join on the id would add this filter. Stated here, it lets all uses share one shuffle.
     named = updates.where(F.col("order_id").isNotNull())
-    return named.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
+    rivals = named if is_contested is None else named.where(is_contested)
+    latest = rivals.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
+    if is_contested is None:
+        return latest
+    return named.where(~is_contested).select(*latest.columns).union(latest)
 
 
 def not_overtaken(incoming: DataFrame, seen: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from orderloom.functions.parsing import (
     parse_money,
 )
 from orderloom.functions.text import clean_text, join_reasons
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_summary, may_be_among
 from orderloom.schemas import (
     INTEGER_COLUMNS,
     MONEY_COLUMNS,
@@ -28,12 +28,15 @@ from orderloom.schemas import (
     TEXT_COLUMNS,
     VALUE_COLUMNS,
 )
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, size_of
 
 MALFORMED_ROW = "malformed_row"
 DUPLICATE_ORDER_ID = "duplicate_order_id"
 ID_IN_LOAD = ("load_id", "order_id")
 
+# Spark broadcasts so many bytes of repeated ids even under a tight limit.
+FEW_REPEATS_BYTES = 2**16
+
 _NUMBER_COLUMNS = (*INTEGER_COLUMNS, *MONEY_COLUMNS)
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "order_date": parse_date,
@@ -55,7 +58,7 @@ def is_accepted() -> Column:
 
 def check_rows(raw: DataFrame) -> DataFrame:
     """Type the cells and judge every row by all rules."""
-    return reject_repeats(check_rows_singly(raw), repeated_ids(raw))
+    return reject_repeats(trim_cells(raw, ["order_id"]), repeated_ids(raw), check_rows_singly)
 
 
 def check_rows_singly(raw: DataFrame) -> DataFrame:
@@ -66,17 +69,31 @@ def check_rows_singly(raw: DataFrame) -> DataFrame:
     return judged.withColumns(_storable_numbers()).drop("has_extra_cells")
 
 
-def reject_repeats(singly_checked: DataFrame, repeated: DataFrame) -> DataFrame:
+def reject_repeats(
+    rows: DataFrame,
+    repeated: DataFrame,
+    check_singly: Callable[[DataFrame], DataFrame] = lambda checked: checked,
+) -> DataFrame:
     """Add the duplicate rule's code to every row of the `repeated_ids`.
 
     An id that repeats within a load is ambiguous, so all its rows are rejected, whatever else is
     wrong with them. The repeated ids are computed now. If they are few, as usual, Spark then
-    broadcasts them, and the rows themselves are not shuffled at all.
+    broadcasts them, and the rows themselves are not shuffled at all. Otherwise the rows are scanned
+    twice, and only those that may have such an id are joined. Rows that are raw but for their
+    trimmed id go through `check_singly` after that choice, so that each is parsed once.
     """
     repeated = materialize(repeated.select(*ID_IN_LOAD, F.lit(DUPLICATE_ORDER_ID).alias("_code")))
     reasons = join_reasons(F.when(~is_accepted(), F.col("reasons")), F.col("_code"))
-    flagged = join_summary(singly_checked, repeated, ID_IN_LOAD, "left")
-    return flagged.withColumn("reasons", reasons).select(*singly_checked.columns)
+
+    def judged(some: DataFrame) -> DataFrame:
+        singly_checked = check_singly(some)
+        flagged = join_summary(singly_checked, repeated, ID_IN_LOAD, "left")
+        return flagged.withColumn("reasons", reasons).select(*singly_checked.columns)
+
+    if size_of(repeated) <= FEW_REPEATS_BYTES:
+        return judged(rows)
+    is_suspect = may_be_among(repeated, ID_IN_LOAD, repeated.count())
+    return check_singly(rows.where(~is_suspect)).unionByName(judged(rows.where(is_suspect)))
 
 
 def accepted_orders(checked: DataFrame) -> DataFrame:
